@@ -1,0 +1,76 @@
+"""A lake: the stored tables under one folder."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from assayer.model import FACT_SCHEMA
+from assayer.session import configure, scratch_folder
+from assayer.sources.versioned import Table
+
+# Bronze keeps each object whole under its name. Its day is the one that the name spells, if any.
+_BRONZE_SCHEMA = "object_path string, landed_at timestamp, body string, as_of_date date"
+
+# A silver row is filed and replaced under the key of its folder, which its stored key may contradict.
+# object_path and landed_at name the bronze object that it came from, where that is known.
+_SILVER_SCHEMA = (
+    f"file_path string, {FACT_SCHEMA}, ingested_at timestamp, payload string, "
+    "object_path string, landed_at timestamp, folder_coin string, folder_day date"
+)
+
+_QUARANTINE_SCHEMA = "object_path string, landed_at timestamp, body string, reason string"
+
+
+class LoadResult(NamedTuple):
+    """What a load left: the table as published, the batch that it brought in, and what it left out, and why."""
+
+    table: Table
+    batch: Table
+    left_out: DataFrame
+
+
+@dataclass(frozen=True)
+class Lake:
+    """Opens the tables under ``root``. Each call gives the version that is the newest at that moment."""
+
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Lake:
+        """A new, empty lake in the shared scratch folder."""
+        return cls(spark, scratch_folder(spark, "lake"))
+
+    def table(self, name: str, schema: str = "", day_column: str | None = None) -> Table:
+        """Any table of the lake. ``schema`` and ``day_column`` describe it until it is first published."""
+        return Table.open(self.spark, f"{self.root}/{name}", schema, day_column)
+
+    def bronze(self) -> Table:
+        """The raw documents."""
+        return self.table("bronze", _BRONZE_SCHEMA, "as_of_date")
+
+    def silver(self) -> Table:
+        """The flattened documents, with their audit payload."""
+        return self.table("silver", _SILVER_SCHEMA, "folder_day")
+
+    def gold(self) -> Table:
+        """The published fact, one row per coin and day."""
+        return self.table("gold", FACT_SCHEMA, "as_of_date")
+
+    def quarantine(self) -> Table:
+        """The bronze objects that were kept out of silver."""
+        return self.table("quarantine", _QUARANTINE_SCHEMA)
+
+    def backfilled_coins(self) -> Table:
+        """The backfill flags: the coins whose first backfill is done."""
+        return self.table("backfilled_coins", "coin_id string")
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the whole new content of a table, and read them back."""
+        return self.table(name).stage(rows).publish().read()

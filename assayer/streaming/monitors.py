@@ -1,0 +1,218 @@
+"""Streaming monitors of the data, the service and the runs. Each keeps its findings in tables of the lake.
+
+By default no row is too late. The two jobs that remember response ids take an optional ``lateness``, such
+as ``"7 days"``, which sets a watermark and so bounds that memory.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from assayer.functions.days import utc_day, whole_seconds_between
+from assayer.model import FACT_COLUMNS, KEY
+from assayer.operators.checks import failed_checks, key_tallies, sum_tallies
+from assayer.operators.incremental import append, days_in, merge
+from assayer.operators.ordering import first_per_key
+from assayer.operators.staging import stage_silver, with_answer
+from assayer.plans.lake import Lake
+from assayer.quality.suites import SILVER_DAY
+from assayer.sources.services import ARRIVAL_ORDER
+from assayer.sources.versioned import Table
+from assayer.streaming.sinks import MicroBatch, into_lake
+
+_KEY_COUNTS = "row_count bigint, null_rows bigint, negative_prices bigint"
+_RESPONSE_KINDS = ["ok_count", "bad_json", "throttled", "timeouts", "other_errors"]
+_RUN = "run_id bigint, coin_id string, logical_date date"
+
+
+def day_verdicts(lake: Lake) -> Table:
+    """What :func:`audit_silver` keeps: one verdict per day."""
+    return lake.table("silver_day_verdicts", f"as_of_date date, {_KEY_COUNTS}, repeated_keys bigint, passed boolean")
+
+
+def audit_silver(lake: Lake, silver: DataFrame) -> DataStreamWriter:
+    """Keep each day's audit verdict current. Counts are kept per key, which catches repeats across batches."""
+
+    def add_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(KEY).agg(*[F.sum(name).alias(name) for name in tallies.columns if name not in KEY])
+
+    def apply(batch: MicroBatch) -> None:
+        tallies = lake.table("silver_key_tallies", f"coin_id string, as_of_date date, {_KEY_COUNTS}", "as_of_date")
+        days = days_in(batch.rows, "as_of_date")
+        tallies = batch.apply_once(tallies, lambda table: merge(table, key_tallies(batch.rows, SILVER_DAY), add_up, days))
+        counts = sum_tallies(tallies.read(days), SILVER_DAY, ["as_of_date"])
+        verdicts = counts.withColumn("passed", F.size(failed_checks(SILVER_DAY)) == 0)
+        batch.apply_once(day_verdicts(lake), lambda table: _update(table, verdicts, "as_of_date"))
+
+    return into_lake(stage_silver(silver).select(FACT_COLUMNS), lake, "audit_silver", apply)
+
+
+def hourly_health(lake: Lake) -> Table:
+    """What :func:`watch_fetch_health` keeps: one row per UTC hour."""
+    counts = ", ".join(f"{name} bigint" for name in ["responses", *_RESPONSE_KINDS])
+    return lake.table("fetch_health", f"hour_start timestamp, {counts}, mean_elapsed_ms double")
+
+
+def watch_fetch_health(lake: Lake, responses: DataFrame, lateness: str | None = None) -> DataStreamWriter:
+    """Count each hour's distinct responses by kind, and average their latency."""
+    status = F.col("http_status")
+    kind = (
+        F.when(F.col("valid_json"), "ok_count")
+        .when(status == 200, "bad_json")
+        .when(status == 429, "throttled")
+        .when(status.isNull(), "timeouts")
+        .otherwise("other_errors")
+    )
+    hours = (
+        _once_each(with_answer(responses).select(*ARRIVAL_ORDER, "elapsed_ms", kind.alias("kind")), lateness)
+        .groupBy(F.window("received_at", "1 hour").alias("hour_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            *[F.count_if(F.col("kind") == name).alias(name) for name in _RESPONSE_KINDS],
+            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+        )
+        .withColumn("hour_start", F.col("hour_start.start"))
+    )
+
+    def apply(batch: MicroBatch) -> None:
+        batch.apply_once(hourly_health(lake), lambda table: _update(table, batch.rows, "hour_start"))
+
+    return into_lake(hours, lake, "fetch_health", apply, "update")
+
+
+def watch_coins(lake: Lake, responses: DataFrame) -> DataStreamWriter:
+    """Keep each coin's latest response time and newest price; :func:`coin_freshness` reads them."""
+    quote = F.when(F.col("price_usd") >= 0, F.struct("as_of_date", *ARRIVAL_ORDER, "price_usd"))
+    coins = (
+        with_answer(responses)
+        .groupBy("coin_id")
+        .agg(F.max("received_at").alias("last_received_at"), F.max(quote).alias("quote"))
+        .select("coin_id", "last_received_at", F.col("quote.as_of_date").alias("newest_day"), "quote.price_usd")
+    )
+
+    def apply(batch: MicroBatch) -> None:
+        batch.apply_once(_coin_states(lake), lambda table: _update(table, batch.rows, "coin_id"))
+
+    return into_lake(coins, lake, "coin_freshness", apply, "update")
+
+
+def coin_freshness(lake: Lake) -> DataFrame:
+    """Each watched coin's state, and how many days its newest price is behind the newest of all."""
+    coins = _coin_states(lake).read()
+    return coins.withColumn("days_behind", F.datediff(coins.agg(F.max("newest_day")).scalar(), "newest_day"))
+
+
+def watch_failures(
+    lake: Lake, responses: DataFrame, gap: timedelta = timedelta(minutes=15), lateness: str | None = None
+) -> DataStreamWriter:
+    """Group each coin's failed requests into bursts without a pause longer than ``gap``.
+
+    A batch is first reduced to cells of one gap's length, so a coin brings at most one row per cell to the
+    merge however often it fails. A late failure may join two stored bursts. :func:`failure_bursts` reads them.
+    """
+
+    def apply(batch: MicroBatch) -> None:
+        cells = batch.rows.groupBy("coin_id", F.window("received_at", f"{gap.total_seconds()} seconds")).agg(
+            F.min("received_at").alias("first_failure_at"),
+            F.max("received_at").alias("last_failure_at"),
+            F.count("*").alias("failures"),
+            F.collect_set("as_of_date").alias("days"),
+        )
+        # Bursts that ended before the batch's reach keep their files.
+        (reach,) = batch.rows.agg(utc_day(F.min("received_at") - gap)).first()
+        if reach:
+            bursts = _bursts(lake)
+            days = [day for day in bursts.days if day >= reach]
+            batch.apply_once(bursts, lambda table: merge(table, cells.drop("window"), lambda rows: _join_bursts(rows, gap), days))
+
+    failures = responses.where(~F.col("http_status").eqNullSafe(200)).select(*KEY, *ARRIVAL_ORDER)
+    return into_lake(_once_each(failures, lateness), lake, "failure_bursts", apply)
+
+
+def failure_bursts(lake: Lake, min_failures: int = 3) -> DataFrame:
+    """The stored bursts that are large enough to count as incidents, open ones included."""
+    incidents = _bursts(lake).read().where(F.col("failures") >= min_failures)
+    return incidents.withColumn("days_affected", F.size("days").cast("long")).drop("days", "last_day")
+
+
+def ready_events(lake: Lake) -> Table:
+    """What :func:`announce_gold` keeps: one event per run whose gold is ready."""
+    return lake.table("gold_ready_events", f"{_RUN}, ready_at timestamp, latency_seconds bigint", "logical_date")
+
+
+def announce_gold(lake: Lake, runs: DataFrame, attempts: DataFrame) -> DataStreamWriter:
+    """Match run requests with their successful completeness checks, whichever arrives first.
+
+    Both sides wait in tables and not in a stream-stream join, whose state could never be dropped and
+    would keep all attempts of a much retried run in one partition.
+    """
+
+    def earliest_per_run(events: DataFrame) -> DataFrame:
+        return first_per_key(events, ["run_id"], ["ready_at"])
+
+    def apply(batch: MicroBatch) -> None:
+        requested = lake.table("requested_runs", f"{_RUN}, triggered_at timestamp")
+        new_runs = batch.rows.dropna(subset="triggered_at").select(requested.schema.names)
+        known = batch.apply_once(requested, lambda table: append(table, new_runs)).read()
+
+        waiting = lake.table("unmatched_completions", "run_id bigint, ready_at timestamp")
+        results = waiting.read().union(batch.rows.select("run_id", "ready_at").dropna())
+        events = (
+            known.join(results, "run_id")
+            .where(F.col("ready_at") >= F.col("triggered_at"))
+            .withColumn("latency_seconds", whole_seconds_between("triggered_at", "ready_at"))
+            .drop("triggered_at")
+        )
+        batch.apply_once(ready_events(lake), lambda table: merge(table, events, earliest_per_run))
+        batch.apply_once(waiting, lambda table: table.stage(results.join(known, "run_id", "left_anti")))
+
+    completions = attempts.where((F.col("stage_name") == "completeness") & (F.col("outcome") == "success"))
+    both = runs.select("run_id", "coin_id", "logical_date", "triggered_at").unionByName(
+        completions.select("run_id", F.col("ended_at").alias("ready_at")), allowMissingColumns=True
+    )
+    return into_lake(both, lake, "gold_ready", apply)
+
+
+def _coin_states(lake: Lake) -> Table:
+    return lake.table("coin_states", "coin_id string, last_received_at timestamp, newest_day date, price_usd double")
+
+
+def _bursts(lake: Lake) -> Table:
+    schema = (
+        "coin_id string, first_failure_at timestamp, last_failure_at timestamp, failures bigint, "
+        "days array<date>, last_day date"
+    )
+    return lake.table("failure_bursts", schema, "last_day")
+
+
+def _once_each(responses: DataFrame, lateness: str | None) -> DataFrame:
+    watermarked = responses.withWatermark("received_at", lateness) if lateness else responses
+    return watermarked.dropDuplicates(ARRIVAL_ORDER)
+
+
+def _update(table: Table, rows: DataFrame, key: str) -> Table:
+    """Rewrite an unpartitioned table with ``rows`` in place of those of the same key, null included."""
+    stored = table.read()
+    return table.stage(stored.join(rows, stored[key].eqNullSafe(rows[key]), "left_anti").unionByName(rows))
+
+
+def _join_bursts(spans: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("coin_id").orderBy("first_failure_at", "last_failure_at")
+    earlier_end = F.max("last_failure_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("apart", F.col("first_failure_at") > earlier_end + gap)
+        .withColumn("burst", F.count_if("apart").over(in_order))
+        .groupBy("coin_id", "burst")
+        .agg(
+            F.min("first_failure_at").alias("first_failure_at"),
+            F.max("last_failure_at").alias("last_failure_at"),
+            F.sum("failures").alias("failures"),
+            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            utc_day(F.max("last_failure_at")).alias("last_day"),
+        )
+        .drop("burst")
+    )
