@@ -6,6 +6,8 @@ a string and the value it spells. Audits need both distinctions, so documents ar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,25 @@ _NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _END_MARK = "end:5f0c1d9e"
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly new columns so that each is evaluated once per row.
+
+    The optimizer copies a projection's expressions into every later filter, but not those of a generator.
+    It does not prune them either, so add only the columns that will be used.
+    """
+    return rows.select("*", F.inline(F.array(F.struct([value.alias(name) for name, value in columns.items()]))))
+
+
 def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add variant column ``name``: ``text`` parsed, or null unless it is exactly one JSON value.
 
     The parser stops after the first value, so the text is framed as ``[text, end mark]``, where anything
-    trailing displaces the mark. The one-element ``explode`` keeps the optimizer from copying the parse
-    into every later filter, so each document is parsed once.
+    trailing displaces the mark.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return rows.withColumn(name, F.explode(F.array(framed))).withColumn(
-        name, F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
+    value = F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))
+    return computed_once(computed_once(rows, {"framed": framed}), {name: value}).drop("framed")
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -71,5 +80,5 @@ def number(value: Column) -> Column:
 
 def number_or_quoted(value: Column) -> Column:
     """A JSON number, quoted or not, as a double. ``"n/a"``, ``"NaN"``, ``"1,204"`` and ``true`` are null."""
-    text = value.cast("string")
-    return F.when(text.rlike(_NUMBER), text.try_cast("double")).otherwise(number(value))
+    # Only a number beyond the range of doubles is not spelled like one once it has been parsed.
+    return F.coalesce(F.regexp_substr(value.cast("string"), F.lit(_NUMBER)).cast("double"), number(value))

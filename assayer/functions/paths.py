@@ -10,7 +10,8 @@ _BRONZE_OBJECT = "bronze/market/coin=%s/date=%s/raw.json"
 _SILVER_FOLDER = "silver/history/coin=%s/as_of_date=%s/"
 _SILVER_FILE = _SILVER_FOLDER + "data.parquet"
 
-_ISO_DAY = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
+# Spark's cast would accept a year 0000, which the calendar lacks.
+_ISO_DAY = "((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def bronze_object_path() -> Column:
@@ -30,7 +31,7 @@ def coin_in_path(path: str) -> Column:
 
 def day_in_path(path: str, label: str) -> Column:
     """The ISO day after ``<label>=``, whatever follows it; null if absent or impossible."""
-    return _calendar_day(F.regexp_extract(path, f"{label}={_ISO_DAY}", 1))
+    return F.regexp_extract(path, f"{label}={_ISO_DAY}", 1).try_cast("date")
 
 
 def filed_bronze_key(path: str) -> tuple[Column, Column]:
@@ -50,9 +51,4 @@ def _name_for_key(template: str) -> Column:
 
 def _filed_key(path: str, template: str) -> tuple[Column, Column]:
     pattern = "(?s)^" + template % ("(.*?)", _ISO_DAY)
-    return F.regexp_extract(path, pattern, 1), _calendar_day(F.regexp_extract(path, pattern, 2))
-
-
-def _calendar_day(text: Column) -> Column:
-    # Spark's cast accepts a year 0000, which the calendar lacks.
-    return F.regexp_replace(text, "^0000.*", "").try_cast("date")
+    return F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2).try_cast("date")

@@ -2,28 +2,49 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayer.functions import json_values as J
-from assayer.functions.predicates import any_null, any_of
+from assayer.functions.predicates import any_null
 from assayer.model import METRIC_FIELDS, METRICS
 
 
-def usd_metrics(market_data: Column) -> dict[str, Column]:
-    """The three metric columns, read from a parsed ``market_data`` value."""
-    return {metric: J.number_or_quoted(value) for metric, value in _usd_values(market_data).items()}
+def usd_values(document: Column | str, prefix: str = "") -> dict[str, Column]:
+    """Each metric's ``usd`` value as a variant, from the ``market_data`` at a path prefix of a parsed document."""
+    return {metric: J.member(document, f"{prefix}{field}.usd") for metric, field in METRIC_FIELDS.items()}
+
+
+@cache
+def snapshot_fields(body: str, document: str) -> dict[str, Column]:
+    """All that can be read from a snapshot, given the columns that hold it as text and parsed.
 
+    - the three metrics, each null unless a number;
+    - ``payload``, the whole ``market_data`` as JSON, and ``has_payload``, which is cheaper to know;
+    - ``valid_json``, and ``readable`` for a valid JSON object;
+    - ``metrics_given``, the number of metrics that have any value other than null.
+    """
+    values, market_data = usd_values(document, "market_data."), J.member(document, "market_data")
+    # Copying an object's text is faster than printing its variant, and keeps the order of its members.
+    copied = F.get_json_object(body, "$.market_data")
+    return {
+        **{metric: J.number_or_quoted(value) for metric, value in values.items()},
+        "payload": F.when(J.is_object(market_data), copied).when(J.has_value(market_data), F.to_json(market_data)),
+        "has_payload": J.has_value(market_data),
+        "valid_json": F.isnotnull(document),
+        "readable": J.is_object(document),
+        "metrics_given": sum(J.has_value(value).cast("int") for value in values.values()),
+    }
 
-def has_garbled_metric(market_data: Column) -> Column:
-    """For a row that has its metric columns: whether a ``usd`` value is given but is no number."""
-    return any_of(F.isnull(metric) & J.has_value(value) for metric, value in _usd_values(market_data).items())
+
+def is_malformed() -> Column:
+    """Whether a flattened document was unreadable, or gave a metric that is no number."""
+    numbers = sum(F.isnotnull(metric).cast("int") for metric in METRICS)
+    return ~F.col("readable") | (F.col("metrics_given") > numbers)
 
 
 def metric_fault() -> Column:
     """Why a row's metrics may not reach gold: ``null_metric`` or ``negative_price``; null if they may."""
     return F.when(any_null(METRICS), "null_metric").when(F.col("price_usd") < 0, "negative_price")
-
-
-def _usd_values(market_data: Column) -> dict[str, Column]:
-    return {metric: J.member(market_data, f"{field}.usd") for metric, field in METRIC_FIELDS.items()}

@@ -23,7 +23,7 @@ def run_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of each run's reported counts against its plan; finished backfills set their flags."""
     lake = Lake.in_scratch(spark)
     summaries = runs.reported_summaries(*read_tables(spark, data_dir, "load_runs", "task_attempts"))
-    log = log_once(lake, "reported_runs", summaries)
+    log = log_once(lake.table("reported_runs", day_column="logical_date"), summaries)
     mark_backfilled(lake, log.where("sets_flag"))
     counts = ["expected_dates", "bronze_processed", "silver_processed"]
     return log.select("run_id", "event_name", *counts, "min_date", "max_date", "sets_flag")

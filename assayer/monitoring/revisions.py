@@ -23,7 +23,7 @@ def revision_history(responses: DataFrame) -> DataFrame:
 
     A response opens a version if any metric differs from the response before it.
     """
-    complete = with_answer(responses).where(~any_null(METRICS))
+    complete = with_answer(responses, METRICS).where(~any_null(METRICS))
     compared = _with_previous_values(complete, METRICS)
     opens = ~F.col("previous").eqNullSafe(F.struct(*METRICS))
     marked = materialize(compared.withColumn("opens", opens.cast("int")).drop("previous"))
@@ -81,7 +81,7 @@ def known_prices(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _priced(responses: DataFrame) -> DataFrame:
-    return with_answer(responses).where(F.col("price_usd") >= 0)
+    return with_answer(responses, ["price_usd"]).where(F.col("price_usd") >= 0)
 
 
 def _with_previous_values(answers: DataFrame, values: list[str]) -> DataFrame:

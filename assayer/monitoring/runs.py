@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import utc_time, whole_seconds_between
-from assayer.functions.paths import filed_bronze_key
 from assayer.model import KEY
 from assayer.operators.ordering import last_per_key
-from assayer.operators.staging import stage_silver
+from assayer.operators.staging import stage_silver, with_filed_key
 from assayer.operators.worklist import batch_numbers, plan_extent, plan_runs, planned_days
 
 # The stages of a run, in order. Only the first has one task per batch.
@@ -26,8 +25,7 @@ def stored_completeness(plans: DataFrame, plan_id: str, bronze: DataFrame, silve
 
     Days are counted rather than rows, so a repeated row never makes up for a missing day.
     """
-    coin, day = filed_bronze_key("object_path")
-    objects = bronze.where(F.col("body") != "").select(coin, day, F.lit(True)).toDF(*KEY, "is_bronze")
+    objects = with_filed_key(bronze.where(F.col("body") != "")).select(*KEY, F.lit(True).alias("is_bronze"))
     stored = (
         objects.union(stage_silver(silver).select(*KEY, F.lit(False)))
         .groupBy(KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.days import utc_day
 from assayer.functions.snapshots import metric_fault
-from assayer.model import KEY
+from assayer.model import KEY, METRICS
 from assayer.operators.staging import with_answer
 from assayer.sources.services import ARRIVAL_ORDER
 
@@ -21,7 +21,7 @@ _SKETCH_BITS = 14
 
 def scorecard(responses: DataFrame) -> DataFrame:
     """Per coin: its responses by quality, and the requested days that got a loadable answer."""
-    judged = with_answer(responses).select(
+    judged = with_answer(responses, METRICS).select(
         *KEY,
         *ARRIVAL_ORDER,
         F.col("http_status").eqNullSafe(200).alias("answered"),
@@ -43,7 +43,7 @@ def scorecard(responses: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(responses: DataFrame, min_share: float = 0.0004) -> DataFrame:
+def heavy_keys(responses: DataFrame, min_share: float = 0.0003) -> DataFrame:
     """The keys that account for at least ``min_share`` of all requests, with their exact counts."""
     counts = responses.groupBy(KEY).agg(F.count("*").alias("requests"))
     return counts.where(F.col("requests") >= min_share * responses.agg(F.count("*")).scalar())

@@ -118,5 +118,5 @@ COIN_SOURCE_SCORECARD = f"""
 
 MOST_REFETCHED_KEYS = """
     SELECT coin_id, as_of_date, count(*) AS request_estimate FROM api_responses
-    GROUP BY ALL HAVING count(*) >= 0.0004 * (SELECT count(*) FROM api_responses)
+    GROUP BY ALL HAVING count(*) >= 0.0003::DOUBLE * (SELECT count(*) FROM api_responses)
 """

@@ -56,20 +56,16 @@ def passes(checks: Sequence[RowCheck]) -> Column:
 
 def key_tallies(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
     """Per group and key: ``row_count`` and each row check's failures. Tallies of two batches add up."""
-    return rows.groupBy(*dict.fromkeys([*by, *suite.unique_key])).agg(
-        F.count("*").alias("row_count"),
-        *[F.count_if(F.expr(check.fails)).alias(check.label) for check in suite.row_checks],
-    )
+    counts = ["count(*) AS row_count", *[f"count_if({check.fails}) AS `{check.label}`" for check in suite.row_checks]]
+    return rows.groupBy(*dict.fromkeys([*by, *suite.unique_key])).agg(*map(F.expr, counts))
 
 
 def sum_tallies(tallies: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
     """Roll key tallies up to groups, adding ``repeated_keys``: complete keys that have several rows."""
-    repeated = (F.col("row_count") > 1) & ~any_null(suite.unique_key) & F.lit(bool(suite.unique_key))
+    repeated = (F.col("row_count") > 1) & ~any_null(suite.unique_key) if suite.unique_key else F.lit(False)
     counters = ["row_count", *[check.label for check in suite.row_checks]]
-    return tallies.groupBy(*by).agg(
-        *[F.zeroifnull(F.sum(counter)).alias(counter) for counter in counters],
-        F.count_if(repeated).alias("repeated_keys"),
-    )
+    sums = [F.expr(f"zeroifnull(sum(`{counter}`)) AS `{counter}`") for counter in counters]
+    return tallies.groupBy(*by).agg(*sums, F.count_if(repeated).alias("repeated_keys"))
 
 
 def tally(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
@@ -94,7 +90,7 @@ def audit(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame:
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, with ``check_name`` and ``subject``."""
-    outcomes = [_result(check.name, check.subject, F.expr(check.fails).cast("long")) for check in checks]
+    outcomes = [_result(check.name, check.subject, f"bigint({check.fails})") for check in checks]
     labelled = rows.where(~passes(checks)).select("*", F.inline(F.array(outcomes)))
     return labelled.where(F.col("failures") > 0).drop("failures")
 
@@ -113,13 +109,11 @@ def require(results: DataFrame, what: str, verdict: str = "passed") -> None:
 
 
 def _results(suite: Suite) -> Column:
-    results = [_result(check.name, check.subject, F.col(check.label)) for check in suite.row_checks]
+    results = [_result(check.name, check.subject, f"`{check.label}`") for check in suite.row_checks]
     if suite.unique_key:
-        results.append(_result("unique", "key", F.col("repeated_keys")))
+        results.append(_result("unique", "key", "repeated_keys"))
     return F.array(results)
 
 
-def _result(name: str, subject: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"), F.lit(subject).alias("subject"), failures.alias("failures")
-    )
+def _result(name: str, subject: str, failures_sql: str) -> Column:
+    return F.expr(f"struct({name!r} AS check_name, {subject!r} AS subject, {failures_sql} AS failures)")

@@ -57,13 +57,10 @@ def in_lookback(target: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column
 
 def follow_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the schema's columns: new ones are null, and retyped ones are cast."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (rows[field.name] if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )
+    changes = SchemaChanges.between(rows.schema, schema)
+    sources = {**dict.fromkeys(changes.added, F.lit(None)), **{name: rows[name] for name in changes.retyped}}
+    fitted = rows.withColumns({name: source.cast(schema[name].dataType) for name, source in sources.items()})
+    return fitted.to(schema.toNullable())
 
 
 def surviving_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -100,9 +97,10 @@ def append(table: Table, rows: DataFrame) -> Table:
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Table:
     """A draft of ``table`` with those ``rows`` added whose key it lacks, so that a repeat adds nothing."""
-    if table.days:
-        rows = rows.join(table.read(), list(key), "left_anti").select(rows.columns)
-    return append(table, rows)
+    batch = table.stage(rows)
+    if table.days & batch.days:
+        batch = table.stage(surviving_rows(batch.read(), table.read(batch.days), key))
+    return table.plus(batch)
 
 
 def merge(

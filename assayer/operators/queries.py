@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.functions.snapshots import is_malformed
 from assayer.model import FACT_COLUMNS, KEY, METRICS
 from assayer.operators import staging, worklist
 from assayer.operators.incremental import in_lookback
@@ -45,8 +46,9 @@ def worklist_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_staging(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Every raw document as a typed row, with a flag for the malformed ones."""
-    staged = staging.stage_bronze(read_table(spark, data_dir, "bronze_objects"), now)
-    return staged.select("object_path", *staging.BRONZE_COLUMNS, "malformed")
+    objects = read_table(spark, data_dir, "bronze_objects")
+    staged = staging.stage_bronze(objects, now, [*staging.LOAD_FIELDS, "metrics_given"])
+    return staged.select("object_path", *staging.BRONZE_COLUMNS, is_malformed().alias("malformed"))
 
 
 def silver_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +69,14 @@ def path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three USD metrics in each recorded response; null where it has none."""
-    return staging.with_answer(read_table(spark, data_dir, "api_responses")).select("response_id", *KEY, *METRICS)
+    answers = staging.with_answer(read_table(spark, data_dir, "api_responses"), METRICS)
+    return answers.select("response_id", *KEY, *METRICS)
 
 
 def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``market_data`` of each recorded response, as the JSON text that silver keeps for audit."""
-    return staging.with_answer(read_table(spark, data_dir, "api_responses")).select("response_id", *KEY, "payload")
+    answers = staging.with_answer(read_table(spark, data_dir, "api_responses"), ["payload"])
+    return answers.select("response_id", *KEY, "payload")
 
 
 def ingest_stamp(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

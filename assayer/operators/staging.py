@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions import json_values as J
-from assayer.functions.paths import coin_in_path, day_in_path
+from assayer.functions.paths import coin_in_path, day_in_path, filed_bronze_key
 from assayer.functions.predicates import any_null
-from assayer.functions.snapshots import has_garbled_metric, metric_fault, usd_metrics
+from assayer.functions.snapshots import metric_fault, snapshot_fields
 from assayer.model import FACT_COLUMNS, KEY, METRICS
 
 BRONZE_VIEW = "bronze_staging"
 SILVER_VIEW = "silver_staging"
 BRONZE_COLUMNS = [*KEY, "ingested_at", *METRICS, "payload"]
 
+# The fields of a document that loading it takes, and those that only auditing it takes.
+LOAD_FIELDS = (*METRICS, "payload", "readable")
+AUDIT_FIELDS = (*METRICS, "has_payload", "readable")
+
 
 def with_path_key(objects: DataFrame) -> DataFrame:
     """Add the key that each ``object_path`` spells; a part is null if absent, empty or impossible."""
@@ -25,32 +30,24 @@ def with_path_key(objects: DataFrame) -> DataFrame:
     )
 
 
-def with_snapshot(rows: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Flatten a snapshot document into the three metrics and ``payload``, its whole ``market_data``.
+def with_filed_key(objects: DataFrame) -> DataFrame:
+    """Add the key whose proper object each one is. The day is null for a stray or a copy."""
+    return objects.withColumns(dict(zip(KEY, filed_bronze_key("object_path"))))
+
 
-    No document is an error. Three flags say what is wrong with it instead: ``valid_json``, ``readable``
-    (a valid JSON object) and ``malformed`` (unreadable, or with a metric that is no number).
+def with_snapshot(rows: DataFrame, fields: Sequence[str], only_if: Column | None = None) -> DataFrame:
+    """Flatten each ``body`` into some of the :func:`~assayer.functions.snapshots.snapshot_fields`.
+
+    No document is an error. A row for which ``only_if`` does not hold is not parsed, and reads as invalid.
     """
-    market_data = F.col("market_data")
-    return (
-        J.with_json(rows, body, "document")
-        .withColumn("market_data", J.member("document", "market_data"))
-        .withColumns(
-            {
-                **usd_metrics(market_data),
-                "payload": F.when(J.has_value(market_data), F.to_json(market_data)),
-                "valid_json": F.isnotnull("document"),
-                "readable": J.is_object("document"),
-            }
-        )
-        .withColumn("malformed", ~F.col("readable") | has_garbled_metric(market_data))
-        .drop("document", "market_data")
-    )
+    parsed = J.with_json(rows, "body" if only_if is None else F.when(only_if, F.col("body")), "document")
+    available = snapshot_fields("body", "document")
+    return J.computed_once(parsed, {name: available[name] for name in fields}).drop("document")
 
 
-def with_answer(responses: DataFrame, wanted: Column | bool = True) -> DataFrame:
-    """Flatten responses as :func:`with_snapshot` does. Only wanted ones with status 200 are parsed."""
-    return with_snapshot(responses, F.when((F.col("http_status") == 200) & wanted, F.col("body")))
+def with_answer(responses: DataFrame, fields: Sequence[str], only_if: Column | bool = True) -> DataFrame:
+    """Flatten responses as :func:`with_snapshot` does. Only those of status 200 carry a document."""
+    return with_snapshot(responses, fields, (F.col("http_status") == 200) & only_if)
 
 
 def with_ingest_time(rows: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -58,9 +55,9 @@ def with_ingest_time(rows: DataFrame, now: datetime | None = None) -> DataFrame:
     return rows.withColumn("ingested_at", F.lit(now) if now else F.current_timestamp())
 
 
-def stage_bronze(objects: DataFrame, now: datetime | None = None) -> DataFrame:
-    """One typed row per bronze object: key, processing time, metrics and payload. None is dropped."""
-    return with_ingest_time(with_snapshot(with_path_key(objects)), now)
+def stage_bronze(objects: DataFrame, now: datetime | None = None, fields: Sequence[str] = LOAD_FIELDS) -> DataFrame:
+    """One typed row per bronze object: its key, the processing time and the wanted fields. None is dropped."""
+    return with_ingest_time(with_snapshot(with_path_key(objects), fields), now)
 
 
 def object_fault() -> Column:
@@ -81,5 +78,7 @@ def stage_silver(silver: DataFrame) -> DataFrame:
 
 def register_staging_views(bronze: DataFrame, silver: DataFrame, now: datetime | None = None) -> None:
     """Offer both layers to SQL as the views ``bronze_staging`` and ``silver_staging``, storing nothing."""
-    stage_bronze(bronze, now).select(BRONZE_COLUMNS).createOrReplaceTempView(BRONZE_VIEW)
+    # A plain projection, so that each statement pays only for the fields it selects.
+    flattened = J.with_json(bronze, "body", "document").withColumns(snapshot_fields("body", "document"))
+    with_ingest_time(with_path_key(flattened), now).select(BRONZE_COLUMNS).createOrReplaceTempView(BRONZE_VIEW)
     stage_silver(silver).select(FACT_COLUMNS).createOrReplaceTempView(SILVER_VIEW)

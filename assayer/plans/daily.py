@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import cached_property, partial, reduce
@@ -17,11 +17,17 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.paths import bronze_object_path
 from assayer.model import BACKFILL_DAYS, BATCH_SIZE, FACT_COLUMNS, KEY, LOOKBACK_DAYS
 from assayer.monitoring.runs import stored_completeness
 from assayer.operators.checks import Suite, failed_checks, tally
-from assayer.operators.staging import stage_silver, with_ingest_time, with_snapshot
+from assayer.operators.staging import (
+    AUDIT_FIELDS,
+    LOAD_FIELDS,
+    stage_silver,
+    with_filed_key,
+    with_ingest_time,
+    with_snapshot,
+)
 from assayer.operators.worklist import plan_extent, planned_days, with_plan
 from assayer.plans.bronze import land
 from assayer.plans.gold import prepare_increment
@@ -33,8 +39,6 @@ from assayer.sources.files import Files
 from assayer.sources.services import Service
 from assayer.sources.versioned import Table
 
-RUN_LOG = "run_log"
-
 _logger = logging.getLogger(__name__)
 
 
@@ -42,11 +46,13 @@ _logger = logging.getLogger(__name__)
 class LoadOptions:
     """Settings of a load. ``now`` stamps the rows it writes, and defaults to the time of the call.
 
-    ``stop_after`` ends the call after the named step: ``ingest_<batch number>``, ``bronze_audit``,
-    ``silver_write``, ``silver_audit``, ``gold_prepare``, ``gold_publish`` or ``completeness``.
+    One step fetches and lands ``batches_per_step`` batches of every coin. Fewer lose less work in a crash,
+    and more need fewer jobs. ``stop_after`` ends the call after the named step: ``ingest_0``, ``ingest_1``
+    and so on, ``bronze_audit``, ``silver_write``, ``silver_audit``, ``gold_prepare`` or ``gold_publish``.
     """
 
     batch_size: int = BATCH_SIZE
+    batches_per_step: int = 2
     lookback_days: int = LOOKBACK_DAYS
     now: datetime | None = None
     stop_after: str | None = None
@@ -97,7 +103,7 @@ def run_load(
             load.progress.create_record(name, step() or {})
         if name == options.stop_after:
             return None
-    return load.result("summaries")
+    return load.summaries()
 
 
 class _Load:
@@ -112,112 +118,120 @@ class _Load:
 
     def steps(self, plans: DataFrame) -> Iterator[tuple[str, Callable[[], dict | None]]]:
         yield "plan", partial(self._store_plans, plans)
-        for batch_no in range(self._extent["batches"]):
-            yield f"ingest_{batch_no}", partial(self._ingest, batch_no)
+        for number in self._ingest_steps:
+            yield f"ingest_{number}", partial(self._ingest, number)
         yield "bronze_audit", self._audit_bronze
         yield "silver_write", self._write_silver
         yield "silver_audit", self._audit_silver
         yield "gold_prepare", lambda: {"base_version": self._gold_draft().version}
         yield "gold_publish", lambda: {"version": self._gold_draft().publish().version}
-        yield "completeness", self._summarize
-        yield "log", self._log
+        yield "completeness", self._log_completeness
+        yield "flags", self._set_flags
 
-    def result(self, name: str) -> DataFrame:
-        return self.results.table(name).read()
+    def summaries(self) -> DataFrame:
+        return self.lake.run_log().read([self.logical_day]).where(F.col("run_id") == self.run_id)
 
     def _store_plans(self, plans: DataFrame) -> dict:
         """Fix the plan, so that a restart neither sees newer flags nor cuts other batches."""
         stored = self.results.save("plans", plans.select("coin_id", "run_mode", "newest_day", "day_count"))
-        longest, first, last = (
-            stored.select(plan_extent()).agg(F.max("expected_dates"), F.min("min_date"), F.max("max_date")).first()
-        )
+        extents = stored.select(plan_extent()).agg(F.max("expected_dates"), F.min("min_date"), F.max("max_date"))
+        longest, first, last = extents.first()
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if longest else []
-        size = self.options.batch_size
-        return {"batch_size": size, "batches": max(math.ceil((longest or 0) / size), 1), "days": list(map(str, days))}
-
-    @cached_property
-    def _extent(self) -> dict:
-        return self.progress.read_record("plan")
-
-    @cached_property
-    def _days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self._extent["days"]]
-
-    @cached_property
-    def _worklist(self) -> DataFrame:
-        return planned_days(self.result("plans"), self._extent["batch_size"]).select(*KEY, "batch_no")
-
-    def _keys_that_passed(self, audit_name: str) -> DataFrame:
-        return planned_days(self.result(audit_name).where(F.isnull("stopped"))).select(KEY)
-
-    def _flattened_bronze(self, keys: DataFrame) -> DataFrame:
-        objects = self.lake.bronze().read(self._days).drop("as_of_date")
-        found = objects.join(keys.select(*KEY, bronze_object_path().alias("object_path")), "object_path")
-        return with_ingest_time(with_snapshot(found), self.now)
-
-    def _stored_silver(self, keys: DataFrame) -> DataFrame:
-        rows = self.lake.silver().read(self._days).join(keys.toDF(*FOLDER_KEY), FOLDER_KEY, "left_semi")
-        return stage_silver(rows).select(FACT_COLUMNS)
-
-    def _ingest(self, batch_no: int) -> None:
-        answers = self.results.table(f"answers_{batch_no}")
+        return {
+            "days": [day.isoformat() for day in days],
+            "longest_plan": longest or 0,
+            "batch_size": self.options.batch_size,
+            "days_per_step": self.options.batch_size * self.options.batches_per_step,
+        }
+
+    def _ingest(self, number: int) -> None:
+        answers = self.results.table(f"answers_{number}")
         if not answers.version:
-            fetched = self.service.fetch(self._worklist.where(F.col("batch_no") == batch_no))
-            answers = answers.stage(fetched).publish()
+            worklist = planned_days(self._result("plans"), self._settings["batch_size"])
+            due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
+            answers = answers.stage(self.service.fetch(due.select(*KEY, "batch_no"))).publish()
         land(self.lake, answers.read(), self.now)
 
     def _audit_bronze(self) -> None:
         # An object that an earlier run left behind must not make up for a fetch that failed in this one.
-        answers = [self.result(f"answers_{batch_no}") for batch_no in range(self._extent["batches"])]
-        answered = reduce(DataFrame.unionByName, [batch.select("coin_id", "fetched") for batch in answers])
-        coins = self.result("plans").join(
-            answered.groupBy("coin_id").agg(F.count_if("fetched").alias("answered_days")), "coin_id", "left"
+        answers = [self._result(f"answers_{number}").select("coin_id", "fetched") for number in self._ingest_steps]
+        answered = reduce(DataFrame.union, answers).groupBy("coin_id").agg(F.count_if("fetched").alias("answered_days"))
+        coins = (
+            self._result("plans")
+            .join(answered, "coin_id", "left")
+            .fillna({"answered_days": 0})
+            .withColumn("stopped", F.when(F.col("answered_days") < F.col("day_count"), "fetch_failed"))
+            .withColumn("failed_checks", F.array().cast("array<string>"))
         )
-        coins = coins.fillna({"answered_days": 0}).withColumns(
-            {
-                "stopped": F.when(F.col("answered_days") < F.col("day_count"), "fetch_failed"),
-                "failed_checks": F.array().cast("array<string>"),
-            }
-        )
-        rows = self._flattened_bronze(self._worklist)
+        rows = self._stored_bronze(self._result("plans"), AUDIT_FIELDS)
         self.results.save("bronze_audit", _stop_failing_coins(coins, rows, suites.BRONZE, "bronze_rejected"))
 
     def _write_silver(self) -> None:
-        replace_keys(self.lake, self._flattened_bronze(self._keys_that_passed("bronze_audit")))
+        replace_keys(self.lake, self._stored_bronze(self._passed("bronze_audit"), LOAD_FIELDS))
 
     def _audit_silver(self) -> None:
-        coins, rows = self.result("bronze_audit"), self._stored_silver(self._keys_that_passed("bronze_audit"))
+        coins, rows = self._result("bronze_audit"), self._stored_silver(self._passed("bronze_audit"))
         self.results.save("silver_audit", _stop_failing_coins(coins, rows, suites.SILVER, "silver_rejected"))
 
     def _gold_draft(self) -> Table:
-        """The audited draft on top of today's gold. It is prepared again only if gold has moved on."""
+        """The audited draft on top of current gold. It is prepared again only if gold has moved on."""
         gold = self.lake.gold()
         record = f"gold_draft_on_{gold.version}"
         if not self.progress.exists(record):
-            rows = self._stored_silver(self._keys_that_passed("silver_audit"))
+            rows = self._stored_silver(self._passed("silver_audit"))
             draft, _ = prepare_increment(gold, rows, self.options.lookback_days)
             self.progress.create_record(record, draft.describe())
         return gold.restore(self.progress.read_record(record))
 
-    def _summarize(self) -> None:
-        coins = self.result("silver_audit")
+    def _log_completeness(self) -> None:
         bronze, silver = self.lake.bronze().read(self._days), self.lake.silver().read(self._days)
-        summaries = stored_completeness(coins, "coin_id", bronze, silver).withColumns(
+        summaries = stored_completeness(self._result("silver_audit"), "coin_id", bronze, silver).withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "logical_date": F.lit(self.logical_day),
                 "outcome": F.coalesce("stopped", F.lit("published")),
             }
         )
-        self.results.save("summaries", summaries.drop("newest_day", "day_count", "stopped"))
+        log = self.lake.run_log()
+        log_once(log, summaries.to(log.schema))
 
-    def _log(self) -> None:
-        summaries = self.result("summaries")
-        log_once(self.lake, RUN_LOG, summaries)
+    def _set_flags(self) -> None:
         # A backfill of a single day does not count as history.
         history = (F.col("run_mode") == "backfill") & (F.col("expected_dates") > 1)
         succeeded = (F.col("outcome") == "published") & (F.col("verdict") == "ok")
-        mark_backfilled(self.lake, summaries.where(history & succeeded))
+        mark_backfilled(self.lake, self.summaries().where(history & succeeded))
+
+    @cached_property
+    def _settings(self) -> dict:
+        return self.progress.read_record("plan")
+
+    @property
+    def _ingest_steps(self) -> range:
+        return range(max(math.ceil(self._settings["longest_plan"] / self._settings["days_per_step"]), 1))
+
+    @property
+    def _days(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self._settings["days"]]
+
+    def _result(self, name: str) -> DataFrame:
+        return self.results.table(name).read()
+
+    def _passed(self, audit_name: str) -> DataFrame:
+        return self._result(audit_name).where(F.isnull("stopped"))
+
+    def _stored_bronze(self, plans: DataFrame, fields: Sequence[str]) -> DataFrame:
+        objects = with_filed_key(self.lake.bronze().read(self._days))
+        return with_ingest_time(with_snapshot(_within_plans(objects, KEY, plans), fields), self.now)
+
+    def _stored_silver(self, plans: DataFrame) -> DataFrame:
+        rows = _within_plans(self.lake.silver().read(self._days), FOLDER_KEY, plans)
+        return stage_silver(rows).select(FACT_COLUMNS)
+
+
+def _within_plans(rows: DataFrame, key: Sequence[str], plans: DataFrame) -> DataFrame:
+    coin, day = (rows[column] for column in key)
+    planned = F.datediff(plans.newest_day, day).between(0, plans.day_count - 1)
+    return rows.join(plans, (coin == plans.coin_id) & planned, "left_semi")
 
 
 def _stop_failing_coins(coins: DataFrame, rows: DataFrame, suite: Suite, outcome: str) -> DataFrame:

@@ -23,6 +23,12 @@ _SILVER_SCHEMA = (
 
 _QUARANTINE_SCHEMA = "object_path string, landed_at timestamp, body string, reason string"
 
+_RUN_LOG_SCHEMA = (
+    "run_id string, logical_date date, coin_id string, run_mode string, outcome string, "
+    "failed_checks array<string>, expected_dates bigint, min_date date, max_date date, "
+    "answered_days bigint, bronze_stored bigint, silver_stored bigint, verdict string"
+)
+
 
 class LoadResult(NamedTuple):
     """What a load left: the table as published, the batch that it brought in, and what it left out, and why."""
@@ -67,6 +73,10 @@ class Lake:
         """The bronze objects that were kept out of silver."""
         return self.table("quarantine", _QUARANTINE_SCHEMA)
 
+    def run_log(self) -> Table:
+        """One summary per run and coin."""
+        return self.table("run_log", _RUN_LOG_SCHEMA, "logical_date")
+
     def backfilled_coins(self) -> Table:
         """The backfill flags: the coins whose first backfill is done."""
         return self.table("backfilled_coins", "coin_id string")

@@ -15,7 +15,7 @@ from assayer.operators.incremental import upsert
 from assayer.operators.staging import stage_silver, with_path_key, with_snapshot
 from assayer.operators.worklist import flag_is_set, plan_range, planned_days
 from assayer.plans import bronze, gold, silver
-from assayer.plans.daily import RUN_LOG, LoadOptions, run_daily, run_load
+from assayer.plans.daily import LoadOptions, run_daily, run_load
 from assayer.plans.lake import Lake
 from assayer.plans.repair import repair_gaps
 from assayer.plans.run_log import mark_backfilled, with_backfill_state
@@ -67,7 +67,8 @@ def load_restart(
     gold.import_gold(lake, facts)
     plans, service = plan_range(coins, first_day, last_day), RecordedService(responses)
     for stop in ("ingest_0", "silver_write", "gold_prepare", None):
-        run_load(lake, plans, service, last_day, "catch-up", LoadOptions(batch_size=4, stop_after=stop))
+        options = LoadOptions(batch_size=4, batches_per_step=1, stop_after=stop)
+        run_load(lake, plans, service, last_day, "catch-up", options)
     return lake.gold().read()
 
 
@@ -83,7 +84,7 @@ def scheduled_run_sequence(
     for day in run_days:
         midnight = datetime.combine(day + timedelta(days=1), time(), timezone.utc)
         run_daily(lake, coins, RecordedService(responses.where(F.col("received_at") < midnight)), day, day)
-    published = lake.table(RUN_LOG).read().where(F.col("outcome") == "published")
+    published = lake.run_log().read().where(F.col("outcome") == "published")
     loaded = (
         published.withColumn("as_of_date", F.explode(F.sequence("min_date", "max_date")))
         .groupBy(KEY)
@@ -111,7 +112,7 @@ def bronze_ingest(
     worklist = planned_days(plan_range(coins, first_day, last_day))
     result = bronze.ingest(lake, worklist, RecordedService(responses), RUN_TIME)
     stored = result.table.read_marking(result.batch, "fetched")
-    return with_snapshot(stored).select("object_path", "fetched", "price_usd", "body")
+    return with_snapshot(stored, ["price_usd"]).select("object_path", "fetched", "price_usd", "body")
 
 
 def bronze_keyed_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def bronze_keyed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, objects = read_tables(spark, data_dir, "load_runs", "bronze_objects")
     stored = bronze.import_bronze(Lake.in_scratch(spark), objects)
     requests = runs.select("coin_id", F.col("logical_date").alias("as_of_date")).distinct()
-    read = bronze.read_keys(bronze.requested_days(stored, requests), requests)
+    read = bronze.read_keys(bronze.requested_days(stored, requests), requests, ["price_usd"])
     return read.select(*KEY, "read_status", "landed_at", "price_usd")
 
 

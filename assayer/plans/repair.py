@@ -10,7 +10,7 @@ from assayer.functions.snapshots import metric_fault
 from assayer.model import KEY
 from assayer.operators.checks import passes
 from assayer.operators.incremental import follow_schema
-from assayer.operators.staging import stage_bronze
+from assayer.operators.staging import LOAD_FIELDS, with_filed_key, with_ingest_time, with_snapshot
 from assayer.operators.worklist import planned_days
 from assayer.plans.bronze import ingest
 from assayer.plans.gold import audited
@@ -33,7 +33,8 @@ def repair_gaps(lake: Lake, service: Service, last_day: date, now: datetime) ->
         "coin_id", F.col("gap_end").alias("newest_day"), F.col("missing_days").alias("day_count")
     )
     landed = ingest(lake, planned_days(materialize(gaps)), service, now)
-    _, flattened = replace_keys(lake, stage_bronze(landed.batch.read(), now))
+    snapshots = with_snapshot(with_filed_key(landed.batch.read()), LOAD_FIELDS)
+    _, flattened = replace_keys(lake, with_ingest_time(snapshots, now))
 
     rows, good = flattened.read(), passes(suites.SILVER.row_checks)
     batch = gold.stage(follow_schema(rows.where(good), gold.schema))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from assayer.operators.incremental import append_new
 from assayer.plans.lake import Lake
+from assayer.sources.versioned import Table
 
 
-def log_once(lake: Lake, log_name: str, summaries: DataFrame) -> DataFrame:
+def log_once(log: Table, summaries: DataFrame) -> DataFrame:
     """Append the summaries that a log lacks, by ``run_id`` and ``coin_id``, and return the whole log."""
-    log = lake.table(log_name, day_column="logical_date")
     return append_new(log, summaries, ["logical_date", "run_id", "coin_id"]).publish().read()
 
 

@@ -8,18 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.json_values import with_json
+from assayer.functions.json_values import number_or_quoted, with_json
 from assayer.functions.predicates import all_of, any_null, any_of
-from assayer.functions.snapshots import usd_metrics
+from assayer.functions.snapshots import usd_values
 from assayer.model import KEY, METRICS
-from assayer.operators.checks import audit, failing_rows
-from assayer.operators.staging import stage_bronze, stage_silver, with_path_key
+from assayer.operators.checks import audit, failing_rows, require
+from assayer.operators.staging import AUDIT_FIELDS, stage_bronze, stage_silver, with_path_key
 from assayer.quality import suites
 
 
 def audit_bronze(objects: DataFrame, now: datetime | None = None) -> DataFrame:
     """Bronze's checks: readable documents, seven required columns and one object per key."""
-    return audit(stage_bronze(objects, now), suites.BRONZE)
+    return audit(stage_bronze(objects, now, AUDIT_FIELDS), suites.BRONZE)
 
 
 def audit_silver(silver: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def audit_gold(gold: DataFrame) -> DataFrame:
 
 def audit_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """All checks of all layers, with a ``layer`` column. ``landed`` is bronze under its landing times."""
-    landed = stage_bronze(bronze).withColumn("ingested_at", F.col("landed_at"))
+    landed = stage_bronze(bronze, fields=["has_payload"]).withColumn("ingested_at", F.col("landed_at"))
     results = {
         "landed": audit(landed, suites.LANDED),
         "bronze": audit_bronze(bronze),
@@ -84,12 +84,17 @@ def freshness(gold: DataFrame, coins: DataFrame, expected_day: date) -> DataFram
     )
 
 
+def require_fresh_table(results: DataFrame) -> None:
+    """Raise unless :func:`freshness` found the table fresh. A stale coin alone is no failure."""
+    require(results.where(F.col("check_scope") == "table"), "The freshness check", verdict="fresh")
+
+
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Each key's row count in the three layers, and how each layer compares with the next.
 
     The layers are stacked and grouped once, which takes one shuffle and no join.
     """
-    layers = {"bronze": stage_bronze(bronze), "silver": stage_silver(silver), "gold": gold}
+    layers = {"bronze": stage_bronze(bronze, fields=METRICS), "silver": stage_silver(silver), "gold": gold}
     stacked = reduce(
         DataFrame.union, [rows.select(F.lit(name).alias("layer"), *KEY, *METRICS) for name, rows in layers.items()]
     )
@@ -109,8 +114,12 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
 def payload_mismatches(silver: DataFrame) -> DataFrame:
     """Each stored metric that differs from the value in its row's payload."""
     pairs = [
-        F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("stored_value"), value.alias("payload_value"))
-        for metric, value in usd_metrics(F.col("market_data")).items()
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("stored_value"),
+            number_or_quoted(value).alias("payload_value"),
+        )
+        for metric, value in usd_values("market_data").items()
     ]
     compared = with_json(silver, "payload", "market_data").select("file_path", F.inline(F.array(pairs)))
     return compared.where(~F.col("stored_value").eqNullSafe(F.col("payload_value")))

@@ -36,7 +36,7 @@ def sample_objects(objects: DataFrame, object_count: int, target_size: int = 11_
     if object_count > target_size:
         draw = F.shiftrightunsigned(F.xxhash64("object_path", F.lit(seed)), 1) / 2.0**63
         objects = objects.where(draw < target_size / object_count)
-    return with_snapshot(objects).select("object_path", *METRICS)
+    return with_snapshot(objects, METRICS).select("object_path", *METRICS)
 
 
 def null_shares(sample: DataFrame, object_count: int) -> DataFrame:

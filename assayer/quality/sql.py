@@ -139,7 +139,8 @@ RULE_OUTCOMES = f"""cells AS (
         OR rule_kind = 'min' AND list_has_all(numeric_names, target_columns) AND isfinite(valid_min)
     )
 ), ruled_rows AS (
-    SELECT rule_id, row_no, bool_or(cell IS NULL) AS has_null, list(cell ORDER BY column_name) AS combination,
+    SELECT rule_id, row_no, bool_or(cell IS NULL) AS has_null,
+           list(if(cell = '-0.0', '0.0', cell) ORDER BY column_name) AS combination,
            bool_or(try_cast(cell AS DOUBLE) < valid_min) AS too_low
     FROM (SELECT *, unnest(target_columns) AS column_name FROM valid_rules)
     JOIN cells USING (target_table, column_name) GROUP BY ALL

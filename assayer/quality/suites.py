@@ -2,9 +2,11 @@
 
 from assayer.model import FACT_COLUMNS, KEY
 from assayer.operators.checks import RowCheck, Suite, not_negative, not_null
-from assayer.operators.staging import BRONZE_COLUMNS
 
-BRONZE = Suite([*not_null(*BRONZE_COLUMNS), RowCheck("readable", "body", "NOT readable")], KEY)
+_HAS_PAYLOAD = RowCheck("not_null", "payload", "NOT has_payload")
+_READABLE = RowCheck("readable", "body", "NOT readable")
+
+BRONZE = Suite([*not_null(*FACT_COLUMNS, "ingested_at"), _HAS_PAYLOAD, _READABLE], KEY)
 
 SILVER = Suite([*not_null(*FACT_COLUMNS), *not_negative("price_usd")], KEY)
 
@@ -24,4 +26,4 @@ SILVER_DAY = Suite(
 )
 
 # What any table of landed snapshots must have, whatever is extracted from it later.
-LANDED = Suite(not_null(*KEY, "payload", "ingested_at"))
+LANDED = Suite([*not_null(*KEY, "ingested_at"), _HAS_PAYLOAD])

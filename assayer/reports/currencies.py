@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions import json_values as J
 from assayer.functions.predicates import any_null
+from assayer.functions.snapshots import usd_values
 from assayer.model import KEY, METRIC_FIELDS
 from assayer.operators.ordering import with_median_input
 from assayer.operators.staging import stage_silver, with_path_key
@@ -31,16 +32,17 @@ def quotes(objects: DataFrame) -> DataFrame:
 
 def implied_rates(silver: DataFrame) -> DataFrame:
     """Per day and currency: the exact median and the extremes of its prices divided by the USD price."""
+    parsed = J.with_json(stage_silver(silver), "payload", "market_data")
+    usd = J.number_or_quoted(usd_values("market_data")["price_usd"])
     prices = J.members(J.member("market_data", METRIC_FIELDS["price_usd"]))
-    price = J.number_or_quoted(F.col("price"))
-    rates = materialize(
-        J.with_json(stage_silver(silver).dropna(subset="as_of_date"), "payload", "market_data")
-        .select("as_of_date", prices.alias("prices"))
-        .withColumn("usd", J.number_or_quoted(F.col("prices")["usd"]))
-        .select("as_of_date", "usd", F.explode_outer("prices").alias("currency", "price"))
-        .where((F.col("currency") != "usd") & (F.col("usd") > 0) & (price > 0))
-        .select("as_of_date", "currency", (price / F.col("usd")).alias("rate"))
+    others = (
+        J.computed_once(parsed, {"usd": usd})
+        .where(F.isnotnull("as_of_date") & (F.col("usd") > 0))
+        .select("as_of_date", "usd", F.explode(prices).alias("currency", "value"))
+        .where(F.col("currency") != "usd")
     )
+    usable = J.computed_once(others, {"price": J.number_or_quoted(F.col("value"))}).where(F.col("price") > 0)
+    rates = materialize(usable.select("as_of_date", "currency", (F.col("price") / F.col("usd")).alias("rate")))
     group = ["as_of_date", "currency"]
     return (
         with_median_input(rates, "middle_rate", "rate", group)

@@ -12,6 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A load is many short jobs: skip recording a call site per column, and keep their generated code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _DEFAULTS = {
     # RFC 8259 allows a member name to repeat; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -22,6 +30,7 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _LOCAL_DEFAULTS = {
@@ -29,13 +38,18 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
     # Small shuffles stay spread over the cores, which matters when they feed many day files.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Parsing a megabyte of compressed documents costs far more than opening a file.
+    "spark.sql.files.openCostInBytes": "256k",
+    # With so few partitions, a hot one is neither huge nor many times the median.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("assayer").config("spark.ui.enabled", "false")
-    builder = builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
+    builder = SparkSession.builder.appName("assayer").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -75,7 +75,7 @@ class Table:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days; the folders of other days are not even listed."""
-        return self._scan(self.days if days is None else self.days & set(days)).select(self.schema.names)
+        return self._scan(self.days if days is None else self.days & set(days)).to(self.schema)
 
     def read_marking(self, batch: Table, flag: str) -> DataFrame:
         """All rows, with a boolean column ``flag`` that is true for those that came from ``batch``."""
@@ -113,6 +113,16 @@ class Table:
             raise ConcurrentPublish(f"{self.files.root} already has a version {published.version}")
         return published
 
+    def expired_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that only versions before the newest ``versions_kept`` use.
+
+        Nothing is deleted here: hand the list to whatever applies the lake's retention policy.
+        """
+        history = [self.at_version(number) for number in range(self.version, 0, -1)]
+        folders = [version._folders(version.days) for version in history]
+        kept = max(versions_kept, 1)
+        return sorted(set().union(*folders[kept:]).difference(*folders[:kept]))
+
     def describe(self) -> dict:
         """This state as a JSON record, which lets a draft outlive the job that staged it."""
         return {
@@ -132,18 +142,20 @@ class Table:
             notes=record["notes"],
         )
 
-    def _scan(self, days: set[Day]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
-        base = f"{self.files.root}/data"
-        folders = [
-            f"{base}/{_WRITE_ID}={write}" + (f"/{self.day_column}={day or _NULL_DAY}" if self.day_column else "")
+    def _folders(self, days: set[Day]) -> set[str]:
+        return {
+            f"{self.files.root}/data/{_WRITE_ID}={write}/"
+            + (f"{self.day_column}={day or _NULL_DAY}/" if self.day_column else "")
             for day in days
             for write in self.writes[day]
-        ]
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*sorted(folders))
+        }
+
+    def _scan(self, days: set[Day]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
+        if not days:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data")
+        return reader.parquet(*sorted(self._folders(days)))
 
 
 def _parse_day(text: str) -> Day:

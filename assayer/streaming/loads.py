@@ -63,7 +63,8 @@ def gold_upsert(lake: Lake, responses: DataFrame, lookback_days: int = LOOKBACK_
         .when(~F.col("valid_json"), "invalid_json")
         .otherwise(metric_fault())
     )
-    judged = with_answer(responses, ~too_old).select(*responses.columns, *METRICS, reason.alias("reason"))
+    answers = with_answer(responses, [*METRICS, "valid_json"], only_if=~too_old)
+    judged = answers.select(*responses.columns, *METRICS, reason.alias("reason"))
     return into_lake(_without_good_bodies(judged), lake, "gold_upsert", apply)
 
 

@@ -68,7 +68,7 @@ def watch_fetch_health(lake: Lake, responses: DataFrame, lateness: str | None =
         .otherwise("other_errors")
     )
     hours = (
-        _once_each(with_answer(responses).select(*ARRIVAL_ORDER, "elapsed_ms", kind.alias("kind")), lateness)
+        _once_each(with_answer(responses, ["valid_json"]).select(*ARRIVAL_ORDER, "elapsed_ms", kind.alias("kind")), lateness)
         .groupBy(F.window("received_at", "1 hour").alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -88,7 +88,7 @@ def watch_coins(lake: Lake, responses: DataFrame) -> DataStreamWriter:
     """Keep each coin's latest response time and newest price; :func:`coin_freshness` reads them."""
     quote = F.when(F.col("price_usd") >= 0, F.struct("as_of_date", *ARRIVAL_ORDER, "price_usd"))
     coins = (
-        with_answer(responses)
+        with_answer(responses, ["price_usd"])
         .groupBy("coin_id")
         .agg(F.max("received_at").alias("last_received_at"), F.max(quote).alias("quote"))
         .select("coin_id", "last_received_at", F.col("quote.as_of_date").alias("newest_day"), "quote.price_usd")
