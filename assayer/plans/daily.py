@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import cached_property, partial, reduce
@@ -41,6 +41,9 @@ from assayer.sources.versioned import Table
 
 _logger = logging.getLogger(__name__)
 
+# A step may return facts to keep in its progress record.
+_Step = Callable[[], dict | None]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -97,10 +100,12 @@ def run_load(
     ``silver_rejected`` or ``published``, or ``None`` if ``options.stop_after`` ended the call first.
     """
     load = _Load(lake, service, logical_day, run_id, options)
-    for name, step in load.steps(plans):
-        if not load.progress.exists(name):
-            _logger.info("Run %s: %s", run_id, name)
-            load.progress.create_record(name, step() or {})
+    load.run_once("plan", partial(load.store_plans, plans))
+    steps = load.steps()
+    if options.stop_after not in (None, *steps):
+        raise ValueError(f"Cannot stop after {options.stop_after}; the steps are {', '.join(steps)}")
+    for name, step in steps.items():
+        load.run_once(name, step)
         if name == options.stop_after:
             return None
     return load.summaries()
@@ -116,22 +121,27 @@ class _Load:
         self.results = Lake(lake.spark, f"{lake.root}/runs/{run_id}")
         self.progress = Files(lake.spark, f"{self.results.root}/progress")
 
-    def steps(self, plans: DataFrame) -> Iterator[tuple[str, Callable[[], dict | None]]]:
-        yield "plan", partial(self._store_plans, plans)
-        for number in self._ingest_steps:
-            yield f"ingest_{number}", partial(self._ingest, number)
-        yield "bronze_audit", self._audit_bronze
-        yield "silver_write", self._write_silver
-        yield "silver_audit", self._audit_silver
-        yield "gold_prepare", lambda: {"base_version": self._gold_draft().version}
-        yield "gold_publish", lambda: {"version": self._gold_draft().publish().version}
-        yield "completeness", self._log_completeness
-        yield "flags", self._set_flags
+    def steps(self) -> dict[str, _Step]:
+        return {
+            **{f"ingest_{number}": partial(self._ingest, number) for number in self._ingest_steps},
+            "bronze_audit": self._audit_bronze,
+            "silver_write": self._write_silver,
+            "silver_audit": self._audit_silver,
+            "gold_prepare": lambda: {"base_version": self._gold_draft().version},
+            "gold_publish": lambda: {"version": self._gold_draft().publish().version},
+            "completeness": self._log_completeness,
+            "flags": self._set_flags,
+        }
+
+    def run_once(self, name: str, step: _Step) -> None:
+        if not self.progress.exists(name):
+            _logger.info("Run %s: %s", self.run_id, name)
+            self.progress.create_record(name, step() or {})
 
     def summaries(self) -> DataFrame:
         return self.lake.run_log().read([self.logical_day]).where(F.col("run_id") == self.run_id)
 
-    def _store_plans(self, plans: DataFrame) -> dict:
+    def store_plans(self, plans: DataFrame) -> dict:
         """Fix the plan, so that a restart neither sees newer flags nor cuts other batches."""
         stored = self.results.save("plans", plans.select("coin_id", "run_mode", "newest_day", "day_count"))
         extents = stored.select(plan_extent()).agg(F.max("expected_dates"), F.min("min_date"), F.max("max_date"))
