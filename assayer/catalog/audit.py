@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.catalog.documents import columns, models, name_or, text_at
+from assayer.catalog.documents import columns, listed, models, name_or, text_at
 from assayer.catalog.standard import COLUMN_KEYS, MODEL_KEYS, SEMANTIC_TYPES, UNNAMED_COLUMN, UNNAMED_MODEL, UNOWNED
 from assayer.functions import json_values as J
 
@@ -58,7 +58,7 @@ def key_coverage(documents: DataFrame) -> DataFrame:
             missing_keys(value, required).alias("missing"),
         )
 
-    own_columns = F.filter(_listed(F.col("model"), "columns"), lambda column: J.is_object(column))
+    own_columns = F.filter(listed(F.col("model"), "columns"), lambda column: J.is_object(column))
     subjects = F.array_prepend(
         F.transform(own_columns, lambda column: subject("column", column, COLUMN_KEYS)),
         subject("model", F.col("model"), MODEL_KEYS),
@@ -103,7 +103,7 @@ def _with_violations(documents: DataFrame) -> DataFrame:
         _finding(~blank & ~J.is_object(document), "unreadable"),
         _finding(_is_given_but_no_list(document, "models"), "models_not_list"),
     )
-    found = F.concat(own, F.flatten(F.transform(_listed(document, "models"), _model_findings)))
+    found = F.concat(own, F.flatten(F.transform(listed(document, "models"), _model_findings)))
     return J.with_json(documents, "body", "document").select("doc_path", F.array_compact(found).alias("violations"))
 
 
@@ -113,7 +113,8 @@ def _model_findings(model: Column) -> Column:
         *_meta_findings(model, MODEL_KEYS, model_name=name),
         _finding(_is_given_but_no_list(model, "columns"), "columns_not_list", model_name=name),
     )
-    return F.concat(own, F.flatten(F.transform(_listed(model, "columns"), lambda column: _column_findings(column, name))))
+    of_columns = F.transform(listed(model, "columns"), lambda column: _column_findings(column, name))
+    return F.concat(own, F.flatten(of_columns))
 
 
 def _column_findings(column: Column, model_name: Column) -> Column:
@@ -142,10 +143,6 @@ def _finding(applies: Column, rule_name: str, **known: Column) -> Column:
     return F.when(applies, F.struct(*[known.get(field, unknown).alias(field) for field in fields]))
 
 
-def _listed(parent: Column, field: str) -> Column:
-    return F.coalesce(J.elements(J.member(parent, field)), F.array())
-
-
 def _is_given_but_no_list(parent: Column, field: str) -> Column:
     value = J.member(parent, field)
     return value.isNotNull() & J.elements(value).isNull()

@@ -19,9 +19,14 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
     return last_per_key(revisions, ["doc_path"], ["revision_id"])
 
 
+def listed(parent: Column | str, field: str) -> Column:
+    """The elements of the parent's array ``field``; none if anything else is there."""
+    return F.coalesce(J.elements(J.member(parent, field)), F.array())
+
+
 def with_children(rows: DataFrame, parent: str, field: str, name: str) -> DataFrame:
     """One row per object in the parent's array ``field``, as ``name`` with its position ``<name>_pos``."""
-    children = F.posexplode(J.elements(J.member(parent, field))).alias(f"{name}_pos", name)
+    children = F.posexplode(listed(parent, field)).alias(f"{name}_pos", name)
     return rows.select("*", children).where(J.is_object(name))
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.catalog.documents import text_at, with_children
+from assayer.catalog.documents import listed, text_at
 from assayer.functions import json_values as J
 from assayer.operators.ordering import slice_in_order, with_previous
-from assayer.session import materialize
 
 # The column meta values whose changes are reported.
 _TRACKED = ["semantic_type", "nullable", "unit"]
@@ -16,44 +15,49 @@ _TRACKED = ["semantic_type", "nullable", "unit"]
 
 def column_changes(revisions: DataFrame) -> DataFrame:
     """The columns that each readable revision added, removed or redefined, against the readable one before."""
-    parsed = J.with_json(revisions.select("revision_id", "doc_path", "body").distinct(), "body", "document")
-    readable = materialize(parsed.where(J.elements(J.member("document", "models")).isNotNull()).drop("body"))
-    declared = with_children(with_children(readable, "document", "models", "model"), "model", "columns", "column")
-    definitions = declared.select(
-        F.col("revision_id").alias("compared_id"),
-        text_at("model", "name").alias("model_name"),
-        text_at("column", "name").alias("column_name"),
-        F.struct("model_pos", "column_pos", *map(_meta_text, _TRACKED)).alias("definition"),
-    ).dropna(subset=["model_name", "column_name"])
-
-    # Of a name that one revision repeats, the smallest position counts.
-    is_new = F.col("compared_id") == F.col("revision_id")
+    readable = (
+        J.with_json(revisions, "body", "document")
+        .where(J.elements(J.member("document", "models")).isNotNull())
+        .select("doc_path", "revision_id", _definitions(F.col("document")).alias("new"))
+        .distinct()
+    )
+    sliced = slice_in_order(readable, ["doc_path", "revision_id"])
+    successive = with_previous(sliced, "old", F.col("new"), ["doc_path"], ["revision_id"]).dropna(subset="old")
+
+    # Of a name that one revision repeats, the definition at the smallest position counts.
+    def first_in(side: str) -> Column:
+        return F.min(F.when(F.col("side") == side, F.struct("pos", "col.meta"))).getField("meta").alias(side)
+
     sides = (
-        definitions.join(_comparisons(readable), "compared_id")
-        .groupBy("revision_id", "doc_path", "model_name", "column_name")
-        .agg(
-            F.min(F.when(~is_new, F.col("definition"))).alias("old"),
-            F.min(F.when(is_new, F.col("definition"))).alias("new"),
-        )
+        successive.unpivot(["revision_id", "doc_path"], ["old", "new"], "side", "definitions")
+        .select("*", F.posexplode("definitions"))
+        .groupBy("revision_id", "doc_path", "col.model_name", "col.column_name")
+        .agg(first_in("old"), first_in("new"))
+        .dropna(subset=["model_name", "column_name"])
     )
     return sides.select("*", F.inline(_changes(F.col("old"), F.col("new")))).select(
         "revision_id", "model_name", "column_name", "change_kind", "doc_path", "old_value", "new_value"
     )
 
 
-def _comparisons(readable: DataFrame) -> DataFrame:
-    """Two rows per revision that has a predecessor, whose ``compared_id`` is the one and the other."""
-    sliced = slice_in_order(readable.select("doc_path", "revision_id"), ["doc_path", "revision_id"])
-    return (
-        with_previous(sliced, "previous_id", F.col("revision_id"), ["doc_path"], ["revision_id"])
-        .where(F.isnotnull("previous_id"))
-        .select("doc_path", "revision_id", F.explode(F.array("previous_id", "revision_id")).alias("compared_id"))
-    )
+def _definitions(document: Column) -> Column:
+    """A document's columns in order, each with its two names and its tracked values as text."""
+
+    def of_model(model: Column) -> Column:
+        return F.transform(
+            listed(model, "columns"),
+            lambda column: F.struct(
+                text_at(model, "name").alias("model_name"),
+                text_at(column, "name").alias("column_name"),
+                F.struct([_as_text(J.member(column, f"meta.{key}")).alias(key) for key in _TRACKED]).alias("meta"),
+            ),
+        )
+
+    return F.flatten(F.transform(listed(document, "models"), of_model))
 
 
-def _meta_text(key: str) -> Column:
-    value = J.member("column", f"meta.{key}")
-    return F.coalesce(J.string(value), J.boolean(value).cast("string")).alias(key)
+def _as_text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.cast("string"))
 
 
 def _changes(old: Column, new: Column) -> Column:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.session import send_with_tasks
 from assayer.sources.file_trees import read_documents
 
 try:
@@ -18,8 +17,7 @@ try:
 except ImportError:
     yaml = None
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # A contract is a schema.yml or schema.yaml at any depth of a models folder.
 _CONTRACT_PATH = r"(?s)(^|/)models/(.*/)?schema\.ya?ml\z"

@@ -20,24 +20,42 @@ from assayer.catalog.audit import catalog_verdict, violations
 from assayer.catalog.intake import read_contract_files
 from assayer.model import BACKFILL_DAYS, FACT_COLUMNS, LOOKBACK_DAYS
 from assayer.operators.checks import AuditFailed, require
+from assayer.operators.incremental import consolidate
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans import bronze, gold, silver
 from assayer.plans.daily import LoadOptions, run_daily
-from assayer.plans.lake import Lake, LoadResult
+from assayer.plans.gates import LAYER_AUDITS, record_audit
 from assayer.plans.repair import repair_gaps
 from assayer.quality import layers
 from assayer.reports import prices
 from assayer.session import build_session, materialize, one_row
 from assayer.sources.fetching import Endpoint, FetchPolicy
 from assayer.sources.file_trees import read_bronze_tree, read_silver_tree, write_documents
+from assayer.sources.lake import Lake, LoadResult
 from assayer.sources.published import open_gold
 from assayer.sources.services import LiveService, RecordedService, Service
 from assayer.sources.versioned import ConcurrentPublish
+from assayer.streaming.audit import watch_silver
+from assayer.streaming.inbox import read_inbox
+from assayer.streaming.loads import bronze_to_silver, gold_upsert
+from assayer.streaming.runs import announce_gold
+from assayer.streaming.service import watch_coins, watch_failures, watch_fetch_health
+from assayer.streaming.sinks import drain
 
 API_KEY_VARIABLE = "ASSAYER_API_KEY"
 
 _ROWS_SHOWN = 50
-_AUDITS = {"bronze": layers.audit_bronze, "silver": layers.audit_silver, "gold": layers.audit_gold}
+
+# Each streaming job, and the tables that it reads.
+_STREAMS = {
+    "bronze-to-silver": (bronze_to_silver, ["bronze_objects"]),
+    "gold-upsert": (gold_upsert, ["api_responses"]),
+    "silver-audit": (watch_silver, ["silver_rows"]),
+    "fetch-health": (watch_fetch_health, ["api_responses"]),
+    "coin-freshness": (watch_coins, ["api_responses"]),
+    "failure-bursts": (watch_failures, ["api_responses"]),
+    "gold-ready": (announce_gold, ["load_runs", "task_attempts"]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -79,10 +97,9 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reload_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten some coins and days from bronze again."""
     lake = Lake(spark, args.lake)
-    if args.strict:
-        _check_layer(lake, "bronze")
     requests = planned_days(plan_range(_coins(spark, args), args.first_day, args.last_day))
-    _show_load(silver.load_silver(lake, bronze.requested_days(lake.bronze(), requests), requests, _now()))
+    objects = lake.bronze().read() if args.strict else bronze.requested_days(lake.bronze(), requests)
+    _show_load(silver.load_silver(lake, objects, requests, _now(), args.strict))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,15 +112,28 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring gold up to date with the coins that pass the silver audit."""
     lake = Lake(spark, args.lake)
-    if args.strict:
-        _check_layer(lake, "silver")
-    rows = lake.silver().read()
-    _show_load(gold.build_gold(lake, rows) if args.full_refresh else gold.load_gold(lake, rows, args.lookback_days))
+    if args.full_refresh:
+        _show_load(gold.build_gold(lake, lake.silver().read(), args.strict))
+    else:
+        _show_load(gold.load_gold(lake, lake.silver().read(), args.lookback_days, args.strict))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files under INBOX/<table>/, from where it last stopped."""
+    job, tables = _STREAMS[args.job]
+    writer = job(Lake(spark, args.lake), *[read_inbox(spark, f"{args.inbox}/{table}", table) for table in tables])
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check all history of one layer."""
-    _check_layer(Lake(spark, args.lake), args.layer)
+    lake = Lake(spark, args.lake)
+    results = record_audit(lake, args.layer, getattr(lake, args.layer)().read())
+    _show(results)
+    require(results, f"The {args.layer} audit")
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +177,12 @@ def _export_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     print(write_documents(objects.select("object_path", "body"), args.target), "objects written")
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table's many small writes, and list the folders that only old versions use. Deletes nothing."""
+    table = consolidate(Lake(spark, args.lake).table(args.table))
+    print(*table.expired_folders(args.versions_kept), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, such as reports.top_movers, on a folder of input tables."""
     _deliver(args.name(spark, args.tables), args.out)
@@ -188,17 +224,26 @@ def _parser() -> argparse.ArgumentParser:
     argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     argument("--strict", action="store_true", help="stop unless all of silver passes its audit")
 
-    add("audit", _audit, _lake_argument)("layer", choices=_AUDITS)
+    argument = add("stream", _stream, _lake_argument)
+    argument("job", choices=_STREAMS)
+    argument("inbox")
+    argument("--every", metavar="INTERVAL", help='keep running, for example "1 minute"; else stop once caught up')
+
+    add("audit", _audit, _lake_argument)("layer", choices=LAYER_AUDITS)
     add("freshness", _freshness, _lake_argument)("expected_day", type=day)
     add("contracts", _contracts, _out_argument)("root", help="a folder with models/ folders at any depth")
     add("report", _report, _out_argument)("location", help="a lake's gold folder, or plain Parquet")
 
     argument = add("import", _import, _lake_argument)
-    argument("layer", choices=_AUDITS)
+    argument("layer", choices=LAYER_AUDITS)
     argument("source")
 
     add("export-bronze", _export_bronze, _lake_argument)("target")
 
+    argument = add("maintain", _maintain, _lake_argument)
+    argument("table", help="for example gold or quarantine")
+    argument("--versions-kept", type=int, default=7)
+
     argument = add("query", _query, _out_argument)
     argument("name", type=_named_query, help="package.query")
     argument("tables", help="the folder of the input tables")
@@ -251,16 +296,9 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
     return LiveService(Endpoint(args.service_url, os.environ.get(API_KEY_VARIABLE)), policy)
 
 
-def _check_layer(lake: Lake, layer: str) -> None:
-    table = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold}[layer]()
-    results = lake.save(f"reports/{layer}_audit", _AUDITS[layer](table.read()))
-    _show(results)
-    require(results, f"The {layer} audit")
-
-
 def _show_load(result: LoadResult) -> None:
-    print(f"{result.table.files.root} is at version {result.table.version}, with {result.batch.read().count()} rows new.")
-    print("Left out:")
+    table, loaded = result.table, result.batch.read().count()
+    print(f"Loaded {loaded} rows; {table.files.root} is at version {table.version}. Left out:")
     _show(result.left_out)
 
 

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.days import coin_history
+from assayer.functions.numbers import clamp, median_of
 from assayer.functions.predicates import if_usable
-from assayer.learning.linear import INTERCEPT, clamp, fit_weights, linear_score, weights_table
+from assayer.learning.linear import INTERCEPT, fit_weights, linear_score, weights_table
 from assayer.model import KEY, METRICS
-from assayer.quality.series import median_of
 from assayer.session import materialize_measuring, one_row
 
 FEATURES = ["value_spike", "supply_spike", "volume_spike", "volume_dip", "level_shift"]
@@ -38,7 +38,8 @@ def evidence(gold: DataFrame) -> DataFrame:
         for name in series
         for side, frame in frames.items()
     }
-    levels = gold.withColumns(series).withColumns(neighbours).withColumns({name: median_of(F.col(name)) for name in neighbours})
+    medians = {name: median_of(F.col(name)) for name in neighbours}
+    levels = gold.withColumns(series).withColumns(neighbours).withColumns(medians)
 
     def above(name: str) -> Column:
         return F.col(name) - F.greatest(f"{name}_before", f"{name}_after")
@@ -66,8 +67,10 @@ def train(features: DataFrame, reviews: DataFrame, held_out_from: date) -> DataF
     """Fit a logistic regression to the verdicts on days before ``held_out_from``, and give its weights."""
     known = labels(reviews.where(F.col("as_of_date") < held_out_from))
     examples, both_kinds = materialize_measuring(features.join(known, KEY), F.min("label") < F.max("label"))
-    estimator = LogisticRegression(regParam=0.005, maxIter=30)
-    return weights_table(features.sparkSession, fit_weights(estimator, examples, FEATURES) if both_kinds else _UNTRAINED)
+    # With so few features, Newton's method needs far fewer passes than a gradient method.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.01)
+    weights = fit_weights(estimator, examples, FEATURES) if both_kinds else _UNTRAINED
+    return weights_table(features.sparkSession, weights)
 
 
 def score(features: DataFrame, model: DataFrame) -> DataFrame:
@@ -80,5 +83,5 @@ def held_out_quality(scores: DataFrame, reviews: DataFrame, held_out_from: date)
     held_out = scores.join(labels(reviews.where(F.col("as_of_date") >= held_out_from)), KEY)
     label_count, bad_count = held_out.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="bad_score", numBins=0)
-    area = evaluator.evaluate(held_out) if 0 < bad_count < label_count else None
-    return one_row(scores.sparkSession, label_count=label_count, bad_count=bad_count, roc_area=F.lit(area).cast("double"))
+    area = F.lit(evaluator.evaluate(held_out) if 0 < bad_count < label_count else None).cast("double")
+    return one_row(scores.sparkSession, label_count=label_count, bad_count=bad_count, roc_area=area)

@@ -32,9 +32,5 @@ def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFram
 def linear_score(model: DataFrame) -> Column:
     """The intercept plus the weighted features of a row."""
     weights = model.first().asDict()
-    return sum((F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT), F.lit(weights[INTERCEPT]))
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value held within bounds, so that faults do not dominate a fit; null counts as 0."""
-    return F.least(F.greatest(F.zeroifnull(value), F.lit(float(low))), F.lit(float(high)))
+    intercept = F.lit(weights.pop(INTERCEPT))
+    return sum((F.col(name) * weight for name, weight in weights.items()), intercept)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from assayer.catalog.documents import current_revisions
 from assayer.learning import faults, segments, type_hints, volume
-from assayer.plans.lake import Lake
 from assayer.session import materialize
+from assayer.sources.lake import Lake
 from assayer.sources.tables import read_table, read_tables
 
 _logger = logging.getLogger(__name__)

@@ -37,7 +37,7 @@ def train(traits: DataFrame, segment_count: int = 4, seed: int = 1) -> DataFrame
     scaling = traits.agg(
         F.count("*").alias("coin_count"),
         F.array([F.zeroifnull(F.avg(trait)) for trait in TRAITS]).alias("means"),
-        F.array([F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)).otherwise(0.0) for trait in TRAITS]).alias("scales"),
+        F.array([_spread(trait) for trait in TRAITS]).alias("scales"),
     ).first()
     centres = [[0.0] * len(TRAITS)]
     if scaling.coin_count:
@@ -51,11 +51,13 @@ def assign(traits: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``segment``, the number of the centre nearest to each coin."""
     stored = model.first()
     point = _standardised(stored)
-    distances = [
-        F.struct(sum((axis - place) ** 2 for axis, place in zip(point, centre)).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(stored.centres)
-    ]
-    return traits.withColumn("segment", F.array_min(F.array(distances))["segment"])
+    distances = F.array([sum((axis - place) ** 2 for axis, place in zip(point, centre)) for centre in stored.centres])
+    return traits.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _spread(trait: str) -> Column:
+    # A computed deviation of equal values can be a tiny number instead of zero.
+    return F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)).otherwise(0.0)
 
 
 def _standardised(scaling: Row) -> list[Column]:

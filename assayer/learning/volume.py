@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import coin_history
+from assayer.functions.numbers import clamp, median_of
 from assayer.functions.predicates import if_usable, is_usable
-from assayer.learning.linear import INTERCEPT, clamp, fit_weights, linear_score, weights_table
+from assayer.learning.linear import INTERCEPT, fit_weights, linear_score, weights_table
 from assayer.model import KEY
-from assayer.operators.incremental import newest_day_of
-from assayer.quality.series import median_of
+from assayer.operators.calendar import newest_day_of
 
 _MEMORY_ROWS = 28
 _LAGS = {f"deviation_{lag}": lag for lag in range(1, 8)}

@@ -13,6 +13,9 @@ METRICS = list(METRIC_FIELDS)
 FACT_COLUMNS = KEY + METRICS
 FACT_SCHEMA = "coin_id string, as_of_date date, price_usd double, market_cap_usd double, volume_usd double"
 
+# The order in which the service's responses arrived.
+ARRIVAL_ORDER = ["received_at", "response_id"]
+
 # Load defaults: days per fetch batch, days in a first backfill, and days that gold reloads for corrections.
 BATCH_SIZE = 20
 BACKFILL_DAYS = 30

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.monitoring import revisions, runs, service
 from assayer.operators.worklist import plan_runs
-from assayer.plans.lake import Lake
 from assayer.plans.run_log import log_once, mark_backfilled
+from assayer.quality.completeness import stored_completeness
+from assayer.sources.lake import Lake
 from assayer.sources.tables import read_table, read_tables
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every planned day of each run is stored in bronze and in silver."""
     requests, bronze, silver = read_tables(spark, data_dir, "load_runs", "bronze_objects", "silver_rows")
-    return runs.stored_completeness(plan_runs(requests), "run_id", bronze, silver).select(
+    return stored_completeness(plan_runs(requests), "run_id", bronze, silver).select(
         "run_id", "expected_dates", "min_date", "max_date", "bronze_stored", "silver_stored", "verdict"
     )
 

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from assayer.functions.days import utc_day
 from assayer.functions.predicates import any_null
-from assayer.model import KEY, LOOKBACK_DAYS, METRICS
+from assayer.model import ARRIVAL_ORDER, KEY, LOOKBACK_DAYS, METRICS
 from assayer.operators.ordering import slice_in_order, with_earlier_max, with_earlier_sum, with_previous
 from assayer.operators.staging import with_answer
-from assayer.session import materialize
-from assayer.sources.services import ARRIVAL_ORDER
 
 
 def revision_history(responses: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def revision_history(responses: DataFrame) -> DataFrame:
     complete = with_answer(responses, METRICS).where(~any_null(METRICS))
     compared = _with_previous_values(complete, METRICS)
     opens = ~F.col("previous").eqNullSafe(F.struct(*METRICS))
-    marked = materialize(compared.withColumn("opens", opens.cast("int")).drop("previous"))
+    marked = compared.withColumn("opens", opens.cast("int"))
     numbered = with_earlier_sum(marked, "opened_before", F.col("opens"), KEY, ARRIVAL_ORDER)
 
     # A response belongs to its own version, and one that opens a version also ends the one before.
@@ -85,5 +83,5 @@ def _priced(responses: DataFrame) -> DataFrame:
 
 
 def _with_previous_values(answers: DataFrame, values: list[str]) -> DataFrame:
-    distinct = answers.select(*KEY, *ARRIVAL_ORDER, *values).distinct()
-    return with_previous(slice_in_order(distinct, KEY + ARRIVAL_ORDER), "previous", F.struct(*values), KEY, ARRIVAL_ORDER)
+    sliced = slice_in_order(answers.select(*KEY, *ARRIVAL_ORDER, *values).distinct(), KEY + ARRIVAL_ORDER)
+    return with_previous(sliced, "previous", F.struct(*values), KEY, ARRIVAL_ORDER)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import utc_time, whole_seconds_between
-from assayer.model import KEY
 from assayer.operators.ordering import last_per_key
-from assayer.operators.staging import stage_silver, with_filed_key
-from assayer.operators.worklist import batch_numbers, plan_extent, plan_runs, planned_days
+from assayer.operators.worklist import batch_numbers, plan_extent, plan_runs
+from assayer.quality.completeness import first_shortfall
 
 # The stages of a run, in order. Only the first has one task per batch.
 STAGES = ["ingest", "bronze_audit", "silver_write", "silver_audit", "gold_build", "completeness"]
@@ -20,31 +19,6 @@ DEADLINE_HOUR = 7
 _TASK = ["run_id", "stage_name", "batch_no"]
 
 
-def stored_completeness(plans: DataFrame, plan_id: str, bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add to each plan its extent, the planned days that each layer really holds, and a ``verdict``.
-
-    Days are counted rather than rows, so a repeated row never makes up for a missing day.
-    """
-    objects = with_filed_key(bronze.where(F.col("body") != "")).select(*KEY, F.lit(True).alias("is_bronze"))
-    stored = (
-        objects.union(stage_silver(silver).select(*KEY, F.lit(False)))
-        .groupBy(KEY)
-        .agg(F.bool_or("is_bronze").alias("in_bronze"), F.bool_or(~F.col("is_bronze")).alias("in_silver"))
-    )
-    counts = (
-        planned_days(plans)
-        .join(stored, KEY)
-        .groupBy(plan_id)
-        .agg(F.count_if("in_bronze").alias("bronze_stored"), F.count_if("in_silver").alias("silver_stored"))
-    )
-    return (
-        plans.select("*", *plan_extent())
-        .join(counts, plan_id, "left")
-        .fillna(0, ["bronze_stored", "silver_stored"])
-        .withColumn("verdict", _shortfall("bronze_stored", "silver_stored").otherwise("ok"))
-    )
-
-
 def last_attempts(attempts: DataFrame) -> DataFrame:
     """The attempt that counts for each task: the one with the highest try, then the highest id."""
     narrow = attempts.select(*_TASK, "try_no", "attempt_id", "outcome", "processed")
@@ -66,7 +40,7 @@ def reported_summaries(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(processed_by("ingest").alias("bronze_processed"), processed_by("silver_write").alias("silver_processed"))
     )
-    shortfall = _shortfall("bronze_processed", "silver_processed")
+    shortfall = first_shortfall("bronze_processed", "silver_processed")
     return (
         plan_runs(runs)
         .select("run_id", "coin_id", "logical_date", *plan_extent())
@@ -121,10 +95,3 @@ def deadline_report(runs: DataFrame, attempts: DataFrame, deadline_hour: int = D
             F.max(F.when(late, whole_seconds_between(deadline, "ready_at"))).alias("worst_delay_seconds"),
         )
     )
-
-
-def _shortfall(bronze_days: str, silver_days: str) -> Column:
-    expected = F.col("expected_dates")
-    return F.when(F.col(bronze_days) != expected, "bronze_incomplete").when(
-        F.col(silver_days) != expected, "silver_incomplete"
-    )

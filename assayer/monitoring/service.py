@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from assayer.functions.days import utc_day
 from assayer.functions.snapshots import metric_fault
-from assayer.model import KEY, METRICS
+from assayer.model import ARRIVAL_ORDER, KEY, METRICS
 from assayer.operators.staging import with_answer
-from assayer.sources.services import ARRIVAL_ORDER
 
 # 2**14 registers per sketch: 8 kB, and a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -16,46 +16,37 @@ from assayer.session import materialize, materialize_measuring
 SHORTCUT_BUDGET = 10_000
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes joined by a path, with the fewest ``hops``.
-
-    A shortest path longer than the current span passes a node at exactly that distance, so only pairs at
-    exactly the span are extended.
-    """
-    different = F.col("source") != F.col("target")
-    pairs, farthest = materialize_measuring(edges.where(different).withColumn("hops", F.lit(1)), F.max("hops"))
-    span = 1
-    while farthest == span:
-        longer = _join_walks(pairs.where(F.col("hops") == span), pairs, ["hops"]).where(different)
-        merged = pairs.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        pairs, farthest = materialize_measuring(merged, F.max("hops"))
-        span *= 2
-    return pairs
-
-
-def with_shortcuts(edges: DataFrame, budget: int = SHORTCUT_BUDGET) -> DataFrame:
-    """The edges plus *links* that skip along them, each with the ``shortest`` and ``longest`` walk found.
+def with_shortcuts(edges: DataFrame, budget: int | None = SHORTCUT_BUDGET, longest: bool = False) -> DataFrame:
+    """The edges plus *links* that skip along them, each with the ``shortest`` and perhaps ``longest`` walk found.
 
     Links let :func:`spread` cross a long chain in one pass. None is built through a *hub*, a node where
     that would pair up more than ``budget`` ends, so they grow with the nodes and not with their square.
     Every edge stays a link, so a hub costs a further pass and never a result.
     """
-    one_step = edges.withColumns({"shortest": F.lit(1), "longest": F.lit(1)})
-    links, farthest = materialize_measuring(one_step, F.max("shortest"))
+    lengths = {"shortest": F.min, "longest": F.max} if longest else {"shortest": F.min}
+    links, farthest = materialize_measuring(edges.withColumns(dict.fromkeys(lengths, F.lit(1))), F.max("shortest"))
     span = 1
     while farthest == span:
-        heads = links.where(F.col("longest") == span)
-        heads = heads.join(_hubs(links, budget).select(F.col("node").alias("target")), "target", "left_anti")
+        # A walk longer than the span passes a node at exactly that distance, so only such links are extended.
+        heads = links.where(F.col("longest" if longest else "shortest") == span)
+        if budget is not None:
+            heads = heads.join(_hubs(links, budget).toDF("target"), "target", "left_anti")
         merged = (
-            links.unionByName(_join_walks(heads, links, ["shortest", "longest"]))
+            links.unionByName(_join_walks(heads, links, list(lengths)))
             .groupBy("source", "target")
-            .agg(F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
+            .agg(*[best(length).alias(length) for length, best in lengths.items()])
         )
         links, farthest = materialize_measuring(merged, F.max("shortest"))
         span *= 2
     return links
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Every pair of different nodes joined by a path, with the fewest ``hops``."""
+    closure = with_shortcuts(edges, budget=None)
+    return closure.where(F.col("source") != F.col("target")).withColumnRenamed("shortest", "hops")
+
+
 def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
     """The smallest ``label`` that reaches each ``node`` from the seeds, which have the same two columns.
 
@@ -92,7 +83,7 @@ def layers(nodes: DataFrame, edges: DataFrame, budget: int = SHORTCUT_BUDGET) ->
 
     The depth is null on a cycle and downstream of one, where paths have no longest.
     """
-    links = with_shortcuts(edges, budget)
+    links = with_shortcuts(edges, budget, longest=True)
     cyclic = _cyclic_nodes(links, budget).withColumn("cyclic", F.lit(True))
     marked = materialize(nodes.join(cyclic, "node", "left").fillna({"cyclic": False}))
     # Depths are negated, because the smallest label wins; infinity stops the count on a cycle.

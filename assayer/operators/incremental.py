@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayer.model import LOOKBACK_DAYS
+from assayer.operators.calendar import days_in, newest_day_of
 from assayer.sources.versioned import Day, Table
 
 # The day that stands in for the newest day of an empty target.
@@ -39,11 +40,6 @@ class SchemaChanges:
         return bool(self.added or self.removed or self.retyped)
 
 
-def newest_day_of(rows: DataFrame) -> Column:
-    """The latest ``as_of_date`` of all ``rows``, as a subquery for use in another DataFrame."""
-    return rows.agg(F.max("as_of_date")).scalar()
-
-
 def lookback_cutoff(table: Table, lookback_days: int = LOOKBACK_DAYS) -> date:
     """The first day that an incremental load may change: one cutoff for all coins, set by the target."""
     return (table.newest_day or EMPTY_TARGET_DAY) - timedelta(days=lookback_days)
@@ -85,11 +81,6 @@ def upsert(table: Table, batch: Table, key: Sequence[str], sync_schema: bool = F
     return table.without(rewritten).plus(survivors).plus(batch)
 
 
-def days_in(rows: DataFrame, day_column: str) -> list[Day]:
-    """The distinct days of ``rows``; the calendar bounds their number."""
-    return [day for (day,) in rows.select(day_column).distinct().collect()]
-
-
 def append(table: Table, rows: DataFrame) -> Table:
     """A draft of ``table`` with ``rows`` added."""
     return table.plus(table.stage(rows))
@@ -114,3 +105,15 @@ def merge(
         days = days_in(rows, table.day_column) if table.days else []
     stored_and_new = rows.unionByName(follow_schema(table.read(days), rows.schema.toNullable()))
     return append(table.without(days), reduce(stored_and_new))
+
+
+def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:
+    """A draft that rewrites a whole summary table, with ``rows`` in place of those of the same key, even null."""
+    stored = table.read()
+    return table.stage(stored.join(rows, stored[key].eqNullSafe(rows[key]), "left_anti").unionByName(rows))
+
+
+def consolidate(table: Table, max_writes: int = 8) -> Table:
+    """Rewrite and publish the days that appends have spread over more than ``max_writes`` folders."""
+    days = [day for day, writes in table.writes.items() if len(writes) > max_writes]
+    return append(table.without(days), table.read(days)).publish() if days else table

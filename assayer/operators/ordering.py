@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.session import materialize
 
 SLICE = "slice_no"
+SLICE_POS = "slice_pos"
 
+_EARLIER = (Window.unboundedPreceding, -1)
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 4 / _SKETCH_ACCURACY
 
@@ -36,11 +38,14 @@ def largest_first(number: Column) -> Column:
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, which never decreases along ``order``. The order should have no large ties.
+    """Sort by ``order``, which should have no large ties, adding ``slice_no`` and ``slice_pos`` within it.
 
     Range borders come from a sample, so the result is stored: every later read sees the same slices.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    # The lower 33 bits of these ids count the rows of a partition.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SLICE_POS: position}))
 
 
 def with_earlier_sum(
@@ -50,35 +55,38 @@ def with_earlier_sum(
 
     ``sliced`` comes from :func:`slice_in_order` on the columns of ``group``, never null, and ``order``.
     """
-    return _with_earlier(sliced, name, value, group, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    local = F.sum(value).over(_in_slice(group, order).rowsBetween(*_EARLIER))
+    rows = _with_carried(sliced, name, local, value, group, F.sum)
+    return rows.withColumn(name, F.zeroifnull(name) + F.zeroifnull("carried")).drop("carried")
 
 
 def with_earlier_max(
     sliced: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Like :func:`with_earlier_sum`, for the largest non-null value; null if there is none."""
-    return _with_earlier(sliced, name, value, group, order, F.max, F.greatest)
+    local = F.max(value).over(_in_slice(group, order).rowsBetween(*_EARLIER))
+    rows = _with_carried(sliced, name, local, value, group, F.max)
+    return rows.withColumn(name, F.greatest(name, "carried")).drop("carried")
 
 
 def with_previous(
     sliced: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Like :func:`with_earlier_sum`, for the value of the row just before; null for the group's first."""
-    latest = with_earlier_max(sliced, name, F.struct(*order, value.alias("value")), group, order)
-    return latest.withColumn(name, F.col(name)["value"])
+    local = F.lag(value).over(_in_slice(group, order))
+    rows = _with_carried(sliced, name, local, F.struct(*order, value.alias("value")), group, F.max)
+    previous = F.when(F.col(SLICE_POS) == 0, F.col("carried.value")).otherwise(F.col(name))
+    return rows.withColumn(name, previous).drop("carried")
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number a whole table from 1 without gaps, by one distributed sort."""
-    # Within a partition these ids are consecutive, so each slice only needs a shift.
-    ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids))
-    slices = placed.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
-    last_number = F.sum("size").over(Window.orderBy(SLICE))
-    shifts = slices.select(SLICE, (last_number - F.col("last_id")).alias("shift"))
+    sliced = slice_in_order(rows, order)
     # The window and the broadcast hold one row per slice.
-    shifted = placed.join(F.broadcast(shifts), SLICE)
-    return shifted.select((F.col(name) + F.col("shift")).alias(name), *rows.columns)
+    before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+    starts = sliced.groupBy(SLICE).count().select(SLICE, (before + 1).alias("start"))
+    number = F.col("start") + F.col(SLICE_POS)
+    return sliced.join(F.broadcast(starts), SLICE).select(number.alias(name), *rows.columns)
 
 
 def with_median_input(rows: DataFrame, name: str, value: str, group: Sequence[str]) -> DataFrame:
@@ -100,33 +108,22 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, order: Seq
     return picked.select(*key, "picked.*").select(rows.columns)
 
 
-def _with_earlier(
-    sliced: DataFrame,
-    name: str,
-    value: Column,
-    group: Sequence[str],
-    order: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(SLICE, *group).orderBy(*order).rowsBetween(*earlier)
-    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*earlier)
+def _in_slice(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(SLICE, *group).orderBy(*order)
+
 
-    # Only a slice's first and last group can reach into another, so both broadcasts hold a row per slice.
-    group_key = F.struct(*group)
-    borders = sliced.groupBy(SLICE).agg(F.min(group_key).alias("head"), F.max(group_key).alias("tail"))
+def _with_carried(
+    sliced: DataFrame, name: str, local: Column, value: Column, group: Sequence[str], aggregate: Callable
+) -> DataFrame:
+    """Add ``local`` as ``name``, and as ``carried`` the aggregate of ``value`` over the group's earlier slices."""
+    # Only a group that starts a slice can continue from another, so both broadcasts hold a row per slice.
+    continuing = sliced.where(F.col(SLICE_POS) == 0).select(*group)
+    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*_EARLIER)
     carried = (
-        sliced.join(F.broadcast(borders), SLICE)
-        .where((group_key == F.col("head")) | (group_key == F.col("tail")))
+        sliced.join(F.broadcast(continuing), list(group), "left_semi")
         .groupBy(SLICE, *group)
         .agg(aggregate(value).alias("carried"))
         .withColumn("carried", aggregate("carried").over(earlier_slices))
         .where(F.isnotnull("carried"))
     )
-    return (
-        sliced.withColumn(name, aggregate(value).over(earlier_rows))
-        .join(F.broadcast(carried), [SLICE, *group], "left")
-        .withColumn(name, combine(F.col(name), F.col("carried")))
-        .drop("carried")
-    )
+    return sliced.withColumn(name, local).join(F.broadcast(carried), [SLICE, *group], "left")

@@ -1,14 +1,6 @@
 """What the work-list and staging queries return, stated in DuckDB SQL for the tests."""
 
-from assayer.sql_parts import (
-    BRONZE,
-    CUTOFF,
-    FACTS,
-    PLANNED,
-    RESPONSES,
-    RUN_TIME,
-    SILVER,
-)
+from assayer.sql_parts import BRONZE, CUTOFF, FACTS, PLANNED, RESPONSES, RUN_TIME, SILVER
 
 DATE_WORKLIST = f"""
     WITH {PLANNED}

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.model import BACKFILL_DAYS, BATCH_SIZE, FACT_COLUMNS, KEY, LOOKBACK_DAYS
-from assayer.monitoring.runs import stored_completeness
 from assayer.operators.checks import Suite, failed_checks, tally
 from assayer.operators.staging import (
     AUDIT_FIELDS,
@@ -31,11 +30,12 @@ from assayer.operators.staging import (
 from assayer.operators.worklist import plan_extent, planned_days, with_plan
 from assayer.plans.bronze import land
 from assayer.plans.gold import prepare_increment
-from assayer.plans.lake import Lake
 from assayer.plans.run_log import log_once, mark_backfilled, with_backfill_state
 from assayer.plans.silver import FOLDER_KEY, replace_keys
 from assayer.quality import suites
+from assayer.quality.completeness import stored_completeness
 from assayer.sources.files import Files
+from assayer.sources.lake import Lake
 from assayer.sources.services import Service
 from assayer.sources.versioned import Table
 

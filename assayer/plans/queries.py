@@ -16,9 +16,9 @@ from assayer.operators.staging import stage_silver, with_path_key, with_snapshot
 from assayer.operators.worklist import flag_is_set, plan_range, planned_days
 from assayer.plans import bronze, gold, silver
 from assayer.plans.daily import LoadOptions, run_daily, run_load
-from assayer.plans.lake import Lake
 from assayer.plans.repair import repair_gaps
 from assayer.plans.run_log import mark_backfilled, with_backfill_state
+from assayer.sources.lake import Lake
 from assayer.sources.services import RecordedService
 from assayer.sources.tables import RUN_TIME, TODAY, read_table, read_tables
 from assayer.sources.versioned import ConcurrentPublish, Table

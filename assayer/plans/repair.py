@@ -14,11 +14,11 @@ from assayer.operators.staging import LOAD_FIELDS, with_filed_key, with_ingest_t
 from assayer.operators.worklist import planned_days
 from assayer.plans.bronze import ingest
 from assayer.plans.gold import audited
-from assayer.plans.lake import Lake, LoadResult
 from assayer.plans.silver import replace_keys
 from assayer.quality import suites
 from assayer.quality.series import gap_ranges
 from assayer.session import materialize
+from assayer.sources.lake import Lake, LoadResult
 from assayer.sources.services import Service
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.incremental import append_new
-from assayer.plans.lake import Lake
+from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 
 

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.json_values import with_json
+from assayer.session import send_with_tasks
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # In valid JSON, each of these skips from the last match to the next number or string value.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -61,4 +59,5 @@ def _fields(outline: str) -> list[dict[str, str]]:
             pending.extend((f"{path}.{name}", member) for name, member in value.items())
         elif isinstance(value, list):
             pending.extend((f"{path}[]", element) for element in value)
-    return [{"field_path": path, "json_type": json_type} for path, json_type in found]
+    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+    return [{"field_path": path.encode(errors="replace").decode(), "json_type": kind} for path, kind in found]

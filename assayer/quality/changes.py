@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_of
 from assayer.model import KEY, LOOKBACK_DAYS, METRICS
+from assayer.operators.calendar import newest_day_of
 from assayer.operators.checks import passes
-from assayer.operators.incremental import in_lookback, newest_day_of
+from assayer.operators.incremental import in_lookback
 from assayer.operators.staging import stage_silver
 from assayer.quality import suites
 

@@ -11,31 +11,30 @@ share of all ids, so the linked pairs are counted without ever being listed:
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.predicates import all_of, is_usable
 from assayer.model import METRICS
 from assayer.operators.graph import connected_components
-from assayer.session import materialize
+from assayer.session import materialize, send_with_tasks
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 _COLUMNS_PER_PRODUCT = 4_096
 
 
 def mirrored_groups(gold: DataFrame, min_days: int = 5, tile_size: int = 1_024) -> DataFrame:
     """Per linked coin: its group's smallest id and size, through chains of links, and its own links."""
-    members = materialize(_shared_figures(gold, min_days))
-    profiles = materialize(members.groupBy("shared").agg(F.min("coin_id").alias("profile"), F.count("*").alias("size")))
+    # A digest stands in for the list of figures, which would make a bulky key.
+    members = materialize(_shared_figures(gold, min_days).withColumn("digest", F.sha2(F.to_json("shared"), 256)))
+    alike = [F.min("coin_id").alias("profile"), F.count("*").alias("size"), F.first("shared").alias("shared")]
+    profiles = materialize(members.groupBy("digest").agg(*alike))
     compared = materialize(
         _tile_pairs(profiles, min_days, tile_size).mapInArrow(
             partial(_compare_tiles, min_days=min_days), "profile string, root string, partners bigint"
@@ -50,7 +49,8 @@ def mirrored_groups(gold: DataFrame, min_days: int = 5, tile_size: int = 1_024)
         .where(F.col("link_count") > 0)
     )
     sizes = linked.groupBy("group_id").agg(F.sum("size").alias("group_size"))
-    return members.join(linked.join(sizes, "group_id"), "shared").select("coin_id", "group_id", "group_size", "link_count")
+    groups = linked.join(sizes, "group_id").select("digest", "group_id", "group_size", "link_count")
+    return members.select("coin_id", "digest").join(groups, "digest").drop("digest")
 
 
 def _shared_figures(gold: DataFrame, min_days: int) -> DataFrame:

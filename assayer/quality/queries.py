@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.model import FACT_COLUMNS
 from assayer.operators.checks import failing_rows, not_negative
 from assayer.operators.staging import stage_silver
-from assayer.plans.lake import Lake
 from assayer.quality import census, changes, layers, mirrors, profiles, rules, series
+from assayer.sources.lake import Lake
 from assayer.sources.tables import read_checked_tables, read_table, read_tables
 
 
 def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each bronze check, over the whole layer."""
+    """The failures of each bronze check, over the whole layer. Any failure stops a strict silver load."""
     return layers.audit_bronze(read_table(spark, data_dir, "bronze_objects"))
 
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each silver check, over the whole layer."""
+    """The failures of each silver check, over the whole layer. Any failure stops a strict gold load."""
     return layers.audit_silver(read_table(spark, data_dir, "silver_rows"))
 
 

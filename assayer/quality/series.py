@@ -7,26 +7,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import coin_history, day_before, nearby_days
+from assayer.functions.numbers import median_of
 from assayer.functions.predicates import is_usable
 from assayer.model import KEY
-from assayer.operators.incremental import newest_day_of
-
-
-def with_every_day(daily: DataFrame) -> DataFrame:
-    """Add rows of nulls to a table of one row per ``as_of_date``, for the days that its range skips."""
-    span = daily.agg(F.sequence(F.min("as_of_date"), F.max("as_of_date")).alias("days"))
-    return span.select(F.explode("days").alias("as_of_date")).join(daily, "as_of_date", "left")
-
-
-def median_of(values: Column) -> Column:
-    """The exact median of a sorted array; null for an empty one."""
-    size = F.size(values)
-    low, high = (F.get(values, F.floor(position / 2).cast("int")) for position in (size - 1, size))
-    return F.when(low == high, low).otherwise(low / 2 + high / 2)
+from assayer.operators.calendar import newest_day_of, with_every_day
 
 
 def gap_ranges(gold: DataFrame, last_day: date | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import day_before
+from assayer.functions.numbers import clamp
 from assayer.functions.predicates import if_usable, is_usable
 from assayer.model import KEY
-from assayer.operators.incremental import newest_day_of
+from assayer.operators.calendar import newest_day_of, with_every_day
 from assayer.operators.ordering import slice_in_order, with_earlier_sum
-from assayer.quality.series import with_every_day
 
 # A price that moves by more than this factor in a day is taken for a data fault.
 _PLAUSIBLE_FACTOR = 3
@@ -39,15 +39,16 @@ def cap_ranking(gold: DataFrame) -> DataFrame:
     """Each coin's daily rank by market cap, its share of the market, and the places it gained in a day."""
     # Negated, so that ascending order starts with the largest cap.
     caps = gold.where(is_usable("market_cap_usd")).select(*KEY, (-F.col("market_cap_usd")).alias("level"))
-    ties = slice_in_order(caps.groupBy("as_of_date", "level").count(), ["as_of_date", "level"])
-    ranks = with_earlier_sum(ties, "larger", F.col("count"), ["as_of_date"], ["level"])
-    totals = ties.groupBy("as_of_date").agg(F.sum(F.col("level") * F.col("count")).alias("total"))
-    return (
-        caps.join(ranks, ["as_of_date", "level"])
-        .join(_broadcast_days(totals), "as_of_date")
-        .select(*KEY, (F.col("larger") + 1).alias("cap_rank"), (F.col("level") / F.col("total")).alias("market_share"))
-        .withColumn("rank_change", day_before("cap_rank") - F.col("cap_rank"))
+    sliced = slice_in_order(caps, ["as_of_date", "level", "coin_id"])
+    placed = with_earlier_sum(sliced, "ahead", F.lit(1), ["as_of_date"], ["level", "coin_id"])
+    placed = with_earlier_sum(placed, "tied_ahead", F.lit(1), ["as_of_date", "level"], ["coin_id"])
+    totals = sliced.groupBy("as_of_date").agg(F.sum("level").alias("total"))
+    ranked = placed.join(_broadcast_days(totals), "as_of_date").select(
+        *KEY,
+        (F.col("ahead") - F.col("tied_ahead") + 1).alias("cap_rank"),
+        (F.col("level") / F.col("total")).alias("market_share"),
     )
+    return ranked.withColumn("rank_change", day_before("cap_rank") - F.col("cap_rank"))
 
 
 def top_movers(gold: DataFrame, places: int = 10) -> DataFrame:
@@ -88,13 +89,17 @@ def leader_correlations(gold: DataFrame, leader_count: int = 20, min_days: int =
         .select("coin_id")
     )
     leader_returns = _plausible_returns(gold.join(F.broadcast(leaders), "coin_id", "left_semi"))
+    # Two leaders get exactly the same value in both orders if their returns always take the same places.
+    pair = F.array("daily_return", "leader_return")
+    ordered = F.when(F.col("coin_id") < F.col("leader_id"), pair).otherwise(F.reverse(pair))
     # At most leader_count rows per day are broadcast, and each coin's rows stay where its window left them.
     return (
         _plausible_returns(gold)
         .join(F.broadcast(leader_returns.toDF("leader_id", "as_of_date", "leader_return")), "as_of_date")
         .where(F.col("coin_id") != F.col("leader_id"))
+        .withColumns({"x": ordered[0], "y": ordered[1]})
         .groupBy("coin_id", "leader_id")
-        .agg(F.count("*").alias("common_days"), _correlation("daily_return", "leader_return").alias("correlation"))
+        .agg(F.count("*").alias("common_days"), _correlation("x", "y").alias("correlation"))
         .where(F.col("common_days") >= min_days)
     )
 
@@ -134,4 +139,4 @@ def _varies(column: str) -> Column:
 
 def _correlation(left: str, right: str) -> Column:
     pearson = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    return F.when(_varies(left) & _varies(right), pearson)
+    return F.when(_varies(left) & _varies(right), clamp(pearson, -1, 1))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.days import coin_history, day_before, nearby_days
@@ -39,14 +39,15 @@ def header(gold: DataFrame) -> DataFrame:
 
 def latest_board(gold: DataFrame, coins: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Each tracked coin's latest row with a usable price, and its change over so many calendar days."""
-
-    def change(days: int) -> Column:
-        earlier = F.max("price_usd").over(nearby_days(-days, -days))
-        return (F.col("price_usd") / earlier - 1).alias(f"change_{days}d")
-
-    is_latest = F.lead("as_of_date").over(coin_history()).isNull()
-    latest = gold.where(is_usable("price_usd")).select(*KEY, *METRICS, *map(change, horizons), is_latest.alias("latest"))
-    return coins.select("coin_id", "symbol", "coin_name").join(latest.where("latest").drop("latest"), "coin_id", "left")
+    price = F.col("price_usd")
+    changes = {f"change_{days}d": price / F.max(price).over(nearby_days(-days, -days)) - 1 for days in horizons}
+    latest = (
+        gold.where(is_usable("price_usd"))
+        .withColumns({**changes, "newest_day": F.max("as_of_date").over(Window.partitionBy("coin_id"))})
+        .where(F.col("as_of_date") == F.col("newest_day"))
+        .select(*KEY, *METRICS, *changes)
+    )
+    return coins.select("coin_id", "symbol", "coin_name").join(latest, "coin_id", "left")
 
 
 def filled_series(gold: DataFrame) -> DataFrame:
@@ -101,18 +102,21 @@ def drawdowns(gold: DataFrame) -> DataFrame:
     # Negated days make the earliest win among equal prices and among equal falls.
     earliest = (-F.unix_date("as_of_date")).alias("earliest")
     peak = F.max(F.struct("price_usd", earliest, "as_of_date")).over(coin_history())
-    fall = F.struct((1 - F.col("price_usd") / F.col("peak.price_usd")).alias("depth"), earliest, "as_of_date", "peak")
-    recovered = (F.col("as_of_date") > F.col("worst.as_of_date")) & (F.col("price_usd") >= F.col("worst.peak.price_usd"))
-    fell = F.col("worst.depth") > 0
+    depth = (1 - F.col("price_usd") / F.col("peak.price_usd")).alias("depth")
+    deepest = F.max(F.struct(depth, earliest, "as_of_date", "peak")).over(Window.partitionBy("coin_id"))
+
+    trough = F.col("trough")
+    fell = trough.depth > 0
+    recovered = (F.col("as_of_date") > trough.as_of_date) & (F.col("price_usd") >= trough.peak.price_usd)
     return (
         gold.where(is_usable("price_usd"))
         .select(*KEY, "price_usd", peak.alias("peak"))
-        .withColumn("worst", F.max(fall).over(Window.partitionBy("coin_id")))
+        .withColumn("trough", deepest)
         .groupBy("coin_id")
         .agg(
-            F.max("worst.depth").alias("max_drawdown"),
-            F.min(F.when(fell, F.col("worst.peak.as_of_date"))).alias("peak_day"),
-            F.min(F.when(fell, F.col("worst.as_of_date"))).alias("trough_day"),
+            F.max(trough.depth).alias("max_drawdown"),
+            F.min(F.when(fell, trough.peak.as_of_date)).alias("peak_day"),
+            F.min(F.when(fell, trough.as_of_date)).alias("trough_day"),
             F.min(F.when(fell & recovered, F.col("as_of_date"))).alias("recovery_day"),
         )
     )

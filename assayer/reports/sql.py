@@ -91,7 +91,9 @@ MARKET_CAP_RANKING = f"""
 TOP_MOVERS = f"""
     WITH {_RETURNS}
     SELECT as_of_date, if(daily_return > 0, 'gain', 'loss') AS direction,
-           (row_number() OVER (PARTITION BY as_of_date, direction ORDER BY abs(daily_return) DESC, coin_id))::INT AS place,
+           (row_number() OVER (
+               PARTITION BY as_of_date, direction ORDER BY abs(daily_return) DESC, coin_id
+           ))::INT AS place,
            coin_id, daily_return
     FROM returns WHERE daily_return <> 0 QUALIFY place <= 10
 """
@@ -138,7 +140,8 @@ CURRENCY_QUOTES = f"""
         FROM blocks, json_each(block) quote
     )
     SELECT object_path, currency, coin_id, as_of_date, max(amount) FILTER (field = 'current_price') AS price,
-           max(amount) FILTER (field = 'market_cap') AS market_cap, max(amount) FILTER (field = 'total_volume') AS volume
+           max(amount) FILTER (field = 'market_cap') AS market_cap,
+           max(amount) FILTER (field = 'total_volume') AS volume
     FROM amounts GROUP BY ALL
 """
 

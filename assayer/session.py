@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ _STARTUP_SETTINGS = {
 _DEFAULTS = {
     # RFC 8259 allows a member name to repeat; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The planner judges size by compressed files and ignores explode. Beyond a small margin, a join side
+    # is broadcast only once its real size has been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even when the operator after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state outgrows the heap when no row may be dropped as late.
@@ -94,6 +100,11 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Let tasks carry a module's functions with them, so executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

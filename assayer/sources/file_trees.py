@@ -8,21 +8,19 @@ from __future__ import annotations
 
 import posixpath
 import re
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from assayer.sources.tables import SCHEMAS
+from assayer.session import send_with_tasks
+from assayer.sources.schemas import SCHEMAS
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 _FILE = [("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))]
 _ENTRIES = pa.schema([*_FILE, ("is_file", pa.bool_())])

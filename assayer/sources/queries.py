@@ -11,8 +11,8 @@ from assayer.functions.json_values import with_json
 from assayer.functions.paths import coin_in_path, day_in_path
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans.bronze import land
-from assayer.plans.lake import Lake
 from assayer.sources.fetching import Endpoint
+from assayer.sources.lake import Lake
 from assayer.sources.services import ReplayedService, batch_outcomes
 from assayer.sources.tables import RUN_TIME, read_table, read_tables
 

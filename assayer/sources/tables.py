@@ -6,47 +6,27 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.model import FACT_SCHEMA
 from assayer.session import configure
+from assayer.sources.file_trees import read_bronze_tree, read_silver_tree
+from assayer.sources.files import Files
+from assayer.sources.schemas import SCHEMAS
 
 # The clock of the ready-made queries, unless they are given another: when these tables were recorded.
 TODAY = date(2026, 3, 10)
 RUN_TIME = datetime(2026, 3, 10, 6, tzinfo=timezone.utc)
 
-SCHEMAS = {
-    "coins": "coin_id string, symbol string, coin_name string, backfill_flag string",
-    "api_responses": (
-        "response_id bigint, coin_id string, as_of_date date, received_at timestamp, http_status int, "
-        "elapsed_ms int, body string"
-    ),
-    "bronze_objects": "object_path string, landed_at timestamp, body string",
-    "silver_rows": (
-        "file_path string, coin_id string, as_of_date date, ingested_at timestamp, price_usd double, "
-        "market_cap_usd double, volume_usd double, payload string"
-    ),
-    "gold_metrics": FACT_SCHEMA,
-    "load_runs": (
-        "run_id bigint, coin_id string, logical_date date, triggered_at timestamp, "
-        "run_conf struct<run_backfill: boolean, backfill_days: int>, backfill_flag string"
-    ),
-    "task_attempts": (
-        "attempt_id bigint, run_id bigint, stage_name string, batch_no int, try_no int, "
-        "started_at timestamp, ended_at timestamp, outcome string, processed int"
-    ),
-    "contract_docs": "revision_id bigint, doc_path string, committed_at timestamp, body string",
-    "check_rules": (
-        "rule_id bigint, target_table string, rule_kind string, target_columns array<string>, "
-        "valid_min double"
-    ),
-    "snapshot_reviews": (
-        "review_id bigint, coin_id string, as_of_date date, reviewed_at timestamp, is_bad boolean"
-    ),
-}
+# The layers that may instead lie there as one file per key: their top folder and their reader.
+_TREES = {"bronze_objects": ("bronze", read_bronze_tree), "silver_rows": ("silver", read_silver_tree)}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table, be it a single file or a folder of files."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read one input table: Parquet in a file or a folder, or for bronze and silver a tree of key folders."""
+    configure(spark)
+    if name in _TREES:
+        (top, read_tree), files = _TREES[name], Files(spark, folder)
+        if files.exists(top) and not files.exists(f"{name}.parquet"):
+            return read_tree(spark, folder)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.session import scratch_folder
 from assayer.sources.files import Files
-from assayer.sources.tables import SCHEMAS, read_table
+from assayer.sources.schemas import SCHEMAS
+from assayer.sources.tables import read_table
 from assayer.streaming.sinks import drain
 
 # The time by which each table is replayed.
@@ -22,6 +23,8 @@ _EVENT_TIMES = {
     "task_attempts": "started_at",
 }
 
+_MIN_FILE_ROWS = 2_000
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder, with an input table's schema."""
@@ -38,11 +41,8 @@ def replay(
     """
     files = Files(spark, scratch_folder(spark, "replay"))
     for table in tables:
-        rows, instant = read_table(spark, data_dir, table), F.col(_EVENT_TIMES[table])
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(F.unix_micros(instant), shares, 100)).first()[0] or []
-        delivery = sum((F.when(F.unix_micros(instant) > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{files.root}/due/{table}")
+        rows = read_table(spark, data_dir, table)
+        _write_deliveries(rows, _EVENT_TIMES[table], deliveries, f"{files.root}/due/{table}")
         files.make_folder(f"inbox/{table}")
 
     writer = job(*[read_inbox(spark, f"{files.root}/inbox/{table}", table) for table in tables])
@@ -51,3 +51,14 @@ def replay(
             if files.exists(due := f"due/{table}/delivery={number}"):
                 files.move(due, f"inbox/{table}/{number}")
         drain(writer)
+
+
+def _write_deliveries(rows: DataFrame, event_time: str, deliveries: int, folder: str) -> None:
+    instant = F.unix_micros(event_time)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    row_count, ends = rows.agg(F.count("*"), F.percentile_approx(instant, shares, accuracy=100)).first()
+    periods_before = [F.when(instant > end, 1).otherwise(0) for end in (ends or [])[:-1]]
+    # Each delivery gets a file per core, or a single task would read its batch.
+    file_rows = max(row_count // (deliveries * rows.sparkSession.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+    writer = rows.withColumn("delivery", sum(periods_before, F.lit(0))).write.option("maxRecordsPerFile", file_rows)
+    writer.partitionBy("delivery").parquet(folder)

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.snapshots import metric_fault
-from assayer.model import FACT_COLUMNS, KEY, LOOKBACK_DAYS, METRICS
+from assayer.model import ARRIVAL_ORDER, FACT_COLUMNS, KEY, LOOKBACK_DAYS, METRICS
 from assayer.operators.incremental import append, lookback_cutoff, merge
 from assayer.operators.ordering import first_per_key, last_per_key
 from assayer.operators.staging import object_fault, stage_bronze, with_answer
-from assayer.plans.lake import Lake
 from assayer.plans.silver import FOLDER_KEY, file_by_key, newest_object_first
-from assayer.sources.services import ARRIVAL_ORDER
+from assayer.sources.lake import Lake
 from assayer.streaming.sinks import MicroBatch, into_lake
 
 _CUTOFF_NOTE = "gold_upsert_cutoff"

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from assayer.model import FACT_COLUMNS, FACT_SCHEMA
 from assayer.operators.incremental import follow_schema
 from assayer.plans.gold import import_gold
-from assayer.plans.lake import Lake
+from assayer.sources.lake import Lake
 from assayer.sources.tables import read_table
-from assayer.streaming import loads, monitors
+from assayer.streaming import audit, loads, runs, service
 from assayer.streaming.inbox import replay
 
 
@@ -34,28 +34,28 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's audit verdict after the stream of silver rows."""
-    return monitors.day_verdicts(_replayed(spark, data_dir, ["silver_rows"], monitors.audit_silver)).read()
+    return audit.day_verdicts(_replayed(spark, data_dir, ["silver_rows"], audit.watch_silver)).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's hourly successes, throttling, errors, timeouts and latency."""
-    return monitors.hourly_health(_replayed(spark, data_dir, ["api_responses"], monitors.watch_fetch_health)).read()
+    return service.hourly_health(_replayed(spark, data_dir, ["api_responses"], service.watch_fetch_health)).read()
 
 
 def stream_coin_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's newest price from the stream, and how far it has fallen behind."""
-    return monitors.coin_freshness(_replayed(spark, data_dir, ["api_responses"], monitors.watch_coins))
+    return service.coin_freshness(_replayed(spark, data_dir, ["api_responses"], service.watch_coins))
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents in each coin's stream of failed requests."""
-    return monitors.failure_bursts(_replayed(spark, data_dir, ["api_responses"], monitors.watch_failures))
+    return service.failure_bursts(_replayed(spark, data_dir, ["api_responses"], service.watch_failures))
 
 
 def stream_gold_ready_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event per run whose gold is ready, from the streams of run requests and task results."""
-    lake = _replayed(spark, data_dir, ["load_runs", "task_attempts"], monitors.announce_gold)
-    return monitors.ready_events(lake).read()
+    lake = _replayed(spark, data_dir, ["load_runs", "task_attempts"], runs.announce_gold)
+    return runs.ready_events(lake).read()
 
 
 def _replayed(spark: SparkSession, data_dir: str, tables: list[str], job: Callable[..., DataStreamWriter]) -> Lake:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from assayer.plans.lake import Lake
 from assayer.session import materialize
+from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 
 

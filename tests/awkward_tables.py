@@ -32,7 +32,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     make = _Maker(seed)
     return {
-        "coins": [(coin, make.choice(["sym", None]), coin.upper(), make.choice(_FLAGS)) for coin in COINS[:-1] + ["new"]],
+        "coins": make.coins(),
         "api_responses": make.with_copies(make.responses()),
         "bronze_objects": make.objects(),
         "silver_rows": make.silver(),
@@ -71,7 +71,8 @@ class _Maker(random.Random):
     def market_data(self, odds: float):
         def block():
             usd = self.mostly(self.choice([1, 2.5, "2.50", 1e11]), _ODD_VALUES, odds)
-            others = {name: self.mostly(self.randint(1, 9), _ODD_VALUES) for name in self.sample(["eur", "USD", "a.b", "é"], 2)}
+            currencies = self.sample(["eur", "USD", "a.b", "é"], 2)
+            others = {name: self.mostly(self.randint(1, 9), _ODD_VALUES) for name in currencies}
             return self.mostly({**others, "usd": usd}, [others, *_WRONG_SHAPES], odds / 2)
 
         extra = self.choice([{}, {"venues": [{"n1": None, "live": False}, [[-1e-7]], 'a": \\ 5']}])
@@ -81,6 +82,10 @@ class _Maker(random.Random):
         body = json.dumps({"id": "x", "market_data": self.market_data(odds)}, indent=self.choice([None, None, 1]))
         return self.mostly(body, [*_BROKEN_BODIES, body[:-1], body + "}", f" {body}\n"], odds)
 
+    def coins(self) -> list[tuple]:
+        tracked = [*COINS[:-1], "new"]
+        return [(coin, self.choice(["sym", None]), coin.upper(), self.choice(_FLAGS)) for coin in tracked]
+
     def responses(self) -> list[tuple]:
         rows = []
         for coin in COINS:
@@ -156,7 +161,8 @@ class _Maker(random.Random):
                         started = self.instant(date(2026, 2, 16), self.randint(0, 9))
                         outcome = self.mostly("success", ["failed", "running"])
                         processed = self.choice([None, 0, 1, 1, 1, 2, 20])
-                        rows.append((run_id, stage, batch_no, try_no, started, self.mostly(started, [None]), outcome, processed))
+                        ended = self.mostly(started, [None])
+                        rows.append((run_id, stage, batch_no, try_no, started, ended, outcome, processed))
         return [(number, *row) for number, row in enumerate(self.sample(rows, len(rows)))]
 
     def misshapen(self, parts: dict, odds: float):
@@ -166,7 +172,8 @@ class _Maker(random.Random):
     def contract(self, odds: float) -> str:
         def column():
             meta = dict(zip(COLUMN_KEYS, ["count", self.chance(0.5), "USD", self.choice([0, 1, 2.5, 50, "0", None])]))
-            meta["semantic_type"] = self.mostly(self.choice(SEMANTIC_TYPES), [" Date ", "İdentifier", "", 0, 0.5, False], odds * 3)
+            odd_types = [" Date ", "İdentifier", "", 0, 0.5, False]
+            meta["semantic_type"] = self.mostly(self.choice(SEMANTIC_TYPES), odd_types, odds * 3)
             return self.misshapen({"name": self.choice(_COLUMNS), "meta": self.misshapen(meta, odds)}, odds)
 
         def model():
@@ -174,7 +181,8 @@ class _Maker(random.Random):
             meta = {**dict.fromkeys(MODEL_KEYS), "owner_team": self.choice(["a", "A", ""]), "layer": "gold"}
             meta["pii"] = self.mostly(False, [True, True, "true", 1], 0.15)
             meta["upstream_models"] = [f"m{number - step}" for step in self.sample([1, 2, 3], self.randint(0, 2))]
-            meta["downstream_models"] = self.mostly([f"m{number + 1}"], [[f"m{number}", 5], [f"m{number - 4}", None]], number / 600)
+            cycles = [[f"m{number}", 5], [f"m{number - 4}", None]]
+            meta["downstream_models"] = self.mostly([f"m{number + 1}"], cycles, number / 600)
             columns = [column() for _ in range(self.randint(0, 4))]
             name = self.mostly(f"m{number}", _TABLES, 0.25)
             return self.misshapen({"name": name, "meta": self.misshapen(meta, odds), "columns": columns}, odds)
@@ -185,7 +193,12 @@ class _Maker(random.Random):
     def contracts(self) -> list[tuple]:
         paths = ["bare.yml", "/rooted.yml", *[f"p{number % 25}/models/f{number}/schema.yml" for number in range(60)]]
         return [
-            (number, self.choice(paths), self.instant(date(2025, 11, 1), self.randint(0, 60)), self.contract(self.choice([0, 0.1])))
+            (
+                number,
+                self.choice(paths),
+                self.instant(date(2025, 11, 1), self.randint(0, 60)),
+                self.contract(self.choice([0, 0.1])),
+            )
             for number in range(200)
         ]
 

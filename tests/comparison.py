@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from assayer.sources.tables import SCHEMAS
+from assayer.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

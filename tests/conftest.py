@@ -3,15 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from assayer.plans.lake import Lake
 from assayer.session import build_session
+from assayer.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
 from tests.helpers import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.sources.tables import SCHEMAS
+from assayer.sources.schemas import SCHEMAS
 
 
 def march(day: int) -> date:
@@ -46,7 +46,9 @@ def fact(coin: str | None, day: date | None, price: float | None = 1.0) -> tuple
     return coin, day, price, 10.0, 100.0
 
 
-def response(number: int, coin: str, day: date, body: str | None = snapshot(), status: int | None = 200, minutes=0) -> tuple:
+def response(
+    number: int, coin: str, day: date, body: str | None = snapshot(), status: int | None = 200, minutes: float = 0
+) -> tuple:
     return number, coin, day, at(minutes), status, 10, body
 
 

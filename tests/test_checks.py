@@ -24,7 +24,8 @@ SUITE = Suite([*not_null("coin_id", "price_usd"), *not_negative("price_usd")], K
 @pytest.fixture
 def faulty(spark):
     rows = [fact("a", march(1))] * 3 + [fact(None, march(5))] * 2
-    rows += [fact("a", march(2), 0.0), fact("a", march(3), -0.01), fact("a", march(4), None), fact("b", march(4), math.nan)]
+    rows += [fact("a", march(2), 0.0), fact("a", march(3), -0.01)]
+    rows += [fact("a", march(4), None), fact("b", march(4), math.nan)]
     return frame(spark, rows, "gold_metrics")
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from assayer.cli import main
-from assayer.plans.lake import Lake
+from assayer.sources.lake import Lake
 from tests.helpers import fact, march, response, rows_of, snapshot, write_tables
 
 
@@ -21,14 +21,15 @@ def test_load_audit_report_and_move_a_lake(spark, tmp_path, lake, capsys):
     assert main(["repair", lake.root, *service, "--until", "2026-03-09"]) == 0
     assert main(["freshness", lake.root, "2026-03-09"]) == 0
     assert main(["report", f"{lake.root}/gold", "--out", str(tmp_path / "series")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "series"))) == [(day - 6, "a", march(day), 1.0) for day in (7, 8, 9)]
+    series = spark.read.parquet(str(tmp_path / "series"))
+    assert rows_of(series) == [(day - 6, "a", march(day), 1.0) for day in (7, 8, 9)]
 
     moved, tree = Lake(spark, str(tmp_path / "moved")), str(tmp_path / "tree")
     for command in (
         ["export-bronze", lake.root, tree],
         ["import", moved.root, "bronze", tree],
         ["quarantine", moved.root],
-        ["reload-silver", moved.root, "--coin", "a", "--first-day", "2026-03-08", "--last-day", "2026-03-09", "--strict"],
+        ["reload-silver", moved.root, "--coin=a", "--first-day=2026-03-08", "--last-day=2026-03-09", "--strict"],
         ["build-gold", moved.root, "--full-refresh", "--strict"],
     ):
         assert main(command) == 0
@@ -49,3 +50,13 @@ def test_a_query_runs_by_name(spark, small_dir, capsys):
     assert "first_day" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "reports.nothing", small_dir])
+
+
+def test_a_stream_catches_up_and_maintenance_lists_what_it_replaced(spark, tmp_path, lake, capsys):
+    for price in (1, 2):
+        delivery = tmp_path / "inbox" / "api_responses" / str(price)
+        write_tables(delivery, api_responses=[response(price, "a", march(1), snapshot(price))])
+        assert main(["stream", lake.root, "gold-upsert", str(tmp_path / "inbox")]) == 0
+    assert rows_of(lake.gold().read(), "price_usd") == [(2.0,)]
+    assert main(["maintain", lake.root, "gold", "--versions-kept=1"]) == 0
+    assert capsys.readouterr().out.count("as_of_date=2026-03-01") == 1

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayer.operators.staging import stage_silver
-from assayer.sources.file_trees import read_bronze_tree, read_silver_tree, write_documents
+from assayer.sources.file_trees import write_documents
 from assayer.sources.tables import read_table
 from tests.helpers import arrow_table, file_path, frame, march, rows_of, silver_row
 
@@ -12,7 +12,7 @@ def test_bronze_survives_a_trip_through_one_file_per_key(spark, tmp_path, awkwar
     assert {"", " \n"} <= {body for _, body in rows_of(objects)}
     root = str(tmp_path / "a tree")
     assert write_documents(objects, root) == objects.count()
-    assert rows_of(read_bronze_tree(spark, root), "object_path", "body") == rows_of(objects)
+    assert rows_of(read_table(spark, root, "bronze_objects"), "object_path", "body") == rows_of(objects)
 
 
 def test_writing_never_touches_an_existing_folder_or_leaves_its_own(spark, tmp_path):
@@ -31,6 +31,6 @@ def test_silver_files_keep_stored_keys_and_recover_lost_ones(spark, tmp_path):
         path.parent.mkdir(parents=True)
         row = ("", stored_id, None, *silver_row("", march(1))[3:])
         pq.write_table(arrow_table([row], "silver_rows").drop_columns("file_path"), path)
-    staged = stage_silver(read_silver_tree(spark, str(tmp_path)))
-    expected = sorted((file_path(folder, march(1)), stored or folder, march(1)) for folder, stored in stored_ids.items())
-    assert rows_of(staged, "file_path", "coin_id", "as_of_date") == expected
+    staged = stage_silver(read_table(spark, str(tmp_path), "silver_rows"))
+    expected = [(file_path(folder, march(1)), stored or folder, march(1)) for folder, stored in stored_ids.items()]
+    assert rows_of(staged, "file_path", "coin_id", "as_of_date") == sorted(expected)

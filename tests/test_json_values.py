@@ -34,7 +34,8 @@ def test_validity_agrees_with_a_strict_parser(spark):
 
 def test_numbers_may_be_quoted_but_must_be_spelled_as_json_does(spark):
     accepted = {"2": 2.0, '"12.5"': 12.5, "-1e-7": -1e-7, '"1E+3"': 1000.0, "1e999": math.inf, '"1e999"': math.inf}
-    rejected = ['"n/a"', '""', '"1,204.50"', '" 5"', '"5\\n"', '"+5"', '"05"', '"5d"', '"NaN"', '"Infinity"', "true", "[1]"]
+    strings = ["n/a", "", "1,204.50", " 5", "5\n", "+5", "05", "5d", "NaN", "Infinity"]
+    rejected = [*map(json.dumps, strings), "true", "[1]"]
     assert read(spark, [*accepted, *rejected], J.number_or_quoted) == [*accepted.values()] + [None] * len(rejected)
 
 

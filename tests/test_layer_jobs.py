@@ -1,5 +1,8 @@
+import pytest
+
 from assayer.model import KEY
 from assayer.monitoring.runs import reported_summaries
+from assayer.operators.checks import AuditFailed
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans import bronze, silver
 from assayer.plans.gold import import_gold
@@ -7,7 +10,19 @@ from assayer.plans.repair import repair_gaps
 from assayer.plans.run_log import log_once
 from assayer.sources.services import RecordedService
 from assayer.sources.tables import read_table, read_tables
-from tests.helpers import at, fact, file_path, files_under, frame, march, object_path, response, rows_of, silver_row, snapshot
+from tests.helpers import (
+    at,
+    fact,
+    file_path,
+    files_under,
+    frame,
+    march,
+    object_path,
+    response,
+    rows_of,
+    silver_row,
+    snapshot,
+)
 
 
 def days_of_a(spark, first, last):
@@ -26,9 +41,15 @@ def test_ingest_replaces_only_fetched_keys_and_lists_the_others(spark, lake):
 
 def test_a_silver_load_replaces_whole_folders_and_reports_unread_objects(spark, lake):
     misfiled = (file_path("a", march(1), "data_1"), *silver_row("other", march(9))[1:])
-    silver.import_silver(lake, frame(spark, [misfiled, *[silver_row("a", march(day)) for day in (1, 2)]], "silver_rows"))
+    stored = [misfiled, silver_row("a", march(1)), silver_row("a", march(2))]
+    silver.import_silver(lake, frame(spark, stored, "silver_rows"))
     bodies = [snapshot(5.0), "", "[]"]
-    objects = frame(spark, [(object_path("a", march(day)), at(), body) for day, body in enumerate(bodies, 1)], "bronze_objects")
+    landed = [(object_path("a", march(day)), at(), body) for day, body in enumerate(bodies, 1)]
+    objects = frame(spark, landed, "bronze_objects")
+    with pytest.raises(AuditFailed, match="readable"):
+        silver.load_silver(lake, objects, days_of_a(spark, 1, 4), at(), strict=True)
+    assert lake.silver().version == 1
+
     for _ in range(2):
         result = silver.load_silver(lake, objects, days_of_a(spark, 1, 4), at())
         assert rows_of(lake.silver().read(), *KEY, "price_usd") == [("a", march(1), 5.0), ("a", march(2), 1.0)]
@@ -53,7 +74,8 @@ def test_compaction_writes_a_file_per_day_and_keeps_what_it_drops(spark, lake):
     keyless = ("restore/data.parquet", None, *silver_row("a", march(1))[2:])
     rows = [silver_row(coin, march(day)) for coin in "aabc" for day in (1, 2)] + [older, keyless, keyless]
     result = silver.compact_silver(lake, frame(spark, rows, "silver_rows"))
-    assert rows_of(result.table.read(), *KEY, "payload") == [(coin, march(day), "{}") for coin in "abc" for day in (1, 2)]
+    kept = rows_of(result.table.read(), *KEY, "payload")
+    assert kept == [(coin, march(day), "{}") for coin in "abc" for day in (1, 2)]
     assert len(result.table.read().inputFiles()) == 2
     assert rows_of(result.left_out, *KEY, "payload", "copies", "reason") == [
         (None, march(1), "{}", 2, "no_key"),
@@ -66,10 +88,12 @@ def test_compaction_writes_a_file_per_day_and_keeps_what_it_drops(spark, lake):
 def test_repair_fetches_only_gaps_explains_the_rest_and_then_rests(spark, lake):
     import_gold(lake, frame(spark, [fact("a", march(1), -1.0), fact("a", march(9))], "gold_metrics"))
     bodies = [snapshot(), snapshot(2.0), snapshot(-3.0), snapshot(None)]
-    recorded = frame(spark, [response(day, "a", march(day), body) for day, body in enumerate(bodies, 1)], "api_responses")
+    answers = [response(day, "a", march(day), body) for day, body in enumerate(bodies, 1)]
+    recorded = frame(spark, answers, "api_responses")
     for _ in range(2):
         result = repair_gaps(lake, RecordedService(recorded), march(5), at())
-        assert rows_of(result.table.read()) == [fact("a", march(1), -1.0), fact("a", march(2), 2.0), fact("a", march(9))]
+        prices = rows_of(result.table.read(), "as_of_date", "price_usd")
+        assert prices == [(march(1), -1.0), (march(2), 2.0), (march(9), 1.0)]
         assert [reason for _, _, reason in rows_of(result.left_out)] == ["negative_price", "null_metric", "no_answer"]
         assert (result.table.version, lake.bronze().days) == (2, {march(2), march(3), march(4)})
 

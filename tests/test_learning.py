@@ -53,7 +53,7 @@ def test_every_odd_row_gets_a_fault_score(spark, odd_dir):
 
 def test_the_forecast_beats_the_last_known_volume(spark, large_dir):
     rows = queries.volume_forecast(spark, large_dir).where("volume_usd > 0").toArrow().to_pandas()
-    forecast, naive = (np.log(rows[guess] / rows.volume_usd).abs().mean() for guess in ("forecast_volume", "naive_volume"))
+    forecast, naive = np.log(rows[["forecast_volume", "naive_volume"]].div(rows.volume_usd, axis=0)).abs().mean()
     assert forecast < 0.8 * naive
 
 
@@ -65,7 +65,8 @@ def test_no_forecast_depends_on_its_own_or_a_later_day(spark, medium_dir):
     gold = read_table(spark, medium_dir, "gold_metrics")
     day = gold.agg(F.max("as_of_date")).first()[0] - timedelta(days=14)
     changed = gold.withColumns({name: F.col(name) * F.when(gold.as_of_date >= day, 3).otherwise(1) for name in METRICS})
-    differing = [before[0] for before, after in zip(forecasts(gold), forecasts(changed), strict=True) if before != after]
+    pairs = zip(forecasts(gold), forecasts(changed), strict=True)
+    differing = [before[0] for before, after in pairs if before != after]
     assert min(differing) == day + timedelta(days=1)
 
 
@@ -113,8 +114,10 @@ def test_type_suggestions_match_later_labels(spark, large_dir):
 
 
 def test_unseen_and_odd_names_get_a_type_whatever_their_case(spark):
-    examples = [("fee_usd", "currency_usd"), ("is_live", "boolean"), ("desk_id", "identifier"), ("x_id", "identifier")] * 5
+    labels = {"fee_usd": "currency_usd", "is_live": "boolean", "desk_id": "identifier", "x_id": "identifier"}
+    examples = list(labels.items()) * 5
     model = type_hints.train(frame(spark, examples, "column_name string, label string"))
     names = frame(spark, [("",), ("IS_NEW",), ("Tax_USD",), ("币\n",)], "column_name string")
-    assert [kind for _, kind in rows_of(type_hints.suggest(names, model))] == ["identifier", "boolean", "currency_usd", "identifier"]
+    suggested = [kind for _, kind in rows_of(type_hints.suggest(names, model))]
+    assert suggested == ["identifier", "boolean", "currency_usd", "identifier"]
     assert all(kind in SEMANTIC_TYPES for _, kind in rows_of(type_hints.suggest(names, model.limit(0))))

@@ -30,7 +30,8 @@ def test_a_hot_group_spreads_over_even_slices(skewed):
 
 def test_sliced_results_equal_plain_windows(skewed):
     result = ordering.slice_in_order(skewed, ["name", "step"])
-    for name, add in (("sum", ordering.with_earlier_sum), ("max", ordering.with_earlier_max), ("lag", ordering.with_previous)):
+    additions = {"sum": ordering.with_earlier_sum, "max": ordering.with_earlier_max, "lag": ordering.with_previous}
+    for name, add in additions.items():
         result = add(result, name, F.col("value"), ["name"], ["step"])
     whole = Window.partitionBy("name").orderBy("step")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)

@@ -36,13 +36,14 @@ def comparisons(request, spark):
     """
     data_dir = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name):
         query, sql = PAIRS[name]
         assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}), ThreadPoolExecutor(4) as pool:
-        yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+        yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

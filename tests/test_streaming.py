@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from assayer.model import KEY
 from assayer.plans.gold import import_gold
 from assayer.sources.versioned import Table
-from assayer.streaming import loads, monitors
+from assayer.streaming import audit, loads, runs, service
 from assayer.streaming.inbox import read_inbox
 from assayer.streaming.sinks import drain
 from tests.helpers import arrow_table, at, fact, frame, march, object_path, response, rows_of, silver_row, snapshot
@@ -58,50 +58,52 @@ def test_gold_takes_corrections_in_any_order_under_its_first_cutoff(spark, lake)
         ("a", march(31), 1.0, 6),
         ("b", march(1), 1.0, None),
     ]
-    assert rows_of(lake.table("rejected_responses").read(), "response_id", "reason") == [(3, "too_old"), (7, "negative_price")]
+    rejected = rows_of(lake.table("rejected_responses").read(), "response_id", "reason")
+    assert rejected == [(3, "too_old"), (7, "negative_price")]
 
 
 def test_a_repeat_in_a_later_batch_turns_a_day_s_verdict(lake):
-    deliver(lake, monitors.audit_silver, silver_rows=[silver_row("a", march(1)), silver_row("a", march(2))])
-    assert rows_of(monitors.day_verdicts(lake).read(), "passed") == [(True,), (True,)]
-    deliver(lake, monitors.audit_silver, silver_rows=[silver_row("a", march(1))])
-    assert rows_of(monitors.day_verdicts(lake).read()) == [(march(1), 2, 0, 0, 1, False), (march(2), 1, 0, 0, 0, True)]
+    deliver(lake, audit.watch_silver, silver_rows=[silver_row("a", march(1)), silver_row("a", march(2))])
+    assert rows_of(audit.day_verdicts(lake).read(), "passed") == [(True,), (True,)]
+    deliver(lake, audit.watch_silver, silver_rows=[silver_row("a", march(1))])
+    assert rows_of(audit.day_verdicts(lake).read()) == [(march(1), 2, 0, 0, 1, False), (march(2), 1, 0, 0, 0, True)]
 
 
 @pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 day", 1)])
 def test_health_counts_each_response_once_and_drops_late_ones_only_if_told_to(lake, lateness, counted):
     def job(lake, responses):
-        return monitors.watch_fetch_health(lake, responses, lateness)
+        return service.watch_fetch_health(lake, responses, lateness)
 
     first = response(1, "a", march(1))
     deliver(lake, job, api_responses=[first, response(2, "a", march(1), minutes=9_000)])
     deliver(lake, job, api_responses=[first, response(3, "a", march(1), status=429, minutes=59)])
-    assert rows_of(monitors.hourly_health(lake).read(), "hour_start", "responses") == [(at(), counted), (at(9_000), 1)]
+    assert rows_of(service.hourly_health(lake).read(), "hour_start", "responses") == [(at(), counted), (at(9_000), 1)]
 
 
 def test_an_older_price_that_arrives_later_does_not_set_a_coin_back(lake):
-    deliver(lake, monitors.watch_coins, api_responses=[response(1, "a", march(3), snapshot(3.0)), response(2, "b", march(5))])
-    deliver(lake, monitors.watch_coins, api_responses=[response(3, "a", march(2), minutes=5)])
-    assert rows_of(monitors.coin_freshness(lake)) == [("a", at(5), march(3), 3.0, 2), ("b", at(), march(5), 1.0, 0)]
+    first = [response(1, "a", march(3), snapshot(3.0)), response(2, "b", march(5))]
+    deliver(lake, service.watch_coins, api_responses=first)
+    deliver(lake, service.watch_coins, api_responses=[response(3, "a", march(2), minutes=5)])
+    assert rows_of(service.coin_freshness(lake)) == [("a", at(5), march(3), 3.0, 2), ("b", at(), march(5), 1.0, 0)]
 
 
 def test_a_late_failure_joins_two_bursts_across_midnight(lake):
     def failure(minutes, day):
         return response(int(minutes * 100), "a", march(day), status=None, minutes=minutes)
 
-    deliver(lake, monitors.watch_failures, api_responses=[failure(-10, 1), failure(20, 2), failure(35.01, 2)])
-    assert monitors.failure_bursts(lake).isEmpty()
-    deliver(lake, monitors.watch_failures, api_responses=[failure(5, 1), failure(20, 2)])
-    assert rows_of(monitors.failure_bursts(lake)) == [("a", at(-10), at(20), 3, 2)]
+    deliver(lake, service.watch_failures, api_responses=[failure(-10, 1), failure(20, 2), failure(35.01, 2)])
+    assert service.failure_bursts(lake).isEmpty()
+    deliver(lake, service.watch_failures, api_responses=[failure(5, 1), failure(20, 2)])
+    assert rows_of(service.failure_bursts(lake)) == [("a", at(-10), at(20), 3, 2)]
 
 
 def test_a_run_is_announced_once_even_if_its_results_come_first(lake):
     def completed(minutes):
         return minutes, 1, "completeness", None, 1, at(minutes), at(minutes), "success", None
 
-    deliver(lake, monitors.announce_gold, load_runs=[], task_attempts=[completed(-1), completed(9)])
-    assert monitors.ready_events(lake).read().isEmpty()
-    deliver(lake, monitors.announce_gold, load_runs=[(1, "a", march(10), at(), None, None)], task_attempts=[])
-    assert rows_of(monitors.ready_events(lake).read()) == [(1, "a", march(10), at(9), 540)]
-    deliver(lake, monitors.announce_gold, load_runs=[], task_attempts=[completed(2), completed(30)])
-    assert rows_of(monitors.ready_events(lake).read()) == [(1, "a", march(10), at(2), 120)]
+    deliver(lake, runs.announce_gold, load_runs=[], task_attempts=[completed(-1), completed(9)])
+    assert runs.ready_events(lake).read().isEmpty()
+    deliver(lake, runs.announce_gold, load_runs=[(1, "a", march(10), at(), None, None)], task_attempts=[])
+    assert rows_of(runs.ready_events(lake).read()) == [(1, "a", march(10), at(9), 540)]
+    deliver(lake, runs.announce_gold, load_runs=[], task_attempts=[completed(2), completed(30)])
+    assert rows_of(runs.ready_events(lake).read()) == [(1, "a", march(10), at(2), 120)]

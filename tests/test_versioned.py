@@ -5,8 +5,8 @@ import pytest
 
 from assayer.operators.incremental import append
 from assayer.plans.gold import import_gold
-from assayer.plans.lake import Lake
 from assayer.sources.files import Files
+from assayer.sources.lake import Lake
 from assayer.sources.published import open_gold
 from assayer.sources.versioned import ConcurrentPublish
 from tests.helpers import fact, files_under, frame, march, rows_of
@@ -71,7 +71,8 @@ def test_opening_tells_the_four_states_apart_and_changes_nothing(spark, tmp_path
     next(Path(damaged.files.root).rglob("part-*.parquet")).write_bytes(b"no Parquet")
 
     before = files_under(tmp_path)
-    readings = [open_gold(spark, str(tmp_path / place)) for place in ("lake/gold", "plain", "blank/gold", "no", "damaged/gold")]
+    places = ["lake/gold", "plain", "blank/gold", "absent", "damaged/gold"]
+    readings = [open_gold(spark, str(tmp_path / place)) for place in places]
     assert [(reading.status, reading.row_count, reading.newest_day) for reading in readings] == [
         ("ok", 3, march(2)),
         ("ok", 3, march(2)),
