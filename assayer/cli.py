@@ -23,7 +23,7 @@ from assayer.operators.checks import AuditFailed, require
 from assayer.operators.incremental import consolidate
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans import bronze, gold, silver
-from assayer.plans.daily import LoadOptions, run_daily
+from assayer.plans.daily import LoadOptions, run_daily, succeeded
 from assayer.plans.gates import LAYER_AUDITS, record_audit
 from assayer.plans.repair import repair_gaps
 from assayer.quality import layers
@@ -85,8 +85,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     if summaries is not None:
         _show(summaries.groupBy("run_mode", "outcome", "verdict").count().orderBy("run_mode", "outcome"))
-        passed = (F.col("outcome") == "published") & (F.col("verdict") == "ok")
-        require(summaries.select("coin_id", "outcome", "failed_checks", passed.alias("passed")), "Loading some coins")
+        require(summaries.select("coin_id", "outcome", "failed_checks", succeeded().alias("passed")), "The load")
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:

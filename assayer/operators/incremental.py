@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from assayer.model import LOOKBACK_DAYS
 from assayer.operators.calendar import days_in, newest_day_of
-from assayer.sources.versioned import Day, Table
+from assayer.sources.versioned import Table
 
 # The day that stands in for the newest day of an empty target.
 EMPTY_TARGET_DAY = date(1900, 1, 1)
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class SchemaChanges:
@@ -53,10 +56,11 @@ def in_lookback(target: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column
 
 def follow_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the schema's columns: new ones are null, and retyped ones are cast."""
+    schema = schema.toNullable()
     changes = SchemaChanges.between(rows.schema, schema)
     sources = {**dict.fromkeys(changes.added, F.lit(None)), **{name: rows[name] for name in changes.retyped}}
     fitted = rows.withColumns({name: source.cast(schema[name].dataType) for name, source in sources.items()})
-    return fitted.to(schema.toNullable())
+    return fitted.to(schema)
 
 
 def surviving_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,18 +71,18 @@ def surviving_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
 def upsert(table: Table, batch: Table, key: Sequence[str], sync_schema: bool = False) -> Table:
     """A draft of ``table`` where the staged ``batch`` has replaced the rows of its keys.
 
-    All batch rows come in, repeats included. ``key`` must determine a row's day: only the batch's days are
-    read and rewritten. With ``sync_schema`` the table follows the batch's columns. Old files read a new
-    column as null, but a removed or retyped one rewrites every day.
+    All batch rows come in, repeats included. ``key`` must determine a row's day. Only the parts that lose a
+    row are rewritten, so new keys cost no rewrite at all. With ``sync_schema`` the table follows the batch's
+    columns: old files read a new column as null, but a removed or retyped one rewrites them all.
     """
     changes = SchemaChanges.between(table.schema, batch.schema)
-    if changes and table.days and not sync_schema:
+    if changes and table.parts and not sync_schema:
         raise ValueError(f"The batch does not fit {table.files.root}: {changes}")
-    rewritten = table.days if changes.removed or changes.retyped else table.days & batch.days
-    if not rewritten:
-        return table.plus(batch)
-    survivors = table.stage(surviving_rows(table.read(rewritten), batch.read(), key))
-    return table.without(rewritten).plus(survivors).plus(batch)
+    rows = batch.read()
+    outdated = table if changes.removed or changes.retyped else table.only(batch.days).holding(rows, key)
+    if outdated.parts:
+        table = append(table.minus(outdated), surviving_rows(outdated.read(), rows, key))
+    return table.plus(batch)
 
 
 def append(table: Table, rows: DataFrame) -> Table:
@@ -94,17 +98,16 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Table:
     return table.plus(batch)
 
 
-def merge(
-    table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], days: Sequence[Day] | None = None
-) -> Table:
-    """A draft of ``table`` where ``reduce`` has combined ``rows`` with the stored rows of some days.
+def merge(table: Table, selection: Table, rows: DataFrame, reduce: Reduce) -> Table:
+    """A draft of ``table`` where ``reduce`` has combined ``rows`` with those of a selection of its parts."""
+    stored_and_new = rows.unionByName(follow_schema(selection.read(), rows.schema))
+    return append(table.minus(selection), reduce(stored_and_new))
 
-    Unless ``days`` are given, they are the days of ``rows``, which are then read twice.
-    """
-    if days is None:
-        days = days_in(rows, table.day_column) if table.days else []
-    stored_and_new = rows.unionByName(follow_schema(table.read(days), rows.schema.toNullable()))
-    return append(table.without(days), reduce(stored_and_new))
+
+def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str], reduce: Reduce) -> Table:
+    """:func:`merge` with just the parts that hold keys of ``rows``, which are read several times."""
+    same_days = table.only(days_in(rows, table.day_column)) if table.parts else table
+    return merge(table, same_days.holding(rows, key), rows, reduce)
 
 
 def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:
@@ -115,5 +118,6 @@ def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:
 
 def consolidate(table: Table, max_writes: int = 8) -> Table:
     """Rewrite and publish the days that appends have spread over more than ``max_writes`` folders."""
-    days = [day for day, writes in table.writes.items() if len(writes) > max_writes]
-    return append(table.without(days), table.read(days)).publish() if days else table
+    writes = Counter(part.day for part in table.parts)
+    scattered = table.only(day for day, count in writes.items() if count > max_writes)
+    return append(table.minus(scattered), scattered.read()).publish() if scattered.parts else table

@@ -9,29 +9,22 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.model import BACKFILL_DAYS, BATCH_SIZE, FACT_COLUMNS, KEY, LOOKBACK_DAYS
 from assayer.operators.checks import Suite, failed_checks, tally
-from assayer.operators.staging import (
-    AUDIT_FIELDS,
-    LOAD_FIELDS,
-    stage_silver,
-    with_filed_key,
-    with_ingest_time,
-    with_snapshot,
-)
-from assayer.operators.worklist import plan_extent, planned_days, with_plan
+from assayer.operators.staging import AUDIT_FIELDS, LOAD_FIELDS, with_filed_key, with_ingest_time, with_snapshot
+from assayer.operators.worklist import planned_days, with_plan
 from assayer.plans.bronze import land
 from assayer.plans.gold import prepare_increment
 from assayer.plans.run_log import log_once, mark_backfilled, with_backfill_state
-from assayer.plans.silver import FOLDER_KEY, replace_keys
+from assayer.plans.silver import replace_keys
 from assayer.quality import suites
 from assayer.quality.completeness import stored_completeness
 from assayer.sources.files import Files
@@ -111,6 +104,11 @@ def run_load(
     return load.summaries()
 
 
+def succeeded() -> Column:
+    """For a run summary: whether the coin was published with all its planned days stored."""
+    return (F.col("outcome") == "published") & (F.col("verdict") == "ok")
+
+
 class _Load:
     """The steps of one run. They share nothing but what they store."""
 
@@ -144,58 +142,60 @@ class _Load:
     def store_plans(self, plans: DataFrame) -> dict:
         """Fix the plan, so that a restart neither sees newer flags nor cuts other batches."""
         stored = self.results.save("plans", plans.select("coin_id", "run_mode", "newest_day", "day_count"))
-        extents = stored.select(plan_extent()).agg(F.max("expected_dates"), F.min("min_date"), F.max("max_date"))
-        longest, first, last = extents.first()
-        days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if longest else []
+        (longest,) = stored.agg(F.max("day_count")).first()
+        days_per_step = self.options.batch_size * self.options.batches_per_step
         return {
-            "days": [day.isoformat() for day in days],
-            "longest_plan": longest or 0,
             "batch_size": self.options.batch_size,
-            "days_per_step": self.options.batch_size * self.options.batches_per_step,
+            "days_per_step": days_per_step,
+            "ingest_steps": math.ceil((longest or 1) / days_per_step),
         }
 
-    def _ingest(self, number: int) -> None:
+    def _ingest(self, number: int) -> dict:
         answers = self.results.table(f"answers_{number}")
         if not answers.version:
             worklist = planned_days(self._result("plans"), self._settings["batch_size"])
             due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
             answers = answers.stage(self.service.fetch(due.select(*KEY, "batch_no"))).publish()
-        land(self.lake, answers.read(), self.now)
+        return land(self.lake, answers.read(), self.now).batch.describe()
 
     def _audit_bronze(self) -> None:
-        # An object that an earlier run left behind must not make up for a fetch that failed in this one.
-        answers = [self._result(f"answers_{number}").select("coin_id", "fetched") for number in self._ingest_steps]
-        answered = reduce(DataFrame.union, answers).groupBy("coin_id").agg(F.count_if("fetched").alias("answered_days"))
-        coins = (
-            self._result("plans")
-            .join(answered, "coin_id", "left")
-            .fillna({"answered_days": 0})
-            .withColumn("stopped", F.when(F.col("answered_days") < F.col("day_count"), "fetch_failed"))
-            .withColumn("failed_checks", F.array().cast("array<string>"))
-        )
-        rows = self._stored_bronze(self._result("plans"), AUDIT_FIELDS)
-        self.results.save("bronze_audit", _stop_failing_coins(coins, rows, suites.BRONZE, "bronze_rejected"))
+        # Only this run's objects count: one left by an earlier run must not make up for a failed fetch.
+        rows = with_ingest_time(with_snapshot(self._landed_objects, AUDIT_FIELDS), self.now)
+        coins = self._result("plans").join(_findings(rows, suites.BRONZE), "coin_id", "left")
+        answered = F.zeroifnull("row_count")
+        verdict = {
+            "answered_days": answered,
+            "failed_checks": F.coalesce("found", F.array()),
+            "stopped": F.when(answered < coins.day_count, "fetch_failed").when(F.size("found") > 0, "bronze_rejected"),
+        }
+        self.results.save("bronze_audit", coins.withColumns(verdict).drop("row_count", "found"))
 
-    def _write_silver(self) -> None:
-        replace_keys(self.lake, self._stored_bronze(self._passed("bronze_audit"), LOAD_FIELDS))
+    def _write_silver(self) -> dict:
+        objects = self._of_passed_coins(self._landed_objects, "bronze_audit")
+        _, batch = replace_keys(self.lake, with_ingest_time(with_snapshot(objects, LOAD_FIELDS), self.now))
+        return batch.describe()
 
     def _audit_silver(self) -> None:
-        coins, rows = self._result("bronze_audit"), self._stored_silver(self._passed("bronze_audit"))
-        self.results.save("silver_audit", _stop_failing_coins(coins, rows, suites.SILVER, "silver_rejected"))
+        coins = self._result("bronze_audit").join(_findings(self._written_silver, suites.SILVER), "coin_id", "left")
+        verdict = {
+            "failed_checks": F.coalesce("found", "failed_checks"),
+            "stopped": F.when(F.size("found") > 0, "silver_rejected").otherwise(coins.stopped),
+        }
+        self.results.save("silver_audit", coins.withColumns(verdict).drop("row_count", "found"))
 
     def _gold_draft(self) -> Table:
         """The audited draft on top of current gold. It is prepared again only if gold has moved on."""
         gold = self.lake.gold()
         record = f"gold_draft_on_{gold.version}"
         if not self.progress.exists(record):
-            rows = self._stored_silver(self._passed("silver_audit"))
-            draft, _ = prepare_increment(gold, rows, self.options.lookback_days)
+            facts = self._of_passed_coins(self._written_silver, "silver_audit").select(FACT_COLUMNS)
+            draft, _ = prepare_increment(gold, facts, self.options.lookback_days)
             self.progress.create_record(record, draft.describe())
         return gold.restore(self.progress.read_record(record))
 
     def _log_completeness(self) -> None:
-        bronze, silver = self.lake.bronze().read(self._days), self.lake.silver().read(self._days)
-        summaries = stored_completeness(self._result("silver_audit"), "coin_id", bronze, silver).withColumns(
+        coins = self._result("silver_audit")
+        summaries = stored_completeness(coins, "coin_id", self._landed_objects, self._written_silver).withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "logical_date": F.lit(self.logical_day),
@@ -208,8 +208,7 @@ class _Load:
     def _set_flags(self) -> None:
         # A backfill of a single day does not count as history.
         history = (F.col("run_mode") == "backfill") & (F.col("expected_dates") > 1)
-        succeeded = (F.col("outcome") == "published") & (F.col("verdict") == "ok")
-        mark_backfilled(self.lake, self.summaries().where(history & succeeded))
+        mark_backfilled(self.lake, self.summaries().where(history & succeeded()))
 
     @cached_property
     def _settings(self) -> dict:
@@ -217,38 +216,27 @@ class _Load:
 
     @property
     def _ingest_steps(self) -> range:
-        return range(max(math.ceil(self._settings["longest_plan"] / self._settings["days_per_step"]), 1))
-
-    @property
-    def _days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self._settings["days"]]
+        return range(self._settings["ingest_steps"])
 
     def _result(self, name: str) -> DataFrame:
         return self.results.table(name).read()
 
-    def _passed(self, audit_name: str) -> DataFrame:
-        return self._result(audit_name).where(F.isnull("stopped"))
-
-    def _stored_bronze(self, plans: DataFrame, fields: Sequence[str]) -> DataFrame:
-        objects = with_filed_key(self.lake.bronze().read(self._days))
-        return with_ingest_time(with_snapshot(_within_plans(objects, KEY, plans), fields), self.now)
-
-    def _stored_silver(self, plans: DataFrame) -> DataFrame:
-        rows = _within_plans(self.lake.silver().read(self._days), FOLDER_KEY, plans)
-        return stage_silver(rows).select(FACT_COLUMNS)
+    def _of_passed_coins(self, rows: DataFrame, audit_name: str) -> DataFrame:
+        # Stopped coins are usually few, so they make the cheaper side of the join.
+        return rows.join(self._result(audit_name).dropna(subset="stopped"), "coin_id", "left_anti")
 
+    @cached_property
+    def _landed_objects(self) -> DataFrame:
+        """The objects that this run stored in bronze. Reading them opens no other run's files."""
+        bronze = self.lake.bronze()
+        batches = [bronze.restore(self.progress.read_record(f"ingest_{number}")) for number in self._ingest_steps]
+        return with_filed_key(reduce(Table.plus, batches).read())
 
-def _within_plans(rows: DataFrame, key: Sequence[str], plans: DataFrame) -> DataFrame:
-    coin, day = (rows[column] for column in key)
-    planned = F.datediff(plans.newest_day, day).between(0, plans.day_count - 1)
-    return rows.join(plans, (coin == plans.coin_id) & planned, "left_semi")
+    @cached_property
+    def _written_silver(self) -> DataFrame:
+        return self.lake.silver().restore(self.progress.read_record("silver_write")).read()
 
 
-def _stop_failing_coins(coins: DataFrame, rows: DataFrame, suite: Suite, outcome: str) -> DataFrame:
-    """Audit ``rows`` by coin. A coin that fails gets ``outcome`` as ``stopped``, unless it had stopped already."""
-    found = tally(rows, suite, ["coin_id"]).select("coin_id", failed_checks(suite).alias("found"))
-    verdict = {
-        "stopped": F.coalesce("stopped", F.when(F.size("found") > 0, outcome)),
-        "failed_checks": F.concat("failed_checks", F.coalesce("found", F.array())),
-    }
-    return coins.join(found, "coin_id", "left").withColumns(verdict).drop("found")
+def _findings(rows: DataFrame, suite: Suite) -> DataFrame:
+    """Per coin: its ``row_count``, and the checks that it failed as the array ``found``."""
+    return tally(rows, suite, ["coin_id"]).select("coin_id", "row_count", failed_checks(suite).alias("found"))

@@ -7,7 +7,8 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -71,6 +72,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """On one machine, let streams that start here keep at most one state store per core.
+
+    Unlike batch partitions, these are never merged, and each one commits files in every batch.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(configured, cores) if _is_local(spark) else configured)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,21 +2,22 @@
 
 Overwriting partitions in place shows readers half a load, and loses the other coins of a day if the job
 dies midway. So Spark writes every batch to a new folder, and a small numbered record says which folders
-make up each day::
+make up the table::
 
     <root>/data/write_id=<id>/<day column>=<day>/part-*.parquet
     <root>/versions/<number>/record.json
 
-Nothing is changed or deleted after it is written. Records and listings grow with the number of days,
-not with the number of rows.
+Nothing is changed or deleted after it is written. Records and listings grow with the days and
+writes, not with the rows.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,18 @@ class ConcurrentPublish(RuntimeError):
     """Another writer published after this draft's table was opened. Open it again and redo the change."""
 
 
+class Part(NamedTuple):
+    """The folder that holds one day of one write. Rows without a day, and unpartitioned ones, have day None."""
+
+    write_id: str
+    day: Day
+
+
 @dataclass(frozen=True)
 class Table:
-    """One immutable state of a table: a published version, or a draft that builds on one.
+    """An immutable set of parts: a published version, a selection from one, or a draft that builds on one.
 
-    ``writes`` maps each day to the ids of the writes that hold its rows. Rows without a day, and all rows
-    of a table without ``day_column``, are filed under ``None``. ``notes`` are published with the rows.
+    ``notes`` are small facts that are published together with the rows.
     """
 
     spark: SparkSession
@@ -48,15 +55,16 @@ class Table:
     schema: StructType
     day_column: str | None = None
     version: int = 0
-    writes: Mapping[Day, tuple[str, ...]] = field(default_factory=dict)
+    parts: frozenset[Part] = frozenset()
     notes: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, schema: str = "", day_column: str | None = None) -> Table:
         """The newest published version. Before the first, an empty table of the given shape."""
         files = Files(spark, root)
-        table = cls(spark, files, StructType.fromDDL(schema) if schema else StructType(), day_column)
         newest = max(map(int, files.names_in(VERSIONS)), default=0)
+        shape = StructType.fromDDL(schema) if schema and not newest else StructType()
+        table = cls(spark, files, shape, day_column)
         return table.at_version(newest) if newest else table
 
     def at_version(self, number: int) -> Table:
@@ -66,7 +74,7 @@ class Table:
     @property
     def days(self) -> set[Day]:
         """The days that hold rows."""
-        return set(self.writes)
+        return {part.day for part in self.parts}
 
     @property
     def newest_day(self) -> Day:
@@ -75,17 +83,29 @@ class Table:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days; the folders of other days are not even listed."""
-        return self._scan(self.days if days is None else self.days & set(days)).to(self.schema)
+        return (self if days is None else self.only(days))._scan().to(self.schema)
 
     def read_marking(self, batch: Table, flag: str) -> DataFrame:
         """All rows, with a boolean column ``flag`` that is true for those that came from ``batch``."""
-        ids = sorted({write for writes in batch.writes.values() for write in writes})
-        return self._scan(self.days).select(*self.schema.names, F.col(_WRITE_ID).isin(ids).alias(flag))
+        from_batch = F.col(_WRITE_ID).isin(sorted({part.write_id for part in batch.parts}))
+        return self._scan().select(*self.schema.names, from_batch.alias(flag))
+
+    def only(self, days: Iterable[Day]) -> Table:
+        """The parts of the given days."""
+        wanted = set(days)
+        return replace(self, parts=frozenset(part for part in self.parts if part.day in wanted))
+
+    def holding(self, rows: DataFrame, key: Sequence[str]) -> Table:
+        """The parts that hold any key of ``rows``, found by a scan of the key columns alone."""
+        if not self.parts:
+            return self
+        hits = self._scan().join(rows, list(key), "left_semi").select(_WRITE_ID, self.day_column or F.lit(None))
+        return replace(self, parts=frozenset(Part(*hit) for hit in hits.distinct().collect()))
 
     def stage(self, rows: DataFrame) -> Table:
         """Write ``rows`` where readers do not look, and return a draft that holds only them."""
-        write = uuid.uuid4().hex
-        folder = f"data/{_WRITE_ID}={write}"
+        write_id = uuid.uuid4().hex
+        folder = f"data/{_WRITE_ID}={write_id}"
         if self.day_column is None:
             rows.write.parquet(f"{self.files.root}/{folder}")
             days = [None]
@@ -95,16 +115,15 @@ class Table:
             clustered = by_day.sortWithinPartitions(self.day_column, rows.columns[0])
             clustered.write.partitionBy(self.day_column).parquet(f"{self.files.root}/{folder}")
             days = [_parse_day(name.partition("=")[2]) for name in self.files.names_in(folder)]
-        return replace(self, schema=rows.schema.toNullable(), writes=dict.fromkeys(days, (write,)))
+        return replace(self, schema=rows.schema.toNullable(), parts=frozenset(Part(write_id, day) for day in days))
 
     def plus(self, batch: Table) -> Table:
-        """A draft with this table's rows and those of a staged batch, under the batch's schema."""
-        writes = {day: self.writes.get(day, ()) + ids for day, ids in batch.writes.items()}
-        return replace(self, schema=batch.schema, writes={**self.writes, **writes})
+        """A draft with this table's parts and those of a staged batch, under the batch's schema."""
+        return replace(self, schema=batch.schema, parts=self.parts | batch.parts)
 
-    def without(self, days: Iterable[Day]) -> Table:
-        """A draft that lacks the given days."""
-        return replace(self, writes={day: self.writes[day] for day in self.days - set(days)})
+    def minus(self, selection: Table) -> Table:
+        """A draft without the parts of a selection."""
+        return replace(self, parts=self.parts - selection.parts)
 
     def publish(self, **notes: object) -> Table:
         """Make this draft the next version, in one step, or raise :class:`ConcurrentPublish`."""
@@ -118,8 +137,7 @@ class Table:
 
         Nothing is deleted here: hand the list to whatever applies the lake's retention policy.
         """
-        history = [self.at_version(number) for number in range(self.version, 0, -1)]
-        folders = [version._folders(version.days) for version in history]
+        folders = [self.at_version(number)._folders() for number in range(self.version, 0, -1)]
         kept = max(versions_kept, 1)
         return sorted(set().union(*folders[kept:]).difference(*folders[:kept]))
 
@@ -128,7 +146,7 @@ class Table:
         return {
             "schema": self.schema.jsonValue(),
             "day_column": self.day_column,
-            "writes": {str(day or _NULL_DAY): ids for day, ids in self.writes.items()},
+            "parts": sorted((write_id, _day_name(day)) for write_id, day in self.parts),
             "notes": dict(self.notes),
         }
 
@@ -138,25 +156,27 @@ class Table:
             self,
             schema=StructType.fromJson(record["schema"]),
             day_column=record["day_column"],
-            writes={_parse_day(day): tuple(ids) for day, ids in record["writes"].items()},
+            parts=frozenset(Part(write_id, _parse_day(day)) for write_id, day in record["parts"]),
             notes=record["notes"],
         )
 
-    def _folders(self, days: set[Day]) -> set[str]:
-        return {
-            f"{self.files.root}/data/{_WRITE_ID}={write}/"
-            + (f"{self.day_column}={day or _NULL_DAY}/" if self.day_column else "")
-            for day in days
-            for write in self.writes[day]
-        }
+    def _folders(self) -> list[str]:
+        return sorted(
+            f"{self.files.root}/data/{_WRITE_ID}={write_id}/"
+            + (f"{self.day_column}={_day_name(day)}/" if self.day_column else "")
+            for write_id, day in self.parts
+        )
 
-    def _scan(self, days: set[Day]) -> DataFrame:
+    def _scan(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
-        if not days:
+        if not self.parts:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data")
-        return reader.parquet(*sorted(self._folders(days)))
+        return self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data").parquet(*self._folders())
+
+
+def _day_name(day: Day) -> str:
+    return day.isoformat() if day else _NULL_DAY
 
 
-def _parse_day(text: str) -> Day:
-    return None if text == _NULL_DAY else date.fromisoformat(text)
+def _parse_day(name: str) -> Day:
+    return None if name == _NULL_DAY else date.fromisoformat(name)

@@ -24,7 +24,7 @@ def watch_silver(lake: Lake, silver: DataFrame) -> DataStreamWriter:
 
     def apply(batch: MicroBatch) -> None:
         days, new = days_in(batch.rows, "as_of_date"), key_tallies(batch.rows, SILVER_DAY)
-        tallies = batch.apply_once(_key_tallies(lake), lambda table: merge(table, new, _add_up, days))
+        tallies = batch.apply_once(_key_tallies(lake), lambda table: merge(table, table.only(days), new, _add_up))
         counts = sum_tallies(tallies.read(days), SILVER_DAY, ["as_of_date"])
         verdicts = counts.withColumn("passed", F.size(failed_checks(SILVER_DAY)) == 0)
         batch.apply_once(day_verdicts(lake), lambda table: replace_rows(table, verdicts, "as_of_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from assayer.session import scratch_folder
+from assayer.session import few_state_stores, scratch_folder
 from assayer.sources.files import Files
 from assayer.sources.schemas import SCHEMAS
 from assayer.sources.tables import read_table
@@ -50,7 +50,8 @@ def replay(
         for table in tables:
             if files.exists(due := f"due/{table}/delivery={number}"):
                 files.move(due, f"inbox/{table}/{number}")
-        drain(writer)
+        with few_state_stores(spark):
+            drain(writer)
 
 
 def _write_deliveries(rows: DataFrame, event_time: str, deliveries: int, folder: str) -> None:

@@ -1,12 +1,13 @@
 """Streaming loads of silver and gold.
 
 The stored table is the state: a row replaces the stored one of its key only if it ranks higher. So arrival
-order and the cut into batches do not matter, no row is too late, and a batch rewrites only its own days.
+order and the cut into batches do not matter, no row is too late, and a batch rewrites only where its keys are.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.snapshots import metric_fault
 from assayer.model import ARRIVAL_ORDER, FACT_COLUMNS, KEY, LOOKBACK_DAYS, METRICS
-from assayer.operators.incremental import append, lookback_cutoff, merge
+from assayer.operators.incremental import append, lookback_cutoff, merge_by_key
 from assayer.operators.ordering import first_per_key, last_per_key
 from assayer.operators.staging import object_fault, stage_bronze, with_answer
 from assayer.plans.silver import FOLDER_KEY, file_by_key, newest_object_first
@@ -26,13 +27,11 @@ _CUTOFF_NOTE = "gold_upsert_cutoff"
 
 def bronze_to_silver(lake: Lake, objects: DataFrame) -> DataStreamWriter:
     """Keep each key's newest good object in silver, and quarantine every bad object with its reason."""
-
-    def newest_per_key(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, FOLDER_KEY, newest_object_first())
+    newest = partial(first_per_key, key=FOLDER_KEY, order=newest_object_first())
 
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
-        batch.apply_once(lake.silver(), lambda silver: merge(silver, file_by_key(good, silver), newest_per_key))
+        batch.apply_once(lake.silver(), lambda table: merge_by_key(table, file_by_key(good, table), FOLDER_KEY, newest))
         batch.apply_once(lake.quarantine(), lambda table: append(table, bad.select(table.schema.names)))
 
     judged = _without_good_bodies(stage_bronze(objects).withColumn("reason", object_fault()))
@@ -45,14 +44,12 @@ def gold_upsert(lake: Lake, responses: DataFrame, lookback_days: int = LOOKBACK_
     The cutoff is fixed when the job is first set up. Earlier responses and those that fail validation go
     to ``rejected_responses`` with a reason.
     """
-
-    def latest_per_key(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, KEY, ARRIVAL_ORDER)
+    latest = partial(last_per_key, key=KEY, order=ARRIVAL_ORDER)
 
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
         facts = good.select(*FACT_COLUMNS, *ARRIVAL_ORDER)
-        batch.apply_once(lake.gold(), lambda gold: merge(gold, facts, latest_per_key))
+        batch.apply_once(lake.gold(), lambda table: merge_by_key(table, facts, KEY, latest))
         batch.apply_once(lake.table("rejected_responses"), lambda table: append(table, bad.drop(*METRICS)))
 
     too_old = F.col("as_of_date") < _fixed_cutoff(lake, lookback_days)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.days import whole_seconds_between
-from assayer.operators.incremental import append, merge
+from assayer.operators.incremental import append, merge_by_key
 from assayer.operators.ordering import first_per_key
+from assayer.session import materialize
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 from assayer.streaming.sinks import MicroBatch, into_lake
@@ -27,9 +30,7 @@ def announce_gold(lake: Lake, runs: DataFrame, attempts: DataFrame) -> DataStrea
     Both sides wait in tables and not in a stream-stream join, whose state could never be dropped and
     would keep all attempts of a much retried run in one partition.
     """
-
-    def earliest_per_run(events: DataFrame) -> DataFrame:
-        return first_per_key(events, ["run_id"], ["ready_at"])
+    earliest = partial(first_per_key, key=["run_id"], order=["ready_at"])
 
     def apply(batch: MicroBatch) -> None:
         requested = lake.table("requested_runs", f"{_RUN}, triggered_at timestamp")
@@ -38,13 +39,13 @@ def announce_gold(lake: Lake, runs: DataFrame, attempts: DataFrame) -> DataStrea
 
         waiting = lake.table("unmatched_completions", "run_id bigint, ready_at timestamp")
         results = waiting.read().union(batch.rows.select("run_id", "ready_at").dropna())
-        events = (
+        events = materialize(
             known.join(results, "run_id")
             .where(F.col("ready_at") >= F.col("triggered_at"))
             .withColumn("latency_seconds", whole_seconds_between("triggered_at", "ready_at"))
             .drop("triggered_at")
         )
-        batch.apply_once(ready_events(lake), lambda table: merge(table, events, earliest_per_run))
+        batch.apply_once(ready_events(lake), lambda table: merge_by_key(table, events, ["run_id"], earliest))
         batch.apply_once(waiting, lambda table: table.stage(results.join(known, "run_id", "left_anti")))
 
     completions = attempts.where((F.col("stage_name") == "completeness") & (F.col("outcome") == "success"))

@@ -128,8 +128,8 @@ def _add_failures(bursts: Table, failures: DataFrame, gap: timedelta) -> Table:
     )
     # Bursts that ended before the batch's reach keep their files.
     (reach,) = failures.agg(utc_day(F.min("received_at") - gap)).first()
-    days = [day for day in bursts.days if reach and day >= reach]
-    return merge(bursts, cells.drop("window"), partial(_join_bursts, gap=gap), days)
+    within_reach = bursts.only(day for day in bursts.days if reach and day >= reach)
+    return merge(bursts, within_reach, cells.drop("window"), partial(_join_bursts, gap=gap))
 
 
 def _join_bursts(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -56,8 +56,8 @@ def test_exactly_one_of_many_racing_writers_wins(spark, tmp_path):
             assert files.read_record(f"races/{race}")["writer"] == won.index(True)
 
 
-def test_only_folders_that_kept_versions_do_not_use_expire(spark, gold):
-    current = append(gold.without([march(1)]), frame(spark, [fact("new", march(1))], "gold_metrics")).publish()
+def test_only_folders_that_kept_versions_do_not_use_expire(gold):
+    current = gold.minus(gold.only([march(1)])).publish()
     (expired,) = current.expired_folders(versions_kept=1)
     assert expired in gold.read([march(1)]).inputFiles()[0]
     assert current.expired_folders(versions_kept=2) == []
