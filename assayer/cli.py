@@ -18,20 +18,22 @@ from pyspark.sql import functions as F
 
 from assayer.catalog.audit import catalog_verdict, violations
 from assayer.catalog.intake import read_contract_files
+from assayer.functions.paths import under_bronze_root, under_silver_root
 from assayer.model import BACKFILL_DAYS, FACT_COLUMNS, LOOKBACK_DAYS
 from assayer.operators.checks import AuditFailed, require
 from assayer.operators.incremental import consolidate
+from assayer.operators.staging import register_staging_views
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans import bronze, gold, silver
 from assayer.plans.daily import LoadOptions, run_daily, succeeded
-from assayer.plans.gates import LAYER_AUDITS, record_audit
+from assayer.plans.gates import record_audit
 from assayer.plans.repair import repair_gaps
 from assayer.quality import layers
 from assayer.reports import prices
 from assayer.session import build_session, materialize, one_row
 from assayer.sources.fetching import Endpoint, FetchPolicy
-from assayer.sources.file_trees import read_bronze_tree, read_silver_tree, write_documents
-from assayer.sources.lake import Lake, LoadResult
+from assayer.sources.file_trees import read_bronze_tree, read_silver_tree, write_documents, write_silver_tree
+from assayer.sources.lake import LAYERS, Lake, LoadResult
 from assayer.sources.published import open_gold
 from assayer.sources.services import LiveService, RecordedService, Service
 from assayer.sources.versioned import ConcurrentPublish
@@ -130,7 +132,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check all history of one layer."""
     lake = Lake(spark, args.lake)
-    results = record_audit(lake, args.layer, getattr(lake, args.layer)().read())
+    results = record_audit(lake, args.layer, lake.layer(args.layer).read())
     _show(results)
     require(results, f"The {args.layer} audit")
 
@@ -163,17 +165,32 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a layer with existing data: a tree of one file per key, or Parquet for gold."""
     lake = Lake(spark, args.lake)
     if args.layer == "bronze":
-        bronze.import_bronze(lake, read_bronze_tree(spark, args.source))
+        objects = read_bronze_tree(spark, args.source)
+        bronze.import_bronze(lake, objects.withColumn("object_path", under_bronze_root("object_path")))
     elif args.layer == "silver":
-        silver.import_silver(lake, read_silver_tree(spark, args.source))
+        rows = read_silver_tree(spark, args.source)
+        silver.import_silver(lake, rows.withColumn("file_path", under_silver_root("file_path")))
     else:
         gold.import_gold(lake, spark.read.parquet(args.source).select(FACT_COLUMNS))
 
 
-def _export_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write bronze to a new folder as one raw.json per key."""
-    objects = Lake(spark, args.lake).bronze().read()
-    print(write_documents(objects.select("object_path", "body"), args.target), "objects written")
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a layer to a new folder in the form that import reads."""
+    rows = Lake(spark, args.lake).layer(args.layer).read()
+    if args.layer == "bronze":
+        write_documents(rows.select("object_path", "body"), args.target)
+    elif args.layer == "silver":
+        write_silver_tree(rows, args.target)
+    else:
+        rows.write.parquet(args.target)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the views bronze_staging, silver_staging and gold."""
+    lake = Lake(spark, args.lake)
+    register_staging_views(lake.bronze().read(), lake.silver().read())
+    lake.gold().read().createOrReplaceTempView("gold")
+    _deliver(spark.sql(args.statement), args.out)
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -228,16 +245,20 @@ def _parser() -> argparse.ArgumentParser:
     argument("inbox")
     argument("--every", metavar="INTERVAL", help='keep running, for example "1 minute"; else stop once caught up')
 
-    add("audit", _audit, _lake_argument)("layer", choices=LAYER_AUDITS)
+    add("audit", _audit, _lake_argument)("layer", choices=LAYERS)
     add("freshness", _freshness, _lake_argument)("expected_day", type=day)
     add("contracts", _contracts, _out_argument)("root", help="a folder with models/ folders at any depth")
     add("report", _report, _out_argument)("location", help="a lake's gold folder, or plain Parquet")
 
     argument = add("import", _import, _lake_argument)
-    argument("layer", choices=LAYER_AUDITS)
-    argument("source")
+    argument("layer", choices=LAYERS)
+    argument("source", help="the folder that holds bronze/ or silver/, or gold's Parquet")
+
+    argument = add("export", _export, _lake_argument)
+    argument("layer", choices=LAYERS)
+    argument("target")
 
-    add("export-bronze", _export_bronze, _lake_argument)("target")
+    add("sql", _sql, _lake_argument, _out_argument)("statement")
 
     argument = add("maintain", _maintain, _lake_argument)
     argument("table", help="for example gold or quarantine")

@@ -44,6 +44,20 @@ def filed_silver_key(path: str) -> tuple[Column, Column]:
     return _filed_key(path, _SILVER_FOLDER)
 
 
+def under_bronze_root(path: str) -> Column:
+    """A path from another store, with bronze's own folders in place of those above ``coin=``."""
+    return _with_root_of(_BRONZE_OBJECT, path)
+
+
+def under_silver_root(path: str) -> Column:
+    """A path from another store, with silver's own folders in place of those above ``coin=``."""
+    return _with_root_of(_SILVER_FOLDER, path)
+
+
+def _with_root_of(template: str, path: str) -> Column:
+    return F.regexp_replace(path, "(?s)^(.*?/)??coin=", template.partition("%s")[0])
+
+
 def _name_for_key(template: str) -> Column:
     head, middle, tail = (F.lit(part) for part in template.split("%s"))
     return F.concat(head, "coin_id", middle, F.col("as_of_date").cast("string"), tail)

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from assayer.session import materialize, materialize_measuring
 
-SHORTCUT_BUDGET = 10_000
+HUB_DEGREE = 100
 
 
-def with_shortcuts(edges: DataFrame, budget: int | None = SHORTCUT_BUDGET, longest: bool = False) -> DataFrame:
+def with_shortcuts(edges: DataFrame, hub_degree: int | None = HUB_DEGREE, longest: bool = False) -> DataFrame:
     """The edges plus *links* that skip along them, each with the ``shortest`` and perhaps ``longest`` walk found.
 
-    Links let :func:`spread` cross a long chain in one pass. None is built through a *hub*, a node where
-    that would pair up more than ``budget`` ends, so they grow with the nodes and not with their square.
-    Every edge stays a link, so a hub costs a further pass and never a result.
+    Links let :func:`spread` cross a long chain in one pass. None is built through a *hub*, a node with more
+    than ``hub_degree`` links on both sides, because that would pair them all up. Every edge stays a link,
+    so a hub costs a further pass and never a result.
     """
     lengths = {"shortest": F.min, "longest": F.max} if longest else {"shortest": F.min}
     links, farthest = materialize_measuring(edges.withColumns(dict.fromkeys(lengths, F.lit(1))), F.max("shortest"))
@@ -29,8 +29,8 @@ def with_shortcuts(edges: DataFrame, budget: int | None = SHORTCUT_BUDGET, longe
     while farthest == span:
         # A walk longer than the span passes a node at exactly that distance, so only such links are extended.
         heads = links.where(F.col("longest" if longest else "shortest") == span)
-        if budget is not None:
-            heads = heads.join(_hubs(links, budget).toDF("target"), "target", "left_anti")
+        if hub_degree is not None:
+            heads = heads.join(_hubs(links, hub_degree).toDF("target"), "target", "left_anti")
         merged = (
             links.unionByName(_join_walks(heads, links, list(lengths)))
             .groupBy("source", "target")
@@ -43,7 +43,7 @@ def with_shortcuts(edges: DataFrame, budget: int | None = SHORTCUT_BUDGET, longe
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes joined by a path, with the fewest ``hops``."""
-    closure = with_shortcuts(edges, budget=None)
+    closure = with_shortcuts(edges, hub_degree=None)
     return closure.where(F.col("source") != F.col("target")).withColumnRenamed("shortest", "hops")
 
 
@@ -71,20 +71,20 @@ def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
     return labels.drop("improved")
 
 
-def nearest_origins(origins: DataFrame, edges: DataFrame, budget: int = SHORTCUT_BUDGET) -> DataFrame:
+def nearest_origins(origins: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """For each ``node`` that the origins reach: ``hops`` from the nearest ``origin``, the smallest on a tie."""
     seeds = origins.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("label"))
     further = F.col("label").withField("hops", F.col("label.hops") + F.col("shortest"))
-    return spread(seeds, with_shortcuts(edges, budget), further).select("node", "label.*")
+    return spread(seeds, with_shortcuts(edges, hub_degree), further).select("node", "label.*")
 
 
-def layers(nodes: DataFrame, edges: DataFrame, budget: int = SHORTCUT_BUDGET) -> DataFrame:
+def layers(nodes: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """For each ``node``: whether it is ``cyclic``, and its ``depth``, the longest path that ends in it.
 
     The depth is null on a cycle and downstream of one, where paths have no longest.
     """
-    links = with_shortcuts(edges, budget, longest=True)
-    cyclic = _cyclic_nodes(links, budget).withColumn("cyclic", F.lit(True))
+    links = with_shortcuts(edges, hub_degree, longest=True)
+    cyclic = _cyclic_nodes(links, hub_degree).withColumn("cyclic", F.lit(True))
     marked = materialize(nodes.join(cyclic, "node", "left").fillna({"cyclic": False}))
     # Depths are negated, because the smallest label wins; infinity stops the count on a cycle.
     seeds = marked.withColumn("label", F.when(F.col("cyclic"), -math.inf).otherwise(0.0))
@@ -132,13 +132,13 @@ def _join_walks(heads: DataFrame, tails: DataFrame, lengths: list[str]) -> DataF
     return joined.select("head.source", "tail.target", *totals)
 
 
-def _hubs(links: DataFrame, budget: int) -> DataFrame:
+def _hubs(links: DataFrame, hub_degree: int) -> DataFrame:
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    pairings = F.count_if(F.col("end") == 0).cast("double") * F.count_if(F.col("end") == 1)
-    return ends.groupBy("node").agg(pairings.alias("pairings")).where(F.col("pairings") > budget).select("node")
+    smaller_side = F.least(F.count_if(F.col("end") == 0), F.count_if(F.col("end") == 1))
+    return ends.groupBy("node").agg(smaller_side.alias("degree")).where(F.col("degree") > hub_degree).select("node")
 
 
-def _cyclic_nodes(links: DataFrame, budget: int) -> DataFrame:
+def _cyclic_nodes(links: DataFrame, hub_degree: int) -> DataFrame:
     """A cycle without a hub has linked each of its nodes to itself; the others are found from their hubs.
 
     Hubs spread a label along the links and against them, and a node that receives the same hub's label
@@ -146,7 +146,7 @@ def _cyclic_nodes(links: DataFrame, budget: int) -> DataFrame:
     different labels lie on no cycle and are dropped, which separates the remaining hubs for the next pass.
     """
     cyclic = links.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"))
-    hubs, hub_count = materialize_measuring(_hubs(links, budget), F.count("*"))
+    hubs, hub_count = materialize_measuring(_hubs(links, hub_degree), F.count("*"))
     links = links.select("source", "target")
     while hub_count:
         # Hashing shuffles the hubs, so that names ordered along a chain do not settle one at a time.

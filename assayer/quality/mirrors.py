@@ -54,31 +54,34 @@ def mirrored_groups(gold: DataFrame, min_days: int = 5, tile_size: int = 1_024)
 
 
 def _shared_figures(gold: DataFrame, min_days: int) -> DataFrame:
-    """Per coin with enough of them: the sorted (anchor, day) of the figures it shares, one per day at most."""
+    """Per coin with enough shared figures: their days, by anchor and sorted. The calendar bounds that list."""
     figures = ["as_of_date", *METRICS]
     rows = gold.where(all_of(map(is_usable, METRICS)))
     anchors = rows.groupBy(figures).agg(F.min("coin_id").alias("anchor"), F.count("*").alias("coins"))
     return (
         rows.join(anchors.where(F.col("coins") > 1), figures)
+        .groupBy("coin_id", "anchor")
+        .agg(F.sort_array(F.collect_list(F.unix_date("as_of_date"))).alias("days"))
         .groupBy("coin_id")
-        .agg(F.sort_array(F.collect_list(F.struct("anchor", F.unix_date("as_of_date").alias("day")))).alias("shared"))
-        .where(F.size("shared") >= min_days)
+        .agg(F.sort_array(F.collect_list(F.struct("anchor", "days"))).alias("shared"))
+        .where(F.size(F.flatten("shared.days")) >= min_days)
     )
 
 
 def _tile_pairs(profiles: DataFrame, min_days: int, tile_size: int) -> DataFrame:
     """One row per anchor and unordered pair of its tiles, holding the profiles of both.
 
-    A pair of profiles is compared under the smallest anchor they have in common. Enough common figures
-    must follow that one, so a profile's last few anchors are left out.
+    Two profiles are compared under the smallest anchor they have in common. So a profile need not appear
+    under an anchor if it has too few figures from that one on.
     """
-    leading = F.slice("shared.anchor", 1, F.size("shared") - min_days + 1)
-    entries = profiles.withColumn("anchor", F.explode(F.array_distinct(leading)))
+    days_left = F.size(F.flatten(F.slice("shared.days", F.col("pos") + 1, F.size("shared"))))
+    entries = profiles.select("*", F.posexplode("shared.anchor").alias("pos", "anchor")).where(days_left >= min_days)
     crowds = entries.groupBy("anchor").count().where(F.col("count") > 1)
     tiles = F.ceil(F.col("count") / tile_size)
     return (
         entries.join(crowds, "anchor")
         .withColumn("tile", F.pmod(F.xxhash64("profile"), tiles))
+        .repartition("anchor", "tile")
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .groupBy("anchor", F.least("tile", "other"), F.greatest("tile", "other"))
         .agg(F.collect_list(F.struct("profile", "size", "tile", "shared")).alias("profiles"))
@@ -99,20 +102,11 @@ def _compare_tiles(chunks: Iterator[pa.RecordBatch], min_days: int) -> Iterator[
 
 def _link_matrix(profiles: pa.StructArray, anchor: str, min_days: int) -> np.ndarray:
     """Which profiles of one tile are linked to which of the other, with ``anchor`` as their smallest."""
-    shared = profiles.field("shared")
-    owners = np.repeat(np.arange(len(profiles)), shared.value_lengths().to_numpy())
-    anchors, days = shared.flatten().flatten()
-    anchors = anchors.dictionary_encode()
-    codes = anchors.indices.to_numpy().astype(np.int64)
-    figures, columns = np.unique((codes << 32) | days.to_numpy().view(np.uint32), return_inverse=True)
-    order = np.array([(name > anchor) - (name < anchor) for name in anchors.dictionary.to_pylist()])[codes]
-
+    owners, figures, sides = _held_figures(profiles.field("shared"), anchor)
     tile = profiles.field("tile").to_numpy()
     left, right = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
-    held_twice = np.bincount(columns, minlength=len(figures))[columns] > 1
     smaller, same, larger = (
-        _overlaps(owners[chosen], columns[chosen], len(profiles), left, right)
-        for chosen in (held_twice & (order == side) for side in (-1, 0, 1))
+        _overlaps(owners[sides == side], figures[sides == side], len(profiles), left, right) for side in (-1, 0, 1)
     )
     links = np.zeros((len(profiles), len(profiles)), dtype=bool)
     links[np.ix_(left, right)] = (smaller == 0) & (same > 0) & (same + larger >= min_days)
@@ -120,6 +114,17 @@ def _link_matrix(profiles: pa.StructArray, anchor: str, min_days: int) -> np.nda
     return links | links.T
 
 
+def _held_figures(shared: pa.ListArray, anchor: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every figure held: the profile's row, a number for the figure, and the side of ``anchor`` it is on."""
+    anchors, days = shared.flatten().flatten()
+    day_counts = days.value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy()).repeat(day_counts)
+    encoded = anchors.dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.int64).repeat(day_counts)
+    sides = np.array([(name > anchor) - (name < anchor) for name in encoded.dictionary.to_pylist()])
+    return owners, (codes << 32) | days.flatten().to_numpy().view(np.uint32), sides[codes]
+
+
 def _overlaps(rows: np.ndarray, columns: np.ndarray, height: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For a sparse 0/1 matrix: how many columns each ``left`` row has in common with each ``right`` row."""
     used, columns = np.unique(columns, return_inverse=True)

@@ -6,16 +6,20 @@ keep the whole listing in one process and skip empty files, which an audit must
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from assayer.session import send_with_tasks
 from assayer.sources.schemas import SCHEMAS
@@ -44,21 +48,16 @@ def read_documents(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def write_documents(documents: DataFrame, root: str) -> int:
     """Write each row of distinct path and body, its two columns, as one file under a new folder ``root``."""
-    system, base = _open(str(root))
-    if system.get_file_info(base).type != pyarrow.fs.FileType.NotFound:
-        raise FileExistsError(root)
-    system.create_dir(base)
-    spread = documents.toDF("path", "body").repartition(documents.sparkSession.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(partial(_write_files, root=str(root)), "path string").count()
+    return _write_tree(documents.toDF("path", "body"), str(root), _write_text_files)
 
 
 def read_bronze_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every JSON file under ``root``, the folder that holds ``bronze/market/``, as a bronze object."""
+    """Every JSON file under ``root``, the folder that holds ``bronze/``, as a bronze object."""
     return read_documents(spark, root, r"\.json\z").toDF("object_path", "landed_at", "body")
 
 
 def read_silver_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of every Parquet file under ``root``, the folder that holds ``silver/history/``.
+    """The rows of every Parquet file under ``root``, the folder that holds ``silver/``.
 
     Partition discovery is off: it would let a folder override the stored key, and turn ``007`` into 7.
     """
@@ -68,6 +67,21 @@ def read_silver_tree(spark: SparkSession, root: str) -> DataFrame:
     return reader.parquet(f"{root}/silver").withColumn("file_path", F.regexp_replace(path, "(?s)^.*/(?=silver/)", ""))
 
 
+def write_silver_tree(rows: DataFrame, root: str) -> int:
+    """Write silver rows into the Parquet files that their ``file_path`` names, under a new folder ``root``."""
+    columns = rows.to(StructType.fromDDL(SCHEMAS["silver_rows"])).withColumnRenamed("file_path", "path")
+    return _write_tree(columns, str(root), _write_parquet_files)
+
+
+def _write_tree(rows: DataFrame, root: str, write_files: Callable) -> int:
+    system, base = _open(root)
+    if system.get_file_info(base).type != pyarrow.fs.FileType.NotFound:
+        raise FileExistsError(root)
+    system.create_dir(base)
+    by_file = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path").sortWithinPartitions("path")
+    return by_file.mapInArrow(partial(write_files, root=root), "path string").count()
+
+
 def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     location = root.rstrip("/") if re.match(r"[a-z0-9]+:/", root) else posixpath.abspath(root)
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
@@ -99,14 +113,33 @@ def _read_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_pylist([{**file, "body": read(file["path"])} for file in files], _DOCUMENTS)
 
 
-def _write_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _write_text_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, base = _open(root)
     for chunk in chunks:
         for document in chunk.to_pylist():
-            if ".." in document["path"].split("/"):
-                raise ValueError(f"The path {document['path']!r} would leave {root}")
-            target = f"{base}/{document['path']}"
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(target) as stream:
+            with _create(system, base, document["path"]) as stream:
                 stream.write(document["body"].encode())
         yield chunk.select(["path"])
+
+
+def _write_parquet_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = _open(root)
+    for path, pieces in itertools.groupby(_cut_by_path(chunks), key=lambda piece: piece["path"][0].as_py()):
+        first = next(pieces)
+        with _create(system, base, path) as stream, pq.ParquetWriter(stream, first.drop_columns("path").schema) as file:
+            for piece in itertools.chain([first], pieces):
+                file.write_batch(piece.drop_columns("path"))
+        yield first.select(["path"]).slice(0, 1)
+
+
+def _cut_by_path(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        ends = pc.run_end_encode(chunk["path"]).run_ends.to_pylist()
+        yield from (chunk[start:end] for start, end in itertools.pairwise([0, *ends]))
+
+
+def _create(system: pyarrow.fs.FileSystem, base: str, path: str) -> pa.NativeFile:
+    if ".." in path.split("/"):
+        raise ValueError(f"The path {path!r} would leave {base}")
+    system.create_dir(posixpath.dirname(f"{base}/{path}"))
+    return system.open_output_stream(f"{base}/{path}")

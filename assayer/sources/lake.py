@@ -11,6 +11,8 @@ from assayer.model import FACT_SCHEMA
 from assayer.session import configure, scratch_folder
 from assayer.sources.versioned import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 # Bronze keeps each object whole under its name. Its day is the one that the name spells, if any.
 _BRONZE_SCHEMA = "object_path string, landed_at timestamp, body string, as_of_date date"
 
@@ -69,6 +71,10 @@ class Lake:
         """The published fact, one row per coin and day."""
         return self.table("gold", FACT_SCHEMA, "as_of_date")
 
+    def layer(self, name: str) -> Table:
+        """One of the three :data:`LAYERS` by name."""
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[name]()
+
     def quarantine(self) -> Table:
         """The bronze objects that were kept out of silver."""
         return self.table("quarantine", _QUARANTINE_SCHEMA)

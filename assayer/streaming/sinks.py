@@ -18,6 +18,7 @@ class MicroBatch:
     """One batch of a named job, with its rows already stored so that they can be read many times."""
 
     job: str
+    query_id: str
     number: int
     rows: DataFrame
 
@@ -25,11 +26,12 @@ class MicroBatch:
         """Publish ``change(table)`` unless this batch has done so before, and return the current table.
 
         Spark replays a batch after a crash. Its number is published together with its rows, so each table
-        knows by itself whether it has had the batch.
+        knows by itself whether it has had the batch. A new checkpoint has a new query id and counts afresh.
         """
-        if table.notes.get(self.job, -1) >= self.number:
+        query_id, number = table.notes.get(self.job, (None, -1))
+        if query_id == self.query_id and number >= self.number:
             return table
-        return change(table).publish(**{self.job: self.number})
+        return change(table).publish(**{self.job: (self.query_id, self.number)})
 
 
 def into_lake(
@@ -38,7 +40,8 @@ def into_lake(
     """A writer that hands each batch to ``apply`` and keeps its progress in the lake. Add a trigger and start it."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(MicroBatch(job, number, materialize(rows, lake.spark)))
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(MicroBatch(job, query_id, number, materialize(rows, lake.spark)))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{lake.root}/checkpoints/{job}")

@@ -26,7 +26,7 @@ def test_load_audit_report_and_move_a_lake(spark, tmp_path, lake, capsys):
 
     moved, tree = Lake(spark, str(tmp_path / "moved")), str(tmp_path / "tree")
     for command in (
-        ["export-bronze", lake.root, tree],
+        ["export", lake.root, "bronze", tree],
         ["import", moved.root, "bronze", tree],
         ["quarantine", moved.root],
         ["reload-silver", moved.root, "--coin=a", "--first-day=2026-03-08", "--last-day=2026-03-09", "--strict"],
@@ -35,6 +35,13 @@ def test_load_audit_report_and_move_a_lake(spark, tmp_path, lake, capsys):
         assert main(command) == 0
     assert rows_of(moved.gold().read()) == [fact("a", march(day)) for day in (7, 8, 9)]
 
+    for layer in ("silver", "gold"):
+        assert main(["export", moved.root, layer, str(tmp_path / layer)]) == 0
+        assert main(["import", lake.root, layer, str(tmp_path / layer)]) == 0
+    everywhere = "SELECT count(*) FROM bronze_staging NATURAL JOIN silver_staging NATURAL JOIN gold"
+    assert main(["sql", lake.root, everywhere, "--out", str(tmp_path / "count")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "count"))) == [(3,)]
+
 
 def test_contracts_fail_when_there_are_none_or_one_is_wrong(spark, tmp_path):
     pytest.importorskip("yaml")

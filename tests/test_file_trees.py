@@ -2,9 +2,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayer.operators.staging import stage_silver
-from assayer.sources.file_trees import write_documents
+from assayer.sources.file_trees import write_documents, write_silver_tree
 from assayer.sources.tables import read_table
-from tests.helpers import arrow_table, file_path, frame, march, rows_of, silver_row
+from tests.helpers import arrow_table, file_path, frame, march, rows_of, settings, silver_row
 
 
 def test_bronze_survives_a_trip_through_one_file_per_key(spark, tmp_path, awkward_dir):
@@ -15,6 +15,14 @@ def test_bronze_survives_a_trip_through_one_file_per_key(spark, tmp_path, awkwar
     assert rows_of(read_table(spark, root, "bronze_objects"), "object_path", "body") == rows_of(objects)
 
 
+def test_silver_survives_the_same_trip_even_if_a_file_spans_batches(spark, tmp_path, small_dir):
+    rows = read_table(spark, small_dir, "silver_rows")
+    rows, root = rows.union(rows).union(rows), str(tmp_path / "tree")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert write_silver_tree(rows, root) == rows.select("file_path").distinct().count()
+    assert rows_of(read_table(spark, root, "silver_rows")) == rows_of(rows)
+
+
 def test_writing_never_touches_an_existing_folder_or_leaves_its_own(spark, tmp_path):
     documents = frame(spark, [("../outside.json", "{}")], "path string, body string")
     with pytest.raises(FileExistsError):

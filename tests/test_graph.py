@@ -42,8 +42,8 @@ def test_shortest_paths_equal_a_search(spark):
     assert rows_of(graph.shortest_paths(edge_frame(spark, edges))) == expected
 
 
-@pytest.mark.parametrize(("seed", "budget"), [(1, graph.SHORTCUT_BUDGET), (2, 30)])
-def test_layers_are_exact_however_many_nodes_count_as_hubs(spark, seed, budget):
+@pytest.mark.parametrize(("seed", "hub_degree"), [(1, graph.HUB_DEGREE), (2, 4), (5, 0)])
+def test_layers_are_exact_however_many_nodes_count_as_hubs(spark, seed, hub_degree):
     edges = tangle(seed)
     nodes, reach = sorted({"alone", *sum(edges, ())}), distances(edges)
 
@@ -53,17 +53,17 @@ def test_layers_are_exact_however_many_nodes_count_as_hubs(spark, seed, budget):
             return None
         return max((depth(source) + 1 for source, target in edges if target == node), default=0)
 
-    found = graph.layers(node_frame(spark, nodes), edge_frame(spark, edges), budget)
+    found = graph.layers(node_frame(spark, nodes), edge_frame(spark, edges), hub_degree)
     assert rows_of(found) == [(node, (node, node) in reach, depth(node)) for node in nodes]
 
 
-@pytest.mark.parametrize("budget", [graph.SHORTCUT_BUDGET, 3])
-def test_nearest_origins_equal_a_search(spark, budget):
+@pytest.mark.parametrize("hub_degree", [graph.HUB_DEGREE, 1])
+def test_nearest_origins_equal_a_search(spark, hub_degree):
     edges, origins = tangle(3), ["n1", "n17", "n30"]
     reach = distances(edges) | {(origin, origin): 0 for origin in origins}
     offers = sorted(((hops, source, node) for (source, node), hops in reach.items() if source in origins), reverse=True)
     expected = {node: (node, hops, source) for hops, source, node in offers}
-    found = graph.nearest_origins(node_frame(spark, origins), edge_frame(spark, edges), budget)
+    found = graph.nearest_origins(node_frame(spark, origins), edge_frame(spark, edges), hub_degree)
     assert rows_of(found) == sorted(expected.values())
 
 

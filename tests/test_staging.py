@@ -1,6 +1,7 @@
 import json
 from datetime import datetime, timedelta, timezone
 
+from assayer.functions.paths import under_bronze_root, under_silver_root
 from assayer.operators.queries import bronze_staging
 from assayer.operators.staging import register_staging_views, stage_bronze, stage_silver, with_path_key
 from assayer.sources.queries import bronze_scan
@@ -43,6 +44,15 @@ def test_keys_come_from_the_path_undecoded(spark):
     assert {path: (coin, day) for path, coin, day in found} == keys
 
 
+def test_paths_of_another_store_move_under_the_lake_s_own_folders(spark):
+    paths = frame(spark, [("bronze/elsewhere/coin=a/x",), ("coin=a/coin=b/x",), ("stray/x",)], "path string")
+    assert rows_of(paths.select(under_bronze_root("path"), under_silver_root("path"))) == [
+        ("bronze/market/coin=a/coin=b/x", "silver/history/coin=a/coin=b/x"),
+        ("bronze/market/coin=a/x", "silver/history/coin=a/x"),
+        ("stray/x", "stray/x"),
+    ]
+
+
 def test_a_stored_silver_key_wins_and_a_lost_one_comes_from_the_folder(spark):
     rest = silver_row("x", march(1))[3:]
     rows = [(file_path("x", march(1)), None, None, *rest), (file_path("x", march(1)), "y", march(2), *rest)]

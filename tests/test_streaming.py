@@ -46,6 +46,15 @@ def test_a_batch_replayed_after_a_crash_quarantines_once_and_an_older_object_los
     assert rows_of(lake.quarantine().read()) == [("stray", at(), snapshot(), "bad_path")]
 
 
+def test_a_job_with_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(lake, tmp_path):
+    def started_afresh(lake, objects):
+        return loads.bronze_to_silver(lake, objects).option("checkpointLocation", str(tmp_path / "new"))
+
+    for job, coin in ((loads.bronze_to_silver, "a"), (started_afresh, "b")):
+        deliver(lake, job, bronze_objects=[(object_path(coin, march(1)), at(), snapshot())])
+    assert rows_of(lake.silver().read(), "coin_id") == [("a",), ("b",)]
+
+
 def test_gold_takes_corrections_in_any_order_under_its_first_cutoff(spark, lake):
     import_gold(lake, frame(spark, [fact("a", march(1)), fact("b", march(1))], "gold_metrics"))
     newest = [response(5, "a", march(1), snapshot(5.0), minutes=5), response(6, "a", march(31))]
