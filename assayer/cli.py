@@ -119,6 +119,12 @@ def _build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
         _show_load(gold.load_gold(lake, lake.silver().read(), args.lookback_days, args.strict))
 
 
+def _refresh_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the changes in silver that are too old for the lookback."""
+    lake = Lake(spark, args.lake)
+    _show_load(gold.load_missed_rows(lake, lake.silver().read(), args.lookback_days))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files under INBOX/<table>/, from where it last stopped."""
     job, tables = _STREAMS[args.job]
@@ -240,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     argument("--strict", action="store_true", help="stop unless all of silver passes its audit")
 
+    add("refresh-gold", _refresh_gold, _lake_argument)("--lookback-days", type=int, default=LOOKBACK_DAYS)
+
     argument = add("stream", _stream, _lake_argument)
     argument("job", choices=_STREAMS)
     argument("inbox")

@@ -40,6 +40,11 @@ def gold_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.deadline_report(*read_tables(spark, data_dir, "load_runs", "task_attempts"))
 
 
+def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stages fail, hang and retry on which days, and how much time that costs."""
+    return runs.stage_reliability(read_table(spark, data_dir, "task_attempts"))
+
+
 def run_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price that was known for each run's coin at the moment it was triggered."""
     return revisions.known_prices(*read_tables(spark, data_dir, "load_runs", "api_responses"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.days import utc_time, whole_seconds_between
+from assayer.functions.days import utc_day, utc_time, whole_seconds_between
 from assayer.operators.ordering import last_per_key
 from assayer.operators.worklist import batch_numbers, plan_extent, plan_runs
 from assayer.quality.completeness import first_shortfall
@@ -95,3 +95,21 @@ def deadline_report(runs: DataFrame, attempts: DataFrame, deadline_hour: int = D
             F.max(F.when(late, whole_seconds_between(deadline, "ready_at"))).alias("worst_delay_seconds"),
         )
     )
+
+
+def stage_reliability(attempts: DataFrame) -> DataFrame:
+    """Per UTC day and stage: its distinct attempts by outcome, the retries among them, and the time they took."""
+    outcome, seconds = F.col("outcome"), whole_seconds_between("started_at", "ended_at")
+    return (
+        attempts.select("attempt_id", "stage_name", "try_no", "started_at", "ended_at", "outcome")
+        .distinct()
+        .groupBy(utc_day("started_at").alias("started_on"), "stage_name")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("try_no") > 1).alias("retries"),
+            F.count_if(outcome == "failed").alias("failed"),
+            F.count_if(outcome == "running").alias("never_ended"),
+            F.avg(F.when(outcome == "success", seconds)).alias("mean_success_seconds"),
+            F.zeroifnull(F.sum(F.when(outcome == "failed", seconds))).alias("seconds_lost"),
+        )
+    )

@@ -71,6 +71,16 @@ GOLD_SLA_REPORT = """
     FROM delays GROUP BY ALL
 """
 
+STAGE_RELIABILITY = f"""
+    SELECT {utc_day("started_at")} AS started_on, stage_name, count(*) AS attempts,
+           count(*) FILTER (try_no > 1) AS retries, count(*) FILTER (outcome = 'failed') AS failed,
+           count(*) FILTER (outcome = 'running') AS never_ended,
+           avg(took) FILTER (outcome = 'success') AS mean_success_seconds,
+           coalesce(sum(took) FILTER (outcome = 'failed'), 0)::BIGINT AS seconds_lost
+    FROM (SELECT DISTINCT *, floor((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS took FROM task_attempts)
+    GROUP BY ALL
+"""
+
 RUN_KNOWN_PRICES = f"""
     WITH {RESPONSES}
     SELECT run_id, l.coin_id, response_id, as_of_date, price_usd

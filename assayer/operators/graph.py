@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assayer.session import materialize, materialize_measuring
 
-HUB_DEGREE = 100
+HUB_DEGREE = 400
 
 
 def with_shortcuts(edges: DataFrame, hub_degree: int | None = HUB_DEGREE, longest: bool = False) -> DataFrame:

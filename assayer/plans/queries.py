@@ -163,6 +163,12 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.load_gold(lake, rows).table.read()
 
 
+def gold_targeted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after loading just the audited changes that the lookback missed; ``refreshed`` marks them."""
+    result = gold.load_missed_rows(_lake_with_gold(spark, data_dir), read_table(spark, data_dir, "silver_rows"))
+    return result.table.read_marking(result.batch, "refreshed")
+
+
 def gold_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the bare, unaudited upsert of silver's lookback; ``from_batch`` marks inserted rows."""
     target = _lake_with_gold(spark, data_dir).gold()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.incremental import append_new
+from assayer.operators.incremental import append, append_new
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 
@@ -17,7 +17,8 @@ def log_once(log: Table, summaries: DataFrame) -> DataFrame:
 
 def mark_backfilled(lake: Lake, coins: DataFrame) -> None:
     """Set the backfill flag of the given coins. A flag is never unset."""
-    append_new(lake.backfilled_coins(), coins.select("coin_id").distinct(), ["coin_id"]).publish()
+    flags = lake.backfilled_coins()
+    append(flags, coins.select("coin_id").subtract(flags.read())).publish()
 
 
 def with_backfill_state(lake: Lake, rows: DataFrame) -> DataFrame:

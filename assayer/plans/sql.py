@@ -7,6 +7,7 @@ from assayer.sql_parts import (
     FACTS,
     HAS_METRICS,
     LOADABLE,
+    NEWEST_DAY,
     RESPONSES,
     RUN_TIME,
     SILVER,
@@ -156,6 +157,14 @@ GOLD_INCREMENTAL_LOAD = f"""
     {_GOLD_AFTER_BATCH}
 """
 
+GOLD_TARGETED_REFRESH = f"""
+    WITH {_AUDITED_SILVER}, batch AS (
+        SELECT {FACTS} FROM audited WHERE as_of_date < {NEWEST_DAY} - 35 EXCEPT SELECT {FACTS} FROM gold_metrics
+    )
+    SELECT {FACTS}, true AS refreshed FROM batch
+    UNION ALL SELECT {FACTS}, false FROM gold_metrics ANTI JOIN batch USING (coin_id, as_of_date)
+"""
+
 GOLD_DELETE_INSERT = f"""
     WITH {SILVER}, batch AS (SELECT * FROM silver WHERE as_of_date >= {CUTOFF})
     SELECT {FACTS}, true AS from_batch FROM batch

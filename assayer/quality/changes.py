@@ -19,10 +19,14 @@ def pending_changes(silver: DataFrame, gold: DataFrame, lookback_days: int = LOO
     return _changes(silver, gold, in_lookback(gold, lookback_days))
 
 
+def missed_rows(silver: DataFrame, gold: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Like :func:`pending_changes`, for the rows that are too old for the lookback."""
+    return _changes(silver, gold, F.col("as_of_date") < F.date_sub(newest_day_of(gold), lookback_days))
+
+
 def missed_changes(silver: DataFrame, gold: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per coin: the changes too old for the lookback, and the lookback that would reach them all."""
-    too_old = F.col("as_of_date") < F.date_sub(newest_day_of(gold), lookback_days)
-    coins = _changes(silver, gold, too_old).groupBy("coin_id").agg(
+    coins = missed_rows(silver, gold, lookback_days).groupBy("coin_id").agg(
         F.count_if(F.col("change_kind") == "insert").alias("missing_days"),
         F.count_if(F.col("change_kind") == "update").alias("changed_days"),
         F.min("as_of_date").alias("oldest_day"),

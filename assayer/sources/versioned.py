@@ -13,6 +13,7 @@ writes, not with the rows.
 
 from __future__ import annotations
 
+import bisect
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -62,7 +63,7 @@ class Table:
     def open(cls, spark: SparkSession, root: str, schema: str = "", day_column: str | None = None) -> Table:
         """The newest published version. Before the first, an empty table of the given shape."""
         files = Files(spark, root)
-        newest = max(map(int, files.names_in(VERSIONS)), default=0)
+        newest = _newest_version(files)
         shape = StructType.fromDDL(schema) if schema and not newest else StructType()
         table = cls(spark, files, shape, day_column)
         return table.at_version(newest) if newest else table
@@ -174,6 +175,18 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data").parquet(*self._folders())
 
 
+def _newest_version(files: Files) -> int:
+    """Versions have no gaps, so a few probes find the last of however many a stream has published."""
+
+    def is_missing(number: int) -> bool:
+        return not files.exists(f"{VERSIONS}/{number}")
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+
 def _day_name(day: Day) -> str:
     return day.isoformat() if day else _NULL_DAY
 

@@ -31,6 +31,7 @@ def test_load_audit_report_and_move_a_lake(spark, tmp_path, lake, capsys):
         ["quarantine", moved.root],
         ["reload-silver", moved.root, "--coin=a", "--first-day=2026-03-08", "--last-day=2026-03-09", "--strict"],
         ["build-gold", moved.root, "--full-refresh", "--strict"],
+        ["refresh-gold", moved.root],
     ):
         assert main(command) == 0
     assert rows_of(moved.gold().read()) == [fact("a", march(day)) for day in (7, 8, 9)]

@@ -39,6 +39,12 @@ def test_a_draft_is_invisible_and_a_reader_keeps_its_version(spark, lake, gold):
     assert rows_of(gold.read()) == rows_of(lake.gold().at_version(1).read()) == ROWS
 
 
+def test_opening_finds_the_newest_of_any_number_of_versions(lake):
+    for count in range(20):
+        assert lake.gold().version == count
+        lake.gold().publish()
+
+
 def test_a_draft_on_an_outdated_version_is_refused(spark, lake, gold):
     first, second = (append(gold, frame(spark, [fact(coin, march(3))], "gold_metrics")) for coin in "xy")
     first.publish()
