@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer.catalog.documents import listed, text_at
 from assayer.functions import json_values as J
 from assayer.operators.ordering import slice_in_order, with_previous
+from assayer.session import materialize
 
 # The column meta values whose changes are reported.
 _TRACKED = ["semantic_type", "nullable", "unit"]
@@ -15,11 +16,11 @@ _TRACKED = ["semantic_type", "nullable", "unit"]
 
 def column_changes(revisions: DataFrame) -> DataFrame:
     """The columns that each readable revision added, removed or redefined, against the readable one before."""
-    readable = (
-        J.with_json(revisions, "body", "document")
+    distinct = revisions.select("doc_path", "revision_id", "body").distinct()
+    readable = materialize(
+        J.with_json(distinct, "body", "document")
         .where(J.elements(J.member("document", "models")).isNotNull())
         .select("doc_path", "revision_id", _definitions(F.col("document")).alias("new"))
-        .distinct()
     )
     sliced = slice_in_order(readable, ["doc_path", "revision_id"])
     successive = with_previous(sliced, "old", F.col("new"), ["doc_path"], ["revision_id"]).dropna(subset="old")

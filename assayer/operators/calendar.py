@@ -18,7 +18,7 @@ def days_in(rows: DataFrame, day_column: str) -> list[date | None]:
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
-def with_every_day(daily: DataFrame) -> DataFrame:
-    """Add rows of nulls to a table of one row per ``as_of_date``, for the days that its range skips."""
-    span = daily.agg(F.sequence(F.min("as_of_date"), F.max("as_of_date")).alias("days"))
-    return span.select(F.explode("days").alias("as_of_date")).join(daily, "as_of_date", "left")
+def every_day(rows: DataFrame) -> DataFrame:
+    """Each calendar day from the first ``as_of_date`` of ``rows`` to the last, skipped ones included."""
+    span = rows.agg(F.sequence(F.min("as_of_date"), F.max("as_of_date")).alias("days"))
+    return span.select(F.explode("days").alias("as_of_date"))

@@ -53,7 +53,7 @@ def with_earlier_sum(
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows, 0 for its first.
 
-    ``sliced`` comes from :func:`slice_in_order` on the columns of ``group``, never null, and ``order``.
+    ``sliced`` holds all rows of a :func:`slice_in_order` on the columns of ``group``, never null, and ``order``.
     """
     local = F.sum(value).over(_in_slice(group, order).rowsBetween(*_EARLIER))
     rows = _with_carried(sliced, name, local, value, group, F.sum)

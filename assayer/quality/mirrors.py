@@ -83,8 +83,10 @@ def _tile_pairs(profiles: DataFrame, min_days: int, tile_size: int) -> DataFrame
         .withColumn("tile", F.pmod(F.xxhash64("profile"), tiles))
         .repartition("anchor", "tile")
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy("anchor", F.least("tile", "other"), F.greatest("tile", "other"))
+        .groupBy("anchor", F.sort_array(F.array("tile", "other")).alias("pair"))
         .agg(F.collect_list(F.struct("profile", "size", "tile", "shared")).alias("profiles"))
+        # Hashing can leave a tile empty, and its partner must then not be compared with itself again.
+        .where(F.size(F.array_except("pair", "profiles.tile")) == 0)
         .select("anchor", "profiles")
     )
 

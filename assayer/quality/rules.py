@@ -2,6 +2,10 @@
 
 Rules stay distributed, however many there are. Only their distinct *shapes* (table, kind and set of
 columns) are collected, and the tables' schemas bound the number of those.
+
+All kinds are counted the same way. Every offence and every rule gets a *level*, and a rule fails on the
+offences of its shape below its own level. For ``min`` the levels are the value and the bound. A null or a
+repeated key is at minus infinity, so it fails every rule of its shape.
 """
 
 from __future__ import annotations
@@ -64,7 +68,7 @@ def _is_valid(tables: Mapping[str, DataFrame]) -> Column:
 
 
 def _offences(shapes: list[Row], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Count what fails each shape, by a ``level`` below which a rule's own must lie to pass.
+    """Count the offences by shape and level.
 
     One scan of a table serves all its null and bound rules; each unique key takes one more.
     """

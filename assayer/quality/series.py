@@ -14,7 +14,7 @@ from assayer.functions.days import coin_history, day_before, nearby_days
 from assayer.functions.numbers import median_of
 from assayer.functions.predicates import is_usable
 from assayer.model import KEY
-from assayer.operators.calendar import newest_day_of, with_every_day
+from assayer.operators.calendar import every_day, newest_day_of
 
 
 def gap_ranges(gold: DataFrame, last_day: date | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def daily_row_counts(gold: DataFrame, baseline_days: int = 7) -> DataFrame:
     )
     by_day = Window.orderBy("as_of_date")
     baseline = F.avg("row_count").over(by_day.rowsBetween(-baseline_days, -1))
-    return with_every_day(counts).fillna(0).select(
+    days = every_day(gold).join(counts, "as_of_date", "left").fillna(0)
+    return days.select(
         "as_of_date",
         "row_count",
         (F.col("row_count") - F.col("stayed")).alias("coins_added"),

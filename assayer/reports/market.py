@@ -12,7 +12,7 @@ from assayer.functions.days import day_before
 from assayer.functions.numbers import clamp
 from assayer.functions.predicates import if_usable, is_usable
 from assayer.model import KEY
-from assayer.operators.calendar import newest_day_of, with_every_day
+from assayer.operators.calendar import every_day, newest_day_of
 from assayer.operators.ordering import slice_in_order, with_earlier_sum
 
 # A price that moves by more than this factor in a day is taken for a data fault.
@@ -20,7 +20,7 @@ _PLAUSIBLE_FACTOR = 3
 
 
 def daily_returns(gold: DataFrame) -> DataFrame:
-    """The return of each usable price on that of the day before, whether it is ``plausible``, and that day's cap."""
+    """Each usable price's return on that of the day before, whether it is ``plausible``, and ``previous_cap``."""
     price, previous = F.col("price_usd"), F.col("previous_price")
     return (
         gold.where(is_usable("price_usd"))
@@ -43,7 +43,8 @@ def cap_ranking(gold: DataFrame) -> DataFrame:
     placed = with_earlier_sum(sliced, "ahead", F.lit(1), ["as_of_date"], ["level", "coin_id"])
     placed = with_earlier_sum(placed, "tied_ahead", F.lit(1), ["as_of_date", "level"], ["coin_id"])
     totals = sliced.groupBy("as_of_date").agg(F.sum("level").alias("total"))
-    ranked = placed.join(_broadcast_days(totals), "as_of_date").select(
+    # One row per day is broadcast.
+    ranked = placed.join(F.broadcast(totals), "as_of_date").select(
         *KEY,
         (F.col("ahead") - F.col("tied_ahead") + 1).alias("cap_rank"),
         (F.col("level") / F.col("total")).alias("market_share"),
@@ -69,15 +70,13 @@ def top_movers(gold: DataFrame, places: int = 10) -> DataFrame:
 def cap_weighted_index(gold: DataFrame, base_level: float = 100.0) -> DataFrame:
     """The market's daily return, weighted by the caps of the day before, chained into an index level."""
     members = daily_returns(gold).where(F.col("plausible") & F.isnotnull("previous_cap"))
-    ends = gold.agg(F.array(F.min("as_of_date"), F.max("as_of_date")).alias("ends"))
-    bounds = ends.select(F.explode("ends").alias("as_of_date")).dropna()
-    daily = members.unionByName(bounds, allowMissingColumns=True).groupBy("as_of_date").agg(
-        F.count("coin_id").alias("member_count"),
+    daily = members.groupBy("as_of_date").agg(
+        F.count("*").alias("member_count"),
         (F.sum(F.col("daily_return") * F.col("previous_cap")) / F.sum("previous_cap")).alias("market_return"),
     )
     # One row per day is left, so the calendar bounds this window.
     growth = F.product(1 + F.col("market_return")).over(Window.orderBy("as_of_date"))
-    return with_every_day(daily).fillna(0).withColumn("index_level", base_level * growth)
+    return every_day(gold).join(daily, "as_of_date", "left").fillna(0).withColumn("index_level", base_level * growth)
 
 
 def leader_correlations(gold: DataFrame, leader_count: int = 20, min_days: int = 30) -> DataFrame:
@@ -90,14 +89,14 @@ def leader_correlations(gold: DataFrame, leader_count: int = 20, min_days: int =
     )
     leader_returns = _plausible_returns(gold.join(F.broadcast(leaders), "coin_id", "left_semi"))
     # Two leaders get exactly the same value in both orders if their returns always take the same places.
-    pair = F.array("daily_return", "leader_return")
-    ordered = F.when(F.col("coin_id") < F.col("leader_id"), pair).otherwise(F.reverse(pair))
+    own, theirs, own_first = F.col("daily_return"), F.col("leader_return"), F.col("coin_id") < F.col("leader_id")
+    places = {"x": F.when(own_first, own).otherwise(theirs), "y": F.when(own_first, theirs).otherwise(own)}
     # At most leader_count rows per day are broadcast, and each coin's rows stay where its window left them.
     return (
         _plausible_returns(gold)
         .join(F.broadcast(leader_returns.toDF("leader_id", "as_of_date", "leader_return")), "as_of_date")
         .where(F.col("coin_id") != F.col("leader_id"))
-        .withColumns({"x": ordered[0], "y": ordered[1]})
+        .withColumns(places)
         .groupBy("coin_id", "leader_id")
         .agg(F.count("*").alias("common_days"), _correlation("x", "y").alias("correlation"))
         .where(F.col("common_days") >= min_days)
@@ -110,8 +109,9 @@ def market_betas(gold: DataFrame, min_days: int = 30) -> DataFrame:
     market = returns.groupBy("as_of_date").agg(F.avg("daily_return").alias("market_return"))
     slope = F.try_divide(F.covar_pop("daily_return", "market_return"), F.var_pop("market_return"))
     beta = F.when(_varies("market_return"), slope)
+    # One row per day is broadcast.
     return (
-        returns.join(_broadcast_days(market), "as_of_date")
+        returns.join(F.broadcast(market), "as_of_date")
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("return_days"),
@@ -127,11 +127,6 @@ def _plausible_returns(gold: DataFrame) -> DataFrame:
     return daily_returns(gold).where("plausible").select(*KEY, "daily_return")
 
 
-def _broadcast_days(daily: DataFrame) -> DataFrame:
-    """Broadcast a table of one row per day, whose size the calendar bounds."""
-    return F.broadcast(daily)
-
-
 def _varies(column: str) -> Column:
     # A computed variance of equal values can be a tiny number instead of zero.
     return F.min(column) < F.max(column)

@@ -65,7 +65,7 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(_DEFAULTS)
     if _is_local(spark):
         defaults |= _LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(max(spark.sparkContext.defaultParallelism, 8))
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -16,7 +16,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str = "") -> bool:
         """Whether a file or folder is there."""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from assayer.session import one_row
 from assayer.sources.files import Files
 
 VERSIONS = "versions"
@@ -171,7 +172,7 @@ class Table:
     def _scan(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
         if not self.parts:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return one_row(self.spark, row=F.lit(None).cast(schema)).select("row.*").where(F.lit(False))
         return self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data").parquet(*self._folders())
 
 

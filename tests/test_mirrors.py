@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import fact, march, write_tables
 
 
-@pytest.mark.parametrize("tile_size", [7, 1_024])
+@pytest.mark.parametrize("tile_size", [2, 20, 1_024])
 def test_crowded_and_chained_feeds_match_a_comparison_of_all_pairs(spark, tmp_path, tile_size):
     draw = random.Random(0)
     copies = [fact(f"copy{coin}", march(day), 9.0) for coin in range(40) for day in range(12)]
