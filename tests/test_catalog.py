@@ -41,6 +41,24 @@ def test_each_rule_fires_where_it_should(spark):
     assert found == [(f"{number:02}", *finding) for number, (_, findings) in enumerate(cases) for finding in findings]
 
 
+def test_a_project_gets_one_violation_per_incomplete_column(spark):
+    def model(name, **lacking):
+        metas = {column: {key: None for key in COLUMN_KEYS if key not in keys} for column, keys in lacking.items()}
+        return {**MODEL, "name": name, "columns": [{"name": column, "meta": meta} for column, meta in metas.items()]}
+
+    unbounded, metrics = ["unit", "valid_min"], ["price", "cap", "volume"]
+    staged = {"coin": unbounded, "day": unbounded, **dict.fromkeys(metrics, [])}
+    staging = [model("bronze", **staged, stamp=unbounded, payload=unbounded), model("silver", **staged)]
+    marts = [model("gold", **staged | dict.fromkeys(metrics, ["nullable"]))]
+    found = violations(documents(spark, {"models": staging}, {"models": marts}))
+    assert rows_of(found.groupBy("model_name", "detail").count()) == [
+        ("bronze", "unit,valid_min", 4),
+        ("gold", "nullable", 3),
+        ("gold", "unit,valid_min", 2),
+        ("silver", "unit,valid_min", 2),
+    ]
+
+
 @pytest.mark.parametrize(("contents", "passed"), [([], False), ([{}], True), ([{}, typed("money")], False)])
 def test_a_catalog_needs_documents_and_no_violation(spark, contents, passed):
     assert catalog_verdict(documents(spark, *contents)).first().passed is passed
