@@ -44,7 +44,7 @@ def catalog_verdict(documents: DataFrame) -> DataFrame:
 
 def missing_keys(subject: Column | str, required: list[str]) -> Column:
     """The required keys that a model's or column's ``meta`` lacks, sorted; all, if it is no object."""
-    present = F.coalesce(F.map_keys(J.members(J.member(subject, "meta"))), F.array())
+    present = F.coalesce(F.map_keys(J.members(subject, "meta")), F.array())
     return F.array_except(F.lit(sorted(required)), present)
 
 
@@ -131,7 +131,7 @@ def _column_findings(column: Column, model_name: Column) -> Column:
 def _meta_findings(subject: Column, required: list[str], **place: Column) -> list[Column]:
     missing = missing_keys(subject, required)
     return [
-        _finding(~J.is_object(J.member(subject, "meta")), "missing_meta", **place),
+        _finding(~J.is_object(subject, "meta"), "missing_meta", **place),
         _finding(F.size(missing) > 0, "missing_keys", **place, detail=F.array_join(missing, ",")),
     ]
 
@@ -144,5 +144,4 @@ def _finding(applies: Column, rule_name: str, **known: Column) -> Column:
 
 
 def _is_given_but_no_list(parent: Column, field: str) -> Column:
-    value = J.member(parent, field)
-    return value.isNotNull() & J.elements(value).isNull()
+    return J.elements(parent, field).isNull() & J.member(parent, field).isNotNull()

@@ -21,7 +21,7 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
 
 def listed(parent: Column | str, field: str) -> Column:
     """The elements of the parent's array ``field``; none if anything else is there."""
-    return F.coalesce(J.elements(J.member(parent, field)), F.array())
+    return F.coalesce(J.elements(parent, field), F.array())
 
 
 def with_children(rows: DataFrame, parent: str, field: str, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ def column_changes(revisions: DataFrame) -> DataFrame:
     distinct = revisions.select("doc_path", "revision_id", "body").distinct()
     readable = materialize(
         J.with_json(distinct, "body", "document")
-        .where(J.elements(J.member("document", "models")).isNotNull())
+        .where(J.elements("document", "models").isNotNull())
         .select("doc_path", "revision_id", _definitions(F.col("document")).alias("new"))
     )
     sliced = slice_in_order(readable, ["doc_path", "revision_id"])

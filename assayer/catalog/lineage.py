@@ -15,7 +15,7 @@ def definitions(documents: DataFrame) -> DataFrame:
     """One stored row per definition of a named model: ``node``, ``pii``, ``upstream`` and ``downstream``."""
 
     def names(field: str) -> Column:
-        listed = F.transform(J.elements(J.member("model", f"meta.{field}")), lambda name: J.string(name))
+        listed = F.transform(J.elements("model", f"meta.{field}"), lambda name: J.string(name))
         return F.coalesce(F.array_compact(listed), F.array())
 
     defined = models(documents).select(

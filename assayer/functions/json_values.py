@@ -39,28 +39,31 @@ def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
 
 
 def member(value: Column | str, path: str) -> Column:
-    """The variant at a dotted path: SQL null if it is absent, a variant null if it is JSON null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    """The variant at a dotted path: SQL null if it is absent, a variant null if it is JSON null.
+
+    This copies the member. The functions that take a ``path`` of their own avoid that.
+    """
+    return _get(value, path, "variant")
 
 
-def members(value: Column | str) -> Column:
+def members(value: Column | str, path: str = "") -> Column:
     """An object's members as a map of variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    return _get(value, path, "map<string, variant>")
 
 
-def elements(value: Column | str) -> Column:
+def elements(value: Column | str, path: str = "") -> Column:
     """An array's elements as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return _get(value, path, "array<variant>")
 
 
-def is_object(value: Column | str) -> Column:
+def is_object(value: Column | str, path: str = "") -> Column:
     """Whether the value is a JSON object; never null."""
-    return members(value).isNotNull()
+    return _get(value, path, "struct<>").isNotNull()
 
 
-def has_value(value: Column) -> Column:
+def has_value(value: Column | str, path: str = "") -> Column:
     """Whether the value is present and not JSON null; never null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return _get(value, path, "string").isNotNull()
 
 
 def string(value: Column) -> Column:
@@ -78,7 +81,12 @@ def number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
-def number_or_quoted(value: Column) -> Column:
+def number_or_quoted(value: Column | str, path: str = "") -> Column:
     """A JSON number, quoted or not, as a double. ``"n/a"``, ``"NaN"``, ``"1,204"`` and ``true`` are null."""
+    spelled = F.regexp_substr(_get(value, path, "string"), F.lit(_NUMBER))
     # Only a number beyond the range of doubles is not spelled like one once it has been parsed.
-    return F.coalesce(F.regexp_substr(value.cast("string"), F.lit(_NUMBER)).cast("double"), number(value))
+    return F.coalesce(spelled.cast("double"), number(member(value, path)))
+
+
+def _get(value: Column | str, path: str, as_type: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}" if path else "$", as_type)

@@ -11,10 +11,8 @@ from assayer.functions import json_values as J
 from assayer.functions.predicates import any_null
 from assayer.model import METRIC_FIELDS, METRICS
 
-
-def usd_values(document: Column | str, prefix: str = "") -> dict[str, Column]:
-    """Each metric's ``usd`` value as a variant, from the ``market_data`` at a path prefix of a parsed document."""
-    return {metric: J.member(document, f"{prefix}{field}.usd") for metric, field in METRIC_FIELDS.items()}
+# Where each metric lies within market_data.
+USD_PATHS = {metric: f"{field}.usd" for metric, field in METRIC_FIELDS.items()}
 
 
 @cache
@@ -26,16 +24,17 @@ def snapshot_fields(body: str, document: str) -> dict[str, Column]:
     - ``valid_json``, and ``readable`` for a valid JSON object;
     - ``metrics_given``, the number of metrics that have any value other than null.
     """
-    values, market_data = usd_values(document, "market_data."), J.member(document, "market_data")
+    paths = {metric: f"market_data.{path}" for metric, path in USD_PATHS.items()}
+    market_data, is_usual = J.member(document, "market_data"), J.is_object(document, "market_data")
     # Copying an object's text is faster than printing its variant, and keeps the order of its members.
     copied = F.get_json_object(body, "$.market_data")
     return {
-        **{metric: J.number_or_quoted(value) for metric, value in values.items()},
-        "payload": F.when(J.is_object(market_data), copied).when(J.has_value(market_data), F.to_json(market_data)),
-        "has_payload": J.has_value(market_data),
+        **{metric: J.number_or_quoted(document, path) for metric, path in paths.items()},
+        "payload": F.when(is_usual, copied).when(J.has_value(market_data), F.to_json(market_data)),
+        "has_payload": is_usual | J.has_value(market_data),
         "valid_json": F.isnotnull(document),
         "readable": J.is_object(document),
-        "metrics_given": sum(J.has_value(value).cast("int") for value in values.values()),
+        "metrics_given": sum(J.has_value(document, path).cast("int") for path in paths.values()),
     }
 
 

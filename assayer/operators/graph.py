@@ -162,6 +162,6 @@ def _cyclic_nodes(links: DataFrame, hub_degree: int) -> DataFrame:
         settled = F.col("ahead") == F.col("behind")
         cyclic = cyclic.union(alike.where(settled).select("source"))
         links = alike.where(~settled).select("source", "target")
-        open_hubs = hubs.join(links.select(F.col("source").alias("node")), "node", "left_semi")
+        open_hubs = hubs.join(links.select(F.col("source").alias("node")).distinct(), "node")
         hubs, hub_count = materialize_measuring(open_hubs, F.count("*"))
     return cyclic.distinct()

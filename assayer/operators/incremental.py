@@ -65,7 +65,9 @@ def follow_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def surviving_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target rows whose key is not in the batch, in the batch's schema. A null key matches nothing."""
-    return follow_schema(target, batch.schema).join(batch, list(key), "left_anti").select(batch.columns)
+    # Spark cannot split a hot key on the right of an anti join, so repeats are removed first.
+    keys = batch.select(*key).distinct()
+    return follow_schema(target, batch.schema).join(keys, list(key), "left_anti").select(batch.columns)
 
 
 def upsert(table: Table, batch: Table, key: Sequence[str], sync_schema: bool = False) -> Table:

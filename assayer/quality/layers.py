@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.json_values import number_or_quoted, with_json
 from assayer.functions.predicates import all_of, any_null, any_of
-from assayer.functions.snapshots import usd_values
+from assayer.functions.snapshots import USD_PATHS
 from assayer.model import KEY, METRICS
 from assayer.operators.checks import audit, failing_rows, require
 from assayer.operators.staging import AUDIT_FIELDS, stage_bronze, stage_silver, with_path_key
@@ -117,9 +117,9 @@ def payload_mismatches(silver: DataFrame) -> DataFrame:
         F.struct(
             F.lit(metric).alias("metric"),
             F.col(metric).alias("stored_value"),
-            number_or_quoted(value).alias("payload_value"),
+            number_or_quoted("market_data", path).alias("payload_value"),
         )
-        for metric, value in usd_values("market_data").items()
+        for metric, path in USD_PATHS.items()
     ]
     compared = with_json(silver, "payload", "market_data").select("file_path", F.inline(F.array(pairs)))
     return compared.where(~F.col("stored_value").eqNullSafe(F.col("payload_value")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions import json_values as J
 from assayer.functions.predicates import any_null
-from assayer.functions.snapshots import usd_values
+from assayer.functions.snapshots import USD_PATHS
 from assayer.model import KEY, METRIC_FIELDS
 from assayer.operators.ordering import with_median_input
 from assayer.operators.staging import stage_silver, with_path_key
@@ -17,7 +17,7 @@ from assayer.session import materialize
 def quotes(objects: DataFrame) -> DataFrame:
     """One row per keyed bronze object and currency that it names, with price, market cap and volume."""
     by_currency = {
-        metric.removesuffix("_usd"): J.members(J.member("document", f"market_data.{field}"))
+        metric.removesuffix("_usd"): J.members("document", f"market_data.{field}")
         for metric, field in METRIC_FIELDS.items()
     }
     named = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(figure), F.array()) for figure in by_currency]))
@@ -33,8 +33,8 @@ def quotes(objects: DataFrame) -> DataFrame:
 def implied_rates(silver: DataFrame) -> DataFrame:
     """Per day and currency: the exact median and the extremes of its prices divided by the USD price."""
     parsed = J.with_json(stage_silver(silver), "payload", "market_data")
-    usd = J.number_or_quoted(usd_values("market_data")["price_usd"])
-    prices = J.members(J.member("market_data", METRIC_FIELDS["price_usd"]))
+    usd = J.number_or_quoted("market_data", USD_PATHS["price_usd"])
+    prices = J.members("market_data", METRIC_FIELDS["price_usd"])
     others = (
         J.computed_once(parsed, {"usd": usd})
         .where(F.isnotnull("as_of_date") & (F.col("usd") > 0))

@@ -47,6 +47,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Parsing a megabyte of compressed documents costs far more than opening a file.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "4m",
     # With so few partitions, a hot one is neither huge nor many times the median.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",

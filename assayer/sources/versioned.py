@@ -101,7 +101,8 @@ class Table:
         """The parts that hold any key of ``rows``, found by a scan of the key columns alone."""
         if not self.parts:
             return self
-        hits = self._scan().join(rows, list(key), "left_semi").select(_WRITE_ID, self.day_column or F.lit(None))
+        keys = rows.select(*key).distinct()
+        hits = self._scan().join(keys, list(key), "left_semi").select(_WRITE_ID, self.day_column or F.lit(None))
         return replace(self, parts=frozenset(Part(*hit) for hit in hits.distinct().collect()))
 
     def stage(self, rows: DataFrame) -> Table:
