@@ -94,14 +94,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{(shared or _own_checkpoint_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, by default in their own session.
 
     The result has no lineage and outlives any executor, and the optimizer knows its true size.
+    ``options`` go to the Parquet writer.
     """
     session = session or rows.sparkSession
     folder = scratch_folder(session, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return session.read.schema(rows.schema).parquet(folder)
 
 
