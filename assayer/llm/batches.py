@@ -62,11 +62,15 @@ class Ragged:
         changed[self.offsets] = True
         return changed[:-1]
 
-    def distinct(self) -> Ragged:
-        """Each row as a sorted set."""
+    def sorted(self) -> Ragged:
         ordered = Ragged(self.values.copy(), self.offsets)
         for row in ordered:
             row.sort()
+        return ordered
+
+    def distinct(self) -> Ragged:
+        """Each row as a sorted set."""
+        ordered = self.sorted()
         return ordered.where(ordered.changes())
 
     def to_arrow(self) -> pa.ListArray:

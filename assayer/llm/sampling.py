@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayer.llm.batches import text_or_empty
 from assayer.session import materialize
 
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 10_000
 
 
 def sample_texts(docs: DataFrame, limit: int) -> DataFrame:

@@ -1,7 +1,12 @@
-"""The words and word stems of texts as features, and the ones that best tell a class from the rest."""
+"""The words and word stems of texts as features, and the ones that best tell a class from the rest.
+
+A *term* is a word or the first bytes of one. It counts once for occurring in a text, and once more if it *recurs*:
+at least twice, and often enough for the text's length. That separates a theme from a chance mention.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,16 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.batches import Ragged, map_texts
+from assayer.llm.batches import Ragged, chunks, map_texts
 from assayer.llm.words import draw, find, folded_words, shingle_sets
 from assayer.session import materialize_measuring
 
-STEM_BYTES = (4, 5)
-WORD = 0
-FORMS = (WORD, *range(1, len(STEM_BYTES) + 1))
+STEM_BYTES = range(4, 9)
+WORDS_PER_RECURRENCE = 400
 
-# A term is a hash whose two highest bits give its form: a whole word, or a stem of one of the lengths.
+# A term is a hash whose two highest bits give its form.
+FORMS = ("words", "stems", "recurring words", "recurring stems")
 _FORM_SHIFT = 62
+_STEM, _RECURRING = 1 << _FORM_SHIFT, 2 << _FORM_SHIFT
+
+_CANDIDATES_PER_TERM = 100
 
 
 @dataclass(frozen=True)
@@ -30,79 +38,106 @@ class Evidence:
     documents: Ragged
 
 
-class TextTerms:
-    """The terms of some texts."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = folded_words(texts)
-        self.words = words.hashes()
-        stems = [Ragged(draw(words.heads(size), 0), words.offsets).where(words.lengths >= size) for size in STEM_BYTES]
-        self._forms = [
-            Ragged(hashes.values >> 2 | form << _FORM_SHIFT, hashes.offsets)
-            for form, hashes in zip(FORMS, [self.words, *stems])
-        ]
-
-    def sets(self) -> Ragged:
-        values = np.concatenate([np.empty(0, np.uint64), *(part for row in zip(*self._forms) for part in row)])
-        return Ragged(values, sum(form.offsets for form in self._forms)).distinct()
-
-    def among(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's row and the place of one of its terms in the sorted array ``known``."""
-        pairs = []
-        for form in self._forms:
-            positions, places = find(form.values, known)
-            pairs.append((np.searchsorted(form.offsets, positions, "right") - 1) * len(known) + places)
-        return np.divmod(np.unique(np.concatenate(pairs)), max(len(known), 1))
+def all_terms(texts: pa.Array) -> np.ndarray:
+    """The terms of the texts, each once for every text that has it."""
+    found = []
+    for occurrences, needed in _occurrences(texts):
+        ordered = occurrences.sorted()
+        firsts = np.flatnonzero(ordered.changes())
+        terms, counts = ordered.values[firsts], np.diff(firsts, append=len(ordered.values))
+        found += [terms, terms[counts >= needed[ordered.rows()[firsts]]] | _RECURRING]
+    return np.concatenate(found)
+
+
+def known_terms(texts: pa.Array, known: np.ndarray) -> Ragged:
+    """For each text, the places of its terms in the sorted array ``known``, in ascending order."""
+    plain, rows, terms = np.unique(known & (_RECURRING - 1)), [], []
+    for occurrences, needed in _occurrences(texts):
+        positions, places = find(occurrences.values, plain)
+        of_text = np.searchsorted(occurrences.offsets, positions, "right") - 1
+        pairs, counts = np.unique(of_text << 32 | places, return_counts=True)
+        row, term = pairs >> 32, plain[pairs & 0xFFFFFFFF]
+        recurs = counts >= needed[row]
+        rows += [row, row[recurs]]
+        terms += [term, term[recurs] | _RECURRING]
+    wanted, places = find(np.concatenate(terms), known)
+    pairs = np.sort(np.concatenate(rows)[wanted] << 32 | places)
+    return Ragged.of_sizes(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(texts)))
 
 
 def form_of(terms: np.ndarray) -> np.ndarray:
+    """The place of each term's form in ``FORMS``."""
     return terms >> _FORM_SHIFT
 
 
 def gather_evidence(sample: DataFrame, max_terms: int) -> Evidence:
-    """Screen all terms of a bounded sample (``key``, ``text``, ``target``) for the ``max_terms`` most telling.
+    """Screen a bounded sample (``key``, ``text``, ``target``) for the ``max_terms`` that best mark high targets."""
+    documents, base = materialize_measuring(_without_near_copies(sample), F.avg("target"))
+    if not base or base == 1:
+        return Evidence(np.empty(0), np.empty(0, np.uint64), Ragged.of_sizes(np.empty(0, int), np.empty(0)))
+    terms = _most_telling(documents, _candidates(documents, max_terms * _CANDIDATES_PER_TERM), base, max_terms)
+
+    held = map_texts(lambda texts: known_terms(texts, terms).to_arrow(), "array<int>")
+    table = documents.select("key", "target", held.alias("places")).toArrow().sort_by("key")
+    by_document = Ragged.from_arrow(table["places"])
+    rows = by_document.rows()[np.argsort(by_document.values, kind="stable")]
+    by_term = Ragged.of_sizes(rows, np.bincount(by_document.values, minlength=len(terms)))
+    return Evidence(table["target"].to_numpy(), terms, by_term)
+
 
-    A term tells more, the less likely chance makes the excess of high targets among its documents. Near copies
-    would make their every rare word look telling, so of the documents with equal MinHash only one counts.
-    """
+def surprise(seen: np.ndarray, high: np.ndarray, base: float) -> np.ndarray:
+    """Minus the logarithm of the Chernoff bound on ``high`` targets among ``seen``, if each has the ``base`` rate."""
+    rate = np.clip(high / np.maximum(seen, 1), base, 1 - 1e-12)
+    return seen * (rate * np.log(rate / base) + (1 - rate) * np.log((1 - rate) / (1 - base)))
 
-    def describe(texts: pa.Array) -> pa.Array:
-        terms = TextTerms(texts)
-        lowest = np.array([shingles[:1].sum() for shingles in shingle_sets(terms.words, 3)], np.uint64)
-        return pa.StructArray.from_arrays([lowest.view(np.int64), terms.sets().to_arrow()], ["minhash", "terms"])
 
-    # Sums of these binary fractions are exact, so the outcome does not depend on the order of rows.
+def _occurrences(texts: pa.Array) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """The texts' words and then their stems of each length, with the count from which they recur in each text."""
+    words = folded_words(texts)
+    needed = np.maximum(np.diff(words.offsets) / WORDS_PER_RECURRENCE, 2)
+    yield Ragged(words.hashes().values >> 2, words.offsets), needed
+    heads = Ragged(words.heads(max(STEM_BYTES)), words.offsets)
+    for size in STEM_BYTES:
+        heads = heads.where(heads.values >= 1 << 8 * (size - 1))
+        yield Ragged(draw(heads.values & ((1 << 8 * size) - 1), 0) >> 2 | _STEM, heads.offsets), needed
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One document per MinHash and class. Near copies would make their every rare word look telling."""
+
+    def minhash(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(folded_words(texts).hashes(), 3)
+        return pa.array(np.array([shingles[:1].sum() for shingles in sets], np.uint64).view(np.int64))
+
+    # Sums of these binary fractions are exact, so nothing depends on the order of rows.
     target = (F.round(F.col("target") * 1024) / 1024).alias("target")
-    description = map_texts(describe, "struct<minhash: long, terms: array<long>>")
-    described = sample.select("key", target, description.alias("of"))
-    first = F.min_by(F.struct("key", "target", "of.terms"), "key")
-    distinct = described.groupBy("of.minhash", F.col("target") >= 0.5).agg(first.alias("first")).select("first.*")
-    documents, base = materialize_measuring(distinct, F.avg("target"))
+    marked = sample.select("key", target, "text", map_texts(minhash, "long").alias("minhash"))
+    first = F.min(F.struct("key", "target", "text")).alias("first")
+    return marked.groupBy("minhash", F.col("target") >= 0.5).agg(first).select("first.*")
 
-    terms = _most_telling(documents, base, max_terms) if base and base < 1 else np.empty(0, np.uint64)
 
-    def places(lists: pa.Array) -> pa.Array:
-        sets = Ragged.from_arrow(lists)
-        positions, found = find(sets.values.view(np.uint64), terms)
-        return Ragged(found.astype(np.int32), np.searchsorted(positions, sets.offsets)).to_arrow()
+def _candidates(documents: DataFrame, limit: int) -> np.ndarray:
+    """The terms that most documents of high target have, sorted."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
+            yield pa.record_batch({"term": all_terms(texts).view(np.int64)})
+
+    counted = documents.where("target >= 0.5").select("text").mapInArrow(terms, "term long").groupBy("term").count()
+    commonest = counted.where("count > 1").orderBy(F.desc("count"), "term").limit(limit)
+    return np.sort(commonest.toArrow()["term"].to_numpy().view(np.uint64))
 
-    held = F.arrow_udf(places, "array<int>")("terms").alias("places")
-    table = documents.select("key", "target", held).toArrow().sort_by("key")
-    by_document = Ragged.from_arrow(table["places"])
-    rows = by_document.rows()[np.argsort(by_document.values, kind="stable")]
-    by_term = Ragged.of_sizes(rows, np.bincount(by_document.values, minlength=len(terms)))
-    return Evidence(table["target"].to_numpy(), terms, by_term)
 
+def _most_telling(documents: DataFrame, candidates: np.ndarray, base: float, limit: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, high = np.zeros((2, len(candidates)))
+        for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+            held = known_terms(part["text"], candidates)
+            seen += np.bincount(held.values, minlength=len(seen))
+            high += np.bincount(held.values, part["target"].to_numpy()[held.rows()], len(seen))
+        yield pa.record_batch({"place": np.flatnonzero(seen), "seen": seen[seen > 0], "high": high[seen > 0]})
 
-def _most_telling(documents: DataFrame, base: float, max_terms: int) -> np.ndarray:
-    rate = F.avg("target")
-    divergence = rate * F.log(rate / base) + F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - base)))
-    telling = (
-        documents.select("target", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.when(rate > base, F.count("*") * divergence).alias("surprise"))
-        .where(F.isnotnull("surprise"))
-        .orderBy(F.desc("surprise"), "term")
-        .limit(max_terms)
-    )
-    return np.sort(telling.toArrow()["term"].to_numpy().view(np.uint64))
+    per_task = documents.mapInArrow(count, "place long, seen double, high double")
+    totals = per_task.groupBy("place").sum("seen", "high").toArrow().sort_by("place")
+    places, seen, high = (column.to_numpy() for column in totals.columns)
+    return np.sort(candidates[places[np.argsort(-surprise(seen, high, base), kind="stable")[:limit]]])

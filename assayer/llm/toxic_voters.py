@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from assayer.llm.terms import FORMS, STEM_BYTES, WORD, Evidence, TextTerms, form_of
+from assayer.llm.terms import FORMS, Evidence, all_terms, form_of, known_terms, surprise
 
 # Abusive vocabulary by theme and language.
 LEXICONS = {
@@ -34,11 +34,11 @@ PATTERNS = {
     "shouting": r"\b(?:[A-Z]{3,} ){3}[A-Z]{3,}!",
 }
 
-_COVERS = 3
+_COVERS = 6
 _MIN_DOCUMENTS = 3
 _MIN_PRECISION = 0.8
-# A term joins a lexicon if chance would give it so many toxic documents less than once in this many tries.
-_ODDS_AGAINST_CHANCE = 20_000
+# A larger sample offers more terms that look toxic by luck, so the odds against chance must grow with it.
+_ODDS_PER_DOCUMENT = 3
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ class Voters:
         for voter, terms in enumerate(self.lexicons.values()):
             voters_of_term[np.searchsorted(known, terms)] |= 1 << voter
         ballots = np.zeros(len(texts), np.int64)
-        rows, places = TextTerms(texts).among(known)
-        np.bitwise_or.at(ballots, rows, voters_of_term[places])
+        held = known_terms(texts, known)
+        np.bitwise_or.at(ballots, held.rows(), voters_of_term[held.values])
         for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             ballots[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << voter
         return ballots
@@ -68,19 +68,16 @@ class Voters:
 
 def lexicon_terms(words: str) -> np.ndarray:
     """The terms of a list of whole words."""
-    terms = TextTerms(pa.array([words])).sets().values
-    return terms[form_of(terms) == WORD]
+    terms = all_terms(pa.array([words]))
+    return terms[form_of(terms) == FORMS.index("words")]
 
 
 def induce_lexicons(evidence: Evidence) -> dict[str, np.ndarray]:
-    """Lexicons for abuse that no given list knows: for words and each length of stem, several without overlap."""
-    lexicons = {}
-    for form, name in zip(FORMS, ["words", *(f"stems of {size}" for size in STEM_BYTES)]):
-        available = form_of(evidence.terms) == form
-        for number in range(1, _COVERS + 1):
-            if chosen := _cover(evidence, available):
-                lexicons[f"induced {name}, list {number}"] = evidence.terms[chosen]
-                available[chosen] = False
+    """Lexicons for abuse that no given list knows. Each covers the toxic documents anew, with terms of its own."""
+    lexicons, available = {}, np.ones(len(evidence.terms), bool)
+    while len(lexicons) < _COVERS and (chosen := _cover(evidence, available)):
+        lexicons[f"induced {len(lexicons) + 1}"] = evidence.terms[chosen]
+        available[chosen] = False
     return lexicons
 
 
@@ -110,7 +107,5 @@ def _standing(evidence: Evidence, among: np.ndarray) -> tuple[np.ndarray, np.nda
     seen = documents.sums(among[documents.values])
     toxic = documents.sums((evidence.targets * among)[documents.values])
     base = (evidence.targets[among].sum() + 0.5) / (among.sum() + 1)
-    rate = np.clip(toxic / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
-    surprise = seen * (rate * np.log(rate / base) + (1 - rate) * np.log((1 - rate) / (1 - base)))
-    convincing = (toxic >= _MIN_DOCUMENTS) & (surprise >= np.log(_ODDS_AGAINST_CHANCE))
-    return np.maximum(2 * toxic - seen, 0), convincing & (rate >= max(_MIN_PRECISION, base))
+    convincing = (toxic >= _MIN_DOCUMENTS) & (surprise(seen, toxic, base) >= np.log1p(_ODDS_PER_DOCUMENT * len(among)))
+    return np.maximum(2 * toxic - seen, 0), convincing & (toxic >= _MIN_PRECISION * seen)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from assayer.llm.batches import map_texts
 from assayer.llm.label_model import LabelModel, fit_label_model, sigmoid
 from assayer.llm.sampling import SAMPLE_DOCUMENTS, sample_labelled, sample_texts
-from assayer.llm.terms import Evidence, TextTerms, gather_evidence
+from assayer.llm.terms import Evidence, gather_evidence, known_terms
 from assayer.llm.toxic_voters import LEXICONS, PATTERNS, Voters, induce_lexicons, lexicon_terms
 from assayer.session import materialize
 
@@ -43,8 +43,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic. A null or empty text has no term and gets the lowest."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            rows, places = TextTerms(texts).among(self.terms)
-            return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[places], len(texts))))
+            held = known_terms(texts, self.terms)
+            return pa.array(sigmoid(self.bias + held.sums(self.weights[held.values])))
 
         return map_texts(compute, "double", text)
 
@@ -60,24 +60,24 @@ def fit_toxicity(
     """Fit the label model to the ballots of all documents, and the classifier to its posterior labels.
 
     ``labels`` (``doc_id``, ``label``) is optional. It adds induced lexicons to the voters and anchors the label
-    model; null and contradicting labels are ignored. At most ``sample_documents`` of them are used, and as many
-    texts train the classifier, each on at most ``max_terms`` terms. Repeated texts train it once. If no voter
-    fires, as on an empty table, the model finds nothing toxic.
+    model, and a known label is its own posterior; null and contradicting labels are ignored. At most
+    ``sample_documents`` labelled texts and as many others train the classifier, on at most ``max_terms`` terms.
+    Repeated texts train it once. If no voter fires, as on an empty table, the model finds nothing toxic.
     """
     terms = {name: lexicon_terms(words) for name, words in lexicons.items()}
-    voted = docs.select("text", F.lit(None).cast("double").alias("label"))
+    unlabelled = docs.select(F.xxhash64("text").alias("key"), F.lit(None).cast("double").alias("target"), "text")
+    labelled = unlabelled.limit(0)
     if labels is not None:
-        labelled = materialize(sample_labelled(docs, labels, sample_documents))
-        terms |= induce_lexicons(gather_evidence(labelled.withColumnRenamed("label", "target"), max_terms))
-        voted = voted.unionByName(labelled.drop("key"))
+        labelled = materialize(sample_labelled(docs, labels, sample_documents).withColumnRenamed("label", "target"))
+        terms |= induce_lexicons(gather_evidence(labelled, max_terms))
     voters = Voters(terms, patterns)
-    label_model = _fit_to_ballots(voted, voters)
+    label_model = _fit_to_ballots(unlabelled.unionByName(labelled), voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(_votes(voters.ballots(texts), voters)))
 
     sample = sample_texts(docs, sample_documents).withColumn("target", map_texts(posterior, "double"))
-    evidence = gather_evidence(sample, max_terms)
+    evidence = gather_evidence(sample.unionByName(labelled), max_terms)
     weights, bias = _fit_classifier(evidence)
     return ToxicityModel(voters, label_model, evidence.terms[weights > 0], weights[weights > 0], bias)
 
@@ -101,8 +101,8 @@ def _fit_to_ballots(voted: DataFrame, voters: Voters) -> LabelModel:
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are allowed, induced ones included; merge some lexicons.")
     ballot = map_texts(lambda texts: pa.array(voters.ballots(texts)), "long").alias("ballot")
-    counted = voted.select(ballot, "label").groupBy("ballot", "label").count().toArrow()
-    counted = counted.sort_by([("ballot", "ascending"), ("label", "ascending")])
+    counted = voted.select(ballot, "target").groupBy("ballot", "target").count().toArrow()
+    counted = counted.sort_by([("ballot", "ascending"), ("target", "ascending")])
     ballots, known, counts = (column.to_numpy() for column in counted.columns)
     return fit_label_model(_votes(ballots, voters), counts, known)
 
