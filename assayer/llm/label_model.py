@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_FITS = 3
 _ROUNDS = 30
 _PSEUDO_COUNT = 0.5
 _MIN_CORRELATION = 0.3
@@ -54,15 +55,19 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     weights = counts.astype(float)
     if anchored.any() and not anchored.all():
         weights[anchored] *= max(1.0, weights[~anchored].sum() / weights[anchored].sum())
-    beliefs = 1 - 0.99 * 0.3 ** votes.sum(axis=1)
-    # Independent voters settle what the label means, before a dependency can explain their agreement away.
-    for dependent in [False] * _ROUNDS + [True] * _ROUNDS:
-        model = _maximise(votes, weights, np.where(anchored, known, beliefs), dependent)
-        beliefs = model.posterior(votes)
+    parents = np.full(votes.shape[1], -1)
+    # Each fit starts afresh under the dependencies that the last one showed: one that has mistaken an echo for
+    # proof would never give it up.
+    for _ in range(_FITS):
+        beliefs = 1 - 0.99 * 0.3 ** votes.sum(axis=1)
+        for _ in range(_ROUNDS):
+            model = _maximise(votes, weights, np.where(anchored, known, beliefs), parents)
+            beliefs = model.posterior(votes)
+        parents = _strongest_forest(np.abs(model.correlations))
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray, dependent: bool) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray, parents: np.ndarray) -> LabelModel:
     mass = np.stack([weights * (1 - beliefs), weights * beliefs])
     totals, fired = mass.sum(axis=1), mass @ votes
     # Rates shrink towards the voter's overall rate, so a voter or case without data changes no belief.
@@ -72,7 +77,6 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray, depen
     covariance = sum((votes - rate).T * share @ (votes - rate) for share, rate in zip(mass, by_label))
     spread = np.sqrt(np.diag(covariance) + _PSEUDO_COUNT)
     correlations = covariance / np.outer(spread, spread)
-    parents = _strongest_forest(np.abs(correlations)) if dependent else np.full(votes.shape[1], -1)
 
     cases = np.stack([1 - _parent_votes(votes, parents), _parent_votes(votes, parents)])
     seen, hits = np.einsum("lr,prv->vlp", mass, cases), np.einsum("lr,prv->vlp", mass, cases * votes)

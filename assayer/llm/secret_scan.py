@@ -66,7 +66,7 @@ ALLOW_LIST = (
     r"(?i)example|sample|dummy|placeholder|changeme|xxxxxx",
     r"(?i)abcdefgh|01234567",
     r"^sha(?:1|256|384|512)-",
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|v?[0-9]++(?![a-z])|[/_+-])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|A[st]|By|I[dfns]|O[fnr]|To|[A-Z]{2,}+(?![a-z0-9])|v?[0-9]++(?![a-z])|[/_+-])++$",
 )
 
 
