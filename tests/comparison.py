@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import json
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from assayer.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
@@ -47,8 +44,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _json_value(text: str | None) -> str | None:
     try:
-        numbers = {"parse_int": lambda digits: float(digits) + 0, "parse_float": lambda digits: float(digits) + 0}
-        return json.dumps(json.loads(text, **numbers), sort_keys=True)
+        return json.dumps(json.loads(text, parse_int=Fraction, parse_float=Fraction), sort_keys=True, default=repr)
     except (TypeError, ValueError):
         return text
 
