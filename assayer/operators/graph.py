@@ -1,50 +1,68 @@
 """Reachability on directed graphs, given as DataFrames of distinct ``source``, ``target`` edges.
 
-Paths are built by doubling, so a chain of depth *d* takes about log2(*d*) passes rather than *d*. Every
-pass is written to the shared folder, which cuts its lineage and survives the loss of an executor.
+What has a row per node also keeps only a row per node or edge while it runs: plain chains are first shortened
+by pointer jumping, and labels then move one junction per pass. Every pass is written to the shared folder,
+which cuts its lineage and survives the loss of an executor.
 """
 
 from __future__ import annotations
 
-import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.session import materialize, materialize_measuring
 
-HUB_DEGREE = 400
+PAIRS_PER_TASK = 500_000
 
 
-def with_shortcuts(edges: DataFrame, hub_degree: int | None = HUB_DEGREE, longest: bool = False) -> DataFrame:
-    """The edges plus *links* that skip along them, each with the ``shortest`` and perhaps ``longest`` walk found.
+class _Chains(NamedTuple):
+    """A graph without its *chain* nodes, those with exactly one edge in. The other nodes are *junctions*.
 
-    Links let :func:`spread` cross a long chain in one pass. None is built through a *hub*, a node with more
-    than ``hub_degree`` links on both sides, because that would pair them all up. Every edge stays a link,
-    so a hub costs a further pass and never a result.
+    ``places``: each ``node`` with the ``anchor`` that it hangs from and their ``distance``. A junction is its own
+    anchor. A node that hangs from a cycle of chain nodes is not ``anchored``, and its anchor lies on that cycle.
+    ``links``: the paths of some ``length`` from junction to junction, each with its ``last`` node before the end.
+    ``jumps``: the places as they were 1, 2, 4 and more steps up.
     """
-    lengths = {"shortest": F.min, "longest": F.max} if longest else {"shortest": F.min}
-    links, farthest = materialize_measuring(edges.withColumns(dict.fromkeys(lengths, F.lit(1))), F.max("shortest"))
+
+    places: DataFrame
+    links: DataFrame
+    jumps: list[DataFrame]
+
+
+def shortest_paths(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every pair of different nodes joined by a path, with the fewest ``hops``. Paths double with each pass."""
+    paths, farthest = materialize_measuring(edges.withColumn("hops", F.lit(1)), F.max("hops"))
     span = 1
     while farthest == span:
-        # A walk longer than the span passes a node at exactly that distance, so only such links are extended.
-        heads = links.where(F.col("longest" if longest else "shortest") == span)
-        if hub_degree is not None:
-            heads = heads.join(_hubs(links, hub_degree).toDF("target"), "target", "left_anti")
-        merged = (
-            links.unionByName(_join_walks(heads, links, list(lengths)))
-            .groupBy("source", "target")
-            .agg(*[best(length).alias(length) for length, best in lengths.items()])
-        )
-        links, farthest = materialize_measuring(merged, F.max("shortest"))
+        # A path longer than the span passes a node at exactly that distance, so only such paths are extended.
+        longer = join_paths(paths.where(F.col("hops") == span), paths, pairs_per_task)
+        merged = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        paths, farthest = materialize_measuring(merged, F.max("hops"))
         span *= 2
-    return links
+    return paths.where(F.col("source") != F.col("target"))
+
 
+def join_paths(heads: DataFrame, tails: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Each head continued by each tail that starts at its end.
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes joined by a path, with the fewest ``hops``."""
-    closure = with_shortcuts(edges, hub_degree=None)
-    return closure.where(F.col("source") != F.col("target")).withColumnRenamed("shortest", "hops")
+    A hub has few rows but very many pairs, which Spark's skew handling cannot see. So a node's heads are dealt
+    into as many pieces as its pairs call for, and each piece meets a copy of its tails.
+    """
+    heads = heads.select("source", F.col("target").alias("middle"), F.col("hops").alias("before"))
+    tails = tails.select(F.col("source").alias("middle"), "target", "hops")
+    ends = heads.select("middle", F.lit(True).alias("arrives")).union(tails.select("middle", F.lit(False)))
+    pieces = F.ceil(F.count_if("arrives") * F.count_if(~F.col("arrives")) / pairs_per_task)
+    hubs = ends.groupBy("middle").agg(pieces.alias("pieces")).where("pieces > 1")
+    key = ["middle"]
+    if tasks := hubs.agg(F.sum("pieces")).first()[0]:
+        hubs, key = materialize(hubs), ["middle", "piece"]
+        tasks += int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        heads, tails = (side.join(hubs, "middle", "left").fillna({"pieces": 1}) for side in (heads, tails))
+        heads = heads.withColumn("piece", F.pmod(F.xxhash64("source"), "pieces")).repartition(tasks, *key)
+        tails = tails.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).repartition(tasks, *key)
+    return heads.join(tails, key).select("source", "target", (F.col("before") + F.col("hops")).alias("hops"))
 
 
 def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
@@ -71,26 +89,42 @@ def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
     return labels.drop("improved")
 
 
-def nearest_origins(origins: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` that the origins reach: ``hops`` from the nearest ``origin``, the smallest on a tie."""
+
+    def further(steps: str) -> Column:
+        return F.col("label").withField("hops", F.col("label.hops") + F.col(steps))
+
+    chains = _shorten_chains(edges, origins.select("node", F.lit(True).alias("junction")))
     seeds = origins.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("label"))
-    further = F.col("label").withField("hops", F.col("label.hops") + F.col("shortest"))
-    return spread(seeds, with_shortcuts(edges, hub_degree), further).select("node", "label.*")
+    reached = spread(seeds, chains.links, further("length")).toDF("anchor", "label").join(chains.places, "anchor")
+    return reached.select("node", further("distance").alias("label")).select("node", "label.*")
 
 
-def layers(nodes: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``: whether it is ``cyclic``, and its ``depth``, the longest path that ends in it.
 
     The depth is null on a cycle and downstream of one, where paths have no longest.
     """
-    links = with_shortcuts(edges, hub_degree, longest=True)
-    cyclic = _cyclic_nodes(links, hub_degree).withColumn("cyclic", F.lit(True))
-    marked = materialize(nodes.join(cyclic, "node", "left").fillna({"cyclic": False}))
-    # Depths are negated, because the smallest label wins; infinity stops the count on a cycle.
-    seeds = marked.withColumn("label", F.when(F.col("cyclic"), -math.inf).otherwise(0.0))
-    depths = spread(seeds, links, F.col("label") - F.col("longest"))
-    depth = F.when(F.col("label") > -math.inf, -F.col("label")).cast("int")
-    return marked.join(depths, "node").select("node", "cyclic", depth.alias("depth"))
+    chains = _shorten_chains(edges, nodes.select("node", F.lit(False).alias("junction")))
+    peeled = _peel(_both_ways(chains.links)).select("node.*", "depth", "waiting")
+    # What can be peeled neither from above nor from below lies on or between cycles.
+    tangled = peeled.groupBy("name").agg(F.min("waiting").alias("waiting")).where("waiting > 0").select("name")
+    tangle = chains.links.join(tangled.toDF("source"), "source").join(tangled.toDF("target"), "target")
+    rings = chains.places.where(~F.col("anchored")).select("anchor")
+    cyclic = _with_ancestors(_on_cycles(tangle).select("last"), chains).union(rings).distinct()
+
+    depths = peeled.where("forward").select(F.col("name").alias("anchor"), "depth", "waiting")
+    ready = F.col("anchored") & (F.zeroifnull("waiting") == 0)
+    return (
+        chains.places.join(depths, "anchor", "left")
+        .join(cyclic.withColumn("cyclic", F.lit(True)), "node", "left")
+        .select(
+            "node",
+            F.isnotnull("cyclic").alias("cyclic"),
+            F.when(ready, F.zeroifnull("depth") + F.col("distance")).alias("depth"),
+        )
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -126,42 +160,97 @@ def _with_smallest_neighbour(pairs: DataFrame) -> DataFrame:
     return pairs.join(smallest, "node")
 
 
-def _join_walks(heads: DataFrame, tails: DataFrame, lengths: list[str]) -> DataFrame:
-    joined = heads.alias("head").join(tails.alias("tail"), F.col("head.target") == F.col("tail.source"))
-    totals = [(F.col(f"head.{length}") + F.col(f"tail.{length}")).alias(length) for length in lengths]
-    return joined.select("head.source", "tail.target", *totals)
+def _shorten_chains(edges: DataFrame, nodes: DataFrame) -> _Chains:
+    """``nodes`` adds nodes without edges, and marks those that must be a ``junction`` whatever leads to them."""
+    edges = materialize(edges)
+    mentions = (
+        edges.select(F.col("target").alias("node"), F.col("source").alias("parent"))
+        .unionByName(edges.select(F.col("source").alias("node")), allowMissingColumns=True)
+        .unionByName(nodes, allowMissingColumns=True)
+    )
+    junction = (F.count("parent") != 1) | (F.count_if("junction") > 0)
+    first = mentions.groupBy("node").agg(
+        F.when(junction, F.col("node")).otherwise(F.min("parent")).alias("anchor"),
+        (~junction).cast("int").alias("distance"),
+        junction.alias("anchored"),
+    )
+    count_loose = F.count_if(~F.col("anchored"))
+    (places, loose), loose_before, jumps = materialize_measuring(first, count_loose), None, []
+    # Once no more nodes find an anchor, the rest hang from cycles, and jump on until all have landed on them.
+    while loose and (loose != loose_before or 2 ** len(jumps) < loose):
+        jumps.append(places)
+        above = places.toDF("anchor", "further", "more", "found")
+        jumped = places.join(above, "anchor").select("node", "further", F.col("distance") + F.col("more"), "found")
+        loose_before, (places, loose) = loose, materialize_measuring(jumped.toDF(*places.columns), count_loose)
 
+    junctions = places.where("distance = 0").select(F.col("node").alias("target"))
+    into_junctions = edges.join(junctions, "target").withColumnRenamed("source", "node")
+    links = into_junctions.join(places, "node").select(
+        F.col("anchor").alias("source"), "target", (F.col("distance") + 1).alias("length"), F.col("node").alias("last")
+    )
+    # A link to itself stands for each node's cycle of chain nodes.
+    rings = places.where(~F.col("anchored")).select("anchor", "anchor", F.lit(1), "anchor").toDF(*links.columns)
+    return _Chains(places, materialize(links.union(rings.distinct())), jumps)
 
-def _hubs(links: DataFrame, hub_degree: int) -> DataFrame:
-    ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    smaller_side = F.least(F.count_if(F.col("end") == 0), F.count_if(F.col("end") == 1))
-    return ends.groupBy("node").agg(smaller_side.alias("degree")).where(F.col("degree") > hub_degree).select("node")
 
+def _with_ancestors(nodes: DataFrame, chains: _Chains) -> DataFrame:
+    """The nodes and all above them in their chains, up to the junctions."""
+    nodes = nodes.toDF("node")
+    for places in chains.jumps:
+        nodes = nodes.join(places, "node").select(F.explode(F.array("node", "anchor")).alias("node")).distinct()
+    return nodes
 
-def _cyclic_nodes(links: DataFrame, hub_degree: int) -> DataFrame:
-    """A cycle without a hub has linked each of its nodes to itself; the others are found from their hubs.
 
-    Hubs spread a label along the links and against them, and a node that receives the same hub's label
-    both ways shares its strong component. That settles at least the smallest hub. Links whose ends got
-    different labels lie on no cycle and are dropped, which separates the remaining hubs for the next pass.
+def _both_ways(links: DataFrame) -> DataFrame:
+    """A graph beside its mirror image, so that one pass serves both. A node is its ``name`` and ``forward``."""
+
+    def copy(forward: bool, *ends: str) -> DataFrame:
+        named = [F.struct(F.lit(forward).alias("forward"), F.col(end).alias("name")) for end in ends]
+        return links.select(*named, "length").toDF("source", "target", "length")
+
+    return copy(True, "source", "target").union(copy(False, "target", "source"))
+
+
+def _peel(links: DataFrame) -> DataFrame:
+    """Release nodes as their last link in is released: each one's ``depth``, and the links still ``waiting``."""
+    ends = links.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"))
+    waiting = F.sum("incoming")
+    state = ends.groupBy("node").agg(F.lit(0).alias("depth"), waiting.alias("waiting"), (waiting == 0).alias("fresh"))
+    state, fresh = materialize_measuring(state, F.count_if("fresh"))
+    while fresh:
+        released = state.where("fresh").withColumnRenamed("node", "source").join(links, "source")
+        offers = released.select("target", F.col("depth") + F.col("length"), F.lit(-1))
+        merged = state.drop("fresh").union(offers).groupBy("node").agg(
+            F.max("depth").alias("depth"),
+            F.sum("waiting").alias("waiting"),
+            ((F.sum("waiting") == 0) & (F.min("waiting") < 0)).alias("fresh"),
+        )
+        state, fresh = materialize_measuring(merged, F.count_if("fresh"))
+    return state
+
+
+def _on_cycles(links: DataFrame) -> DataFrame:
+    """The links within strong components.
+
+    The smallest label spreads along the links and against them, and a node that gets the same both ways shares
+    the component of its owner. Links whose ends got different labels lie on no cycle, and dropping them separates
+    the other components for the next pass.
     """
-    cyclic = links.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"))
-    hubs, hub_count = materialize_measuring(_hubs(links, hub_degree), F.count("*"))
-    links = links.select("source", "target")
-    while hub_count:
-        # Hashing shuffles the hubs, so that names ordered along a chain do not settle one at a time.
-        seeds = hubs.select("node", F.struct(F.xxhash64("node").alias("rank"), "node").alias("label"))
-        ahead = spread(seeds, links, F.col("label")).toDF("node", "ahead")
-        behind = spread(seeds, links.toDF("target", "source"), F.col("label")).toDF("node", "behind")
-        labels = ahead.join(behind, "node")
-        alike = materialize(
-            links.join(labels.withColumnRenamed("node", "source"), "source").join(
-                labels.withColumnRenamed("node", "target"), ["target", "ahead", "behind"]
-            )
+    links, count = materialize_measuring(links, F.count("*"))
+    found = links.limit(0)
+    while count:
+        mirrored = _both_ways(links)
+        nodes = mirrored.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        # Hashing shuffles the nodes, so that names ordered along a chain do not settle one at a time.
+        seeds = nodes.withColumn("label", F.struct(F.xxhash64("node.name").alias("rank"), "node.name"))
+        labels = spread(seeds, mirrored, F.col("label")).groupBy("node.name").agg(
+            F.max_by("label", "node.forward").alias("ahead"), F.min_by("label", "node.forward").alias("behind")
+        )
+        alike = links.join(labels.withColumnRenamed("name", "source"), "source").join(
+            labels.withColumnRenamed("name", "target"), ["target", "ahead", "behind"]
         )
         settled = F.col("ahead") == F.col("behind")
-        cyclic = cyclic.union(alike.where(settled).select("source"))
-        links = alike.where(~settled).select("source", "target")
-        open_hubs = hubs.join(links.select(F.col("source").alias("node")).distinct(), "node")
-        hubs, hub_count = materialize_measuring(open_hubs, F.count("*"))
-    return cyclic.distinct()
+        alike, count = materialize_measuring(alike, F.count_if(~settled))
+        found = found.union(alike.where(settled).select(found.columns))
+        links = alike.where(~settled).select(found.columns)
+    return found

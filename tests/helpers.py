@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from assayer.sources.schemas import SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def march(day: int) -> date:
     """A day of March 2026; 0 and below count back into February."""
@@ -46,6 +48,11 @@ def fact(coin: str | None, day: date | None, price: float | None = 1.0) -> tuple
     return coin, day, price, 10.0, 100.0
 
 
+def series(coin: str, prices: dict[int, float | None]) -> list[tuple]:
+    """A coin's gold rows, from its prices by day of March."""
+    return [fact(coin, march(day), price) for day, price in prices.items()]
+
+
 def response(
     number: int, coin: str, day: date, body: str | None = snapshot(), status: int | None = 200, minutes: float = 0
 ) -> tuple:

@@ -2,9 +2,11 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from assayer import session
 from assayer.operators import graph
-from tests.helpers import frame, rows_of
+from tests.helpers import NO_BROADCASTS, frame, rows_of, settings
 
 
 def tangle(seed):
@@ -16,6 +18,12 @@ def tangle(seed):
     return sorted((names[source], names[target]) for source, target in steps)
 
 
+def rings_and_chains():
+    """Cycles with and without a way in, chains below and between them, and chains that part and meet again."""
+    walks = ["abcda", "cefgh", "ih", "hjklj", "lmnop", "pqrp", "rs", "01234567", "28", "395", "tuvt", "vw", "xx"]
+    return sorted({edge for walk in walks for edge in zip(walk, walk[1:])})
+
+
 def distances(edges):
     """Breadth-first search from every node; a node on a cycle reaches itself."""
     found = {}
@@ -36,15 +44,15 @@ def node_frame(spark, nodes):
     return frame(spark, [(node,) for node in nodes], "node string")
 
 
-def test_shortest_paths_equal_a_search(spark):
+@pytest.mark.parametrize("pairs_per_task", [25, graph.PAIRS_PER_TASK])
+def test_shortest_paths_equal_a_search(spark, pairs_per_task):
     edges = tangle(0)
     expected = sorted((*pair, hops) for pair, hops in distances(edges).items() if pair[0] != pair[1])
-    assert rows_of(graph.shortest_paths(edge_frame(spark, edges))) == expected
+    assert rows_of(graph.shortest_paths(edge_frame(spark, edges), pairs_per_task)) == expected
 
 
-@pytest.mark.parametrize(("seed", "hub_degree"), [(1, graph.HUB_DEGREE), (2, 4), (5, 0)])
-def test_layers_are_exact_however_many_nodes_count_as_hubs(spark, seed, hub_degree):
-    edges = tangle(seed)
+@pytest.mark.parametrize("edges", [tangle(1), tangle(2), tangle(5), rings_and_chains(), []], ids=range(5))
+def test_layers_equal_a_search(spark, edges):
     nodes, reach = sorted({"alone", *sum(edges, ())}), distances(edges)
 
     @cache
@@ -53,23 +61,44 @@ def test_layers_are_exact_however_many_nodes_count_as_hubs(spark, seed, hub_degr
             return None
         return max((depth(source) + 1 for source, target in edges if target == node), default=0)
 
-    found = graph.layers(node_frame(spark, nodes), edge_frame(spark, edges), hub_degree)
+    found = graph.layers(node_frame(spark, nodes), edge_frame(spark, edges))
     assert rows_of(found) == [(node, (node, node) in reach, depth(node)) for node in nodes]
 
 
-@pytest.mark.parametrize("hub_degree", [graph.HUB_DEGREE, 1])
-def test_nearest_origins_equal_a_search(spark, hub_degree):
-    edges, origins = tangle(3), ["n1", "n17", "n30"]
+@pytest.mark.parametrize(("edges", "origins"), [(tangle(3), ["n1", "n17", "n30"]), (rings_and_chains(), ["b", "n", "1"])])
+def test_nearest_origins_equal_a_search(spark, edges, origins):
     reach = distances(edges) | {(origin, origin): 0 for origin in origins}
     offers = sorted(((hops, source, node) for (source, node), hops in reach.items() if source in origins), reverse=True)
     expected = {node: (node, hops, source) for hops, source, node in offers}
-    found = graph.nearest_origins(node_frame(spark, origins), edge_frame(spark, edges), hub_degree)
+    found = graph.nearest_origins(node_frame(spark, origins), edge_frame(spark, edges))
     assert rows_of(found) == sorted(expected.values())
 
 
-def test_no_shortcut_pairs_up_the_two_sides_of_a_hub(spark):
-    edges = [(f"in{number}", "hub") for number in range(500)] + [("hub", f"out{number}") for number in range(500)]
-    assert graph.with_shortcuts(edge_frame(spark, edges)).count() == len(edges)
+def test_a_long_chain_and_a_hub_store_only_a_row_per_node(spark, monkeypatch):
+    sizes, materialize = [], session.materialize
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for module in (session, graph):
+        monkeypatch.setattr(module, "materialize", counting)
+    chain = [(f"c{number}", f"c{number + 1}") for number in range(2_000)]
+    hub = [edge for number in range(500) for edge in ((f"in{number}", "hub"), ("hub", f"out{number}"))]
+    edges, start = edge_frame(spark, chain + hub), node_frame(spark, ["c0"])
+    assert {("c2000", False, 2_000), ("out7", False, 2)} <= set(rows_of(graph.layers(start, edges)))
+    assert ("c2000", 2_000, "c0") in rows_of(graph.nearest_origins(start, edges))
+    assert max(sizes) <= 3_002 and len(sizes) < 45
+
+
+def test_the_pairs_of_a_hub_spread_over_many_tasks(spark):
+    heads = edge_frame(spark, [(f"n{number}", "hub") for number in range(400)]).withColumn("hops", F.lit(1))
+    tails = heads.toDF("target", "source", "hops")
+    with settings(spark, NO_BROADCASTS):
+        pairs = graph.join_paths(heads, tails, pairs_per_task=10_000)
+        per_task = [count for _, count in rows_of(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(per_task) == 400 * 400 and max(per_task) < sum(per_task) / 3
 
 
 def test_components_of_chains_and_a_star(spark):
