@@ -5,8 +5,10 @@ share of all ids, so the linked pairs are counted without ever being listed:
 
 1. A day's figures that several coins share are named by the day and their *anchor*, the smallest such coin.
 2. Coins that share exactly the same figures throughout collapse into one *profile*.
-3. The profiles of an anchor are cut into tiles of bounded size, and each pair of tiles is compared in one
-   task, which returns only a count per profile and enough edges to keep the groups connected.
+3. Profiles that hold so many of one anchor's figures that any two must overlap enough have it as their *home*.
+   Those of a home are all linked, and are counted in bulk.
+4. The other pairs are compared exactly. The profiles of an anchor are cut into tiles of bounded size, and a task
+   compares two tiles, returning only a count per profile and enough edges to keep the groups connected.
 """
 
 from __future__ import annotations
@@ -34,12 +36,13 @@ def mirrored_groups(gold: DataFrame, min_days: int = 5, tile_size: int = 1_024)
     # A digest stands in for the list of figures, which would make a bulky key.
     members = materialize(_shared_figures(gold, min_days).withColumn("digest", F.sha2(F.to_json("shared"), 256)))
     alike = [F.min("coin_id").alias("profile"), F.count("*").alias("size"), F.first("shared").alias("shared")]
-    profiles = materialize(members.groupBy("digest").agg(*alike))
+    profiles = materialize(_with_home(materialize(members.groupBy("digest").agg(*alike)), min_days))
     compared = materialize(
         _tile_pairs(profiles, min_days, tile_size).mapInArrow(
             partial(_compare_tiles, min_days=min_days), "profile string, root string, partners bigint"
         )
     )
+    compared = compared.union(_links_at_home(profiles))
     edges = compared.select(F.col("profile").alias("source"), F.col("root").alias("target"))
     linked = (
         profiles.join(compared.groupBy("profile").agg(F.sum("partners").alias("partners")), "profile", "left")
@@ -68,23 +71,46 @@ def _shared_figures(gold: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def _with_home(profiles: DataFrame, min_days: int) -> DataFrame:
+    """Add the ``home``, if any. Two sets of k and l among an anchor's n figures share at least k + l - n."""
+    held = profiles.select("profile", F.inline("shared")).withColumn("held", F.size("days"))
+    days = held.select("anchor", F.explode("days").alias("day"))
+    figures = days.groupBy("anchor").agg(F.size(F.collect_set("day")).alias("figures"))
+    nearly_whole = held.join(figures, "anchor").where(2 * F.col("held") >= F.col("figures") + min_days)
+    homes = nearly_whole.groupBy("profile").agg(F.min_by("anchor", F.struct(-F.col("held"), "anchor")).alias("home"))
+    return profiles.join(homes, "profile", "left")
+
+
+def _links_at_home(profiles: DataFrame) -> DataFrame:
+    homes = profiles.groupBy("home").agg(F.min("profile").alias("root"), F.sum("size").alias("coins"))
+    return profiles.join(homes, "home").select("profile", "root", (F.col("coins") - F.col("size")).alias("partners"))
+
+
 def _tile_pairs(profiles: DataFrame, min_days: int, tile_size: int) -> DataFrame:
     """One row per anchor and unordered pair of its tiles, holding the profiles of both.
 
     Two profiles are compared under the smallest anchor they have in common. So a profile need not appear
-    under an anchor if it has too few figures from that one on.
+    under an anchor if it has too few figures from that one on. The profiles of the anchor's commonest home
+    get tiles of their own, with negative numbers, which are never paired with each other.
     """
     days_left = F.size(F.flatten(F.slice("shared.days", F.col("pos") + 1, F.size("shared"))))
     entries = profiles.select("*", F.posexplode("shared.anchor").alias("pos", "anchor")).where(days_left >= min_days)
-    crowds = entries.groupBy("anchor").count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / tile_size)
+    at_home = F.when(F.isnotnull("home"), F.col("count")).otherwise(0)
+    crowds = entries.groupBy("anchor", "home").count().groupBy("anchor").agg(
+        F.sum("count").alias("crowd"),
+        F.max_by("home", F.struct(at_home, "home")).alias("commonest"),
+        F.ceil(F.max(at_home) / tile_size).alias("home_tiles"),
+        F.ceil((F.sum("count") - F.max(at_home)) / tile_size).alias("tiles"),
+    )
+    in_bulk, lot = F.col("home") == F.col("commonest"), F.xxhash64("profile")
+    first_partner = F.when(in_bulk, 0).otherwise(-F.col("home_tiles"))
     return (
-        entries.join(crowds, "anchor")
-        .withColumn("tile", F.pmod(F.xxhash64("profile"), tiles))
+        entries.join(crowds.where("crowd > 1 AND tiles > 0"), "anchor")
+        .withColumn("tile", F.when(in_bulk, -1 - F.pmod(lot, "home_tiles")).otherwise(F.pmod(lot, "tiles")))
         .repartition("anchor", "tile")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumn("other", F.explode(F.sequence(first_partner, F.col("tiles") - 1)))
         .groupBy("anchor", F.sort_array(F.array("tile", "other")).alias("pair"))
-        .agg(F.collect_list(F.struct("profile", "size", "tile", "shared")).alias("profiles"))
+        .agg(F.collect_list(F.struct("profile", "size", "home", "tile", "shared")).alias("profiles"))
         # Hashing can leave a tile empty, and its partner must then not be compared with itself again.
         .where(F.size(F.array_except("pair", "profiles.tile")) == 0)
         .select("anchor", "profiles")
@@ -113,6 +139,8 @@ def _link_matrix(profiles: pa.StructArray, anchor: str, min_days: int) -> np.nda
     links = np.zeros((len(profiles), len(profiles)), dtype=bool)
     links[np.ix_(left, right)] = (smaller == 0) & (same > 0) & (same + larger >= min_days)
     np.fill_diagonal(links, False)
+    home = profiles.field("home").dictionary_encode().indices.fill_null(-1).to_numpy()
+    links &= (home[:, None] != home) | (home < 0)
     return links | links.T
 
 

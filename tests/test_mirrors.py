@@ -2,11 +2,12 @@ import random
 
 import pytest
 
+from assayer.quality import mirrors
 from assayer.quality.mirrors import mirrored_groups
 from assayer.quality.sql import MIRRORED_FEED_GROUPS
 from assayer.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import fact, march, write_tables
+from tests.helpers import fact, frame, march, rows_of, write_tables
 
 
 @pytest.mark.parametrize("tile_size", [2, 20, 1_024])
@@ -14,8 +15,18 @@ def test_crowded_and_chained_feeds_match_a_comparison_of_all_pairs(spark, tmp_pa
     draw = random.Random(0)
     copies = [fact(f"copy{coin}", march(day), 9.0) for coin in range(40) for day in range(12)]
     patchy = [fact(f"{coin}patchy", march(day), 9.0) for coin in range(80) for day in draw.sample(range(20), 7)]
+    gappy = [fact(f"{coin}gappy", march(day), 9.0) for coin in range(50) for day in draw.sample(range(20), 10 + coin % 9)]
     mixed = [fact(f"{coin}mixed", march(day), draw.choice([2.0, 3.0, 4.0])) for coin in range(60) for day in range(7)]
     chain = [fact(f"chain{coin}", march(day), 20.0 + (coin + day % 2) // 2) for coin in range(25) for day in range(10)]
-    data_dir = write_tables(tmp_path, gold_metrics=copies + patchy + mixed + chain)
+    data_dir = write_tables(tmp_path, gold_metrics=copies + gappy + patchy + mixed + chain)
     found = mirrored_groups(read_table(spark, data_dir, "gold_metrics"), tile_size=tile_size)
     assert_matches_sql(found, MIRRORED_FEED_GROUPS, data_dir)
+
+
+def test_nearly_complete_copies_are_counted_without_comparing_any(spark, monkeypatch):
+    tiles, tile_pairs, draw = [], mirrors._tile_pairs, random.Random(1)
+    monkeypatch.setattr(mirrors, "_tile_pairs", lambda *given: tiles.append(tile_pairs(*given)) or tiles[-1])
+    rows = [fact(f"c{coin:03}", march(day), 9.0) for coin in range(600) for day in draw.sample(range(40), 35)]
+    found = mirrored_groups(frame(spark, rows, "gold_metrics"), tile_size=20)
+    assert rows_of(found.groupBy("group_id", "group_size", "link_count").count()) == [("c000", 600, 599, 600)]
+    assert tiles[0].isEmpty()
