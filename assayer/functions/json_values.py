@@ -6,6 +6,7 @@ a string and the value it spells. Audits need both distinctions, so documents ar
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,18 @@ from pyspark.sql import functions as F
 
 # The number grammar of RFC 8259.
 _NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_LONG_NUMBER = r"[0-9](?:[eE][+-]?[0-9]{3}|(?<![0-9.].)(?:[0-9.]{16,}+[eE]|[0-9.]{38}))"
 
-_END_MARK = "end:5f0c1d9e"
+# Drawn anew in each process, so that no document can contain it.
+_END_MARK = secrets.token_hex(8)
+
+# The session setting that, if "true", counts documents beyond the parser's limits as invalid.
+SKIP_OVERSIZED = "spark.assayer.json.skipOversized"
+
+# The limits of Spark's parser: nesting, the digits of a number, the characters of a name, and bytes in all.
+_MAX_DEPTH, _MAX_DIGITS, _MAX_NAME, _MAX_BYTES = 999, 1_000, 50_000, 16 << 20
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LEVELS_PEELED = 6
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -30,12 +41,16 @@ def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add variant column ``name``: ``text`` parsed, or null unless it is exactly one JSON value.
 
     The parser stops after the first value, so the text is framed as ``[text, end mark]``, where anything
-    trailing displaces the mark.
+    trailing displaces the mark. A text that may be valid but is too much for the parser stops the job, unless
+    ``SKIP_OVERSIZED`` is set; it is never called invalid in silence.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    texts = rows.withColumn("json_text", F.col(text) if isinstance(text, str) else text)
+    framed = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(f',"{_END_MARK}"]')))
     whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
     value = F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))
-    return computed_once(computed_once(rows, {"framed": framed}), {name: value}).drop("framed")
+    if rows.sparkSession.conf.get(SKIP_OVERSIZED, "false") != "true":
+        value = value.when(F.isnull("framed"), F.expr(_refusal_if_oversized("json_text")))
+    return computed_once(computed_once(texts, {"framed": framed}), {name: value}).drop("framed", "json_text")
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -88,5 +103,33 @@ def number_or_quoted(value: Column | str, path: str = "") -> Column:
     return F.coalesce(spelled.cast("double"), number(member(value, path)))
 
 
+def printed(value: Column | str, path: str, text: str) -> Column:
+    """A member as JSON with every digit of its numbers. ``text`` is the column that ``value`` was parsed from.
+
+    A variant rounds numbers beyond doubles and decimals. The rare text with one is parsed with its numbers
+    wrapped as strings, which are unwrapped after printing.
+    """
+    wrapped = F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)([-0-9][-+.eE0-9]*+)', f'$1"{_END_MARK}$2"')
+    unwrapped = F.regexp_replace(F.to_json(member(F.parse_json(wrapped), path)), f'"{_END_MARK}([^"]*)"', "$1")
+    return F.when(F.col(text).rlike(_LONG_NUMBER), unwrapped).otherwise(F.to_json(member(value, path)))
+
+
+def _refusal_if_oversized(text: str) -> str:
+    """SQL that raises for a rejected text which closes all that it opens and exceeds a limit; else null."""
+    bare = f"regexp_replace({text}, r'{_STRING}', '')"
+    brackets = f"translate(regexp_replace({bare}, r'[^\\[\\]{{}}]+', ''), '{{}}', '[]')"
+    deep = brackets
+    for _ in range(_LEVELS_PEELED):
+        deep = f"replace({deep}, '[]', '')"
+    long_name = rf'\A(?:[^"]*+"(?:[^"\\]|\\.){{0,{_MAX_NAME}}}+"|[^"]*+{_STRING}(?!\s*:))*+[^"]*+{_STRING}\s*:'
+    return f"""CASE WHEN octet_length({text}) > {_MAX_DIGITS}
+        AND {bare} RLIKE r'\\A[-+.,:\\[\\]{{}}\\s0-9Etruefalsn]*\\z'
+        AND 2 * length(replace({brackets}, ']', '')) = length({brackets})
+        AND (octet_length({text}) > {_MAX_BYTES} OR {bare} RLIKE '[-+.eE0-9]{{{_MAX_DIGITS + 1}}}'
+             OR length({deep}) > {2 * (_MAX_DEPTH - _LEVELS_PEELED)} OR {text} RLIKE r'{long_name}')
+        THEN raise_error('A JSON document exceeds the limits of the parser. Set {SKIP_OVERSIZED} to true to count '
+            || 'such documents as invalid. It begins: ' || left({text}, 200)) END"""
+
+
 def _get(value: Column | str, path: str, as_type: str) -> Column:
     return F.try_variant_get(value, f"$.{path}" if path else "$", as_type)

@@ -25,13 +25,11 @@ def snapshot_fields(body: str, document: str) -> dict[str, Column]:
     - ``metrics_given``, the number of metrics that have any value other than null.
     """
     paths = {metric: f"market_data.{path}" for metric, path in USD_PATHS.items()}
-    market_data, is_usual = J.member(document, "market_data"), J.is_object(document, "market_data")
-    # Copying an object's text is faster than printing its variant, and keeps the order of its members.
-    copied = F.get_json_object(body, "$.market_data")
+    has_payload = J.is_object(document, "market_data") | J.has_value(J.member(document, "market_data"))
     return {
         **{metric: J.number_or_quoted(document, path) for metric, path in paths.items()},
-        "payload": F.when(is_usual, copied).when(J.has_value(market_data), F.to_json(market_data)),
-        "has_payload": is_usual | J.has_value(market_data),
+        "payload": F.when(has_payload, J.printed(document, "market_data", body)),
+        "has_payload": has_payload,
         "valid_json": F.isnotnull(document),
         "readable": J.is_object(document),
         "metrics_given": sum(J.has_value(document, path).cast("int") for path in paths.values()),

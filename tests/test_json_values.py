@@ -1,11 +1,14 @@
 import json
 import math
 import random
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from assayer.functions import json_values as J
-from tests.helpers import frame, rows_of
+from assayer.operators.staging import with_snapshot
+from tests.helpers import frame, rows_of, snapshot
 
 
 def read(spark, texts, expression):
@@ -16,7 +19,7 @@ def read(spark, texts, expression):
 def is_json(text):
     try:
         json.loads(text, parse_constant=int)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return True
 
@@ -24,6 +27,7 @@ def is_json(text):
 def test_validity_agrees_with_a_strict_parser(spark):
     # Made up for the test: near misses, and a sound document damaged at random.
     texts = ["", " ", "NaN", "[1,]", "{'a': 1}", "1 2", "1,2", "[1] ]", "01", "1.", '"\t"', "﻿{}", "/**/1", "tru"]
+    texts += [f'{snapshot()},"end:5f0c1d9e"] junk', "[" * 5_000, f"[{'{},' * 2_000}]", f'["{"a" * 60_000}",]']
     texts += ["null", " 7\r\n", '{"a": 1, "a": 2}', "1E+400", '""']
     sound, draw = '{"a": [1, -2.5e3, true, null], "b": {"c": "x\\"\\u00e9"}}', random.Random(0)
     for _ in range(3000):
@@ -51,3 +55,28 @@ def test_a_string_is_never_the_value_it_spells(spark):
     assert read(spark, texts, J.boolean) == [None, True, None, None, None, None, None]
     assert read(spark, texts, J.number) == [None, None, None, 1.0, None, None, None]
     assert read(spark, texts, J.is_object) == [False, False, False, False, False, True, False]
+
+
+def test_the_payload_is_the_very_value_that_the_metrics_come_from(spark):
+    def exact(text):
+        return json.loads(text, parse_float=Fraction, parse_constant=int)
+
+    bodies = [
+        '{"market_data": {"current_price": {"usd": 1}}, "market_data": {"current_price": {"usd": 2}}}',
+        '{"market_data": {"current_price": {"usd": 120450000.123456789012345678}}}',
+        '{"market_data": {"current_price": {"usd": 1e999}, "Infinity": ["Infinity", -1e999, "\\"Infinity"]}}',
+    ]
+    found = rows_of(with_snapshot(frame(spark, [(body,) for body in bodies], "body string"), ["price_usd", "payload"]))
+    assert sorted(price for _, price, _ in found) == [2.0, 120450000.12345679, math.inf]
+    assert [exact(payload) for _, _, payload in found] == [exact(body)["market_data"] for body, _, _ in found]
+
+
+@pytest.mark.parametrize(
+    "text", [f'{{"a": "b", "{"n" * 60_000}": 1}}', "[" * 1_000 + "]" * 1_000, "1" * 1_100], ids=["name", "depth", "digits"]
+)
+def test_a_document_beyond_the_parser_s_limits_is_never_lost_in_silence(spark, text):
+    with pytest.raises(Exception, match=J.SKIP_OVERSIZED):
+        read(spark, [text], F.isnotnull)
+    lenient = spark.newSession()
+    lenient.conf.set(J.SKIP_OVERSIZED, "true")
+    assert read(lenient, [text], F.isnotnull) == [False]
