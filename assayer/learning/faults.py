@@ -70,7 +70,7 @@ def train(features: DataFrame, reviews: DataFrame, held_out_from: date) -> DataF
     # With so few features, Newton's method needs far fewer passes than a gradient method.
     estimator = GeneralizedLinearRegression(family="binomial", regParam=0.01)
     weights = fit_weights(estimator, examples, FEATURES) if both_kinds else _UNTRAINED
-    return weights_table(features.sparkSession, weights)
+    return weights_table(features.sparkSession, weights, trained=bool(both_kinds))
 
 
 def score(features: DataFrame, model: DataFrame) -> DataFrame:

@@ -24,13 +24,14 @@ def fit_weights(estimator: Estimator, examples: DataFrame, features: Sequence[st
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
 
 
-def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
-    """A model in the form in which it is stored: one row, with a column per weight."""
-    return one_row(spark, **{name: round(float(weight), _DECIMALS) for name, weight in weights.items()})
+def weights_table(spark: SparkSession, weights: Mapping[str, float], trained: bool) -> DataFrame:
+    """A model as it is stored: one row with a column per weight. If not ``trained``, the weights are defaults."""
+    rounded = {name: round(float(weight), _DECIMALS) for name, weight in weights.items()}
+    return one_row(spark, trained=trained, **rounded)
 
 
 def linear_score(model: DataFrame) -> Column:
     """The intercept plus the weighted features of a row."""
-    weights = model.first().asDict()
+    weights = model.drop("trained").first().asDict()
     intercept = F.lit(weights.pop(INTERCEPT))
     return sum((F.col(name) * weight for name, weight in weights.items()), intercept)

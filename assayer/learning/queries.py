@@ -28,7 +28,7 @@ def bad_snapshot_classifier(spark: SparkSession, data_dir: str, held_out_from: d
     features = materialize(faults.evidence(gold))
     model = lake.save("models/snapshot_faults", faults.train(features, reviews, held_out_from))
     scores = faults.score(features, model)
-    _report(lake, "snapshot_faults", faults.held_out_quality(scores, reviews, held_out_from))
+    _report(lake, "snapshot_faults", faults.held_out_quality(scores, reviews, held_out_from), model.first().trained)
     return scores
 
 
@@ -36,15 +36,19 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected volume of each coin on each of the last 28 days, beside the real and the naive one."""
     lake = Lake.in_scratch(spark)
     features = materialize(volume.evidence(read_table(spark, data_dir, "gold_metrics")))
-    forecasts = volume.forecast(features, lake.save("models/volume", volume.train(features)))
-    _report(lake, "volume", volume.mean_errors(forecasts))
+    model = lake.save("models/volume", volume.train(features))
+    forecasts = volume.forecast(features, model)
+    _report(lake, "volume", volume.mean_errors(forecasts), model.first().trained)
     return forecasts
 
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's size, liquidity and volatility, and which of four peer groups it falls into."""
     traits = materialize(segments.coin_traits(read_table(spark, data_dir, "gold_metrics")))
-    return segments.assign(traits, Lake.in_scratch(spark).save("models/segments", segments.train(traits)))
+    lake = Lake.in_scratch(spark)
+    model = lake.save("models/segments", segments.train(traits))
+    _report(lake, "segments", traits.agg(F.count("*").alias("coin_count")), model.first().trained)
+    return segments.assign(traits, model)
 
 
 def semantic_type_suggestions(
@@ -56,10 +60,12 @@ def semantic_type_suggestions(
     held_out = F.col("committed_at") >= held_out_from
     model = lake.save("models/semantic_types", type_hints.train(named.where(~held_out)))
     suggested = materialize(type_hints.suggest(named, model))
-    _report(lake, "semantic_types", type_hints.accuracy(suggested.where(held_out)))
+    _report(lake, "semantic_types", type_hints.accuracy(suggested.where(held_out)), not model.isEmpty())
     return suggested.drop("label", "committed_at")
 
 
-def _report(lake: Lake, model_name: str, quality: DataFrame) -> None:
-    stored = lake.save(f"reports/{model_name}", quality)
-    _logger.info("Held-out quality of %s: %s", model_name, stored.first().asDict())
+def _report(lake: Lake, model_name: str, quality: DataFrame, trained: bool) -> None:
+    stored = lake.save(f"reports/{model_name}", quality.withColumn("trained", F.lit(trained)))
+    _logger.info("Report on %s: %s", model_name, stored.first().asDict())
+    if not trained:
+        _logger.warning("There was too little to learn %s from. Its results come from defaults.", model_name)

@@ -33,7 +33,7 @@ def coin_traits(gold: DataFrame, min_moves: int = 20) -> DataFrame:
 
 
 def train(traits: DataFrame, segment_count: int = 4, seed: int = 1) -> DataFrame:
-    """Run k-means on the standardised traits. Gives one row: their means, scales and the ``centres``."""
+    """Run k-means on the standardised traits. Gives one row: means, scales, ``centres``, and if ``trained``."""
     scaling = traits.agg(
         F.count("*").alias("coin_count"),
         F.array([F.zeroifnull(F.avg(trait)) for trait in TRAITS]).alias("means"),
@@ -44,7 +44,8 @@ def train(traits: DataFrame, segment_count: int = 4, seed: int = 1) -> DataFrame
         points = traits.select(array_to_vector(F.array(_standardised(scaling))).alias("features"))
         fitted = KMeans(k=segment_count, seed=seed, maxIter=50, tol=1e-3).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    return one_row(traits.sparkSession, traits=TRAITS, means=scaling.means, scales=scaling.scales, centres=centres)
+    model = {"traits": TRAITS, "means": scaling.means, "scales": scaling.scales, "centres": centres}
+    return one_row(traits.sparkSession, trained=scaling.coin_count > 0, **model)
 
 
 def assign(traits: DataFrame, model: DataFrame) -> DataFrame:

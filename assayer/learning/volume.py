@@ -64,8 +64,9 @@ def train(features: DataFrame) -> DataFrame:
     examples = features.where(~F.col("held_out") & is_usable("volume_usd"))
     labelled = examples.withColumn("label", _deviation(F.log("volume_usd")))
     estimator = LinearRegression(regParam=0.001, solver="normal")
-    weights = {INTERCEPT: 0} if labelled.isEmpty() else fit_weights(estimator, labelled, FEATURES)
-    return weights_table(features.sparkSession, weights)
+    trained = not labelled.isEmpty()
+    weights = fit_weights(estimator, labelled, FEATURES) if trained else {INTERCEPT: 0}
+    return weights_table(features.sparkSession, weights, trained)
 
 
 def forecast(features: DataFrame, model: DataFrame) -> DataFrame:

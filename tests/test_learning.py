@@ -121,3 +121,10 @@ def test_unseen_and_odd_names_get_a_type_whatever_their_case(spark):
     suggested = [kind for _, kind in rows_of(type_hints.suggest(names, model))]
     assert suggested == ["identifier", "boolean", "currency_usd", "identifier"]
     assert all(kind in SEMANTIC_TYPES for _, kind in rows_of(type_hints.suggest(names, model.limit(0))))
+
+
+@pytest.mark.parametrize("query", [queries.bad_snapshot_classifier, queries.volume_forecast, queries.coin_segments])
+def test_a_model_with_nothing_to_learn_from_is_reported_as_untrained(spark, empty_dir, caplog, query):
+    with caplog.at_level("INFO", "assayer"):
+        query(spark, empty_dir)
+    assert "'trained': False" in caplog.text and "defaults" in caplog.text
