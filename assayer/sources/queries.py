@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from assayer.functions.json_values import with_json
 from assayer.functions.paths import coin_in_path, day_in_path
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans.bronze import land
-from assayer.sources.fetching import Endpoint
+from assayer.sources.fetching import Endpoint, FetchPolicy
 from assayer.sources.lake import Lake
-from assayer.sources.services import ReplayedService, batch_outcomes
-from assayer.sources.tables import RUN_TIME, read_table, read_tables
+from assayer.sources.services import LiveService, ReplayedService, Service, batch_outcomes
+from assayer.sources.tables import RUN_TIME, TODAY, read_table
+
+_RECORDED_ENDPOINT = Endpoint("https://market.example/")
 
 
 def snapshot_fetch(
@@ -22,15 +24,31 @@ def snapshot_fetch(
     data_dir: str,
     first_day: date = date(2026, 2, 7),
     last_day: date = date(2026, 3, 8),
-    endpoint: Endpoint = Endpoint("https://market.example/"),
+    endpoint: Endpoint = _RECORDED_ENDPOINT,
 ) -> DataFrame:
     """Tries and requests of each batch when a flaky service is replayed; what it delivers lands in bronze."""
-    coins, responses = read_tables(spark, data_dir, "coins", "api_responses")
-    lake = Lake.in_scratch(spark)
-    worklist = planned_days(plan_range(coins, first_day, last_day))
-    answers = lake.save("answers", ReplayedService(responses, endpoint).fetch(worklist))
-    land(lake, answers, RUN_TIME)
-    return batch_outcomes(answers, endpoint)
+    service = ReplayedService(read_table(spark, data_dir, "api_responses"), endpoint)
+    return _fetch_and_land(plan_range(read_table(spark, data_dir, "coins"), first_day, last_day), service, endpoint)
+
+
+def live_service_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: Endpoint | None = None,
+    policy: FetchPolicy = FetchPolicy(backoff_seconds=0.01, connections=4, requests_per_second=500),
+    days: int = 7,
+) -> DataFrame:
+    """Batch outcomes of fetching every coin's last days within a rate limit; what arrives lands in bronze.
+
+    Given an ``endpoint``, with its access key and timeout, the real service is asked. Without one, the same paced
+    client gets the recorded answers, so the job shows how long the limit and the service's failures make it take.
+    """
+    if endpoint:
+        service = LiveService(endpoint, policy)
+    else:
+        service = ReplayedService(read_table(spark, data_dir, "api_responses"), _RECORDED_ENDPOINT, policy)
+    plans = plan_range(read_table(spark, data_dir, "coins"), TODAY - timedelta(days=days - 1), TODAY)
+    return _fetch_and_land(plans, service, service.endpoint)
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +67,10 @@ def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "silver_rows").withColumns(
         {"folder_coin": coin_in_path("file_path"), "folder_day": day_in_path("file_path", "as_of_date")}
     )
+
+
+def _fetch_and_land(plans: DataFrame, service: Service, endpoint: Endpoint) -> DataFrame:
+    lake = Lake.in_scratch(plans.sparkSession)
+    answers = lake.save("answers", service.fetch(planned_days(plans)))
+    land(lake, answers, RUN_TIME)
+    return batch_outcomes(answers, endpoint)

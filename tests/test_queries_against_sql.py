@@ -12,8 +12,14 @@ from tests.helpers import settings
 PACKAGES = ["plans", "streaming", "sources", "operators", "quality", "monitoring", "catalog", "reports"]
 SQL_NAMES = {"staging_views_sql": "LAYERS_BY_DAY", "check_min_bound": "NEGATIVE_PRICE_ROWS"}
 
-# Estimates and inferred schemas, which have tests of their own.
-WITHOUT_SQL = {"bronze_scan", "distinct_key_rollup", "metric_quantile_profile", "sampled_bronze_audit"}
+# Estimates, inferred schemas and the paced fetch, which have tests of their own.
+WITHOUT_SQL = {
+    "bronze_scan",
+    "distinct_key_rollup",
+    "live_service_fetch",
+    "metric_quantile_profile",
+    "sampled_bronze_audit",
+}
 
 
 def pairs_of(package):
