@@ -1,6 +1,6 @@
 """Trees of many small files: one raw document or Parquet file per key, or one contract file per folder.
 
-Text documents are listed and read on the executors through PyArrow's file systems. Spark's own readers
+They are listed and read on the executors through PyArrow's file systems. Spark's own readers
 keep the whole listing in one process and skip empty files, which an audit must see.
 """
 
@@ -9,19 +9,21 @@ from __future__ import annotations
 import itertools
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.session import send_with_tasks
+from assayer.functions.paths import day_in_path
+from assayer.session import materialize_measuring, one_row, send_with_tasks
 from assayer.sources.schemas import SCHEMAS
 
 send_with_tasks(__name__)
@@ -33,16 +35,14 @@ _DOCUMENTS = pa.schema([*_FILE, ("body", pa.string())])
 # Folder levels that are listed one at a time, each spread over all tasks, before the rest is listed at once.
 _FANNED_OUT_LEVELS = 3
 _DOCUMENTS_PER_CHUNK = 256
+_ENTRIES_PER_TASK = 2_000
+
+_VISIBLE_PARQUET = r"(?s)^(?!.*/[._]).*\.parquet\z"
 
 
 def read_documents(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The ``path`` below ``root``, ``modified_at`` and whole ``body`` of each file whose path matches a regex."""
-    tasks = spark.sparkContext.defaultParallelism
-    entries = spark.sql("SELECT '' AS path, timestamp(NULL) AS modified_at, false AS is_file")
-    for recursive in [False] * _FANNED_OUT_LEVELS + [True]:
-        listing = partial(_list_folders, root=str(root), recursive=recursive)
-        entries = entries.mapInArrow(listing, from_arrow_schema(_ENTRIES)).repartition(tasks, "path")
-    files = entries.where(F.col("is_file") & F.col("path").rlike(pattern)).drop("is_file")
+    files = _list_files(spark, str(root), pattern)
     return files.mapInArrow(partial(_read_files, root=str(root)), from_arrow_schema(_DOCUMENTS))
 
 
@@ -56,15 +56,16 @@ def read_bronze_tree(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(spark, root, r"\.json\z").toDF("object_path", "landed_at", "body")
 
 
-def read_silver_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of every Parquet file under ``root``, the folder that holds ``silver/``.
+def read_silver_tree(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The rows of every Parquet file under ``root``, the folder that holds ``silver/``, with their stored keys.
 
-    Partition discovery is off: it would let a folder override the stored key, and turn ``007`` into 7.
+    Given ``days``, the folders of other days are not opened.
     """
-    reader = spark.read.schema(SCHEMAS["silver_rows"]).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    # Spark reports the path as a URL, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return reader.parquet(f"{root}/silver").withColumn("file_path", F.regexp_replace(path, "(?s)^.*/(?=silver/)", ""))
+    folder_day = day_in_path("path", "as_of_date")
+    wanted = True if days is None else folder_day.isNull() | folder_day.isin(list(days))
+    files = _list_files(spark, str(root), _VISIBLE_PARQUET, "silver", wanted)
+    schema = StructType.fromDDL(SCHEMAS["silver_rows"])
+    return files.mapInArrow(partial(_read_parquet_files, root=str(root), schema=to_arrow_schema(schema)), schema)
 
 
 def write_silver_tree(rows: DataFrame, root: str) -> int:
@@ -73,12 +74,24 @@ def write_silver_tree(rows: DataFrame, root: str) -> int:
     return _write_tree(columns, str(root), _write_parquet_files)
 
 
+def _list_files(spark: SparkSession, root: str, pattern: str, top: str = "", wanted: Column | bool = True) -> DataFrame:
+    """The matching files under the folder ``top``. Each level gets as many tasks as its size calls for."""
+    entries = one_row(spark, path=top, modified_at=F.lit(None).cast("timestamp"), is_file=False)
+    relevant = F.lit(wanted) & (~F.col("is_file") | F.col("path").rlike(pattern))
+    for recursive in [False] * _FANNED_OUT_LEVELS + [True]:
+        listed = entries.mapInArrow(partial(_list_folders, root=root, recursive=recursive), from_arrow_schema(_ENTRIES))
+        stored, count = materialize_measuring(listed.where(relevant), F.count("*"))
+        entries = stored.repartition(max(count // _ENTRIES_PER_TASK, spark.sparkContext.defaultParallelism), "path")
+    return entries.where("is_file").drop("is_file")
+
+
 def _write_tree(rows: DataFrame, root: str, write_files: Callable) -> int:
     system, base = _open(root)
     if system.get_file_info(base).type != pyarrow.fs.FileType.NotFound:
         raise FileExistsError(root)
     system.create_dir(base)
-    by_file = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path").sortWithinPartitions("path")
+    tasks = max(rows.count() // _ENTRIES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    by_file = rows.repartition(tasks, "path").sortWithinPartitions("path")
     return by_file.mapInArrow(partial(write_files, root=root), "path string").count()
 
 
@@ -93,11 +106,12 @@ def _list_folders(chunks: Iterator[pa.RecordBatch], root: str, recursive: bool)
         yield chunk.filter(chunk.column("is_file")).cast(_ENTRIES)
         for folder in (entry["path"] for entry in chunk.to_pylist() if not entry["is_file"]):
             found = system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
-            entries = [
+            entries = (
                 {"path": info.path.removeprefix(f"{base}/"), "modified_at": info.mtime, "is_file": info.is_file}
                 for info in found
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+            )
+            while some := list(itertools.islice(entries, _ENTRIES_PER_TASK)):
+                yield pa.RecordBatch.from_pylist(some, _ENTRIES)
 
 
 def _read_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
@@ -113,6 +127,16 @@ def _read_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_pylist([{**file, "body": read(file["path"])} for file in files], _DOCUMENTS)
 
 
+def _read_parquet_files(chunks: Iterator[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    system, base = _open(root)
+    for path in itertools.chain.from_iterable(chunk["path"].to_pylist() for chunk in chunks):
+        with pq.ParquetFile(f"{base}/{path}", filesystem=system, coerce_int96_timestamp_unit="us") as file:
+            for rows in file.iter_batches(use_threads=False):
+                stored = dict(zip(rows.schema.names, rows.columns), file_path=pa.repeat(path, len(rows)))
+                columns = [stored.get(field.name, pa.nulls(len(rows))).cast(field.type, safe=False) for field in schema]
+                yield pa.record_batch(columns, schema)
+
+
 def _write_text_files(chunks: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, base = _open(root)
     for chunk in chunks:

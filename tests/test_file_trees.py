@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayer.operators.staging import stage_silver
-from assayer.sources.file_trees import write_documents, write_silver_tree
+from assayer.sources.file_trees import read_silver_tree, write_documents, write_silver_tree
 from assayer.sources.tables import read_table
 from tests.helpers import arrow_table, file_path, frame, march, rows_of, settings, silver_row
 
@@ -42,3 +42,12 @@ def test_silver_files_keep_stored_keys_and_recover_lost_ones(spark, tmp_path):
     staged = stage_silver(read_table(spark, str(tmp_path), "silver_rows"))
     expected = [(file_path(folder, march(1)), stored or folder, march(1)) for folder, stored in stored_ids.items()]
     assert rows_of(staged, "file_path", "coin_id", "as_of_date") == sorted(expected)
+
+
+def test_the_silver_tree_is_read_by_executors_and_only_for_the_wanted_days(spark, tmp_path):
+    rows = [silver_row(coin, march(day)) for coin in "ab" for day in (1, 2)]
+    write_silver_tree(frame(spark, rows, "silver_rows"), str(tmp_path / "tree"))
+    # The damage is made up for the test.
+    (tmp_path / "tree" / file_path("a", march(1))).write_bytes(b"no Parquet")
+    found = read_silver_tree(spark, str(tmp_path / "tree"), [march(2)])
+    assert rows_of(found) == rows[1::2] and not any("coin=" in path for path in found.inputFiles())
