@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,16 @@ send_with_tasks(__name__)
 # A contract is a schema.yml or schema.yaml at any depth of a models folder.
 _CONTRACT_PATH = r"(?s)(^|/)models/(.*/)?schema\.ya?ml\z"
 
+# A file is unreadable if aliases make it this many times as large, or if it nests deeper than this.
+_MAX_GROWTH, _MAX_DEPTH = 100, 900
+_SMALL_FILE = 10_000
+
 
 def read_contract_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``doc_path`` and JSON ``body`` of every contract file under ``root``. Needs PyYAML.
 
-    A file without content gets a blank body. One that is not YAML becomes a JSON string, which the audit
-    reports as unreadable, so that it hides no other file.
+    A file without content gets a blank body. One that cannot be loaded, runaway aliases included, becomes a
+    JSON string, which the audit reports as unreadable, so that it hides no other file.
     """
     if yaml is None:
         raise ImportError("Reading YAML contracts needs PyYAML: install assayer[yaml].")
@@ -40,13 +45,32 @@ def _each_as_json(texts: pd.Series) -> pd.Series:
 
 
 def _as_json(text: str) -> str:
+    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
     try:
-        content = yaml.load(text, getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-        return "" if content is None else json.dumps(_within_json(content), ensure_ascii=False)
-    except (yaml.YAMLError, ValueError, RecursionError):
+        _require_tame(yaml.parse(text, loader), max(len(text), _SMALL_FILE) * _MAX_GROWTH)
+        content = yaml.load(text, loader)
+        return "" if content is None else json.dumps(_within_json(content))
+    except Exception:
+        # On a malformed tagged value, PyYAML's constructors raise whatever their conversion does.
         return json.dumps(text)
 
 
+def _require_tame(events: Iterable[yaml.Event], max_size: int) -> None:
+    """Refuse runaway aliases and nesting before anything is built from them."""
+    size, opened, anchored = 0, [], {}
+    for event in events:
+        if isinstance(event, (yaml.CollectionStartEvent, yaml.ScalarEvent)):
+            opened.append((event.anchor, size))
+            size += 1 + len(getattr(event, "value", ""))
+        if isinstance(event, (yaml.CollectionEndEvent, yaml.ScalarEvent)):
+            anchor, start = opened.pop()
+            anchored[anchor] = size - start
+        if isinstance(event, yaml.AliasEvent):
+            size += anchored.get(event.anchor, math.inf)
+        if size > max_size or len(opened) > _MAX_DEPTH:
+            raise ValueError("The file expands without measure.")
+
+
 def _within_json(value: object) -> object:
     """Turn what only YAML can say, such as dates, infinities and keys that are no strings, into text."""
     if isinstance(value, dict):

@@ -6,10 +6,12 @@ Each command is one Spark application for a scheduler to call. It exits with 1 i
 from __future__ import annotations
 
 import argparse
+import functools
 import importlib
 import logging
 import os
 import sys
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -30,10 +32,11 @@ from assayer.plans.gates import record_audit
 from assayer.plans.repair import repair_gaps
 from assayer.quality import layers
 from assayer.reports import prices
-from assayer.session import build_session, materialize, one_row
+from assayer.session import SMALL_TABLES, build_session, cached, materialize, one_row
 from assayer.sources.fetching import Endpoint, FetchPolicy
 from assayer.sources.file_trees import read_bronze_tree, read_silver_tree, write_documents, write_silver_tree
 from assayer.sources.lake import LAYERS, Lake, LoadResult
+from assayer.sources.lease import LakeBusy, writer_lease
 from assayer.sources.published import open_gold
 from assayer.sources.services import LiveService, RecordedService, Service
 from assayer.sources.versioned import ConcurrentPublish
@@ -41,12 +44,14 @@ from assayer.streaming.audit import watch_silver
 from assayer.streaming.inbox import read_inbox
 from assayer.streaming.loads import bronze_to_silver, gold_upsert
 from assayer.streaming.runs import announce_gold
-from assayer.streaming.service import watch_coins, watch_failures, watch_fetch_health
+from assayer.streaming.service import COIN_STATES, compact_coin_states, watch_coins, watch_failures, watch_fetch_health
 from assayer.streaming.sinks import drain
 
 API_KEY_VARIABLE = "ASSAYER_API_KEY"
 
-_ROWS_SHOWN = 50
+_ROWS_PREVIEWED = 50
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 # Each streaming job, and the tables that it reads.
 _STREAMS = {
@@ -66,13 +71,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("assayer").setLevel(logging.INFO)
     try:
-        args.command(build_session(args.master), args)
-    except (AuditFailed, ConcurrentPublish) as failure:
+        args.command(build_session(args.master, SMALL_TABLES if args.small_tables else None), args)
+    except (AuditFailed, ConcurrentPublish, LakeBusy) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
 
 
+def _as_only_writer(command: Command) -> Command:
+    @functools.wraps(command)
+    def leased(spark: SparkSession, args: argparse.Namespace) -> None:
+        with writer_lease(Lake(spark, args.lake), command.__name__.strip("_")):
+            command(spark, args)
+
+    return leased
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the daily load. Coins that are new to the lake backfill first."""
     summaries = run_daily(
@@ -83,18 +97,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         today=args.today,
         backfill_days=None if args.no_backfill else args.backfill_days,
         run_id=args.run_id,
-        options=LoadOptions(stop_after=args.stop_after),
+        options=LoadOptions(stop_after=args.stop_after, strict=args.strict),
     )
     if summaries is not None:
         _show(summaries.groupBy("run_mode", "outcome", "verdict").count().orderBy("run_mode", "outcome"))
         require(summaries.select("coin_id", "outcome", "failed_checks", succeeded().alias("passed")), "The load")
 
 
+@_as_only_writer
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the days that gold lacks, and add the good ones."""
     _show_load(repair_gaps(Lake(spark, args.lake), _service(spark, args), args.until, _now()))
 
 
+@_as_only_writer
 def _reload_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten some coins and days from bronze again."""
     lake = Lake(spark, args.lake)
@@ -103,6 +119,7 @@ def _reload_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_load(silver.load_silver(lake, objects, requests, _now(), args.strict))
 
 
+@_as_only_writer
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all good bronze objects into silver, and set the others aside."""
     lake = Lake(spark, args.lake)
@@ -110,6 +127,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_load(result._replace(left_out=result.left_out.drop("body")))
 
 
+@_as_only_writer
 def _build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring gold up to date with the coins that pass the silver audit."""
     lake = Lake(spark, args.lake)
@@ -119,6 +137,7 @@ def _build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
         _show_load(gold.load_gold(lake, lake.silver().read(), args.lookback_days, args.strict))
 
 
+@_as_only_writer
 def _refresh_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the changes in silver that are too old for the lookback."""
     lake = Lake(spark, args.lake)
@@ -147,7 +166,7 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that gold has reached the expected day, and list the coins that have not."""
     lake = Lake(spark, args.lake)
     results = materialize(layers.freshness(lake.gold().read(), lake.backfilled_coins().read(), args.expected_day))
-    _show(results.where(~F.col("fresh")))
+    _deliver(results.where(~F.col("fresh")), args.out)
     layers.require_fresh_table(results)
 
 
@@ -167,6 +186,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(prices.price_series(reading.rows), args.out)
 
 
+@_as_only_writer
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a layer with existing data: a tree of one file per key, or Parquet for gold."""
     lake = Lake(spark, args.lake)
@@ -200,8 +220,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a table's many small writes, and list the folders that only old versions use. Deletes nothing."""
-    table = consolidate(Lake(spark, args.lake).table(args.table))
+    """Merge a table's many small writes, and list the folders that no recent version uses. Deletes nothing."""
+    lake = Lake(spark, args.lake)
+    table = compact_coin_states(lake) if args.table == COIN_STATES else consolidate(lake.table(args.table))
     print(*table.expired_folders(args.versions_kept), sep="\n")
 
 
@@ -213,6 +234,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayer", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument("--small-tables", action="store_true", help="tune Spark for up to a few gigabytes")
     commands = parser.add_subparsers(required=True, metavar="command")
     day = date.fromisoformat
 
@@ -230,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--no-backfill", action="store_true", help="load only the logical day, also for new coins")
     argument("--run-id", help="by default one per logical day, so that a repeat resumes")
     argument("--stop-after", metavar="STEP", help="for example gold_prepare, to publish later")
+    argument("--strict", action="store_true", help="stop unless all history of each layer passes its audit")
 
     argument = add("repair", _repair, _lake_argument, _service_arguments)
     argument("--until", type=day, default=_now().date(), help="the last day to fill; by default today")
@@ -254,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--every", metavar="INTERVAL", help='keep running, for example "1 minute"; else stop once caught up')
 
     add("audit", _audit, _lake_argument)("layer", choices=LAYERS)
-    add("freshness", _freshness, _lake_argument)("expected_day", type=day)
+    add("freshness", _freshness, _lake_argument, _out_argument)("expected_day", type=day)
     add("contracts", _contracts, _out_argument)("root", help="a folder with models/ folders at any depth")
     add("report", _report, _out_argument)("location", help="a lake's gold folder, or plain Parquet")
 
@@ -283,7 +306,7 @@ def _lake_argument(parser: argparse.ArgumentParser) -> None:
 
 
 def _out_argument(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--out", help="a new folder for the whole result as Parquet; else the first rows are shown")
+    parser.add_argument("--out", help="a new folder for the result as Parquet; by default in Spark's warehouse")
 
 
 def _coin_arguments(parser: argparse.ArgumentParser) -> None:
@@ -327,18 +350,22 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
 def _show_load(result: LoadResult) -> None:
     table, loaded = result.table, result.batch.read().count()
     print(f"Loaded {loaded} rows; {table.files.root} is at version {table.version}. Left out:")
-    _show(result.left_out)
+    _deliver(result.left_out)
 
 
-def _deliver(rows: DataFrame, out: str | None) -> None:
-    if out:
-        rows.write.parquet(out)
-    else:
-        _show(rows)
+def _deliver(rows: DataFrame, out: str | None = None) -> None:
+    """Store the whole result, preview it, and say how large it is and where."""
+    spark = rows.sparkSession
+    folder = out or f"{spark.conf.get('spark.sql.warehouse.dir')}/results/{uuid.uuid4().hex}"
+    with cached(rows):
+        rows.write.parquet(folder)
+        rows.show(_ROWS_PREVIEWED, truncate=False)
+        print(f"All {rows.count()} rows are in {folder}")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _show(summary: DataFrame) -> None:
+    """Print all of a result whose size does not depend on the data."""
+    summary.show(_ROWS_PREVIEWED, truncate=False)
 
 
 def _now() -> datetime:

@@ -103,9 +103,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require(results: DataFrame, what: str, verdict: str = "passed") -> None:
     """The gate between two steps: raise :class:`AuditFailed` unless every result's verdict is true."""
-    examples = results.where(~F.col(verdict).eqNullSafe(True)).take(_EXAMPLES_SHOWN)
-    if examples:
-        raise AuditFailed(f"{what} failed: " + "; ".join(str(row.asDict()) for row in examples))
+    failed = results.where(~F.col(verdict).eqNullSafe(True))
+    if examples := failed.take(_EXAMPLES_SHOWN):
+        listed = "; ".join(str(row.asDict()) for row in examples)
+        raise AuditFailed(f"{what} failed. {len(examples)} of {failed.count()} failures: {listed}")
 
 
 def _results(suite: Suite) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from assayer.model import LOOKBACK_DAYS
 from assayer.operators.calendar import days_in, newest_day_of
+from assayer.session import cached
 from assayer.sources.versioned import Table
 
 # The day that stands in for the newest day of an empty target.
@@ -70,10 +71,18 @@ def surviving_rows(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return follow_schema(target, batch.schema).join(keys, list(key), "left_anti").select(batch.columns)
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are not stored just so already. Under another schema, that is all of them."""
+    if SchemaChanges.between(stored.schema, rows.schema):
+        return rows
+    new, old = (side.select(F.struct(*rows.columns).alias("row")) for side in (rows, stored))
+    return new.join(old, "row", "left_anti").select("row.*")
+
+
 def upsert(table: Table, batch: Table, key: Sequence[str], sync_schema: bool = False) -> Table:
     """A draft of ``table`` where the staged ``batch`` has replaced the rows of its keys.
 
-    All batch rows come in, repeats included. ``key`` must determine a row's day. Only the parts that lose a
+    All batch rows come in, repeats included. ``key`` must determine a row's day. Only the files that lose a
     row are rewritten, so new keys cost no rewrite at all. With ``sync_schema`` the table follows the batch's
     columns: old files read a new column as null, but a removed or retyped one rewrites them all.
     """
@@ -100,16 +109,22 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Table:
     return table.plus(batch)
 
 
-def merge(table: Table, selection: Table, rows: DataFrame, reduce: Reduce) -> Table:
-    """A draft of ``table`` where ``reduce`` has combined ``rows`` with those of a selection of its parts."""
-    stored_and_new = rows.unionByName(follow_schema(selection.read(), rows.schema))
-    return append(table.minus(selection), reduce(stored_and_new))
+def replace_keys_of(table: Table, rows: DataFrame, key: Sequence[str], replacement: DataFrame) -> Table:
+    """A draft of ``table`` with ``replacement`` in place of the keys of ``rows``. Only their files are rewritten."""
+    outdated = table.only(days_in(rows, table.day_column)).holding(rows, key) if table.parts else table
+    stored = follow_schema(outdated.read(), replacement.schema)
+    survivors = stored.join(rows.select(*key), list(key), "left_anti")
+    return append(table.minus(outdated), replacement.unionByName(survivors))
 
 
-def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str], reduce: Reduce) -> Table:
-    """:func:`merge` with just the parts that hold keys of ``rows``, which are read several times."""
-    same_days = table.only(days_in(rows, table.day_column)) if table.parts else table
-    return merge(table, same_days.holding(rows, key), rows, reduce)
+def keep_best(table: Table, rows: DataFrame, key: Sequence[str], best: Reduce) -> Table:
+    """A draft of ``table`` with the ``best`` of each key's stored and new rows. A row that loses costs no write."""
+    if not table.parts:
+        return append(table, best(rows))
+    same_days = follow_schema(table.read(days_in(rows, table.day_column)), rows.schema)
+    rivals = same_days.join(rows.select(*key).distinct(), list(key), "left_semi")
+    with cached(changed_rows(best(rows.unionByName(rivals)), rivals)) as winners:
+        return replace_keys_of(table, winners, key, winners)
 
 
 def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:
@@ -120,6 +135,6 @@ def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:
 
 def consolidate(table: Table, max_writes: int = 8) -> Table:
     """Rewrite and publish the days that appends have spread over more than ``max_writes`` folders."""
-    writes = Counter(part.day for part in table.parts)
+    writes = Counter(folder.day for folder in {part.folder for part in table.parts})
     scattered = table.only(day for day, count in writes.items() if count > max_writes)
     return append(table.minus(scattered), scattered.read()).publish() if scattered.parts else table

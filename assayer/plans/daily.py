@@ -2,11 +2,12 @@
 
 Coins are judged one by one, so a coin that fails stops there and holds up no other. Every finished step
 leaves a record under ``runs/<run id>``. Calling again with the same run id continues after the last
-record, and a step that was cut off is safe to repeat.
+record, since a step that was cut off is safe to repeat, and then loads the coins that are new or have failed.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Callable
@@ -14,14 +15,16 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assayer.model import BACKFILL_DAYS, BATCH_SIZE, FACT_COLUMNS, KEY, LOOKBACK_DAYS
 from assayer.operators.checks import Suite, failed_checks, tally
-from assayer.operators.staging import AUDIT_FIELDS, LOAD_FIELDS, with_filed_key, with_ingest_time, with_snapshot
+from assayer.operators.ordering import last_per_key
+from assayer.operators.staging import LOAD_FIELDS, with_filed_key, with_ingest_time, with_snapshot
 from assayer.operators.worklist import planned_days, with_plan
 from assayer.plans.bronze import land
+from assayer.plans.gates import require_sound_layer
 from assayer.plans.gold import prepare_increment
 from assayer.plans.run_log import log_once, mark_backfilled, with_backfill_state
 from assayer.plans.silver import replace_keys
@@ -29,11 +32,15 @@ from assayer.quality import suites
 from assayer.quality.completeness import stored_completeness
 from assayer.sources.files import Files
 from assayer.sources.lake import Lake
+from assayer.sources.lease import writer_lease
 from assayer.sources.services import Service
 from assayer.sources.versioned import Table
 
 _logger = logging.getLogger(__name__)
 
+_PLAN = ["coin_id", "run_mode", "newest_day", "day_count"]
+_RETRY = ".retry-"
+
 # A step may return facts to keep in its progress record.
 _Step = Callable[[], dict | None]
 
@@ -45,6 +52,7 @@ class LoadOptions:
     One step fetches and lands ``batches_per_step`` batches of every coin. Fewer lose less work in a crash,
     and more need fewer jobs. ``stop_after`` ends the call after the named step: ``ingest_0``, ``ingest_1``
     and so on, ``bronze_audit``, ``silver_write``, ``silver_audit``, ``gold_prepare`` or ``gold_publish``.
+    With ``strict``, all history of each layer must pass its audit too, or the whole load raises there.
     """
 
     batch_size: int = BATCH_SIZE
@@ -52,6 +60,7 @@ class LoadOptions:
     lookback_days: int = LOOKBACK_DAYS
     now: datetime | None = None
     stop_after: str | None = None
+    strict: bool = False
 
 
 def run_daily(
@@ -66,17 +75,21 @@ def run_daily(
 ) -> DataFrame | None:
     """Load the logical day for the coins that are backfilled, and ``backfill_days`` of history for the rest.
 
-    With ``backfill_days=None`` every coin loads the logical day alone. A day has one run by default; pass a
-    new ``run_id`` to load it afresh. Returns what :func:`run_load` does.
+    With ``backfill_days=None`` every coin loads the logical day alone. A day has one run by default, so a
+    repeat loads only what is new or has failed; pass a new ``run_id`` to load all afresh. Returns what
+    :func:`run_load` does.
     """
+    run_id = run_id or f"scheduled-{logical_day}"
+    # A flag that this very run has set must not turn its repeat into another request.
+    own_backfills = _logged(lake, logical_day, run_id).where((F.col("run_mode") == "backfill") & succeeded())
     plans = with_plan(
-        with_backfill_state(lake, coins.select("coin_id").distinct()),
+        with_backfill_state(lake, coins.select("coin_id").distinct(), ignoring=own_backfills),
         backfill=~F.col("backfill_complete") & F.lit(backfill_days is not None),
         logical_day=F.lit(logical_day),
         today=F.lit(today),
         backfill_days=F.lit(backfill_days or 0),
     )
-    return run_load(lake, plans, service, logical_day, run_id or f"scheduled-{logical_day}", options)
+    return run_load(lake, plans, service, logical_day, run_id, options)
 
 
 def run_load(
@@ -87,21 +100,32 @@ def run_load(
     run_id: str,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame | None:
-    """Start or resume the load of one plan per coin.
+    """Load one plan per coin, as the lake's only writer.
+
+    An attempt of this run that was cut off is finished first. The plans that no attempt has carried out, because
+    they are new or failed before this call, then make a further attempt, logged as ``<run id>.retry-<n>``.
 
-    Returns one summary per coin, whose ``outcome`` is ``fetch_failed``, ``bronze_rejected``,
+    Returns the latest summary of each requested coin, whose ``outcome`` is ``fetch_failed``, ``bronze_rejected``,
     ``silver_rejected`` or ``published``, or ``None`` if ``options.stop_after`` ended the call first.
     """
-    load = _Load(lake, service, logical_day, run_id, options)
-    load.run_once("plan", partial(load.store_plans, plans))
-    steps = load.steps()
-    if options.stop_after not in (None, *steps):
-        raise ValueError(f"Cannot stop after {options.stop_after}; the steps are {', '.join(steps)}")
-    for name, step in steps.items():
-        load.run_once(name, step)
-        if name == options.stop_after:
-            return None
-    return load.summaries()
+    due, summaries = plans.select(_PLAN), []
+    with writer_lease(lake, run_id):
+        for retry in itertools.count():
+            load = _Load(lake, service, logical_day, f"{run_id}{_RETRY}{retry}" if retry else run_id, options)
+            is_new, was_finished = not load.has_done("plan"), load.has_done("flags")
+            if retry and is_new and due.isEmpty():
+                break
+            if not was_finished and not load.run(due):
+                return None
+            summaries.append(load.summaries().withColumn("retry", F.lit(retry)))
+            if is_new:
+                break
+            settled = load.summaries().where(succeeded() | F.lit(not was_finished))
+            due = due.subtract(load.result("plans").join(settled, "coin_id", "left_semi"))
+    if not retry:
+        return load.summaries()
+    latest = last_per_key(reduce(DataFrame.union, summaries), ["coin_id"], ["retry"])
+    return latest.join(plans, "coin_id", "left_semi").select(lake.run_log().schema.names)
 
 
 def succeeded() -> Column:
@@ -109,8 +133,14 @@ def succeeded() -> Column:
     return (F.col("outcome") == "published") & (F.col("verdict") == "ok")
 
 
+def _logged(lake: Lake, logical_day: date, run_id: str) -> DataFrame:
+    """The summaries of all attempts of a run."""
+    own = (F.col("run_id") == run_id) | F.col("run_id").startswith(run_id + _RETRY)
+    return lake.run_log().read([logical_day]).where(own)
+
+
 class _Load:
-    """The steps of one run. They share nothing but what they store."""
+    """The steps of one attempt. They share nothing but what they store."""
 
     def __init__(self, lake: Lake, service: Service, logical_day: date, run_id: str, options: LoadOptions):
         self.lake, self.service, self.logical_day, self.run_id = lake, service, logical_day, run_id
@@ -119,49 +149,90 @@ class _Load:
         self.results = Lake(lake.spark, f"{lake.root}/runs/{run_id}")
         self.progress = Files(lake.spark, f"{self.results.root}/progress")
 
-    def steps(self) -> dict[str, _Step]:
+    def run(self, plans: DataFrame) -> bool:
+        """Take the steps that are still due, with ``plans`` unless it has stored some. Say whether it got through."""
+        self._run_once("plan", partial(self._store_plans, plans))
+        steps = self._steps()
+        if self.options.stop_after not in (None, *steps):
+            raise ValueError(f"Cannot stop after {self.options.stop_after}; the steps are {', '.join(steps)}")
+        for name, step in steps.items():
+            self._run_once(name, step)
+            if name == self.options.stop_after:
+                return False
+        return True
+
+    def has_done(self, step: str) -> bool:
+        return self.progress.exists(step)
+
+    def result(self, name: str) -> DataFrame:
+        return self.results.table(name).read()
+
+    def summaries(self) -> DataFrame:
+        return self.lake.run_log().read([self.logical_day]).where(F.col("run_id") == self.run_id)
+
+    def _steps(self) -> dict[str, _Step]:
         return {
             **{f"ingest_{number}": partial(self._ingest, number) for number in self._ingest_steps},
+            "flatten": self._flatten,
             "bronze_audit": self._audit_bronze,
+            **self._gate("bronze", self.lake.bronze),
             "silver_write": self._write_silver,
             "silver_audit": self._audit_silver,
+            **self._gate("silver", self.lake.silver),
             "gold_prepare": lambda: {"base_version": self._gold_draft().version},
+            **self._gate("gold", self._gold_draft),
             "gold_publish": lambda: {"version": self._gold_draft().publish().version},
             "completeness": self._log_completeness,
             "flags": self._set_flags,
         }
 
-    def run_once(self, name: str, step: _Step) -> None:
-        if not self.progress.exists(name):
+    def _gate(self, layer: str, table: Callable[[], Table]) -> dict[str, _Step]:
+        if not self.options.strict:
+            return {}
+        return {f"{layer}_gate": lambda: require_sound_layer(self.lake, layer, table().read())}
+
+    def _run_once(self, name: str, step: _Step) -> None:
+        if not self.has_done(name):
             _logger.info("Run %s: %s", self.run_id, name)
             self.progress.create_record(name, step() or {})
 
-    def summaries(self) -> DataFrame:
-        return self.lake.run_log().read([self.logical_day]).where(F.col("run_id") == self.run_id)
-
-    def store_plans(self, plans: DataFrame) -> dict:
+    def _store_plans(self, plans: DataFrame) -> dict:
         """Fix the plan, so that a restart neither sees newer flags nor cuts other batches."""
-        stored = self.results.save("plans", plans.select("coin_id", "run_mode", "newest_day", "day_count"))
-        (longest,) = stored.agg(F.max("day_count")).first()
-        days_per_step = self.options.batch_size * self.options.batches_per_step
+        extent = Observation()
+        observed = plans.observe(
+            extent,
+            F.max("day_count").alias("longest"),
+            F.min(F.date_sub("newest_day", F.col("day_count") - 1)).alias("first_day"),
+            F.max("newest_day").alias("last_day"),
+        )
+        self.results.save("plans", observed)
+        measured, days_per_step = extent.get, self.options.batch_size * self.options.batches_per_step
         return {
             "batch_size": self.options.batch_size,
             "days_per_step": days_per_step,
-            "ingest_steps": math.ceil((longest or 1) / days_per_step),
+            "ingest_steps": math.ceil((measured.get("longest") or 1) / days_per_step),
+            "days": [(measured.get(end) or self.logical_day).isoformat() for end in ("first_day", "last_day")],
+            "started_at": self.now.isoformat(),
         }
 
     def _ingest(self, number: int) -> dict:
         answers = self.results.table(f"answers_{number}")
         if not answers.version:
-            worklist = planned_days(self._result("plans"), self._settings["batch_size"])
+            worklist = planned_days(self.result("plans"), self._settings["batch_size"])
             due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
             answers = answers.stage(self.service.fetch(due.select(*KEY, "batch_no"))).publish()
         return land(self.lake, answers.read(), self.now).batch.describe()
 
+    def _flatten(self) -> None:
+        """Parse what this run has landed, once for audit and silver. Older objects hide no failed fetch."""
+        bronze = self.lake.bronze()
+        batches = [bronze.restore(self.progress.read_record(f"ingest_{number}")) for number in self._ingest_steps]
+        objects = with_filed_key(reduce(Table.plus, batches).read())
+        self.results.save("flattened", with_snapshot(objects, LOAD_FIELDS).drop("body"))
+
     def _audit_bronze(self) -> None:
-        # Only this run's objects count: one left by an earlier run must not make up for a failed fetch.
-        rows = with_ingest_time(with_snapshot(self._landed_objects, AUDIT_FIELDS), self.now)
-        coins = self._result("plans").join(_findings(rows, suites.BRONZE), "coin_id", "left")
+        rows = with_ingest_time(self.result("flattened"), self.now).withColumn("has_payload", F.isnotnull("payload"))
+        coins = self.result("plans").join(_findings(rows, suites.BRONZE), "coin_id", "left")
         answered = F.zeroifnull("row_count")
         verdict = {
             "answered_days": answered,
@@ -171,12 +242,12 @@ class _Load:
         self.results.save("bronze_audit", coins.withColumns(verdict).drop("row_count", "found"))
 
     def _write_silver(self) -> dict:
-        objects = self._of_passed_coins(self._landed_objects, "bronze_audit")
-        _, batch = replace_keys(self.lake, with_ingest_time(with_snapshot(objects, LOAD_FIELDS), self.now))
+        rows = self._of_passed_coins(self.result("flattened"), "bronze_audit")
+        _, batch = replace_keys(self.lake, with_ingest_time(rows, self.now))
         return batch.describe()
 
     def _audit_silver(self) -> None:
-        coins = self._result("bronze_audit").join(_findings(self._written_silver, suites.SILVER), "coin_id", "left")
+        coins = self.result("bronze_audit").join(_findings(self._written_silver, suites.SILVER), "coin_id", "left")
         verdict = {
             "failed_checks": F.coalesce("found", "failed_checks"),
             "stopped": F.when(F.size("found") > 0, "silver_rejected").otherwise(coins.stopped),
@@ -194,8 +265,9 @@ class _Load:
         return gold.restore(self.progress.read_record(record))
 
     def _log_completeness(self) -> None:
-        coins = self._result("silver_audit")
-        summaries = stored_completeness(coins, "coin_id", self._landed_objects, self._written_silver).withColumns(
+        bronze = self._published_since_start(self.lake.bronze(), "landed_at")
+        silver = self._published_since_start(self.lake.silver(), "ingested_at")
+        summaries = stored_completeness(self.result("silver_audit"), "coin_id", bronze, silver).withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "logical_date": F.lit(self.logical_day),
@@ -218,19 +290,15 @@ class _Load:
     def _ingest_steps(self) -> range:
         return range(self._settings["ingest_steps"])
 
-    def _result(self, name: str) -> DataFrame:
-        return self.results.table(name).read()
+    def _published_since_start(self, layer: Table, written_at: str) -> DataFrame:
+        """What readers of a layer find on the planned days, without what older runs had left there."""
+        first, last = map(date.fromisoformat, self._settings["days"])
+        planned = layer.read(day for day in layer.days if day and first <= day <= last)
+        return planned.where(F.col(written_at) >= datetime.fromisoformat(self._settings["started_at"]))
 
     def _of_passed_coins(self, rows: DataFrame, audit_name: str) -> DataFrame:
         # Stopped coins are usually few, so they make the cheaper side of the join.
-        return rows.join(self._result(audit_name).dropna(subset="stopped"), "coin_id", "left_anti")
-
-    @cached_property
-    def _landed_objects(self) -> DataFrame:
-        """The objects that this run stored in bronze. Reading them opens no other run's files."""
-        bronze = self.lake.bronze()
-        batches = [bronze.restore(self.progress.read_record(f"ingest_{number}")) for number in self._ingest_steps]
-        return with_filed_key(reduce(Table.plus, batches).read())
+        return rows.join(self.result(audit_name).dropna(subset="stopped"), "coin_id", "left_anti")
 
     @cached_property
     def _written_silver(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from assayer.plans import bronze, gold, silver
 from assayer.plans.daily import LoadOptions, run_daily, run_load
 from assayer.plans.repair import repair_gaps
 from assayer.plans.run_log import mark_backfilled, with_backfill_state
+from assayer.session import materialize
 from assayer.sources.lake import Lake
+from assayer.sources.lease import LakeBusy, writer_lease
 from assayer.sources.services import RecordedService
 from assayer.sources.tables import RUN_TIME, TODAY, read_table, read_tables
-from assayer.sources.versioned import ConcurrentPublish, Table
+from assayer.sources.versioned import Table
 
 
 def daily_load(spark: SparkSession, data_dir: str, logical_day: date = TODAY, today: date = TODAY) -> DataFrame:
@@ -139,7 +142,9 @@ def silver_load(
     coins, objects, rows = read_tables(spark, data_dir, "coins", "bronze_objects", "silver_rows")
     lake = Lake.in_scratch(spark)
     silver.import_silver(lake, rows)
-    result = silver.load_silver(lake, objects, planned_days(plan_range(coins, first_day, last_day)), RUN_TIME)
+    requests = planned_days(plan_range(coins, first_day, last_day))
+    requested = bronze.requested_days(bronze.import_bronze(lake, objects), requests)
+    result = silver.load_silver(lake, requested, requests, RUN_TIME)
     stored = result.table.read_marking(result.batch, "reloaded")
     return stored.select(*KEY, "ingested_at", *METRICS, "payload", "reloaded")
 
@@ -195,18 +200,24 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see when two runs race to publish the same increment.
+    """What a report sees while two runs start at once to publish the same increment.
 
-    Gives, per published ``version`` and day, the rows and coins that a reader of that version finds, and how
-    many runs published it. Version 1 was opened before the race and is read after it.
+    The run that gets the lake's lease writes, and the other is refused before it stages anything. Meanwhile the
+    report keeps opening gold and reads each version that it meets. Gives, per ``version`` and day, the rows and
+    coins that it found, and how many runs published that version.
     """
-    lake = _lake_with_gold(spark, data_dir)
-    before = lake.gold()
-    facts, _ = gold.screen_silver(lake, read_table(spark, data_dir, "silver_rows"))
-    drafts = [gold.prepare_increment(lake.gold(), facts)[0] for _ in range(2)]
-    with ThreadPoolExecutor(len(drafts)) as runs:
-        winners = sum(runs.map(_try_publish, drafts))
-    return _day_counts(before, publishers=1).union(_day_counts(lake.gold(), publishers=winners))
+    lake, rows = _lake_with_gold(spark, data_dir), read_table(spark, data_dir, "silver_rows")
+    opened, readings = lake.gold(), {}
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(_load_unless_busy, lake, rows, name) for name in ("first", "second")]
+        running = True
+        while running or opened.version not in readings:
+            if opened.version not in readings:
+                readings[opened.version] = materialize(_day_counts(opened))
+            running = bool(wait(runs, timeout=0.2).not_done)
+            opened = lake.gold()
+    publishers = F.when(F.col("version") == 1, 1).otherwise(sum(run.result() for run in runs))
+    return reduce(DataFrame.union, readings.values()).withColumn("publishers", publishers)
 
 
 def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
@@ -215,17 +226,16 @@ def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _try_publish(draft: Table) -> bool:
+def _load_unless_busy(lake: Lake, rows: DataFrame, run_id: str) -> bool:
     try:
-        draft.publish()
-    except ConcurrentPublish:
+        with writer_lease(lake, run_id):
+            gold.load_gold(lake, rows)
+    except LakeBusy:
         return False
     return True
 
 
-def _day_counts(table: Table, publishers: int) -> DataFrame:
+def _day_counts(table: Table) -> DataFrame:
     return table.read().groupBy(F.lit(table.version).alias("version"), "as_of_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("coin_id").alias("coin_count"),
-        F.lit(publishers).alias("publishers"),
+        F.count("*").alias("row_count"), F.count_distinct("coin_id").alias("coin_count")
     )

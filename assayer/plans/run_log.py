@@ -21,7 +21,9 @@ def mark_backfilled(lake: Lake, coins: DataFrame) -> None:
     append(flags, coins.select("coin_id").subtract(flags.read())).publish()
 
 
-def with_backfill_state(lake: Lake, rows: DataFrame) -> DataFrame:
-    """Add ``backfill_complete``, the stored flag of each row's coin."""
-    flags = lake.backfilled_coins().read().withColumn("backfill_complete", F.lit(True))
+def with_backfill_state(lake: Lake, rows: DataFrame, ignoring: DataFrame | None = None) -> DataFrame:
+    """Add ``backfill_complete``, the stored flag of each row's coin; false for the coins in ``ignoring``."""
+    coins = lake.backfilled_coins().read()
+    coins = coins if ignoring is None else coins.join(ignoring, "coin_id", "left_anti")
+    flags = coins.withColumn("backfill_complete", F.lit(True))
     return rows.join(flags, "coin_id", "left").fillna({"backfill_complete": False})

@@ -15,7 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_STARTUP_SETTINGS = {
+# What results depend on: RFC 8259 allows a member name to repeat, and the last value counts.
+_REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A load is many short jobs: skip recording a call site per column, and keep their generated code.
@@ -23,9 +26,7 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_DEFAULTS = {
-    # RFC 8259 allows a member name to repeat; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+_TUNING = {
     # The planner judges size by compressed files and ignores explode. Beyond a small margin, a join side
     # is broadcast only once its real size has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
@@ -40,8 +41,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_LOCAL_DEFAULTS = {
-    # A local disk lists a few years of day folders faster than a listing job can start.
+# Settings to pass to build_session for tables of up to a few gigabytes. They change no result.
+SMALL_TABLES = {
+    "spark.sql.shuffle.partitions": "8",
+    # A few years of day folders are listed faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
     # Small shuffles stay spread over the cores, which matters when they feed many day files.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -56,32 +59,25 @@ _LOCAL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("assayer").config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    return configure((builder.master(master) if master else builder).getOrCreate())
+    """Start or join a session with the library's tuning. Without ``master``, that of ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("assayer").config(map={**_AT_STARTUP, **(settings or {})})
+    return _fill_in((builder.master(master) if master else builder).getOrCreate(), _REQUIRED | _TUNING)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Fill in the library's SQL settings. Whatever the session has set itself stays as it is."""
-    defaults = dict(_DEFAULTS)
-    if _is_local(spark):
-        defaults |= _LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(max(spark.sparkContext.defaultParallelism, 8))
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    """Give any session the one setting that results depend on, unless it has its own. Nothing is tuned."""
+    return _fill_in(spark, _REQUIRED)
 
 
 @contextmanager
 def few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """On one machine, let streams that start here keep at most one state store per core.
+    """Let short-lived streams that start here keep at most one state store per core.
 
     Unlike batch partitions, these are never merged, and each one commits files in every batch.
     """
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(configured, cores) if _is_local(spark) else configured)
+    spark.conf.set(setting, min(configured, cores))
     try:
         yield
     finally:
@@ -94,18 +90,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{(shared or _own_checkpoint_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame, session: SparkSession | None = None, options: Mapping[str, object] | None = None
-) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back, by default in their own session.
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back.
 
     The result has no lineage and outlives any executor, and the optimizer knows its true size.
     ``options`` go to the Parquet writer.
     """
-    session = session or rows.sparkSession
-    folder = scratch_folder(session, "rows")
+    folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.options(**(options or {})).parquet(folder)
-    return session.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -115,6 +108,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get.get("measure")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A DataFrame of one row of constants."""
     return spark.range(0, 1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
@@ -125,12 +127,15 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def _own_checkpoint_folder(spark: SparkSession) -> str:
-    if not _is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="assayer-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 
 from pyspark.sql import SparkSession
 
-_RECORD_FILE = "record.json"
+RECORD_FILE = "record.json"
 
 
 class Files:
@@ -29,6 +30,21 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def modified_at(self, path: str) -> int:
+        """When a file or folder was last changed, in milliseconds of the file system's clock."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
+    def last_number(self, folder: str) -> int:
+        """The highest of the records numbered from 1 without gaps, or 0. A few probes find it among any number."""
+
+        def is_missing(number: int) -> bool:
+            return not self.exists(f"{folder}/{number}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if they are missing."""
         self._system.mkdirs(self._path(folder))
@@ -41,7 +57,7 @@ class Files:
 
     def read_record(self, name: str) -> dict:
         """Read a record that :meth:`create_record` stored."""
-        stream = self._system.open(self._path(f"{name}/{_RECORD_FILE}"))
+        stream = self._system.open(self._path(f"{name}/{RECORD_FILE}"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -55,7 +71,7 @@ class Files:
         """
         token = uuid.uuid4().hex
         pending = f"_pending/{token}"
-        stream = self._system.create(self._path(f"{pending}/{_RECORD_FILE}"), False)
+        stream = self._system.create(self._path(f"{pending}/{RECORD_FILE}"), False)
         try:
             stream.write(json.dumps({**content, "token": token}).encode())
         finally:

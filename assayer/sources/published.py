@@ -32,7 +32,9 @@ def open_gold(spark: SparkSession, location: str) -> Reading:
         if not files.exists():
             return Reading("missing")
         rows = Table.open(spark, location).read() if files.exists(VERSIONS) else spark.read.parquet(files.root)
-        row_count, newest_day = rows.agg(F.count("*"), F.max("as_of_date")).first()
+        # Counting every column decodes every page, so no damage waits for the report to meet it.
+        decoded = [F.count(rows[place]) for place in range(len(rows.columns))]
+        row_count, newest_day, *_ = rows.agg(F.count("*"), F.max("as_of_date"), *decoded).first()
     except (PySparkException, Py4JJavaError, ValueError, KeyError) as error:
         return Reading("unreadable", error=str(error))
     return Reading("ok" if row_count else "empty", rows, row_count, newest_day)

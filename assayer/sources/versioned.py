@@ -13,7 +13,7 @@ writes, not with the rows.
 
 from __future__ import annotations
 
-import bisect
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from assayer.session import one_row
-from assayer.sources.files import Files
+from assayer.sources.files import RECORD_FILE, Files
 
 VERSIONS = "versions"
 _WRITE_ID = "write_id"
@@ -39,10 +39,18 @@ class ConcurrentPublish(RuntimeError):
 
 
 class Part(NamedTuple):
-    """The folder that holds one day of one write. Rows without a day, and unpartitioned ones, have day None."""
+    """The folder that holds one day of one write, or one ``file`` in it once another has been replaced.
+
+    Rows without a day, and unpartitioned ones, have day None.
+    """
 
     write_id: str
     day: Day
+    file: str = ""
+
+    @property
+    def folder(self) -> Part:
+        return self._replace(file="")
 
 
 @dataclass(frozen=True)
@@ -64,7 +72,7 @@ class Table:
     def open(cls, spark: SparkSession, root: str, schema: str = "", day_column: str | None = None) -> Table:
         """The newest published version. Before the first, an empty table of the given shape."""
         files = Files(spark, root)
-        newest = _newest_version(files)
+        newest = files.last_number(VERSIONS)
         shape = StructType.fromDDL(schema) if schema and not newest else StructType()
         table = cls(spark, files, shape, day_column)
         return table.at_version(newest) if newest else table
@@ -98,11 +106,12 @@ class Table:
         return replace(self, parts=frozenset(part for part in self.parts if part.day in wanted))
 
     def holding(self, rows: DataFrame, key: Sequence[str]) -> Table:
-        """The parts that hold any key of ``rows``, found by a scan of the key columns alone."""
+        """The files that hold any key of ``rows``, found by a scan of the key columns alone."""
         if not self.parts:
             return self
         keys = rows.select(*key).distinct()
-        hits = self._scan().join(keys, list(key), "left_semi").select(_WRITE_ID, self.day_column or F.lit(None))
+        part = F.struct(_WRITE_ID, self.day_column or F.lit(None), "_metadata.file_name").alias("part")
+        hits = self._scan().select(*key, part).join(keys, list(key), "left_semi").select("part.*")
         return replace(self, parts=frozenset(Part(*hit) for hit in hits.distinct().collect()))
 
     def stage(self, rows: DataFrame) -> Table:
@@ -111,14 +120,12 @@ class Table:
         folder = f"data/{_WRITE_ID}={write_id}"
         if self.day_column is None:
             rows.write.parquet(f"{self.files.root}/{folder}")
-            days = [None]
         else:
             # Rebalancing merges small days and splits large ones, so no task writes a hot day alone.
             by_day = rows.hint("rebalance", self.day_column)
             clustered = by_day.sortWithinPartitions(self.day_column, rows.columns[0])
             clustered.write.partitionBy(self.day_column).parquet(f"{self.files.root}/{folder}")
-            days = [_parse_day(name.partition("=")[2]) for name in self.files.names_in(folder)]
-        return replace(self, schema=rows.schema.toNullable(), parts=frozenset(Part(write_id, day) for day in days))
+        return replace(self, schema=rows.schema.toNullable(), parts=self._folders_of(write_id))
 
     def plus(self, batch: Table) -> Table:
         """A draft with this table's parts and those of a staged batch, under the batch's schema."""
@@ -126,7 +133,9 @@ class Table:
 
     def minus(self, selection: Table) -> Table:
         """A draft without the parts of a selection."""
-        return replace(self, parts=self.parts - selection.parts)
+        opened = self.parts & {part.folder for part in selection.parts if part.file}
+        files = {part._replace(file=name) for part in opened for name in self.files.names_in(self._relative_path(part))}
+        return replace(self, parts=(self.parts - opened | files) - selection.parts)
 
     def publish(self, **notes: object) -> Table:
         """Make this draft the next version, in one step, or raise :class:`ConcurrentPublish`."""
@@ -136,20 +145,25 @@ class Table:
         return published
 
     def expired_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that only versions before the newest ``versions_kept`` use.
+        """The data folders, abandoned drafts included, that the newest ``versions_kept`` versions do not use.
 
-        Nothing is deleted here: hand the list to whatever applies the lake's retention policy.
+        What was written after the oldest of these may be a draft in progress, and is not listed. Nothing is
+        deleted here: hand the list to whatever applies the lake's retention policy.
         """
-        folders = [self.at_version(number)._folders() for number in range(self.version, 0, -1)]
-        kept = max(versions_kept, 1)
-        return sorted(set().union(*folders[kept:]).difference(*folders[:kept]))
+        if not self.version:
+            return []
+        kept = range(max(self.version - max(versions_kept, 1), 0) + 1, self.version + 1)
+        used = {part.folder for number in kept for part in self.at_version(number).parts}
+        kept_since = self.files.modified_at(f"{VERSIONS}/{kept[0]}/{RECORD_FILE}")
+        writes = [name for name in self.files.names_in("data") if self._written_at(name) <= kept_since]
+        return self._paths(set().union(*(self._folders_of(name.partition("=")[2]) for name in writes)) - used)
 
     def describe(self) -> dict:
         """This state as a JSON record, which lets a draft outlive the job that staged it."""
         return {
             "schema": self.schema.jsonValue(),
             "day_column": self.day_column,
-            "parts": sorted((write_id, _day_name(day)) for write_id, day in self.parts),
+            "parts": sorted((write_id, _day_name(day), file) for write_id, day, file in self.parts),
             "notes": dict(self.notes),
         }
 
@@ -159,34 +173,34 @@ class Table:
             self,
             schema=StructType.fromJson(record["schema"]),
             day_column=record["day_column"],
-            parts=frozenset(Part(write_id, _parse_day(day)) for write_id, day in record["parts"]),
+            parts=frozenset(Part(write_id, _parse_day(day), *file) for write_id, day, *file in record["parts"]),
             notes=record["notes"],
         )
 
-    def _folders(self) -> list[str]:
-        return sorted(
-            f"{self.files.root}/data/{_WRITE_ID}={write_id}/"
-            + (f"{self.day_column}={_day_name(day)}/" if self.day_column else "")
-            for write_id, day in self.parts
-        )
+    def _written_at(self, write: str) -> float:
+        """When a write was completed. One that is not may still be running."""
+        marker = f"data/{write}/_SUCCESS"
+        return self.files.modified_at(marker) if self.files.exists(marker) else math.inf
+
+    def _folders_of(self, write_id: str) -> frozenset[Part]:
+        if self.day_column is None:
+            return frozenset([Part(write_id, None)])
+        names = self.files.names_in(f"data/{_WRITE_ID}={write_id}")
+        return frozenset(Part(write_id, _parse_day(name.partition("=")[2])) for name in names)
+
+    def _relative_path(self, part: Part) -> str:
+        day_folder = f"{self.day_column}={_day_name(part.day)}/" if self.day_column else ""
+        return f"data/{_WRITE_ID}={part.write_id}/{day_folder}{part.file}"
+
+    def _paths(self, parts: Iterable[Part]) -> list[str]:
+        return sorted(f"{self.files.root}/{self._relative_path(part)}" for part in parts)
 
     def _scan(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
         if not self.parts:
             return one_row(self.spark, row=F.lit(None).cast(schema)).select("row.*").where(F.lit(False))
-        return self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data").parquet(*self._folders())
-
-
-def _newest_version(files: Files) -> int:
-    """Versions have no gaps, so a few probes find the last of however many a stream has published."""
-
-    def is_missing(number: int) -> bool:
-        return not files.exists(f"{VERSIONS}/{number}")
-
-    beyond = 1
-    while not is_missing(beyond):
-        beyond *= 2
-    return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.files.root}/data")
+        return reader.parquet(*self._paths(self.parts))
 
 
 def _day_name(day: Day) -> str:

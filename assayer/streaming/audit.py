@@ -6,40 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from assayer.functions.predicates import any_null
 from assayer.model import FACT_COLUMNS, KEY
 from assayer.operators.calendar import days_in
-from assayer.operators.checks import failed_checks, key_tallies, sum_tallies
-from assayer.operators.incremental import merge, replace_rows
+from assayer.operators.checks import failed_checks, tally
+from assayer.operators.incremental import append_new
 from assayer.operators.staging import stage_silver
 from assayer.quality.suites import SILVER_DAY
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 from assayer.streaming.sinks import MicroBatch, into_lake
 
-_COUNTS = "row_count bigint, null_rows bigint, negative_prices bigint"
+_COUNTS = ["row_count", "null_rows", "negative_prices"]
 
 
 def watch_silver(lake: Lake, silver: DataFrame) -> DataStreamWriter:
-    """Keep each day's audit verdict current. Counts are kept per key, which catches repeats across batches."""
+    """Keep each day's audit verdict current.
+
+    The state store knows which keys have been seen, so a batch only adds its own counts to the days' rows, and
+    the keys that it repeats to ``silver_repeated_keys``.
+    """
 
     def apply(batch: MicroBatch) -> None:
-        days, new = days_in(batch.rows, "as_of_date"), key_tallies(batch.rows, SILVER_DAY)
-        tallies = batch.apply_once(_key_tallies(lake), lambda table: merge(table, table.only(days), new, _add_up))
-        counts = sum_tallies(tallies.read(days), SILVER_DAY, ["as_of_date"])
-        verdicts = counts.withColumn("passed", F.size(failed_checks(SILVER_DAY)) == 0)
-        batch.apply_once(day_verdicts(lake), lambda table: replace_rows(table, verdicts, "as_of_date"))
+        rows = batch.rows.where(~F.col("sighting"))
+        beyond_first = F.sum(F.when(F.col("sighting"), -1).otherwise(1)).alias("repeats")
+        keys = batch.rows.where(~any_null(KEY)).groupBy(KEY).agg(beyond_first).where("repeats > 0").select(KEY)
+        repeated = batch.apply_once(_repeated_keys(lake), lambda table: append_new(table, keys, KEY))
+        totals = repeated.read(days_in(rows, "as_of_date")).groupBy("as_of_date").count()
+        changes = [tally(rows, SILVER_DAY, ["as_of_date"]), totals.withColumnRenamed("count", "repeated_keys")]
+        batch.apply_once(day_verdicts(lake), lambda table: table.stage(_verdicts(table.read(), *changes)))
 
-    return into_lake(stage_silver(silver).select(FACT_COLUMNS), lake, "silver_audit", apply)
+    facts = stage_silver(silver).select(FACT_COLUMNS)
+    first_sightings = facts.select(*KEY, F.lit(True).alias("sighting")).dropDuplicates(KEY)
+    both = facts.withColumn("sighting", F.lit(False)).unionByName(first_sightings, allowMissingColumns=True)
+    return into_lake(both, lake, "silver_audit", apply)
 
 
 def day_verdicts(lake: Lake) -> Table:
     """What :func:`watch_silver` keeps: one verdict per day."""
-    return lake.table("silver_day_verdicts", f"as_of_date date, {_COUNTS}, repeated_keys bigint, passed boolean")
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return lake.table("silver_day_verdicts", f"as_of_date date, {counts}, repeated_keys bigint, passed boolean")
 
 
-def _key_tallies(lake: Lake) -> Table:
-    return lake.table("silver_key_tallies", f"coin_id string, as_of_date date, {_COUNTS}", "as_of_date")
+def _repeated_keys(lake: Lake) -> Table:
+    return lake.table("silver_repeated_keys", "coin_id string, as_of_date date", "as_of_date")
 
 
-def _add_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(KEY).agg(*[F.sum(name).alias(name) for name in tallies.columns if name not in KEY])
+def _verdicts(days: DataFrame, *changes: DataFrame) -> DataFrame:
+    """Row counts add up. Repeated keys only grow, so their highest count is the current one."""
+    for change in changes:
+        days = days.unionByName(change, allowMissingColumns=True)
+    counts = days.groupBy("as_of_date").agg(
+        *[F.sum(name).alias(name) for name in _COUNTS], F.max("repeated_keys").alias("repeated_keys")
+    )
+    return counts.withColumn("passed", F.size(failed_checks(SILVER_DAY)) == 0)

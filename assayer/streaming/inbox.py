@@ -14,17 +14,6 @@ from assayer.sources.schemas import SCHEMAS
 from assayer.sources.tables import read_table
 from assayer.streaming.sinks import drain
 
-# The time by which each table is replayed.
-_EVENT_TIMES = {
-    "api_responses": "received_at",
-    "bronze_objects": "landed_at",
-    "silver_rows": "ingested_at",
-    "load_runs": "triggered_at",
-    "task_attempts": "started_at",
-}
-
-_MIN_FILE_ROWS = 2_000
-
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder, with an input table's schema."""
@@ -36,13 +25,13 @@ def replay(
 ) -> None:
     """Run a streaming job over recorded tables, which it receives as one stream each.
 
-    Each table is delivered unchanged, in successive periods of about equal size. The job stops after every
-    delivery and resumes from its stored progress, as it does when a scheduler runs it from time to time.
+    Each table's rows are dealt unchanged to the deliveries, with no regard for their times, so every batch
+    brings late rows. The job stops after each delivery and resumes from its stored progress.
     """
     files = Files(spark, scratch_folder(spark, "replay"))
     for table in tables:
-        rows = read_table(spark, data_dir, table)
-        _write_deliveries(rows, _EVENT_TIMES[table], deliveries, f"{files.root}/due/{table}")
+        dealt = read_table(spark, data_dir, table).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.partitionBy("delivery").parquet(f"{files.root}/due/{table}")
         files.make_folder(f"inbox/{table}")
 
     writer = job(*[read_inbox(spark, f"{files.root}/inbox/{table}", table) for table in tables])
@@ -52,14 +41,3 @@ def replay(
                 files.move(due, f"inbox/{table}/{number}")
         with few_state_stores(spark):
             drain(writer)
-
-
-def _write_deliveries(rows: DataFrame, event_time: str, deliveries: int, folder: str) -> None:
-    instant = F.unix_micros(event_time)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    row_count, ends = rows.agg(F.count("*"), F.percentile_approx(instant, shares, accuracy=100)).first()
-    periods_before = [F.when(instant > end, 1).otherwise(0) for end in (ends or [])[:-1]]
-    # Each delivery gets a file per core, or a single task would read its batch.
-    file_rows = max(row_count // (deliveries * rows.sparkSession.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
-    writer = rows.withColumn("delivery", sum(periods_before, F.lit(0))).write.option("maxRecordsPerFile", file_rows)
-    writer.partitionBy("delivery").parquet(folder)

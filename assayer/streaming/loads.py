@@ -1,7 +1,7 @@
 """Streaming loads of silver and gold.
 
 The stored table is the state: a row replaces the stored one of its key only if it ranks higher. So arrival
-order and the cut into batches do not matter, no row is too late, and a batch rewrites only where its keys are.
+order and the cut into batches do not matter, no row is too late, and a batch rewrites only the files where it wins.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.snapshots import metric_fault
 from assayer.model import ARRIVAL_ORDER, FACT_COLUMNS, KEY, LOOKBACK_DAYS, METRICS
-from assayer.operators.incremental import append, lookback_cutoff, merge_by_key
+from assayer.operators.incremental import append, keep_best, lookback_cutoff
 from assayer.operators.ordering import first_per_key, last_per_key
 from assayer.operators.staging import object_fault, stage_bronze, with_answer
 from assayer.plans.silver import FOLDER_KEY, file_by_key, newest_object_first
@@ -31,7 +31,7 @@ def bronze_to_silver(lake: Lake, objects: DataFrame) -> DataStreamWriter:
 
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
-        batch.apply_once(lake.silver(), lambda table: merge_by_key(table, file_by_key(good, table), FOLDER_KEY, newest))
+        batch.apply_once(lake.silver(), lambda table: keep_best(table, file_by_key(good, table), FOLDER_KEY, newest))
         batch.apply_once(lake.quarantine(), lambda table: append(table, bad.select(table.schema.names)))
 
     judged = _without_good_bodies(stage_bronze(objects).withColumn("reason", object_fault()))
@@ -49,7 +49,7 @@ def gold_upsert(lake: Lake, responses: DataFrame, lookback_days: int = LOOKBACK_
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
         facts = good.select(*FACT_COLUMNS, *ARRIVAL_ORDER)
-        batch.apply_once(lake.gold(), lambda table: merge_by_key(table, facts, KEY, latest))
+        batch.apply_once(lake.gold(), lambda table: keep_best(table, facts, KEY, latest))
         batch.apply_once(lake.table("rejected_responses"), lambda table: append(table, bad.drop(*METRICS)))
 
     too_old = F.col("as_of_date") < _fixed_cutoff(lake, lookback_days)

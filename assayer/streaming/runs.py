@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.days import whole_seconds_between
-from assayer.operators.incremental import append, merge_by_key
+from assayer.operators.incremental import keep_best
 from assayer.operators.ordering import first_per_key
-from assayer.session import materialize
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 from assayer.streaming.sinks import MicroBatch, into_lake
@@ -27,29 +26,24 @@ def ready_events(lake: Lake) -> Table:
 def announce_gold(lake: Lake, runs: DataFrame, attempts: DataFrame) -> DataStreamWriter:
     """Match run requests with their successful completeness checks, whichever arrives first.
 
-    Both sides wait in tables and not in a stream-stream join, whose state could never be dropped and
-    would keep all attempts of a much retried run in one partition.
+    The state store keeps each run's request and the distinct end times of its successful checks, so a batch
+    touches only its own runs. An earlier end that arrives late corrects the stored event.
     """
     earliest = partial(first_per_key, key=["run_id"], order=["ready_at"])
 
     def apply(batch: MicroBatch) -> None:
-        requested = lake.table("requested_runs", f"{_RUN}, triggered_at timestamp")
-        new_runs = batch.rows.dropna(subset="triggered_at").select(requested.schema.names)
-        known = batch.apply_once(requested, lambda table: append(table, new_runs)).read()
-
-        waiting = lake.table("unmatched_completions", "run_id bigint, ready_at timestamp")
-        results = waiting.read().union(batch.rows.select("run_id", "ready_at").dropna())
-        events = materialize(
-            known.join(results, "run_id")
-            .where(F.col("ready_at") >= F.col("triggered_at"))
-            .withColumn("latency_seconds", whole_seconds_between("triggered_at", "ready_at"))
-            .drop("triggered_at")
-        )
-        batch.apply_once(ready_events(lake), lambda table: merge_by_key(table, events, ["run_id"], earliest))
-        batch.apply_once(waiting, lambda table: table.stage(results.join(known, "run_id", "left_anti")))
+        batch.apply_once(ready_events(lake), lambda table: keep_best(table, batch.rows, ["run_id"], earliest))
 
+    requests = runs.select("run_id", F.struct("coin_id", "logical_date", "triggered_at").alias("request"))
     completions = attempts.where((F.col("stage_name") == "completeness") & (F.col("outcome") == "success"))
-    both = runs.select("run_id", "coin_id", "logical_date", "triggered_at").unionByName(
-        completions.select("run_id", F.col("ended_at").alias("ready_at")), allowMissingColumns=True
+    ready_at = F.array_min(F.filter("ends", lambda end: end >= F.col("request.triggered_at")))
+    events = (
+        requests.unionByName(completions.select("run_id", "ended_at"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(F.max("request").alias("request"), F.collect_set("ended_at").alias("ends"))
+        .select("run_id", "request.*", ready_at.alias("ready_at"))
+        .where(F.isnotnull("ready_at"))
+        .withColumn("latency_seconds", whole_seconds_between("triggered_at", "ready_at"))
+        .drop("triggered_at")
     )
-    return into_lake(both, lake, "gold_ready", apply)
+    return into_lake(events, lake, "gold_ready", apply, "update")

@@ -1,13 +1,11 @@
 """Streaming monitors of the history service. Each keeps its findings in a table of the lake.
 
-By default no row is too late. The two jobs that remember response ids take an optional ``lateness``, such
-as ``"7 days"``, which sets a watermark and so bounds that memory.
+No row is too late, so the two jobs that count each response once remember all response ids in the state store.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +13,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.days import utc_day
 from assayer.model import ARRIVAL_ORDER, KEY
-from assayer.operators.incremental import merge, replace_rows
+from assayer.operators.incremental import append, replace_keys_of, replace_rows
+from assayer.operators.ordering import last_per_key
 from assayer.operators.staging import with_answer
+from assayer.session import cached
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 from assayer.streaming.sinks import MicroBatch, into_lake
 
+COIN_STATES = "coin_states"
+
 _RESPONSE_KINDS = ["ok_count", "bad_json", "throttled", "timeouts", "other_errors"]
 
 
@@ -30,7 +32,7 @@ def hourly_health(lake: Lake) -> Table:
     return lake.table("fetch_health", f"hour_start timestamp, {counts}, mean_elapsed_ms double")
 
 
-def watch_fetch_health(lake: Lake, responses: DataFrame, lateness: str | None = None) -> DataStreamWriter:
+def watch_fetch_health(lake: Lake, responses: DataFrame) -> DataStreamWriter:
     """Count each hour's distinct responses by kind, and average their latency."""
     status = F.col("http_status")
     kind = (
@@ -42,7 +44,7 @@ def watch_fetch_health(lake: Lake, responses: DataFrame, lateness: str | None =
     )
     kinds = with_answer(responses, ["valid_json"]).select(*ARRIVAL_ORDER, "elapsed_ms", kind.alias("kind"))
     hours = (
-        _once_each(kinds, lateness)
+        kinds.dropDuplicates(ARRIVAL_ORDER)
         .groupBy(F.window("received_at", "1 hour").alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -59,7 +61,10 @@ def watch_fetch_health(lake: Lake, responses: DataFrame, lateness: str | None =
 
 
 def watch_coins(lake: Lake, responses: DataFrame) -> DataStreamWriter:
-    """Keep each coin's latest response time and newest price; :func:`coin_freshness` reads them."""
+    """Keep each coin's latest response time and newest price; :func:`coin_freshness` reads them.
+
+    A batch appends the states of its own coins, and :func:`compact_coin_states` drops the outdated ones.
+    """
     quote = F.when(F.col("price_usd") >= 0, F.struct("as_of_date", *ARRIVAL_ORDER, "price_usd"))
     coins = (
         with_answer(responses, ["price_usd"])
@@ -69,20 +74,25 @@ def watch_coins(lake: Lake, responses: DataFrame) -> DataStreamWriter:
     )
 
     def apply(batch: MicroBatch) -> None:
-        batch.apply_once(_coin_states(lake), lambda table: replace_rows(table, batch.rows, "coin_id"))
+        states = _coin_states(lake)
+        batch.apply_once(states, lambda table: append(table, batch.rows.withColumn("turn", F.lit(table.version))))
 
     return into_lake(coins, lake, "coin_freshness", apply, "update")
 
 
 def coin_freshness(lake: Lake) -> DataFrame:
     """Each watched coin's state, and how many days its newest price is behind the newest of all."""
-    coins = _coin_states(lake).read()
+    coins = last_per_key(_coin_states(lake).read(), ["coin_id"], ["turn"]).drop("turn")
     return coins.withColumn("days_behind", F.datediff(coins.agg(F.max("newest_day")).scalar(), "newest_day"))
 
 
-def watch_failures(
-    lake: Lake, responses: DataFrame, gap: timedelta = timedelta(minutes=15), lateness: str | None = None
-) -> DataStreamWriter:
+def compact_coin_states(lake: Lake) -> Table:
+    """Rewrite what :func:`watch_coins` has appended as one row per coin."""
+    states = _coin_states(lake)
+    return states.stage(last_per_key(states.read(), ["coin_id"], ["turn"])).publish()
+
+
+def watch_failures(lake: Lake, responses: DataFrame, gap: timedelta = timedelta(minutes=15)) -> DataStreamWriter:
     """Group each coin's failed requests into bursts without a pause longer than ``gap``.
 
     A batch is first reduced to cells of one gap's length, so a coin brings at most one row per cell to the
@@ -93,7 +103,7 @@ def watch_failures(
         batch.apply_once(_bursts(lake), lambda table: _add_failures(table, batch.rows, gap))
 
     failures = responses.where(~F.col("http_status").eqNullSafe(200)).select(*KEY, *ARRIVAL_ORDER)
-    return into_lake(_once_each(failures, lateness), lake, "failure_bursts", apply)
+    return into_lake(failures.dropDuplicates(ARRIVAL_ORDER), lake, "failure_bursts", apply)
 
 
 def failure_bursts(lake: Lake, min_failures: int = 3) -> DataFrame:
@@ -103,7 +113,8 @@ def failure_bursts(lake: Lake, min_failures: int = 3) -> DataFrame:
 
 
 def _coin_states(lake: Lake) -> Table:
-    return lake.table("coin_states", "coin_id string, last_received_at timestamp, newest_day date, price_usd double")
+    schema = "coin_id string, last_received_at timestamp, newest_day date, price_usd double, turn int"
+    return lake.table(COIN_STATES, schema)
 
 
 def _bursts(lake: Lake) -> Table:
@@ -114,11 +125,6 @@ def _bursts(lake: Lake) -> Table:
     return lake.table("failure_bursts", schema, "last_day")
 
 
-def _once_each(responses: DataFrame, lateness: str | None) -> DataFrame:
-    watermarked = responses.withWatermark("received_at", lateness) if lateness else responses
-    return watermarked.dropDuplicates(ARRIVAL_ORDER)
-
-
 def _add_failures(bursts: Table, failures: DataFrame, gap: timedelta) -> Table:
     cells = failures.groupBy("coin_id", F.window("received_at", f"{gap.total_seconds()} seconds")).agg(
         F.min("received_at").alias("first_failure_at"),
@@ -126,10 +132,16 @@ def _add_failures(bursts: Table, failures: DataFrame, gap: timedelta) -> Table:
         F.count("*").alias("failures"),
         F.collect_set("as_of_date").alias("days"),
     )
-    # Bursts that ended before the batch's reach keep their files.
-    (reach,) = failures.agg(utc_day(F.min("received_at") - gap)).first()
-    within_reach = bursts.only(day for day in bursts.days if reach and day >= reach)
-    return merge(bursts, within_reach, cells.drop("window"), partial(_join_bursts, gap=gap))
+    # Each coin has its own reach, so one late failure reopens no burst of another coin.
+    reaches = failures.groupBy("coin_id").agg(
+        (F.min("received_at") - gap).alias("earliest"), (F.max("received_at") + gap).alias("latest")
+    )
+    (first_day,) = reaches.agg(utc_day(F.min("earliest"))).first()
+    stored = bursts.read(day for day in bursts.days if first_day and day >= first_day)
+    touched = (F.col("last_failure_at") >= F.col("earliest")) & (F.col("first_failure_at") <= F.col("latest"))
+    with cached(stored.join(reaches, "coin_id").where(touched).select(stored.columns)) as reopened:
+        joined = _join_bursts(cells.drop("window").unionByName(reopened.drop("last_day")), gap)
+        return replace_keys_of(bursts, reopened, ["coin_id", "first_failure_at"], joined)
 
 
 def _join_bursts(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from assayer.session import materialize
+from assayer.session import cached
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a named job, with its rows already stored so that they can be read many times."""
+    """One batch of a named job, with its rows cached so that they can be read many times."""
 
     job: str
     query_id: str
@@ -39,9 +40,19 @@ def into_lake(
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` and keeps its progress in the lake. Add a trigger and start it."""
 
-    def on_batch(rows: DataFrame, number: int) -> None:
+    def on_batch(arrived: DataFrame, number: int) -> None:
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(MicroBatch(job, query_id, number, materialize(rows, lake.spark)))
+        view = f"batch_{uuid.uuid4().hex}"
+        # Coalescing merges nothing here. It hides the batch's sort order, with which Spark cannot cache it.
+        with cached(arrived.coalesce(2**31 - 1)) as rows:
+            # State is committed only once the whole batch has been read, even if no table needs it again.
+            rows.count()
+            # A stream's own session may lack adaptive execution, so a view carries the rows into the lake's.
+            rows.createGlobalTempView(view)
+            try:
+                apply(MicroBatch(job, query_id, number, lake.spark.table(f"global_temp.{view}")))
+            finally:
+                lake.spark.catalog.dropGlobalTempView(view)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{lake.root}/checkpoints/{job}")

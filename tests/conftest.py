@@ -3,16 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from assayer.session import build_session
+from assayer.session import SMALL_TABLES, build_session
 from assayer.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import rows_of, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
-        "spark.sql.shuffle.partitions": "8",
+        **SMALL_TABLES,
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -61,3 +62,14 @@ def uncoalesced(spark):
     """Keep all shuffle partitions, so that even a few rows spread over several tasks."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given tables, and gives the named columns as sorted rows with doubles rounded."""
+
+    def run(query, columns, **tables):
+        rows = rows_of(query(spark, write_tables(tmp_path, **tables)), *columns.split())
+        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run

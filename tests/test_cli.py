@@ -68,3 +68,16 @@ def test_a_stream_catches_up_and_maintenance_lists_what_it_replaced(spark, tmp_p
     assert rows_of(lake.gold().read(), "price_usd") == [(2.0,)]
     assert main(["maintain", lake.root, "gold", "--versions-kept=1"]) == 0
     assert capsys.readouterr().out.count("as_of_date=2026-03-01") == 1
+
+
+def test_no_broken_contract_hides_another_and_all_violations_are_kept(spark, tmp_path, capsys):
+    pytest.importorskip("yaml")
+    # The broken files are made up for the test.
+    aliases = "a0: &a0 [x]\n" + "".join(f"a{n + 1}: &a{n + 1} [{f'*a{n}, ' * 9}]\n" for n in range(12))
+    broken = ["a: !!bool maybe", "a: !!timestamp soon", 'a: !!int ""', aliases, "&a [*a]", "[" * 100_000]
+    for number, text in enumerate(broken * 10):
+        (tmp_path / f"{number}/models").mkdir(parents=True)
+        (tmp_path / f"{number}/models/schema.yml").write_text(text)
+    assert main(["contracts", str(tmp_path)]) == 1
+    stored = spark.read.parquet(capsys.readouterr().out.partition("All 60 rows are in ")[2].strip())
+    assert stored.select("doc_path").distinct().count() == 60 and stored.drop("doc_path").distinct().count() == 1

@@ -5,7 +5,7 @@ from assayer.monitoring.runs import reported_summaries
 from assayer.operators.checks import AuditFailed
 from assayer.operators.worklist import plan_range, planned_days
 from assayer.plans import bronze, silver
-from assayer.plans.gold import import_gold
+from assayer.plans.gold import import_gold, load_gold
 from assayer.plans.repair import repair_gaps
 from assayer.plans.run_log import log_once
 from assayer.sources.services import RecordedService
@@ -103,3 +103,12 @@ def test_a_run_is_logged_once(spark, lake, small_dir):
     for known in (summaries.where("sets_flag"), summaries, summaries):
         log = log_once(lake.table("log", day_column="logical_date"), known)
     assert rows_of(log, *summaries.columns) == rows_of(summaries)
+
+
+def test_an_incremental_load_without_a_change_rewrites_nothing(spark, lake):
+    stored = import_gold(lake, frame(spark, [fact("a", march(1)), fact("a", march(2))], "gold_metrics"))
+    rows = frame(spark, [silver_row("a", march(1)), silver_row("a", march(2), 2.0)], "silver_rows")
+    loaded = load_gold(lake, rows)
+    assert rows_of(loaded.batch.read()) == [fact("a", march(2), 2.0)]
+    assert loaded.table.only([march(1)]).parts == stored.only([march(1)]).parts
+    assert load_gold(lake, rows).table.parts == loaded.table.parts

@@ -8,19 +8,24 @@ from assayer.model import METRICS
 from assayer.operators.incremental import in_lookback
 from assayer.operators.staging import with_answer
 from assayer.operators.worklist import plan_range, planned_days
+from assayer.plans import silver
 from assayer.plans.gold import import_gold
+from assayer.plans.queries import silver_load
 from assayer.quality import queries as quality
 from assayer.reports import queries as reports
 from assayer.sources.fetching import Endpoint
 from assayer.sources.services import ReplayedService
 from assayer.sources.tables import read_table, read_tables
-from tests.helpers import fact, frame, march, settings
+from tests.helpers import NO_BROADCASTS, fact, frame, march, settings
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(spark, capsys):
+    """The plan as it is when no table is small enough to broadcast."""
+
     def explain(rows):
-        rows.explain("formatted")
+        with settings(spark, NO_BROADCASTS):
+            rows.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -63,8 +68,17 @@ def test_one_shuffle_is_enough(spark, small_dir, plan, query):
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, plan):
     coins, responses = read_tables(spark, small_dir, "coins", "api_responses")
     worklist = planned_days(plan_range(coins, march(1), march(9)))
-    for rows in (reports.top_movers(spark, small_dir), ReplayedService(responses, Endpoint("")).fetch(worklist)):
-        assert re.search(r"row_number\(\), \d+, Partial", plan(rows))
+    assert re.search(r"row_number\(\), \d+, Partial", plan(reports.top_movers(spark, small_dir)))
+    nodes = plan(ReplayedService(responses, Endpoint("")).fetch(worklist)).split("\n\n")
+    first_move = next(place for place, node in enumerate(nodes) if ") Exchange" in node and "body#" in node)
+    assert any(re.search(r"dense_rank\(.*\), 4, Partial", node) for node in nodes[:first_move])
+
+
+def test_a_silver_load_opens_only_the_requested_days_of_bronze(spark, small_dir, monkeypatch):
+    opened, read_keys = [], silver.read_keys
+    monkeypatch.setattr(silver, "read_keys", lambda rows, *rest: opened.extend(rows.inputFiles()) or read_keys(rows, *rest))
+    silver_load(spark, small_dir, march(2), march(3))
+    assert {re.search("as_of_date=([^/]*)", path)[1] for path in opened} == {"2026-03-02", "2026-03-03"}
 
 
 def test_the_lookback_prunes_day_folders(spark, lake, plan):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from assayer.session import configure, materialize, scratch_folder
+from assayer.sources.tables import read_table
 from tests.helpers import settings
 
 
@@ -30,3 +31,10 @@ def test_the_session_s_own_settings_are_kept(spark):
 def test_materialized_rows_are_read_from_files(spark):
     stored = materialize(spark.range(5))
     assert stored.inputFiles() and stored.count() == 5
+
+
+def test_reading_a_table_tunes_nothing_in_the_caller_s_session(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, small_dir, "coins")
+    assert dict(session.conf.getAll.items() - before.items()) == {"spark.sql.variant.allowDuplicateKeys": "true"}

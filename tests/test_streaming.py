@@ -1,4 +1,4 @@
-"""Orders of arrival that a replay by time never produces: late rows, repeats across batches, and crashes."""
+"""Late rows, repeats across batches, crashes, and what a small batch costs."""
 
 from pathlib import Path
 
@@ -8,11 +8,24 @@ from pyspark.errors import StreamingQueryException
 
 from assayer.model import KEY
 from assayer.plans.gold import import_gold
+from assayer.session import scratch_folder
 from assayer.sources.versioned import Table
 from assayer.streaming import audit, loads, runs, service
 from assayer.streaming.inbox import read_inbox
 from assayer.streaming.sinks import drain
-from tests.helpers import arrow_table, at, fact, frame, march, object_path, response, rows_of, silver_row, snapshot
+from tests.helpers import (
+    arrow_table,
+    at,
+    fact,
+    frame,
+    march,
+    object_path,
+    response,
+    rows_of,
+    settings,
+    silver_row,
+    snapshot,
+)
 
 
 def deliver(lake, job, **tables):
@@ -78,15 +91,11 @@ def test_a_repeat_in_a_later_batch_turns_a_day_s_verdict(lake):
     assert rows_of(audit.day_verdicts(lake).read()) == [(march(1), 2, 0, 0, 1, False), (march(2), 1, 0, 0, 0, True)]
 
 
-@pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 day", 1)])
-def test_health_counts_each_response_once_and_drops_late_ones_only_if_told_to(lake, lateness, counted):
-    def job(lake, responses):
-        return service.watch_fetch_health(lake, responses, lateness)
-
-    first = response(1, "a", march(1))
+def test_health_counts_each_response_once_however_late(lake):
+    first, job = response(1, "a", march(1)), service.watch_fetch_health
     deliver(lake, job, api_responses=[first, response(2, "a", march(1), minutes=9_000)])
     deliver(lake, job, api_responses=[first, response(3, "a", march(1), status=429, minutes=59)])
-    assert rows_of(service.hourly_health(lake).read(), "hour_start", "responses") == [(at(), counted), (at(9_000), 1)]
+    assert rows_of(service.hourly_health(lake).read(), "hour_start", "responses") == [(at(), 2), (at(9_000), 1)]
 
 
 def test_an_older_price_that_arrives_later_does_not_set_a_coin_back(lake):
@@ -116,3 +125,34 @@ def test_a_run_is_announced_once_even_if_its_results_come_first(lake):
     assert rows_of(runs.ready_events(lake).read()) == [(1, "a", march(10), at(9), 540)]
     deliver(lake, runs.announce_gold, load_runs=[], task_attempts=[completed(2), completed(30)])
     assert rows_of(runs.ready_events(lake).read()) == [(1, "a", march(10), at(2), 120)]
+
+
+def test_a_batch_rewrites_only_the_file_where_it_wins_and_leaves_nothing_behind(spark, lake):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        import_gold(lake, frame(spark, [fact(coin, march(1)) for coin in "abcdef"], "gold_metrics"))
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before, scratch_before = set(lake.gold().read().inputFiles()), set(scratch.iterdir())
+
+    deliver(lake, loads.gold_upsert, api_responses=[response(5, "c", march(1), snapshot(5.0))])
+    after = set(lake.gold().read().inputFiles())
+    assert (len(before), len(before & after)) == (3, 2)
+    deliver(lake, loads.gold_upsert, api_responses=[response(4, "c", march(1), snapshot(4.0))])
+    assert set(lake.gold().read().inputFiles()) == after
+    assert rows_of(lake.gold().read(), "coin_id", "price_usd") == list(zip("abcdef", [1, 1, 5, 1, 1, 1]))
+    assert set(scratch.iterdir()) == scratch_before and not spark.catalog.listTables("global_temp", "batch_*")
+
+
+def test_coin_states_are_appended_and_compacted_apart(lake):
+    deliver(lake, service.watch_coins, api_responses=[response(1, coin, march(1)) for coin in "abc"])
+    before = set(lake.table(service.COIN_STATES).read().inputFiles())
+    deliver(lake, service.watch_coins, api_responses=[response(2, "a", march(2))])
+    assert before < set(lake.table(service.COIN_STATES).read().inputFiles())
+    assert service.compact_coin_states(lake).read().count() == 3
+    assert rows_of(service.coin_freshness(lake), "coin_id", "days_behind") == [("a", 0), ("b", 1), ("c", 1)]
+
+
+def test_a_late_failure_reopens_no_burst_of_another_coin(lake):
+    deliver(lake, service.watch_failures, api_responses=[response(1, "a", march(1), status=500)])
+    before = set(lake.table("failure_bursts").read().inputFiles())
+    deliver(lake, service.watch_failures, api_responses=[response(2, "b", march(1), status=500, minutes=-9_000)])
+    assert before < set(lake.table("failure_bursts").read().inputFiles())

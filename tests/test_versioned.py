@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from assayer.operators.incremental import append
@@ -9,7 +10,7 @@ from assayer.sources.files import Files
 from assayer.sources.lake import Lake
 from assayer.sources.published import open_gold
 from assayer.sources.versioned import ConcurrentPublish
-from tests.helpers import fact, files_under, frame, march, rows_of
+from tests.helpers import arrow_table, fact, files_under, frame, march, rows_of
 
 ROWS = [fact(None, None), fact("007", march(1)), fact("a b/%20:币", march(2))]
 
@@ -87,3 +88,21 @@ def test_opening_tells_the_four_states_apart_and_changes_nothing(spark, tmp_path
         ("unreadable", None, None),
     ]
     assert files_under(tmp_path) == before
+
+
+def test_an_abandoned_draft_expires_but_not_one_that_can_still_be_published(gold):
+    abandoned = gold.stage(gold.read([march(1)]))
+    current = gold.publish()
+    current.stage(gold.read([march(2)]))
+    (expired,) = current.expired_folders(versions_kept=1)
+    assert expired in abandoned.read().inputFiles()[0]
+
+
+def test_a_destroyed_metric_column_makes_gold_unreadable(spark, tmp_path):
+    path = tmp_path / "gold.parquet"
+    pq.write_table(arrow_table([fact("a", march(1), float(price)) for price in range(5_000)], "gold_metrics"), path)
+    # The damage is made up for the test.
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(0).column(2).data_page_offset)
+        file.write(b"\xff" * 200)
+    assert open_gold(spark, str(path)).status == "unreadable"
