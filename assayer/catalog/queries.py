@@ -44,7 +44,7 @@ def contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nullability and lower bounds that contracts declare, checked on the tables that they describe."""
     tables = read_checked_tables(spark, data_dir)
     rules = documents.declared_rules(_current(spark, data_dir)).where(F.col("target_table").isin(*tables))
-    return apply_rules(rules, tables).select(
+    return apply_rules(rules, tables, finite_bounds=False).select(
         "doc_path",
         F.col("target_table").alias("model_name"),
         F.col("target_columns")[0].alias("column_name"),

@@ -24,7 +24,7 @@ from assayer.operators.ordering import slice_in_order, with_earlier_sum
 from assayer.session import materialize
 
 
-def apply_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def apply_rules(rules: DataFrame, tables: Mapping[str, DataFrame], finite_bounds: bool = True) -> DataFrame:
     """Add ``failures`` and a ``verdict`` of ``pass``, ``fail`` or ``invalid`` to each rule.
 
     A rule has a ``target_table``, ``target_columns``, and a ``rule_kind``:
@@ -33,14 +33,15 @@ def apply_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     - ``unique`` counts null-free combinations that occur more than once;
     - ``min`` counts rows with any of the columns below ``valid_min``.
 
-    A rule that names anything unknown, or lacks what its kind needs, is invalid and stops no other.
+    A rule that names anything unknown, or lacks what its kind needs, is invalid and stops no other. With
+    ``finite_bounds``, so is a ``min`` rule whose bound is infinite.
     """
     columns = F.sort_array(F.array_distinct("target_columns"))
     shape = F.concat_ws("/", "target_table", "rule_kind", columns)
     shaped = materialize(
         rules.withColumns(
             {
-                "shape": F.when(_is_valid(tables), shape),
+                "shape": F.when(_is_valid(tables, finite_bounds), shape),
                 "level": F.when(F.col("rule_kind") == "min", F.col("valid_min")).otherwise(0.0),
             }
         )
@@ -54,14 +55,16 @@ def apply_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return shaped.join(counted, ["shape", "level"], "left").select(*rules.columns, "failures", verdict.alias("verdict"))
 
 
-def _is_valid(tables: Mapping[str, DataFrame]) -> Column:
+def _is_valid(tables: Mapping[str, DataFrame], finite_bounds: bool) -> Column:
+    has_bound = is_finite("valid_min") if finite_bounds else F.col("valid_min") <= math.inf
+
     def all_among(names: list[str]) -> Column:
         unknown = F.array_except("target_columns", F.lit(names).cast("array<string>"))
         return (F.size("target_columns") > 0) & (F.size(unknown) == 0)
 
     def fits(table: DataFrame) -> Column:
         numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-        bounded = (F.col("rule_kind") == "min") & all_among(numeric) & is_finite("valid_min")
+        bounded = (F.col("rule_kind") == "min") & all_among(numeric) & has_bound
         return bounded | (F.col("rule_kind").isin("not_null", "unique") & all_among(table.columns))
 
     return any_of((F.col("target_table") == name) & fits(table) for name, table in tables.items())

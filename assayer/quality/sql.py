@@ -136,7 +136,7 @@ RULE_OUTCOMES = f"""cells AS (
     SELECT rules.* FROM rules JOIN known USING (target_table)
     WHERE len(target_columns) > 0 AND list_count(target_columns) = len(target_columns) AND (
         rule_kind IN ('not_null', 'unique') AND list_has_all(names, target_columns)
-        OR rule_kind = 'min' AND list_has_all(numeric_names, target_columns) AND isfinite(valid_min)
+        OR rule_kind = 'min' AND list_has_all(numeric_names, target_columns) AND valid_min IS NOT NULL
     )
 ), ruled_rows AS (
     SELECT rule_id, row_no, bool_or(cell IS NULL) AS has_null,
@@ -156,7 +156,11 @@ RULE_OUTCOMES = f"""cells AS (
     FROM rules LEFT JOIN counted USING (rule_id)
 )"""
 
-RULE_DRIVEN_AUDIT = f"WITH rules AS (FROM check_rules), {RULE_OUTCOMES} SELECT rule_id, failures, verdict FROM outcomes"
+RULE_DRIVEN_AUDIT = f"""
+    WITH rules AS (SELECT * REPLACE (if(isfinite(valid_min), valid_min, NULL) AS valid_min) FROM check_rules),
+    {RULE_OUTCOMES}
+    SELECT rule_id, failures, verdict FROM outcomes
+"""
 
 _CHANGES = f"""{SILVER}, clean AS (
     SELECT * FROM silver QUALIFY count(*) OVER (PARTITION BY coin_id, as_of_date) = 1
