@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import os
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from assayer.llm.batches import Ragged, Shared, map_texts
+from assayer.llm.words import Words, spaced_words
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+# About 100 MB for each Python worker.
+_CACHE_SLOTS, _KEY_BYTES, _IDS_PER_SLOT = 1 << 21, 24, 12
 _WORDS_PER_CALL = 200
 _PROBE = "It's  a small\tWorld, isn't it?\n\n12 345 .5 naïve ΟΔΟΣ ́e 字 -- the end "
 
@@ -30,15 +31,13 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._loaded: Tokenizer | None = None
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._recent_bytes = 0
+        self._cache: _WordCache | None = None
+        self._end_id = end_id
         tokenizer = self._load()
         apart = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
         self._by_word = _ids(tokenizer, _PROBE) == apart and tokenizer.token_to_id(" ") is None
         self.vocabulary_size = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
 
     def column(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The ids of a text as bytes of ``dtype``. A null text is empty, and so has the end id alone."""
@@ -49,16 +48,16 @@ class TextEncoder:
         if self._loaded is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._loaded = self._load()
+            self._loaded, self._cache = self._load(), _WordCache(self.dtype)
             self._loaded.add_special_tokens([" "] if self._by_word else [])
         if not self._by_word:
-            encoded = (np.array(_ids(self._loaded, text), self.dtype).tobytes() for text in texts.to_pylist())
-            return pa.array([ids + self._end for ids in encoded], pa.binary())
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        pieces = pa.array(self._word_ids(numbered.dictionary.cast(pa.binary()).to_pylist()), pa.binary())
-        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, pieces.take(numbered.indices)), b"")
-        return pc.binary_join_element_wise(joined, self._end, b"")
+            encoded = ([*_ids(self._loaded, text), self._end_id] for text in texts.to_pylist())
+            return pa.array([np.array(ids, self.dtype).tobytes() for ids in encoded], pa.binary())
+        words = spaced_words(texts, lower=False)
+        ids = self._cache.ids_of(words, self._encode_words)
+        ends = ids.offsets[words.offsets]
+        ended = Ragged(np.insert(ids.values, ends[1:], self._end_id), ends + np.arange(len(ends)))
+        return pa.array([text.tobytes() for text in ended], pa.binary())
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -66,27 +65,48 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """Look words up in two generations of the cache. When the newer is full, the older one goes."""
-        if self._recent_bytes > _CACHE_BYTES // 2:
-            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-        found = list(map(self._recent.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        added = {word: self._older.get(word) for word in missing}
-        unknown = [word for word, ids in added.items() if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            added.update(zip(some, self._encode_words(some)))
-        self._recent.update(added)
-        self._recent_bytes += _ENTRY_BYTES * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
-        return [added[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One call for many words. The space is a special token here, so its id marks their borders."""
-        ids = np.array(_ids(self._loaded, b" ".join(words).decode()), np.int64)
-        borders = [-1, *np.flatnonzero(ids == self._loaded.token_to_id(" ")).tolist(), len(ids)]
-        data, width = ids.astype(self.dtype).tobytes(), self.dtype.itemsize
-        return [data[(before + 1) * width : after * width] for before, after in pairwise(borders)]
+    def _encode_words(self, words: list[bytes]) -> Ragged:
+        """Few calls for many words. The space is a special token here, so its id marks where each word ends."""
+        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (_ids(self._loaded, b" ".join([*some, b""]).decode()) for some in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int64)
+        ends = np.flatnonzero(ids == self._loaded.token_to_id(" "))
+        return Ragged.of_sizes(np.delete(ids, ends).astype(self.dtype), np.diff(ends, prepend=-1) - 1)
+
+
+class _WordCache:
+    """The ids of short words in a table of fixed size. A slot holds the very bytes of the last word put there."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_CACHE_SLOTS, _IDS_PER_SLOT), dtype)
+        self._counts = np.zeros(_CACHE_SLOTS, np.uint8)
+
+    def ids_of(self, words: Words, encode: Callable[[list[bytes]], Ragged]) -> Ragged:
+        """The ids of each word. ``encode`` gets the distinct words that are not in the table."""
+        keys = words.padded(_KEY_BYTES)
+        slots = (words.hashes().values % _CACHE_SLOTS).view(np.int64)
+        differences = np.bitwise_or.reduce((self._keys.take(slots, axis=0) ^ keys).T.copy())
+        missed = np.flatnonzero((differences != 0) | (words.lengths > _KEY_BYTES) | (self._counts[slots] == 0))
+
+        numbers: dict[bytes, int] = {}
+        spans = zip(words.starts[missed].tolist(), words.lengths[missed].tolist())
+        number = np.array([numbers.setdefault(words.data[at : at + size], len(numbers)) for at, size in spans], int)
+        new = encode(list(numbers))
+
+        counts = self._counts[slots].astype(np.int64)
+        counts[missed] = new.sizes()[number]
+        ids = Ragged.of_sizes(self._ids.take(_ranges(slots * _IDS_PER_SLOT, counts), mode="clip"), counts)
+        fresh = new.values[_ranges(new.offsets[number], counts[missed])]
+        ids.values[_ranges(ids.offsets[missed], counts[missed])] = fresh
+
+        fitting = missed[(words.lengths[missed] <= _KEY_BYTES) & (counts[missed] <= _IDS_PER_SLOT)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        stored = fitting[first]
+        self._keys[taken], self._counts[taken] = keys[stored], counts[stored]
+        of_stored = ids.values[_ranges(ids.offsets[stored], counts[stored])]
+        self._ids.put(_ranges(taken * _IDS_PER_SLOT, counts[stored]), of_stored)
+        return ids
 
 
 def standard_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
@@ -100,5 +120,12 @@ def unpack_ids(packed: pa.Array, dtype: np.dtype) -> Ragged:
     return Ragged.of_sizes(np.frombuffer(b"".join(rows), dtype), np.array([len(row) // dtype.itemsize for row in rows]))
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All the positions of some ranges, end to end."""
+    positions = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    positions += np.arange(len(positions))
+    return positions
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -51,6 +51,15 @@ class Words:
         """The first ``size`` bytes of each word, at most eight, as a little-endian number."""
         return self._read(self.starts, np.minimum(self.lengths, size))
 
+    def padded(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word as a row of 64-bit numbers, filled up with a byte that UTF-8 lacks."""
+        rows = np.full((len(self.starts), size // 8), _LOW_BYTES[8])
+        for done in range(0, size, 8):
+            longer = np.flatnonzero(self.lengths > done) if done else slice(None)
+            rest = np.minimum(self.lengths[longer] - done, 8)
+            rows[longer, done // 8] = self._read(self.starts[longer] + done, rest) | ~_LOW_BYTES[rest]
+        return rows
+
     def hashes(self) -> Ragged:
         hashes = mix(self.heads(8) + self.lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(self.lengths > 8)
@@ -73,10 +82,10 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return b"\n".join([*parts, b" " * 8]), np.cumsum([0, *(len(part) + 1 for part in parts)])
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space, with A to Z in lower case."""
+def spaced_words(texts: pa.Array, lower: bool = True) -> Words:
+    """The runs between ASCII white space, by default with A to Z in lower case."""
     data, borders = joined_bytes(texts)
-    return _runs(data.lower(), borders, np.frombuffer(data.translate(_NOT_SPACE), bool))
+    return _runs(data.lower() if lower else data, borders, np.frombuffer(data.translate(_NOT_SPACE), bool))
 
 
 def plain_words(texts: pa.Array) -> Words:

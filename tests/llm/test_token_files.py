@@ -18,6 +18,7 @@ from tests.helpers import rows_of
 from tests.llm.corpora import documents, prose
 
 AWKWARD = [" ", "\n", "\x0b", "\x1f", "\xa0", " ", "́", "'s", "'", "Σ", "İ", "1", ".", "<|endoftext|>", "word"]
+AWKWARD += ["\0", "x" * 23]
 
 
 def vocabulary(name):
@@ -47,7 +48,7 @@ def test_cached_words_give_the_library_s_ids(encoder, library, texts):
 
 
 def test_a_full_cache_and_a_tokenizer_that_keeps_spaces_change_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 5_000)
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 64)
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder, library = TextEncoder(vocabulary(name), 70_000), Tokenizer.from_file(vocabulary(name))
         for text in (f" {prose(seed % 3, 500)}\n\n" for seed in range(7)):
