@@ -25,7 +25,7 @@ from assayer.llm.batches import Ragged, Shared, chunks, map_texts, text_or_empty
 from assayer.llm.bloom import BloomFilter
 from assayer.llm.superminhash import band_keys
 from assayer.llm.union_find import FOREST, find_roots, unite
-from assayer.llm.words import shingle_sets, spaced_words
+from assayer.llm.words import find, shingle_sets, spaced_words
 from assayer.session import materialize, materialize_measuring
 
 
@@ -142,7 +142,8 @@ def _shingle_sets(docs: DataFrame, wanted: BloomFilter, similarity: Similarity)
                 yield pa.record_batch({"node": rows["doc_id"][chunk], "shingles": shingles})
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), text_or_empty().alias("text"))
-    return materialize(keyed.mapInArrow(sets, "node long, shingles array<long>").distinct())
+    found = keyed.mapInArrow(sets, "node long, shingles array<long>")
+    return materialize(found.where(F.size("shingles") > 0).distinct())
 
 
 def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,10 +210,14 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
 def _spanning_links(asking: pa.Table, asked: pa.Table, similarity: Similarity) -> pa.Table:
     sets, groups = Ragged.from_arrow(asked["shingles"]), asked["group"].to_numpy()
     vocabulary, numbered = np.unique(sets.values, return_inverse=True)
+    own = Ragged.from_arrow(asking["shingles"])
+    positions, places = find(own.values, vocabulary)
+    shared = Ragged(places, np.searchsorted(positions, own.offsets))
     links = [np.empty((2, 0), np.int64)]
-    for group, shingles in zip(asking["group"].to_pylist(), Ragged.from_arrow(asking["shingles"])):
-        held = np.isin(vocabulary, shingles, assume_unique=True)
+    for group, size, own_places in zip(asking["group"].to_pylist(), own.sizes(), shared):
+        held = np.zeros(len(vocabulary), bool)
+        held[own_places] = True
         common = np.add.reduceat(held[numbered], sets.offsets[:-1], dtype=np.int64)
-        linked = np.unique(groups[similarity.reached(common, len(shingles), sets.sizes())])
+        linked = np.unique(groups[similarity.reached(common, size, sets.sizes())])
         links.append(np.stack([np.full_like(linked, group), linked]))
     return unite(*np.hstack(links))

@@ -88,5 +88,13 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 6, 7, 8, 10, 11, 13]
 
 
+def test_an_id_with_several_texts_links_through_any_but_not_through_an_empty_one(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    rows = [(1, first), (1, ""), (2, edited(first, 0, 5)), (2, ""), (3, f"{first} end"), (3, second)]
+    rows.append((4, f"{second} end"))
+    found = rows_of(group_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(1, 1), (1, 1), (2, 2), (2, 2), (3, 1), (3, 1), (4, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()

@@ -51,7 +51,8 @@ def test_no_personal_value_survives_and_other_documents_are_untouched(spark, med
 def test_classifiers_are_accurate_on_both_classes_of_held_out_labels(spark, large_dir, query, held_out):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     right = F.avg((F.col("predicted") == F.col(held_out.label)).cast("int"))
-    recalls = rows_of(query(spark, large_dir).where("held_out").join(labels, "doc_id").groupBy(held_out.label).agg(right))
+    judged = query(spark, large_dir).where("held_out").join(labels, "doc_id")
+    recalls = rows_of(judged.groupBy(held_out.label).agg(right))
     assert len(recalls) == 2 and min(recall for _, recall in recalls) > 0.85
 
 
@@ -84,7 +85,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     mixed = materialize(corpus_pipeline.mix_sources(spark, docs, folder))
     counts = dict(rows_of(mixed.groupBy("source").count()))
-    assert mixed.columns == docs.columns and (counts[None], 30 < counts["books"], counts["web"] < 120) == (40, True, True)
+    assert mixed.columns == docs.columns and counts[None] == 40 and counts["books"] > 30 and counts["web"] < 120
     index = corpus_pipeline.run(spark, folder)
     assert rows_of(read_token_files(spark, index.first().folder), "doc_id") == rows_of(mixed, "doc_id")
 

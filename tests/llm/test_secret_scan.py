@@ -54,7 +54,8 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
 
 
 def test_random_keys_of_each_class_are_found_even_inside_padding(spark):
-    alphabets = {"hex": "0123456789ABCDEF", "upper": MIXED[:10] + MIXED[36:], "lower": MIXED[:36], "mixed": MIXED + "+/"}
+    alphabets = {"hex": "0123456789ABCDEF", "upper": MIXED[:10] + MIXED[36:], "lower": MIXED[:36]}
+    alphabets["mixed"] = MIXED + "+/"
     cases = [(name, random_key(seed, alphabet)) for name, alphabet in alphabets.items() for seed in range(50)]
     cases.append(("mixed", "A" * 200 + random_key(0, MIXED) + "A" * 200))
     found = spans(spark, [f"é {key}." for _, key in cases], rules=())
@@ -62,7 +63,8 @@ def test_random_keys_of_each_class_are_found_even_inside_padding(spark):
 
 
 def test_harmless_strings_are_suppressed_but_never_a_known_shape(spark):
-    harmless = ["getUserProfileByAccountKey", "docs/v2/Quick-Start_Guide/zebra", MIXED, f"sha512-{random_key(1, MIXED)}"]
+    harmless = ["getUserProfileByAccountKey", "docs/v2/Quick-Start_Guide/zebra", MIXED]
+    harmless.append(f"sha512-{random_key(1, MIXED)}")
     assert all(spans(spark, harmless, rules=(), allow_list=()))
     assert not any(spans(spark, [*harmless, prose(0, 2_000), "ab12" * 20], rules=()))
     assert spans(spark, ["password = example_example"]) == [[("assign", 0, 26)]]
