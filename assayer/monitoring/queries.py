@@ -15,7 +15,7 @@ from assayer.sources.tables import read_table, read_tables
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every planned day of each run is stored in bronze and in silver."""
     requests, bronze, silver = read_tables(spark, data_dir, "load_runs", "bronze_objects", "silver_rows")
-    return stored_completeness(plan_runs(requests), "run_id", bronze, silver).select(
+    return stored_completeness(plan_runs(requests), "run_id", bronze.where("body != ''"), silver).select(
         "run_id", "expected_dates", "min_date", "max_date", "bronze_stored", "silver_stored", "verdict"
     )
 

@@ -109,9 +109,12 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Table:
     return table.plus(batch)
 
 
-def replace_keys_of(table: Table, rows: DataFrame, key: Sequence[str], replacement: DataFrame) -> Table:
-    """A draft of ``table`` with ``replacement`` in place of the keys of ``rows``. Only their files are rewritten."""
-    outdated = table.only(days_in(rows, table.day_column)).holding(rows, key) if table.parts else table
+def replace_keys_of(table: Table, among: Table, rows: DataFrame, key: Sequence[str], replacement: DataFrame) -> Table:
+    """A draft of ``table`` with ``replacement`` in place of the keys of ``rows``.
+
+    These are looked for in the selection ``among``, and only the files that hold one are rewritten.
+    """
+    outdated = among.holding(rows, key)
     stored = follow_schema(outdated.read(), replacement.schema)
     survivors = stored.join(rows.select(*key), list(key), "left_anti")
     return append(table.minus(outdated), replacement.unionByName(survivors))
@@ -119,12 +122,12 @@ def replace_keys_of(table: Table, rows: DataFrame, key: Sequence[str], replaceme
 
 def keep_best(table: Table, rows: DataFrame, key: Sequence[str], best: Reduce) -> Table:
     """A draft of ``table`` with the ``best`` of each key's stored and new rows. A row that loses costs no write."""
-    if not table.parts:
+    same_days = table.only(days_in(rows, table.day_column)) if table.parts else table
+    if not same_days.parts:
         return append(table, best(rows))
-    same_days = follow_schema(table.read(days_in(rows, table.day_column)), rows.schema)
-    rivals = same_days.join(rows.select(*key).distinct(), list(key), "left_semi")
+    rivals = follow_schema(same_days.read(), rows.schema).join(rows.select(*key).distinct(), list(key), "left_semi")
     with cached(changed_rows(best(rows.unionByName(rivals)), rivals)) as winners:
-        return replace_keys_of(table, winners, key, winners)
+        return replace_keys_of(table, same_days, winners, key, winners)
 
 
 def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:

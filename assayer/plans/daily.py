@@ -23,7 +23,7 @@ from assayer.operators.checks import Suite, failed_checks, tally
 from assayer.operators.ordering import last_per_key
 from assayer.operators.staging import LOAD_FIELDS, with_filed_key, with_ingest_time, with_snapshot
 from assayer.operators.worklist import planned_days, with_plan
-from assayer.plans.bronze import land
+from assayer.plans.bronze import publish_objects, stage_answers
 from assayer.plans.gates import require_sound_layer
 from assayer.plans.gold import prepare_increment
 from assayer.plans.run_log import log_once, mark_backfilled, with_backfill_state
@@ -215,19 +215,27 @@ class _Load:
             "started_at": self.now.isoformat(),
         }
 
-    def _ingest(self, number: int) -> dict:
-        answers = self.results.table(f"answers_{number}")
-        if not answers.version:
-            worklist = planned_days(self.result("plans"), self._settings["batch_size"])
-            due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
-            answers = answers.stage(self.service.fetch(due.select(*KEY, "batch_no"))).publish()
-        return land(self.lake, answers.read(), self.now).batch.describe()
+    def _ingest(self, number: int) -> None:
+        """Answers go straight into a bronze draft, which is recorded first, so that a crash repeats no fetch."""
+        self._run_once(f"fetch_{number}", partial(self._fetch, number))
+        publish_objects(self.lake, self._fetched(number))
+
+    def _fetch(self, number: int) -> dict:
+        worklist = planned_days(self.result("plans"), self._settings["batch_size"])
+        due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
+        failures = Observation()
+        answers = self.service.fetch(due.select(*KEY, "batch_no"))
+        batch = stage_answers(self.lake, answers.observe(failures, F.collect_set("failure").alias("kinds")), self.now)
+        if kinds := sorted(failures.get.get("kinds") or []):
+            _logger.warning("Run %s: some days were not fetched: %s", self.run_id, ", ".join(kinds))
+        return {**batch.describe(), "failures": kinds}
+
+    def _fetched(self, number: int) -> Table:
+        return self.lake.bronze().restore(self.progress.read_record(f"fetch_{number}"))
 
     def _flatten(self) -> None:
         """Parse what this run has landed, once for audit and silver. Older objects hide no failed fetch."""
-        bronze = self.lake.bronze()
-        batches = [bronze.restore(self.progress.read_record(f"ingest_{number}")) for number in self._ingest_steps]
-        objects = with_filed_key(reduce(Table.plus, batches).read())
+        objects = with_filed_key(reduce(Table.plus, map(self._fetched, self._ingest_steps)).read())
         self.results.save("flattened", with_snapshot(objects, LOAD_FIELDS).drop("body"))
 
     def _audit_bronze(self) -> None:

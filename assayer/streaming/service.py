@@ -137,11 +137,12 @@ def _add_failures(bursts: Table, failures: DataFrame, gap: timedelta) -> Table:
         (F.min("received_at") - gap).alias("earliest"), (F.max("received_at") + gap).alias("latest")
     )
     (first_day,) = reaches.agg(utc_day(F.min("earliest"))).first()
-    stored = bursts.read(day for day in bursts.days if first_day and day >= first_day)
+    within_reach = bursts.only(day for day in bursts.days if first_day and day >= first_day)
+    stored = within_reach.read()
     touched = (F.col("last_failure_at") >= F.col("earliest")) & (F.col("first_failure_at") <= F.col("latest"))
     with cached(stored.join(reaches, "coin_id").where(touched).select(stored.columns)) as reopened:
         joined = _join_bursts(cells.drop("window").unionByName(reopened.drop("last_day")), gap)
-        return replace_keys_of(bursts, reopened, ["coin_id", "first_failure_at"], joined)
+        return replace_keys_of(bursts, within_reach, reopened, ["coin_id", "first_failure_at"], joined)
 
 
 def _join_bursts(spans: DataFrame, gap: timedelta) -> DataFrame:
