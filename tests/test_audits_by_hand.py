@@ -110,7 +110,8 @@ def test_bronze_schema_census(answer):
 def test_contract_catalog(answer):
     typed = column(" id", unit="usd", nullable=False, valid_min=0)
     mistyped = column(7, unit=1, nullable="false", valid_min="0")
-    docs = [revision(1, [model("old", typed)]), *[revision(2, ["x", model(None, typed, 3, mistyped, layer="gold")])] * 2]
+    current = revision(2, ["x", model(None, typed, 3, mistyped, layer="gold")])
+    docs = [revision(1, [model("old", typed)]), current, current]
     columns = "model_pos column_pos model_name column_name layer unit is_nullable valid_min"
     assert answer(catalog.contract_catalog, columns, contract_docs=[*docs, revision(3, "{", "broken")]) == [
         (1, 0, "<missing-model-name>", " id", "gold", "usd", False, 0),
@@ -121,7 +122,8 @@ def test_contract_catalog(answer):
 def test_contract_key_coverage(answer):
     owned = model("m", column("c", unit=None), {"name": "c", "meta": []}, owner_team="core", pii=None)
     columns = "owner_team subject_kind meta_key subject_count missing_count"
-    found = answer(catalog.contract_key_coverage, columns, contract_docs=[revision(1, [owned, model("m", owner_team=7)])])
+    docs = [revision(1, [owned, model("m", owner_team=7)])]
+    found = answer(catalog.contract_key_coverage, columns, contract_docs=docs)
     never_given = ["ai_contract_version", "grain", "layer", "refresh_cadence"]
     assert set(found) == {
         *[(team, "model", key, 1, 1) for team in ("core", "<unowned>") for key in never_given],

@@ -65,7 +65,7 @@ def test_layers_equal_a_search(spark, edges):
     assert rows_of(found) == [(node, (node, node) in reach, depth(node)) for node in nodes]
 
 
-@pytest.mark.parametrize(("edges", "origins"), [(tangle(3), ["n1", "n17", "n30"]), (rings_and_chains(), ["b", "n", "1"])])
+@pytest.mark.parametrize(("edges", "origins"), [(tangle(3), ["n1", "n17", "n30"]), (rings_and_chains(), list("bn1"))])
 def test_nearest_origins_equal_a_search(spark, edges, origins):
     reach = distances(edges) | {(origin, origin): 0 for origin in origins}
     offers = sorted(((hops, source, node) for (source, node), hops in reach.items() if source in origins), reverse=True)
@@ -97,7 +97,7 @@ def test_the_pairs_of_a_hub_spread_over_many_tasks(spark):
     tails = heads.toDF("target", "source", "hops")
     with settings(spark, NO_BROADCASTS):
         pairs = graph.join_paths(heads, tails, pairs_per_task=10_000)
-        per_task = [count for _, count in rows_of(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+        per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 400 * 400 and max(per_task) < sum(per_task) / 3
 
 

@@ -72,7 +72,9 @@ def test_the_payload_is_the_very_value_that_the_metrics_come_from(spark):
 
 
 @pytest.mark.parametrize(
-    "text", [f'{{"a": "b", "{"n" * 60_000}": 1}}', "[" * 1_000 + "]" * 1_000, "1" * 1_100], ids=["name", "depth", "digits"]
+    "text",
+    [json.dumps({"a": "b", "n" * 60_000: 1}), "[" * 1_000 + "]" * 1_000, "1" * 1_100],
+    ids=["name", "depth", "digits"],
 )
 def test_a_document_beyond_the_parser_s_limits_is_never_lost_in_silence(spark, text):
     with pytest.raises(Exception, match=J.SKIP_OVERSIZED):

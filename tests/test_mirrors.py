@@ -15,7 +15,7 @@ def test_crowded_and_chained_feeds_match_a_comparison_of_all_pairs(spark, tmp_pa
     draw = random.Random(0)
     copies = [fact(f"copy{coin}", march(day), 9.0) for coin in range(40) for day in range(12)]
     patchy = [fact(f"{coin}patchy", march(day), 9.0) for coin in range(80) for day in draw.sample(range(20), 7)]
-    gappy = [fact(f"{coin}gappy", march(day), 9.0) for coin in range(50) for day in draw.sample(range(20), 10 + coin % 9)]
+    gappy = [fact(f"{n}gappy", march(day), 9.0) for n in range(50) for day in draw.sample(range(20), 10 + n % 9)]
     mixed = [fact(f"{coin}mixed", march(day), draw.choice([2.0, 3.0, 4.0])) for coin in range(60) for day in range(7)]
     chain = [fact(f"chain{coin}", march(day), 20.0 + (coin + day % 2) // 2) for coin in range(25) for day in range(10)]
     data_dir = write_tables(tmp_path, gold_metrics=copies + gappy + patchy + mixed + chain)

@@ -76,7 +76,7 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_dir, plan):
 
 def test_a_silver_load_opens_only_the_requested_days_of_bronze(spark, small_dir, monkeypatch):
     opened, read_keys = [], silver.read_keys
-    monkeypatch.setattr(silver, "read_keys", lambda rows, *rest: opened.extend(rows.inputFiles()) or read_keys(rows, *rest))
+    monkeypatch.setattr(silver, "read_keys", lambda *given: opened.extend(given[0].inputFiles()) or read_keys(*given))
     silver_load(spark, small_dir, march(2), march(3))
     assert {re.search("as_of_date=([^/]*)", path)[1] for path in opened} == {"2026-03-02", "2026-03-03"}
 
