@@ -111,9 +111,15 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str = "text") -> Column:
-    """A column that ``compute`` derives from chunks of texts, none of them null."""
+    """A column that ``compute`` derives from chunks of texts, all valid UTF-8 and none of them null."""
+    return map_bytes(compute, return_type, text_or_empty(text))
+
+
+def map_bytes(compute: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str) -> Column:
+    """The same for code that reads mere bytes. If another Arrow function gives the text, they share a worker."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("") if texts.null_count else texts
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
-    return F.arrow_udf(over_chunks, return_type)(text_or_empty(text))
+    return F.arrow_udf(over_chunks, return_type)(text)

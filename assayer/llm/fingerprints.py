@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.batches import Ragged, map_texts
+from assayer.llm.batches import Ragged, map_bytes
 from assayer.llm.words import draw, mix, shingle_sets, spaced_words
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -43,7 +43,7 @@ class Fingerprinter:
             packed = _pack(_densify(_bin_minima(sets, self.bins), probes), self.bits)
             return Ragged.of_sizes(packed, np.full(len(sets), self.bins * self.bits // 64)).to_arrow()
 
-        return map_texts(compute, "array<long>", text)
+        return map_bytes(compute, "array<long>", text)
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The similarity of two fingerprints from 0 to 1, corrected for the bins that agree by chance."""
