@@ -7,6 +7,7 @@ which cuts its lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from assayer.session import materialize, materialize_measuring
 
 PAIRS_PER_TASK = 500_000
 
+_SKETCH_ITEMS = 10_000
+
 
 class _Chains(NamedTuple):
     """A graph without its *chain* nodes, those with exactly one edge in. The other nodes are *junctions*.
@@ -33,22 +36,27 @@ class _Chains(NamedTuple):
 
 def shortest_paths(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every pair of different nodes joined by a path, with the fewest ``hops``. Paths double with each pass."""
-    paths, farthest = materialize_measuring(edges.withColumn("hops", F.lit(1)), F.max("hops"))
-    span = 1
-    while farthest == span:
+    paths, span = edges.withColumn("hops", F.lit(1)), 1
+    while True:
         # A path longer than the span passes a node at exactly that distance, so only such paths are extended.
-        longer = join_paths(paths.where(F.col("hops") == span), paths, pairs_per_task)
-        merged = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths, farthest = materialize_measuring(merged, F.max("hops"))
+        is_head = F.col("hops") == span
+        most_pairs = _most_repeats(F.when(is_head, F.col("target"))) * _most_repeats(F.col("source"))
+        paths, most_pairs = materialize_measuring(paths, most_pairs)
+        if not most_pairs:
+            return paths.where(F.col("source") != F.col("target"))
+        longer = join_paths(paths.where(is_head), paths, pairs_per_task, most_pairs)
+        paths = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         span *= 2
-    return paths.where(F.col("source") != F.col("target"))
 
 
-def join_paths(heads: DataFrame, tails: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def join_paths(
+    heads: DataFrame, tails: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, most_pairs: float = math.inf
+) -> DataFrame:
     """Each head continued by each tail that starts at its end.
 
     A hub has few rows but very many pairs, which Spark's skew handling cannot see. So a node's heads are dealt
-    into as many pieces as its pairs call for, and each piece meets a copy of its tails.
+    into as many pieces as its pairs call for, and each piece meets a copy of its tails. If no node can have
+    more than ``most_pairs`` and those fit into one piece, the pairs need not be counted.
     """
     heads = heads.select("source", F.col("target").alias("middle"), F.col("hops").alias("before"))
     tails = tails.select(F.col("source").alias("middle"), "target", "hops")
@@ -56,7 +64,7 @@ def join_paths(heads: DataFrame, tails: DataFrame, pairs_per_task: int = PAIRS_P
     pieces = F.ceil(F.count_if("arrives") * F.count_if(~F.col("arrives")) / pairs_per_task)
     hubs = ends.groupBy("middle").agg(pieces.alias("pieces")).where("pieces > 1")
     key = ["middle"]
-    if tasks := hubs.agg(F.sum("pieces")).first()[0]:
+    if most_pairs > pairs_per_task and (tasks := hubs.agg(F.sum("pieces")).first()[0]):
         hubs, key = materialize(hubs), ["middle", "piece"]
         tasks += int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         heads, tails = (side.join(hubs, "middle", "left").fillna({"pieces": 1}) for side in (heads, tails))
@@ -155,6 +163,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def _most_repeats(value: Column) -> Column:
+    """An aggregate that bounds how often any one value occurs: a sketch's highest count plus its largest error."""
+    # The sketch lists null like a value, so it is asked for two.
+    leaders = F.call_function("approx_top_k", value, F.lit(2), F.lit(_SKETCH_ITEMS))
+    commonest = F.get(F.filter(leaders, lambda leader: leader["item"].isNotNull()), 0)
+    return F.coalesce(commonest["count"], F.lit(0)) + 4 * F.count(value) / _SKETCH_ITEMS
+
+
 def _with_smallest_neighbour(pairs: DataFrame) -> DataFrame:
     smallest = pairs.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
     return pairs.join(smallest, "node")

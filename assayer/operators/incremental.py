@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from assayer.model import LOOKBACK_DAYS
 from assayer.operators.calendar import days_in, newest_day_of
+from assayer.operators.ordering import first_per_key, last_per_key
 from assayer.session import cached
-from assayer.sources.versioned import Table
+from assayer.sources.versioned import PART, Table
 
 # The day that stands in for the newest day of an empty target.
 EMPTY_TARGET_DAY = date(1900, 1, 1)
 
-Reduce = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class SchemaChanges:
@@ -109,25 +108,32 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Table:
     return table.plus(batch)
 
 
-def replace_keys_of(table: Table, among: Table, rows: DataFrame, key: Sequence[str], replacement: DataFrame) -> Table:
-    """A draft of ``table`` with ``replacement`` in place of the keys of ``rows``.
-
-    These are looked for in the selection ``among``, and only the files that hold one are rewritten.
-    """
-    outdated = among.holding(rows, key)
-    stored = follow_schema(outdated.read(), replacement.schema)
-    survivors = stored.join(rows.select(*key), list(key), "left_anti")
+def rewrite(table: Table, outdated: Table, keys: DataFrame, replacement: DataFrame) -> Table:
+    """A draft of ``table`` whose ``outdated`` files are written anew, with ``replacement`` in place of ``keys``."""
+    survivors = follow_schema(outdated.read(), replacement.schema).join(keys, keys.columns, "left_anti")
     return append(table.minus(outdated), replacement.unionByName(survivors))
 
 
-def keep_best(table: Table, rows: DataFrame, key: Sequence[str], best: Reduce) -> Table:
-    """A draft of ``table`` with the ``best`` of each key's stored and new rows. A row that loses costs no write."""
+def keep_best(
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], last: bool = False
+) -> Table:
+    """A draft of ``table`` with the first, or ``last``, of each key's stored and new rows in ascending ``order``.
+
+    A new row that loses or ties costs no write, and one that wins rewrites only the file of its rival.
+    """
     same_days = table.only(days_in(rows, table.day_column)) if table.parts else table
     if not same_days.parts:
-        return append(table, best(rows))
-    rivals = follow_schema(same_days.read(), rows.schema).join(rows.select(*key).distinct(), list(key), "left_semi")
-    with cached(changed_rows(best(rows.unionByName(rivals)), rivals)) as winners:
-        return replace_keys_of(table, same_days, winners, key, winners)
+        return append(table, (last_per_key if last else first_per_key)(rows, key, order))
+    rivals = same_days.read_located().join(rows.select(*key).distinct(), list(key), "left_semi")
+    (best, best_by), rank = (F.max, F.max_by) if last else (F.min, F.min_by), F.struct(*order)
+    contests = rows.unionByName(rivals, allowMissingColumns=True).groupBy(*key).agg(
+        best_by(F.struct(*rows.columns), rank).alias("row"),
+        best(rank).eqNullSafe(best(F.when(F.isnotnull(PART), rank))).alias("defended"),
+        F.collect_set(PART).alias("parts"),
+    )
+    with cached(contests.where(~F.col("defended")).select("row.*", "parts")) as winners:
+        outdated = table.located_at(winners.select(F.explode("parts").alias(PART)))
+        return rewrite(table, outdated, winners.where(F.size("parts") > 0).select(*key), winners.drop("parts"))
 
 
 def replace_rows(table: Table, rows: DataFrame, key: str) -> Table:

@@ -28,6 +28,7 @@ from assayer.session import one_row
 from assayer.sources.files import RECORD_FILE, Files
 
 VERSIONS = "versions"
+PART = "stored_in"
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -109,10 +110,16 @@ class Table:
         """The files that hold any key of ``rows``, found by a scan of the key columns alone."""
         if not self.parts:
             return self
-        keys = rows.select(*key).distinct()
-        part = F.struct(_WRITE_ID, self.day_column or F.lit(None), "_metadata.file_name").alias("part")
-        hits = self._scan().select(*key, part).join(keys, list(key), "left_semi").select("part.*")
-        return replace(self, parts=frozenset(Part(*hit) for hit in hits.distinct().collect()))
+        return self.located_at(self.read_located().join(rows.select(*key).distinct(), list(key), "left_semi"))
+
+    def read_located(self) -> DataFrame:
+        """All rows of a table that has some, each with the file that it lies in as the column ``PART``."""
+        part = F.struct(_WRITE_ID, self.day_column or F.lit(None), "_metadata.file_name")
+        return self._scan().select(*self.schema.names, part.alias(PART))
+
+    def located_at(self, located: DataFrame) -> Table:
+        """The files that some rows of :meth:`read_located` lie in."""
+        return replace(self, parts=frozenset(Part(*hit) for hit in located.select(f"{PART}.*").distinct().collect()))
 
     def stage(self, rows: DataFrame) -> Table:
         """Write ``rows`` where readers do not look, and return a draft that holds only them."""

@@ -7,7 +7,6 @@ order and the cut into batches do not matter, no row is too late, and a batch re
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from assayer.functions.snapshots import metric_fault
 from assayer.model import ARRIVAL_ORDER, FACT_COLUMNS, KEY, LOOKBACK_DAYS, METRICS
 from assayer.operators.incremental import append, keep_best, lookback_cutoff
-from assayer.operators.ordering import first_per_key, last_per_key
 from assayer.operators.staging import object_fault, stage_bronze, with_answer
 from assayer.plans.silver import FOLDER_KEY, file_by_key, newest_object_first
 from assayer.sources.lake import Lake
@@ -27,7 +25,7 @@ _CUTOFF_NOTE = "gold_upsert_cutoff"
 
 def bronze_to_silver(lake: Lake, objects: DataFrame) -> DataStreamWriter:
     """Keep each key's newest good object in silver, and quarantine every bad object with its reason."""
-    newest = partial(first_per_key, key=FOLDER_KEY, order=newest_object_first())
+    newest = newest_object_first()
 
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
@@ -44,12 +42,11 @@ def gold_upsert(lake: Lake, responses: DataFrame, lookback_days: int = LOOKBACK_
     The cutoff is fixed when the job is first set up. Earlier responses and those that fail validation go
     to ``rejected_responses`` with a reason.
     """
-    latest = partial(last_per_key, key=KEY, order=ARRIVAL_ORDER)
 
     def apply(batch: MicroBatch) -> None:
         good, bad = _split(batch.rows)
         facts = good.select(*FACT_COLUMNS, *ARRIVAL_ORDER)
-        batch.apply_once(lake.gold(), lambda table: keep_best(table, facts, KEY, latest))
+        batch.apply_once(lake.gold(), lambda table: keep_best(table, facts, KEY, ARRIVAL_ORDER, last=True))
         batch.apply_once(lake.table("rejected_responses"), lambda table: append(table, bad.drop(*METRICS)))
 
     too_old = F.col("as_of_date") < _fixed_cutoff(lake, lookback_days)

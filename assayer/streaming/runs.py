@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.days import whole_seconds_between
 from assayer.operators.incremental import keep_best
-from assayer.operators.ordering import first_per_key
 from assayer.sources.lake import Lake
 from assayer.sources.versioned import Table
 from assayer.streaming.sinks import MicroBatch, into_lake
@@ -29,10 +26,9 @@ def announce_gold(lake: Lake, runs: DataFrame, attempts: DataFrame) -> DataStrea
     The state store keeps each run's request and the distinct end times of its successful checks, so a batch
     touches only its own runs. An earlier end that arrives late corrects the stored event.
     """
-    earliest = partial(first_per_key, key=["run_id"], order=["ready_at"])
 
     def apply(batch: MicroBatch) -> None:
-        batch.apply_once(ready_events(lake), lambda table: keep_best(table, batch.rows, ["run_id"], earliest))
+        batch.apply_once(ready_events(lake), lambda table: keep_best(table, batch.rows, ["run_id"], ["ready_at"]))
 
     requests = runs.select("run_id", F.struct("coin_id", "logical_date", "triggered_at").alias("request"))
     completions = attempts.where((F.col("stage_name") == "completeness") & (F.col("outcome") == "success"))

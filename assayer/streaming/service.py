@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.functions.days import utc_day
 from assayer.model import ARRIVAL_ORDER, KEY
-from assayer.operators.incremental import append, replace_keys_of, replace_rows
+from assayer.operators.incremental import append, replace_rows, rewrite
 from assayer.operators.ordering import last_per_key
 from assayer.operators.staging import with_answer
 from assayer.session import cached
@@ -142,7 +142,8 @@ def _add_failures(bursts: Table, failures: DataFrame, gap: timedelta) -> Table:
     touched = (F.col("last_failure_at") >= F.col("earliest")) & (F.col("first_failure_at") <= F.col("latest"))
     with cached(stored.join(reaches, "coin_id").where(touched).select(stored.columns)) as reopened:
         joined = _join_bursts(cells.drop("window").unionByName(reopened.drop("last_day")), gap)
-        return replace_keys_of(bursts, within_reach, reopened, ["coin_id", "first_failure_at"], joined)
+        keys = reopened.select("coin_id", "first_failure_at")
+        return rewrite(bursts, within_reach.holding(keys, keys.columns), keys, joined)
 
 
 def _join_bursts(spans: DataFrame, gap: timedelta) -> DataFrame:
