@@ -148,6 +148,7 @@ class _Load:
         self.now = options.now or datetime.now(timezone.utc)
         self.results = Lake(lake.spark, f"{lake.root}/runs/{run_id}")
         self.progress = Files(lake.spark, f"{self.results.root}/progress")
+        self.drafts = Files(lake.spark, f"{self.results.root}/drafts")
 
     def run(self, plans: DataFrame) -> bool:
         """Take the steps that are still due, with ``plans`` unless it has stored some. Say whether it got through."""
@@ -216,22 +217,16 @@ class _Load:
         }
 
     def _ingest(self, number: int) -> None:
-        """Answers go straight into a bronze draft, which is recorded first, so that a crash repeats no fetch."""
-        self._run_once(f"fetch_{number}", partial(self._fetch, number))
+        """Answers go straight into a bronze draft. Once that is recorded, a crash no longer repeats the fetch."""
+        if not self.drafts.exists(f"bronze_{number}"):
+            worklist = planned_days(self.result("plans"), self._settings["batch_size"])
+            due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
+            batch = stage_answers(self.lake, self.service.fetch(due.select(*KEY, "batch_no")), self.now)
+            self.drafts.create_record(f"bronze_{number}", batch.describe())
         publish_objects(self.lake, self._fetched(number))
 
-    def _fetch(self, number: int) -> dict:
-        worklist = planned_days(self.result("plans"), self._settings["batch_size"])
-        due = worklist.where(F.floor(F.col("pos") / self._settings["days_per_step"]) == number)
-        failures = Observation()
-        answers = self.service.fetch(due.select(*KEY, "batch_no"))
-        batch = stage_answers(self.lake, answers.observe(failures, F.collect_set("failure").alias("kinds")), self.now)
-        if kinds := sorted(failures.get.get("kinds") or []):
-            _logger.warning("Run %s: some days were not fetched: %s", self.run_id, ", ".join(kinds))
-        return {**batch.describe(), "failures": kinds}
-
     def _fetched(self, number: int) -> Table:
-        return self.lake.bronze().restore(self.progress.read_record(f"fetch_{number}"))
+        return self.lake.bronze().restore(self.drafts.read_record(f"bronze_{number}"))
 
     def _flatten(self) -> None:
         """Parse what this run has landed, once for audit and silver. Older objects hide no failed fetch."""
