@@ -2,7 +2,7 @@
 
 What has a row per node also keeps only a row per node or edge while it runs: plain chains are first shortened
 by pointer jumping, and labels then move one junction per pass. Every pass is written to the shared folder,
-which cuts its lineage and survives the loss of an executor.
+which cuts its lineage and survives the loss of an executor, and then replaces the pass before it.
 """
 
 from __future__ import annotations
@@ -36,16 +36,16 @@ class _Chains(NamedTuple):
 
 def shortest_paths(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every pair of different nodes joined by a path, with the fewest ``hops``. Paths double with each pass."""
-    paths, span = edges.withColumn("hops", F.lit(1)), 1
+    found, paths, span = edges.withColumn("hops", F.lit(1)), None, 1
     while True:
         # A path longer than the span passes a node at exactly that distance, so only such paths are extended.
         is_head = F.col("hops") == span
         most_pairs = _most_repeats(F.when(is_head, F.col("target"))) * _most_repeats(F.col("source"))
-        paths, most_pairs = materialize_measuring(paths, most_pairs)
+        paths, most_pairs = materialize_measuring(found, most_pairs, replacing=paths)
         if not most_pairs:
             return paths.where(F.col("source") != F.col("target"))
         longer = join_paths(paths.where(is_head), paths, pairs_per_task, most_pairs)
-        paths = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        found = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         span *= 2
 
 
@@ -92,8 +92,9 @@ def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
             .unionByName(offers)
             .groupBy("node")
             .agg(F.min(F.struct("label", "improved")).alias("best"))
+            .select("node", "best.*")
         )
-        labels, improved = materialize_measuring(best.select("node", "best.*"), F.count_if("improved"))
+        labels, improved = materialize_measuring(best, F.count_if("improved"), replacing=labels)
     return labels.drop("improved")
 
 
@@ -158,7 +159,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | ~stays).alias("moved"),
         )
         distinct = small_star.groupBy("node", "other").agg(F.max("moved").alias("moved"))
-        pairs, moved = materialize_measuring(distinct, F.count_if("moved"))
+        pairs, moved = materialize_measuring(distinct, F.count_if("moved"), replacing=pairs)
     members = pairs.select(F.explode(F.array("node", "other")).alias("node"), F.col("other").alias("component"))
     return members.distinct()
 
@@ -241,7 +242,7 @@ def _peel(links: DataFrame) -> DataFrame:
             F.sum("waiting").alias("waiting"),
             ((F.sum("waiting") == 0) & (F.min("waiting") < 0)).alias("fresh"),
         )
-        state, fresh = materialize_measuring(merged, F.count_if("fresh"))
+        state, fresh = materialize_measuring(merged, F.count_if("fresh"), replacing=state)
     return state
 
 

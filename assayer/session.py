@@ -7,9 +7,11 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +59,10 @@ SMALL_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# The folder behind each table that this process has materialized. No other folder is ever released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's tuning. Without ``master``, that of ``spark-submit`` applies."""
@@ -85,9 +91,10 @@ def few_state_stores(spark: SparkSession) -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder in this application's part of ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{(shared or _own_checkpoint_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    root = (shared or _own_checkpoint_folder(spark)).rstrip("/")
+    return f"{root}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
@@ -98,16 +105,59 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.options(**(options or {})).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    _intermediates.get([]).append(stored)
+    return stored
+
 
+def materialize_measuring(
+    rows: DataFrame, measure: Column, replacing: DataFrame | None = None
+) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, also giving one aggregate of the rows at no extra pass.
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, also giving one aggregate of the rows at no extra pass."""
+    A loop names its previous state as ``replacing``, which is released once the new one is stored.
+    """
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
+    if replacing is not None:
+        release(replacing)
     return stored, observation.get.get("measure")
 
 
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``compute(*arguments)``, and release all that it materialized on the way, even if it fails."""
+    intermediates, result = [], None
+    outer = _intermediates.set(intermediates)
+    try:
+        result = materialize(compute(*arguments))
+    finally:
+        _intermediates.reset(outer)
+        release(*(table for table in intermediates if table is not result))
+    _intermediates.get([]).append(result)
+    return result
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned. Any other DataFrame is left alone.
+
+    Neither they nor the plans that build on them can be read afterwards.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            spark = table.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike a table, the result keeps its partitions in their order."""
+    context, folder = rows.sparkSession.sparkContext, scratch_folder(rows.sparkSession, "checkpoints")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. What an executor loses is computed again."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assayer.session import scratch_folder
 from assayer.sources.schemas import SCHEMAS
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -87,6 +88,11 @@ def files_under(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The folders of the materialized tables that have not been released."""
+    return set(Path(scratch_folder(spark, "probe").removeprefix("file:")).parent.glob("rows-*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

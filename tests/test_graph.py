@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from assayer import session
 from assayer.operators import graph
-from tests.helpers import NO_BROADCASTS, frame, rows_of, settings
+from tests.helpers import NO_BROADCASTS, frame, rows_of, scratch_tables, settings
 
 
 def tangle(seed):
@@ -108,3 +108,10 @@ def test_components_of_chains_and_a_star(spark):
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [("s7", leaf) for leaf in star]
     expected = sorted((node, min(group)) for group in [*chains, star] for node in group)
     assert rows_of(graph.connected_components(edge_frame(spark, edges))) == expected
+
+
+@pytest.mark.parametrize(("search", "rows"), [(graph.shortest_paths, 45), (graph.connected_components, 10)])
+def test_a_search_of_many_passes_keeps_only_its_last(spark, search, rows):
+    edges = session.materialize(edge_frame(spark, [(f"c{number}", f"c{number + 1}") for number in range(9)]))
+    before = scratch_tables(spark)
+    assert search(edges).count() == rows and len(scratch_tables(spark) - before) == 1 and edges.count() == 9

@@ -2,20 +2,20 @@ from types import SimpleNamespace
 
 import pytest
 
-from assayer.session import configure, materialize, scratch_folder
+from assayer.session import configure, materialize, materialize_result, release, scratch_folder
 from assayer.sources.tables import read_table
-from tests.helpers import settings
+from tests.helpers import scratch_tables, settings
 
 
 def cluster(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="app-7", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_folders_lie_in_the_cluster_s_checkpoint_folder():
     session = cluster({"spark.checkpoint.dir": "hdfs://shared/checkpoints/"})
     first, second = scratch_folder(session, "rows"), scratch_folder(session, "rows")
-    assert first.startswith("hdfs://shared/checkpoints/rows-") and first != second
+    assert first.startswith("hdfs://shared/checkpoints/app-7/rows-") and first != second
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -38,3 +38,34 @@ def test_reading_a_table_tunes_nothing_in_the_caller_s_session(spark, small_dir)
     before = session.conf.getAll
     read_table(session, small_dir, "coins")
     assert dict(session.conf.getAll.items() - before.items()) == {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def test_only_the_result_of_a_computation_stays_stored(spark):
+    def doubled(rows):
+        return materialize(rows).union(materialize_result(materialize, rows))
+
+    given = materialize(spark.range(5))
+    before = scratch_tables(spark)
+    result = materialize_result(doubled, given)
+    assert len(scratch_tables(spark) - before) == 1 and result.count() == 10 and given.count() == 5
+
+
+def test_a_failed_computation_releases_its_finished_tables(spark):
+    def failing():
+        materialize(spark.range(5))
+        raise ValueError("no result")
+
+    before = scratch_tables(spark)
+    with pytest.raises(ValueError, match="no result"):
+        materialize_result(failing)
+    assert scratch_tables(spark) == before
+
+
+def test_only_a_materialized_table_itself_is_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, stored = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(5))
+    before = scratch_tables(spark)
+    release(given, stored.where("id > 1"))
+    assert given.count() == 3 and stored.count() == 5
+    release(stored, stored)
+    assert len(before - scratch_tables(spark)) == 1
