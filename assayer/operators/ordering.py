@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.session import materialize
+from assayer.session import checkpoint, materialize
 
 SLICE = "slice_no"
 SLICE_POS = "slice_pos"
@@ -42,10 +42,7 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Range borders come from a sample, so the result is stored: every later read sees the same slices.
     """
-    # The lower 33 bits of these ids count the rows of a partition.
-    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SLICE_POS: position}))
+    return materialize(_slices(rows, order))
 
 
 def with_earlier_sum(
@@ -80,9 +77,9 @@ def with_previous(
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number a whole table from 1 without gaps, by one distributed sort."""
-    sliced = slice_in_order(rows, order)
-    # The window and the broadcast hold one row per slice.
+    """Number a whole table from 1 without gaps and deliver it in that order, by one distributed sort."""
+    sliced = checkpoint(_slices(rows, order))
+    # The window and the broadcast hold one row per slice, and the join moves none of the sorted rows.
     before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     starts = sliced.groupBy(SLICE).count().select(SLICE, (before + 1).alias("start"))
     number = F.col("start") + F.col(SLICE_POS)
@@ -102,6 +99,13 @@ def with_median_input(rows: DataFrame, name: str, value: str, group: Sequence[st
     return rows.join(brackets, list(group)).withColumn(name, F.when(F.isnotnull(value), clamped)).drop("bracket")
 
 
+def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The lower 33 bits of these ids count the rows of a partition.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumns({SLICE: F.spark_partition_id(), SLICE_POS: position})
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, order: Sequence[Column | str]) -> DataFrame:
     others = F.struct(*[column for column in rows.columns if column not in key])
     picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))

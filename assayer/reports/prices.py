@@ -20,7 +20,7 @@ from assayer.operators.ordering import number_rows
 
 def price_series(gold: DataFrame) -> DataFrame:
     """Every published price, oldest day first and then by coin, numbered in that order."""
-    return number_rows(gold.select(*KEY, "price_usd"), "row_no", ["as_of_date", "coin_id"]).orderBy("row_no")
+    return number_rows(gold.select(*KEY, "price_usd"), "row_no", ["as_of_date", "coin_id"])
 
 
 def header(gold: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ def test_rows_are_numbered_without_gaps(skewed):
     assert numbered == [(number, *row) for number, row in enumerate(rows_of(skewed), 1)]
 
 
+def test_numbered_rows_arrive_in_order_without_a_second_sort(skewed, capsys):
+    numbered = ordering.number_rows(skewed, "number", ["name", "step"])
+    assert [row.number for row in numbered.collect()] == list(range(1, 2_001))
+    assert [row.number for row in numbered.take(3)] == [1, 2, 3] and numbered.rdd.getNumPartitions() > 1
+    numbered.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
 def test_clamping_keeps_the_exact_median_with_few_distinct_values(spark):
     draw = random.Random(2)
     groups = {size: [draw.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 4, 1_001, 120_000)}
