@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from assayer.llm import rans
 from assayer.llm.batches import Ragged, chunks
 from assayer.llm.tokenizing import TextEncoder, unpack_ids
-from assayer.session import materialize
+from assayer.session import materialize, release
 
 BLOCK_TOKENS = 2_000_000
 
@@ -59,6 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, block_
     pack = partial(_encode_blocks, table=table, dtype=encoder.dtype, block_tokens=block_tokens)
     blocks = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids").mapInArrow(pack, _BLOCKS)
     blocks.write.options(compression="none", **_LARGE_ROWS).parquet(f"{folder}/blocks")
+    release(encoded)
 
     # This window holds one row per file.
     sizes = _read(spark, folder, "blocks", _BLOCKS).groupBy("shard").agg(F.sum("n_tokens").alias("size"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.session import materialize, materialize_measuring
+from assayer.session import materialize, materialize_measuring, release
 
 LINKS_PER_TASK = 500_000
 FOREST = "node long, root long"
@@ -27,11 +27,13 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         parents = forest.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
         parents, torn = materialize_measuring(parents, F.count_if(F.col("root") != F.col("other")))
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        jumps, pending = materialize_measuring(forest.join(above, "root", "left"), F.count("above"))
+        jumps, pending = materialize_measuring(forest.join(above, "root", "left"), F.count("above"), replacing=forest)
         if not torn and not pending:
+            release(jumps)
             return parents.select("node", "root")
         jumped = jumps.select("node", F.coalesce("above", "root").alias("root"))
         forest = _unite_in_tasks(jumped, F.xxhash64("node"), tasks)
+        release(parents, jumps)
     return forest
 
 
