@@ -18,7 +18,7 @@ from assayer.llm.tables import TOXIC, read_benchmark, read_documents, read_train
 from assayer.llm.token_files import read_token_files, write_token_files
 from assayer.llm.tokenizing import standard_encoder
 from assayer.llm.toxicity import drop_toxic, fit_toxicity
-from assayer.session import materialize, scratch_folder
+from assayer.session import materialize_result, release, scratch_folder
 
 # Copies have just been removed, so none is made again: the largest sources give up a tenth of all tokens.
 MIXTURE = Mixture(target_entropy=1.0, max_epochs=1.0, budget=0.9)
@@ -61,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored as Parquet and read again by the next."""
+    """Apply the stages to the table ``documents``. Each result is stored as Parquet and read again by the next.
+
+    A finished stage releases its own scratch tables and the result that it read, so that the shared folder
+    holds at most two stages' documents at a time, and in the end only the token files and their index.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        read, docs = docs, materialize_result(stage, spark, docs, sf_dir)
+        release(read)
     return docs
