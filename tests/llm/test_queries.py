@@ -12,7 +12,7 @@ from assayer.llm.tables import QUALITY, TOXIC, read_documents
 from assayer.llm.token_files import read_token_files
 from assayer.session import materialize
 from tests.comparison import assert_matches_sql
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, scratch_tables
 from tests.llm.corpora import documents, edited, prose
 
 CLASSIFIERS = [(queries.toxicity_scores, TOXIC), (queries.quality_scores, QUALITY)]
@@ -86,7 +86,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     mixed = materialize(corpus_pipeline.mix_sources(spark, docs, folder))
     counts = dict(rows_of(mixed.groupBy("source").count()))
     assert mixed.columns == docs.columns and counts[None] == 40 and counts["books"] > 30 and counts["web"] < 120
+    before = scratch_tables(spark)
     index = corpus_pipeline.run(spark, folder)
+    assert len(scratch_tables(spark) - before) == 1 and not read_documents(spark, folder).isEmpty()
     assert rows_of(read_token_files(spark, index.first().folder), "doc_id") == rows_of(mixed, "doc_id")
 
 
