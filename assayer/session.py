@@ -8,7 +8,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -76,20 +76,24 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Let short-lived streams that start here keep at most one state store per core.
-
-    Unlike batch partitions, these are never merged, and each one commits files in every batch.
-    """
-    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold a numeric setting to ``limit`` for the jobs that start in the block. Zero or less counts as unlimited."""
     configured = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(configured, cores))
+    spark.conf.set(setting, configured if 0 < configured < limit else limit)
     try:
         yield
     finally:
         spark.conf.set(setting, configured)
 
 
+def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let short-lived streams that start here keep at most one state store per core.
+
+    Unlike batch partitions, these are never merged, and each one commits files in every batch.
+    """
+    return at_most(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in this application's part of ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from assayer.session import configure, materialize, materialize_result, release, scratch_folder
+from assayer.session import at_most, configure, materialize, materialize_result, release, scratch_folder
 from assayer.sources.tables import read_table
 from tests.helpers import scratch_tables, settings
 
@@ -69,3 +69,12 @@ def test_only_a_materialized_table_itself_is_released(spark, tmp_path):
     assert given.count() == 3 and stored.count() == 5
     release(stored, stored)
     assert len(before - scratch_tables(spark)) == 1
+
+
+@pytest.mark.parametrize(("configured", "held"), [("9000", "500"), ("20", "20"), ("0", "500")])
+def test_a_limit_on_a_setting_ends_with_its_block(spark, configured, held):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with settings(spark, {setting: configured}):
+        with at_most(spark, setting, 500):
+            assert spark.conf.get(setting) == held
+        assert spark.conf.get(setting) == configured
