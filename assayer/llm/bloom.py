@@ -9,7 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.session import materialize
+
 MAX_BYTES = 32 << 20
+# With so many keys, a filter of the largest size lets more than half of all strangers through.
+MAX_USEFUL_KEYS = 4 * MAX_BYTES
 
 # A key's lowest 24 bits choose four bits of a word, and the bits above them choose the word.
 _BIT_SHIFTS = (0, 6, 12, 18)
@@ -25,13 +29,8 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, count: int) -> BloomFilter:
         """Build it from about ``count`` rows, whose ``key`` is a 64-bit hash."""
-        size = min(1 << count.bit_length(), MAX_BYTES // 8)
-        one = F.lit(1).cast("long")
-        places = [F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS]
-        bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])
-        word = F.shiftright(key, _WORD_SHIFT).bitwiseAND(size - 1)
-        used = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-        words = np.zeros(size, np.int64)
+        used = _used_words(rows, key, count).toArrow()
+        words = np.zeros(_word_count(count), np.int64)
         words[used["word"].to_numpy()] = used["bits"].to_numpy()
         return cls(words.view(np.uint64))
 
@@ -44,3 +43,37 @@ class BloomFilter:
             passed = np.flatnonzero((words >> ((keys >> shift) & 63)) & 1 == 1)
             positions, keys, words = positions[passed], keys[passed], words[passed]
         return positions
+
+
+def sift_by_id(docs: DataFrame, listed: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Part the rows into those whose ``doc_id`` is surely not among the ``count`` that are ``listed``, and the rest.
+
+    Null is an id like any other. Both parts come straight from the scan, so an exact join with a list too long
+    to broadcast need shuffle only the texts of the rest. The filter is broadcast as one row per word.
+    """
+    if not count:
+        return docs, docs.limit(0)
+    if count > MAX_USEFUL_KEYS:
+        return docs.limit(0), docs
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    words = materialize(_used_words(listed, key, count))
+    passes = (words["word"] == _word(key, count)) & (words["bits"].bitwiseAND(_bits(key)) == _bits(key))
+    return docs.join(F.broadcast(words), passes, "left_anti"), docs.join(F.broadcast(words), passes, "left_semi")
+
+
+def _used_words(rows: DataFrame, key: Column, count: int) -> DataFrame:
+    return rows.groupBy(_word(key, count).alias("word")).agg(F.bit_or(_bits(key)).alias("bits"))
+
+
+def _word_count(count: int) -> int:
+    return min(1 << count.bit_length(), MAX_BYTES // 8)
+
+
+def _word(key: Column, count: int) -> Column:
+    return F.shiftright(key, _WORD_SHIFT).bitwiseAND(_word_count(count) - 1)
+
+
+def _bits(key: Column) -> Column:
+    one = F.lit(1).cast("long")
+    places = [F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS]
+    return reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import Ragged, Shared, chunks, map_texts, text_or_empty
-from assayer.llm.bloom import BloomFilter
+from assayer.llm.bloom import BloomFilter, sift_by_id
 from assayer.llm.superminhash import band_keys
 from assayer.llm.union_find import FOREST, find_roots, unite
 from assayer.llm.words import find, shingle_sets, spaced_words
@@ -79,10 +79,18 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that :func:`group_near_duplicates` keeps, with all their columns; a repeated row once."""
-    verdicts = group_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """The documents that :func:`group_near_duplicates` keeps, with all their columns; a repeated row once.
+
+    A kept document with an id of its own needs no shuffle, and :func:`sift_by_id` spares most of them one.
+    """
+    verdicts = group_near_duplicates(docs, similarity).groupBy("doc_id").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("rows")
+    )
+    affected, count = materialize_measuring(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), F.count("*"))
+    untouched, rest = sift_by_id(docs, affected, count)
+    dropped = affected.where(~F.col("kept")).select("doc_id")
+    kept = rest.join(dropped, rest["doc_id"] == dropped["doc_id"], "left_anti")
+    return untouched.union(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,13 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.llm import near_duplicates
+from assayer.llm import bloom, near_duplicates
 from assayer.llm.batches import Ragged
 from assayer.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from assayer.llm.superminhash import signatures
 from assayer.llm.union_find import find_roots
-from tests.helpers import frame, rows_of
-from tests.llm.corpora import documents, edited, prose, shingles, smallest_reachable
+from tests.helpers import NO_BROADCASTS, frame, rows_of, settings
+from tests.llm.corpora import documents, edited, prose, shingles, shuffled_bytes, smallest_reachable
 
 
 def all_pairs(texts, width):
@@ -96,5 +96,20 @@ def test_an_id_with_several_texts_links_through_any_but_not_through_an_empty_one
     assert found == [(1, 1), (1, 1), (2, 2), (2, 2), (3, 1), (3, 1), (4, 1)]
 
 
+def test_dropping_a_few_copies_leaves_the_other_texts_in_place(spark):
+    texts = [prose(seed % 390, 150) for seed in range(400)]
+    with settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(documents(spark, texts))
+        assert 0 < shuffled_bytes(kept) < 0.1 * sum(map(len, texts))
+    assert rows_of(kept) == rows_of(documents(spark, texts[:390]))
+
+
+@pytest.mark.parametrize("limit", ["MAX_BYTES", "MAX_USEFUL_KEYS"])
+def test_the_same_documents_stay_when_the_dropped_ids_overfill_the_filter(spark, monkeypatch, limit):
+    monkeypatch.setattr(bloom, limit, 8)
+    rows = [(number, prose(number % 60, 30)) for number in range(100)] + [(None, "no id"), (7, prose(7, 30))] * 2
+    assert rows_of(drop_near_duplicates(documents(spark, rows))) == rows_of(documents(spark, rows[:60] + rows[-2:-1]))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
