@@ -17,6 +17,7 @@ from assayer.operators.ordering import slice_in_order, with_earlier_sum
 from assayer.session import materialize, materialize_measuring
 
 _BLOCK = ["source_key", "block"]
+_READING_ORDER = ["epoch", "turn", "block"]
 _PASSES = 4
 _HALVINGS_PER_PASS = 6
 
@@ -52,32 +53,51 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
     long text is drawn whole or not at all. Repeated rows and null ids count like any other row, and sources of
     equal size get equal weights. An empty table gives an empty result.
     """
-    draws = _draws(docs, F.struct("doc_id", "source"), mixture, tokens)
+    rows = _in_blocks(docs, F.struct("doc_id", "source"), mixture, tokens)
+    draws = _draws(rows, _schedule(rows, mixture))
     return draws.select("row.*", "n_tokens", "epoch", "progress", "weight", "exponent")
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
-    """The rows that :func:`plan_mixture` draws, with all their columns, once for each draw."""
-    return _draws(docs, F.struct("*"), mixture, tokens).select("row.*")
+    """The rows that :func:`plan_mixture` draws, with all their columns, once for each draw.
 
+    A row knows its block's turn in every epoch, so it only has to learn at which turn its source stops. While
+    Spark can broadcast that one row per source, no text is shuffled but those of the blocks that a quota cuts.
+    """
+    rows = _in_blocks(docs, F.struct("*"), mixture, tokens)
+    visit = F.struct(*_READING_ORDER, "block_start", "quota")
+    stops = materialize(_schedule(rows, mixture).groupBy("source_key").agg(F.max(visit).alias("stop")))
+    read_whole = (
+        rows.join(stops, "source_key")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "stop.epoch")))
+        .withColumn("turn", _turn(mixture.seed))
+        .where(F.struct(*_READING_ORDER) < F.col("stop").dropFields("block_start", "quota"))
+        .where("n_tokens > 0")
+    )
+    last_visits = stops.select("source_key", "stop.*")
+    read_last = _draws(rows.join(last_visits, _BLOCK, "left_semi"), last_visits)
+    return read_whole.select("row.*").union(read_last.select("row.*"))
 
-def _draws(docs: DataFrame, row: Column, mixture: Mixture, tokens: Column | None) -> DataFrame:
+
+def _in_blocks(docs: DataFrame, row: Column, mixture: Mixture, tokens: Column | None) -> DataFrame:
+    """Each ``row`` with its ``n_tokens``, its block, and the ``lot`` that orders it there."""
     tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+")) if tokens is None else tokens
-    rows = docs.select(
+    return docs.select(
         row.alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("lot"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
     ).withColumn("block", F.pmod("lot", F.lit(docs.count() // mixture.block_documents + 1)))
-    blocks = materialize(rows.groupBy(*_BLOCK).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
-    schedule = _schedule(blocks, _quotas(blocks, mixture), mixture.seed)
 
+
+def _draws(rows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each row once for every visit to its block in which more than half of it fits into the quota."""
     so_far = Window.partitionBy(*_BLOCK).orderBy("lot", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("block_start") + F.col("end_in_block") - F.col("n_tokens") / 2
     return (
         rows.withColumn("end_in_block", F.sum("n_tokens").over(so_far))
         .where("n_tokens > 0")
-        .join(schedule, _BLOCK)
+        .join(visits, _BLOCK)
         .where(middle < F.col("quota"))
         .withColumn("progress", middle / F.col("quota"))
     )
@@ -116,16 +136,21 @@ def _bisect_exponent(sources: DataFrame, mixture: Mixture) -> tuple[float, float
     return chosen.exponent, chosen.normaliser
 
 
-def _schedule(blocks: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+def _schedule(rows: DataFrame, mixture: Mixture) -> DataFrame:
     """Each block once per ``epoch`` that reads it, with the tokens that its source has given before it."""
+    blocks = materialize(rows.groupBy(*_BLOCK).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
     epochs = F.sequence(F.lit(0), (F.ceil(F.col("quota") / F.col("size")) - 1).cast("int"))
     visits = (
-        blocks.join(quotas.where("quota > 0"), "source_key")
+        blocks.join(_quotas(blocks, mixture).where("quota > 0"), "source_key")
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", *_BLOCK))
+        .withColumn("turn", _turn(mixture.seed))
     )
-    order = ["epoch", "turn", "block"]
-    ordered = slice_in_order(visits, ["source_key", *order])
-    started = with_earlier_sum(ordered, "block_start", F.col("tokens"), ["source_key"], order)
+    ordered = slice_in_order(visits, ["source_key", *_READING_ORDER])
+    started = with_earlier_sum(ordered, "block_start", F.col("tokens"), ["source_key"], _READING_ORDER)
     needed = started.where(F.col("block_start") < F.col("quota"))
-    return materialize(needed.select(*_BLOCK, "epoch", "block_start", "quota", "weight", "exponent"))
+    return materialize(needed.select("source_key", *_READING_ORDER, "block_start", "quota", "weight", "exponent"))
+
+
+def _turn(seed: int) -> Column:
+    """Where a block stands in the permutation of an ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", *_BLOCK)

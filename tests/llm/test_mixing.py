@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayer.llm.mixing import Mixture, mix_documents, plan_mixture
-from tests.helpers import rows_of
-from tests.llm.corpora import documents, runs_python
+from tests.helpers import NO_BROADCASTS, rows_of, settings
+from tests.llm.corpora import documents, runs_python, shuffled_bytes
 
 SOURCES = ["web"] * 1_500 + ["books"] * 300 + ["code"] * 150 + [None] * 50
 ROWS = [(number, "word " * (1 + number % 9), source) for number, source in enumerate(SOURCES)]
@@ -14,9 +14,9 @@ SIZES = sum((Counter({source: len(text.split())}) for _, text, source in ROWS),
 TOTAL = sum(SIZES.values())
 
 
-def drawn(spark, **settings):
+def drawn(spark, **choices):
     """The draws and the sources' weights, after checking what must hold for every mixture."""
-    mixture = Mixture(block_documents=40, **settings)
+    mixture = Mixture(block_documents=40, **choices)
     draws = plan_mixture(documents(spark, ROWS), mixture).collect()
     weights = {draw.source: draw.weight for draw in draws}
     raised = {source: size ** draws[0].exponent for source, size in SIZES.items()}
@@ -60,6 +60,19 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitions(spark):
     assert first == again != other
 
 
+@pytest.mark.parametrize(("budget", "joins"), [(0.3, {}), (2.5, {}), (1.0, NO_BROADCASTS)])
+def test_the_mixed_documents_are_the_planned_draws(spark, budget, joins):
+    docs, mixture = documents(spark, ROWS + ROWS[-1:] * 90), Mixture(budget=budget, block_documents=40)
+    with settings(spark, joins):
+        assert rows_of(mix_documents(docs, mixture), "doc_id") == rows_of(plan_mixture(docs, mixture), "doc_id")
+
+
+def test_mixing_shuffles_only_the_blocks_that_a_quota_cuts(spark):
+    rows = [(number, text * 100, source) for number, text, source in ROWS]
+    mixed = mix_documents(documents(spark, rows), Mixture(block_documents=40))
+    assert 0 < shuffled_bytes(mixed) < 0.1 * sum(len(text) for _, text, _ in rows)
+
+
 def test_odd_rows_keep_their_columns_without_any_python(spark):
     rows = [(1, None, "a"), (2, " ", "b"), (None, "x", ""), (3, "x y", None), (3, "x y", None), (4, "x " * 90_000, "a")]
     docs = documents(spark, rows)
