@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import Shared, chunks, text_or_empty
-from assayer.llm.bloom import BloomFilter
+from assayer.llm.bloom import BloomFilter, sift_by_id
 from assayer.llm.templates import WINDOWS, View, views
 from assayer.session import materialize, materialize_measuring
 
@@ -57,7 +57,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     count, widths = measures or (0, [])
     bloom = Shared(docs.sparkSession, BloomFilter.of(known, F.col("window"), count))
     seen = _windows(docs, "doc_id", widths, lambda view, hashes, width: bloom.value.passing(hashes))
-    passages = _passages(seen.join(known, "window"), rule)
+    # Repeats of a row would all meet in the task that merges its passages.
+    passages = _passages(seen.distinct().join(known, "window"), rule)
     consistent = F.col("agreeing") >= rule.min_consistency * F.col("slots")
     leaks = passages.where((F.col("length") >= F.col("needed")) & consistent)
     return leaks.select("doc_id", "item_id", "first_word", "end_word", "templated")
@@ -83,8 +84,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that :func:`mark_contaminated` finds clean, with all their columns."""
-    leaking = materialize(find_leaks(docs, benchmark, rule).select("doc_id").distinct())
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    leaking, count = materialize_measuring(find_leaks(docs, benchmark, rule).select("doc_id").distinct(), F.count("*"))
+    clean, rest = sift_by_id(docs, leaking, count)
+    return clean.union(rest.join(leaking, rest["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti"))
 
 
 def _windows(

@@ -3,8 +3,8 @@
 import random
 
 from assayer.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
-from tests.helpers import frame, rows_of
-from tests.llm.corpora import documents, prose
+from tests.helpers import NO_BROADCASTS, frame, rows_of, settings
+from tests.llm.corpora import documents, prose, shuffled_bytes
 
 QUESTION = (
     "{a} walks {n} {u} to the market and {b} walks twice as far. If {c} rests after every {m} {v}, how often "
@@ -69,6 +69,22 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (3,), (7,), (8,)]
 
 
+def test_dropping_a_few_leaks_leaves_the_other_texts_in_place(spark):
+    clean = [prose(seed, 150) for seed in range(400)]
+    with settings(spark, NO_BROADCASTS):
+        kept = drop_contaminated(documents(spark, clean + [question()] * 10), items(spark, [(7, question())]))
+        assert 0 < shuffled_bytes(kept) < 0.1 * sum(map(len, clean))
+    assert rows_of(kept) == rows_of(documents(spark, clean))
+
+
+def test_repeats_of_a_row_are_merged_before_they_meet_in_one_task(spark):
+    def moved(repeats):
+        docs = documents(spark, [(1, question())] * repeats)
+        return shuffled_bytes(find_leaks(docs, items(spark, [(7, question())])))
+
+    assert moved(2_000) <= moved(200)
+
+
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), items(spark, [(1, question())])).isEmpty()
     assert rows_of(mark_contaminated(documents(spark, [question()]), items(spark, []))) == [(0, False, False, [])]
