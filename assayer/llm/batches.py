@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Generic, TypeVar
@@ -14,7 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.session import at_most
+
 _CHUNK_BYTES = 1 << 20
+_TEXTS_PER_BATCH = 1_000
 
 Value = TypeVar("Value")
 
@@ -96,6 +100,11 @@ class Shared(Generic[Value]):
         return held["built"]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block of jobs over texts. Spark's own batches suit short rows, and both JVM and worker hold copies."""
+    return at_most(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", _TEXTS_PER_BATCH)
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as valid UTF-8, with null as the empty text."""
     text = F.col(text) if isinstance(text, str) else text

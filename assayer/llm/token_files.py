@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.llm import rans
-from assayer.llm.batches import Ragged, chunks
+from assayer.llm.batches import Ragged, chunks, small_batches
 from assayer.llm.tokenizing import TextEncoder, unpack_ids
 from assayer.session import materialize, release
 
@@ -48,9 +48,9 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, block_
     ids = docs.select(F.col("doc_id").cast("long"), encoder.column(spark).alias("ids"))
     # The row number lets even equal rows spread over several files.
     numbered = ids.withColumns({"tie": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
-    encoded = materialize(numbered, options={"compression": "zstd", **_LARGE_ROWS})
-
-    table = rans.FrequencyTable.from_counts(_token_counts(encoded, encoder))
+    with small_batches(spark):
+        encoded = materialize(numbered, options={"compression": "zstd", **_LARGE_ROWS})
+        table = rans.FrequencyTable.from_counts(_token_counts(encoded, encoder))
     frequencies = {"token_id": np.arange(encoder.vocabulary_size), "frequency": table.frequencies.view(np.int64)}
     spark.createDataFrame(pa.table(frequencies)).coalesce(1).write.parquet(f"{folder}/frequencies")
 
@@ -58,7 +58,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, block_
     ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
     pack = partial(_encode_blocks, table=table, dtype=encoder.dtype, block_tokens=block_tokens)
     blocks = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids").mapInArrow(pack, _BLOCKS)
-    blocks.write.options(compression="none", **_LARGE_ROWS).parquet(f"{folder}/blocks")
+    with small_batches(spark):
+        blocks.write.options(compression="none", **_LARGE_ROWS).parquet(f"{folder}/blocks")
     release(encoded)
 
     # This window holds one row per file.
