@@ -94,6 +94,17 @@ def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
     return at_most(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
 
 
+def return_idle_heap(spark: SparkSession) -> None:
+    """Ask the executors to collect their garbage, which hands their unused heap back to the machine.
+
+    A JVM keeps all the heap that earlier jobs made it take, and Python workers must fit beside it in the same
+    container. This sends one short task per core, so on a busy cluster it may miss some executors.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collection = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(0, cores, numPartitions=cores).select(collection).write.format("noop").mode("append").save()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in this application's part of ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

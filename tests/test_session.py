@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from assayer.session import at_most, configure, materialize, materialize_result, release, scratch_folder
+from assayer.session import (
+    at_most,
+    configure,
+    materialize,
+    materialize_result,
+    release,
+    return_idle_heap,
+    scratch_folder,
+)
 from assayer.sources.tables import read_table
 from tests.helpers import scratch_tables, settings
 
@@ -78,3 +86,10 @@ def test_a_limit_on_a_setting_ends_with_its_block(spark, configured, held):
         with at_most(spark, setting, 500):
             assert spark.conf.get(setting) == held
         assert spark.conf.get(setting) == configured
+
+
+def test_returning_idle_heap_runs_a_collection(spark):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    before = sum(collector.getCollectionCount() for collector in collectors)
+    return_idle_heap(spark)
+    assert sum(collector.getCollectionCount() for collector in collectors) > before
