@@ -72,7 +72,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "stop.epoch")))
         .withColumn("turn", _turn(mixture.seed))
         .where(F.struct(*_READING_ORDER) < F.col("stop").dropFields("block_start", "quota"))
-        .where("n_tokens > 0")
+        .where("has_tokens")
     )
     last_visits = stops.select("source_key", "stop.*")
     read_last = _draws(rows.join(last_visits, _BLOCK, "left_semi"), last_visits)
@@ -81,12 +81,15 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column
 
 def _in_blocks(docs: DataFrame, row: Column, mixture: Mixture, tokens: Column | None) -> DataFrame:
     """Each ``row`` with its ``n_tokens``, its block, and the ``lot`` that orders it there."""
+    # Finding a first word costs far less than counting all.
+    has_tokens = text_or_empty().rlike(r"\S") if tokens is None else tokens.cast("long") > 0
     tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+")) if tokens is None else tokens
     return docs.select(
         row.alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("lot"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+        has_tokens.alias("has_tokens"),
     ).withColumn("block", F.pmod("lot", F.lit(docs.count() // mixture.block_documents + 1)))
 
 
