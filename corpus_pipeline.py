@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return documents with their columns unchanged, whatever other columns there are. Null and empty
 texts pass the filters and are left out by the mix, since they have no tokens; a repeated row passes once; long
 texts are handled whole; and an empty table stays empty.
+
+A stage that runs Python workers first makes room for them, by returning the heap that earlier stages left idle.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from assayer.llm.tables import TOXIC, read_benchmark, read_documents, read_train
 from assayer.llm.token_files import read_token_files, write_token_files
 from assayer.llm.tokenizing import standard_encoder
 from assayer.llm.toxicity import drop_toxic, fit_toxicity
-from assayer.session import materialize_result, release, scratch_folder
+from assayer.session import materialize_result, release, return_idle_heap, scratch_folder
 
 # Copies have just been removed, so none is made again: the largest sources give up a tenth of all tokens.
 MIXTURE = Mixture(target_entropy=1.0, max_epochs=1.0, budget=0.9)
@@ -26,16 +28,19 @@ MIXTURE = Mixture(target_entropy=1.0, max_epochs=1.0, budget=0.9)
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a weakly supervised classifier, fitted to these documents, finds toxic."""
+    return_idle_heap(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_training_labels(spark, sf_dir, TOXIC)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a Jaccard index of 80 % on five-word shingles."""
+    return_idle_heap(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, even with other numbers, names or units."""
+    return_idle_heap(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
@@ -46,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files and read them back: each document's start, length and checksum, and their ``folder``."""
+    return_idle_heap(spark)
     folder = scratch_folder(spark, "tokens")
     write_token_files(docs, folder, standard_encoder())
     return read_token_files(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
