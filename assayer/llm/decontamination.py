@@ -1,7 +1,8 @@
 """Find benchmark items in documents, also after their numbers, names and units were changed.
 
 Both sides are cut into windows, as written and as templates (:mod:`templates`), and joined on the windows' hashes.
-Neighbouring matches form a *passage*, which is a leak if it is long enough and its slots are filled consistently.
+Items that read alike share a *form*. Neighbouring matches at one alignment with a form make a *run*, and the runs of
+one occurrence make a *passage*, which is a leak if it is long enough and its slots are filled consistently.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import Shared, chunks, text_or_empty
@@ -20,6 +21,7 @@ from assayer.llm.templates import WINDOWS, View, views
 from assayer.session import materialize, materialize_measuring
 
 _READING = ["text_key", "templated"]
+_SPANS = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32())]))
 
 
 @dataclass(frozen=True)
@@ -45,22 +47,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row per leaked passage: ``doc_id``, ``item_id``, ``first_word``, ``end_word`` and ``templated``.
 
     ``benchmark`` has ``item_id`` and ``text``, and may be of any size. An unchanged item is usually found twice,
-    as written and ``templated``. A window that several items share stands for the one with the smallest id, so
-    repeats never multiply rows, and a passage names the item of most of its windows, the smallest on a tie.
+    as written and ``templated``. Each occurrence is judged by itself, whatever stands next to it. Items of one
+    form are named by their smallest id.
 
     Texts of any length are searched whole. Null and empty texts match nothing on either side, and an empty
     table on either side gives no row. Rows that share an id, null included, are searched apart.
     """
+    forms = materialize(_item_forms(benchmark, rule))
     known, measures = materialize_measuring(
-        _item_windows(benchmark, rule), F.struct(F.count("*"), F.collect_set(F.size("expected")))
+        _form_windows(forms, rule), F.struct(F.count("*"), F.collect_set(F.size("expected")))
     )
     count, widths = measures or (0, [])
     bloom = Shared(docs.sparkSession, BloomFilter.of(known, F.col("window"), count))
     seen = _windows(docs, "doc_id", widths, lambda view, hashes, width: bloom.value.passing(hashes))
     # Repeats of a row would all meet in the task that merges its passages.
-    passages = _passages(seen.distinct().join(known, "window"), rule)
-    consistent = F.col("agreeing") >= rule.min_consistency * F.col("slots")
-    leaks = passages.where((F.col("length") >= F.col("needed")) & consistent)
+    runs = _runs(seen.distinct().join(known, "window"), rule)
+    leaks = _leaked_passages(runs, rule).join(forms.groupBy("form").agg(F.min("item_id").alias("item_id")), "form")
     return leaks.select("doc_id", "item_id", "first_word", "end_word", "templated")
 
 
@@ -106,49 +108,109 @@ def _windows(
     return keyed.mapInArrow(cut, f"{id_name} {keyed.dtypes[0][1]}, text_key long, {WINDOWS}")
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each distinct ``window`` and its ``expected`` repeats, with the length ``needed`` of a passage around it."""
+def _item_forms(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """For each reading of an item: its ``item_id``, its ``windows`` in order, and their hash, the ``form``."""
 
     def telling(view: View, hashes: np.ndarray, width: int) -> np.ndarray:
         own_width = np.minimum(view.tokens.sizes(), rule.window)[view.tokens.rows()]
         return np.flatnonzero((own_width == width) & (view.fixed_words(width) >= rule.min_fixed))
 
     windows = _windows(benchmark, "item_id", range(min(rule.min_item, rule.window), rule.window + 1), telling)
-    item = Window.partitionBy(*_READING)
-    length = F.max(F.col("position") + F.size("repeats")).over(item) - F.min("position").over(item)
+    in_order = F.sort_array(F.collect_set(F.struct("position", "window", "repeats")))
+    readings = windows.groupBy(*_READING, "item_id").agg(in_order.alias("windows"))
+    return readings.select("item_id", "windows", F.xxhash64("windows").alias("form"))
+
+
+def _form_windows(forms: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``window`` of each ``form``: its ``offset``, its ``expected`` repeats, and the passage length ``needed``."""
+    first, last = F.element_at("windows", 1), F.element_at("windows", -1)
+    length = last["position"] + F.size(last["repeats"]) - first["position"]
     return (
-        windows.withColumn("needed", F.least(length, F.lit(rule.min_passage)))
-        .groupBy("window", F.col("repeats").alias("expected"))
-        .agg(F.min("item_id").alias("item_id"), F.min("needed").alias("needed"))
+        forms.dropDuplicates(["form"])
+        .select("form", F.least(length, F.lit(rule.min_passage)).alias("needed"), F.inline("windows"))
+        .withColumnsRenamed({"position": "offset", "repeats": "expected"})
     )
 
 
-def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Merge a text's neighbouring matches, and count their ``slots`` and the ``agreeing`` ones."""
+def _runs(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Merge a text's neighbouring matches with one form that have the same ``shift`` from offset to position.
+
+    ``slots`` has each name and unit: where it is ``at``, and how far back its value was ``seen`` and ``expected``.
+    """
     position = F.col("position")
     end = position + F.size("repeats")
-    in_order = Window.partitionBy(*_READING).orderBy("position")
+    in_order = Window.partitionBy(*_READING, "form", "shift").orderBy("position")
     reached = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (position > reached + rule.max_gap)
-    placed = matches.withColumn("opens", opens).withColumn(
-        "passage", F.max(F.when(F.col("opens"), position)).over(in_order)
+    placed = (
+        matches.withColumn("shift", position - F.col("offset"))
+        .withColumn("opens", reached.isNull() | (position > reached + rule.max_gap))
+        .withColumn("start", F.max(F.when(F.col("opens"), position)).over(in_order))
     )
-
-    def within_passage(repeats: str) -> Column:
-        """A value last seen before the passage counts as new."""
-        return F.transform(repeats, lambda back, at: F.when(position + at - back < F.col("passage"), 0).otherwise(back))
-
-    def distinct_tokens(marks: Column) -> Column:
-        marked = F.array_compact(F.transform(marks, lambda mark, at: F.when(mark, position + at)))
-        return F.size(F.array_distinct(F.flatten(F.collect_set(marked))))
-
-    agrees = F.zip_with(within_passage("repeats"), within_passage("expected"), lambda a, b: (a >= 0) & (a == b))
-    return placed.groupBy(*_READING, "passage", "doc_id").agg(
-        F.mode("item_id", deterministic=True).alias("item_id"),
+    tokens = F.transform(
+        "repeats",
+        lambda back, at: F.struct(
+            (position + at).alias("at"), back.alias("seen"), F.get("expected", at).alias("expected")
+        ),
+    )
+    slots = F.filter(tokens, lambda token: token["seen"] >= 0)
+    return placed.groupBy(*_READING, "form", "shift", "start", "doc_id", "needed").agg(
+        F.max(end).alias("end"),
+        F.collect_set("offset").alias("offsets"),
         F.min("first_word").alias("first_word"),
         F.max("end_word").alias("end_word"),
-        (F.max(end) - F.col("passage")).alias("length"),
-        F.min("needed").alias("needed"),
-        distinct_tokens(F.transform("repeats", lambda back: back >= 0)).alias("slots"),
-        distinct_tokens(agrees).alias("agreeing"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
     )
+
+
+def _leaked_passages(runs: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``first_word`` and ``end_word`` of each leak of a ``form`` in a text."""
+
+    def spans(groups: pa.Array) -> pa.Array:
+        return pa.array([list(_leaked_spans(group.as_py(), rule)) for group in groups], _SPANS)
+
+    run = F.struct("start", "end", "shift", "offsets", "first_word", "end_word", "needed", "slots")
+    grouped = runs.groupBy(*_READING, "form", "doc_id").agg(F.collect_list(run).alias("runs"))
+    leaks = F.arrow_udf(spans, "array<struct<first_word: int, end_word: int>>")("runs")
+    return grouped.select("doc_id", "templated", "form", F.inline(leaks))
+
+
+def _leaked_spans(runs: list[dict], rule: LeakRule) -> Iterator[tuple[int, int]]:
+    """The words of the leaks among a text's runs of one form. A leak within another is not listed again."""
+    runs = sorted(runs, key=lambda run: (run["start"], -run["end"], run["shift"]))
+    passages = [[run] for run in runs]
+    if len(runs) > 1:
+        passages += [*_occurrences(runs, rule, reordered=False), *_occurrences(runs, rule, reordered=True)]
+    spans = [(passage[0]["first_word"], passage[-1]["end_word"]) for passage in passages if _is_leak(passage, rule)]
+    reached = 0
+    for first, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if end > reached:
+            reached = end
+            yield first, end
+
+
+def _occurrences(runs: list[dict], rule: LeakRule, reordered: bool) -> Iterator[list[dict]]:
+    """Join the runs that added, dropped or, if allowed, ``reordered`` words have parted, until the item starts over."""
+    passage, used = runs[:1], set(runs[0]["offsets"])
+    for run in runs[1:]:
+        if run["end"] <= passage[-1]["end"]:
+            continue
+        continues = used.isdisjoint(run["offsets"]) if reordered else min(run["offsets"]) > max(used)
+        if not continues or run["start"] > passage[-1]["end"] + rule.max_gap:
+            yield passage
+            passage, used = [], set()
+        passage.append(run)
+        used.update(run["offsets"])
+    yield passage
+
+
+def _is_leak(passage: list[dict], rule: LeakRule) -> bool:
+    """A slot agrees if text and item last had its value in the same slot. A value from outside counts as new."""
+    slots = {slot["at"]: (slot["at"] - run["shift"], slot) for run in passage for slot in run["slots"]}
+    offset_at = {at: offset for at, (offset, _) in slots.items()}
+    offsets = set(offset_at.values())
+    agreeing = 0
+    for at, (offset, slot) in slots.items():
+        expected = offset - slot["expected"]
+        agreeing += offset_at.get(at - slot["seen"], offset) == (expected if expected in offsets else offset)
+    length = passage[-1]["end"] - passage[0]["start"]
+    return length >= passage[0]["needed"] and agreeing >= rule.min_consistency * len(slots)

@@ -52,6 +52,32 @@ def test_passages_are_found_from_thirteen_words_on_and_located_exactly(spark):
     assert rows_of(leaks.where("NOT templated").drop("templated")) == expected
 
 
+def test_questions_in_a_row_are_judged_one_by_one(spark):
+    first, second = question("Kim", "Lee", "8", "2", "km"), question("Kim", "Lee", "9", "4", "km")
+    muddled = question("Kim", "Lee", "8", "2", "km", c="Sam", d="Max", e="Jo", v="hours")
+    docs = documents(spark, [f"{first} {second}", f"{muddled} {second}", f"{muddled} {muddled}"])
+    size = len(first.split())
+    assert rows_of(find_leaks(docs, items(spark, [(7, question())])), "doc_id", "first_word", "end_word") == [
+        (0, 0, size),
+        (0, size, 2 * size),
+        (1, size, 2 * size),
+    ]
+    assert rows_of(drop_contaminated(docs, items(spark, [(7, question())])), "doc_id") == [(2,)]
+
+
+def test_an_edited_or_repetitive_occurrence_stays_one_passage(spark):
+    head, middle, tail = (" ".join(f"{part}{letter}" for letter in "abcdefghij") for part in ("xx", "yy", "zz"))
+    refrain = " ".join([prose("refrain", 9)] * 3)
+    texts = [f"{head} well then {middle}", f"{head} {tail}", f"{tail} {head}", refrain, f"{head} far too long {middle}"]
+    leaks = find_leaks(documents(spark, texts), items(spark, [(1, f"{head} {middle} {tail}"), (2, refrain)]))
+    assert rows_of(leaks.where("NOT templated").drop("templated")) == [
+        (0, 1, 0, 22),
+        (1, 1, 0, 20),
+        (2, 1, 0, 20),
+        (3, 2, 0, 27),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     short = "what colour is the old lighthouse"
     benchmark = [(1, None), (2, ""), (3, "yes"), (4, short), *[(number, question()) for number in range(5, 60)]]
