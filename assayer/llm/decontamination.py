@@ -47,8 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row per leaked passage: ``doc_id``, ``item_id``, ``first_word``, ``end_word`` and ``templated``.
 
     ``benchmark`` has ``item_id`` and ``text``, and may be of any size. An unchanged item is usually found twice,
-    as written and ``templated``. Each occurrence is judged by itself, whatever stands next to it. Items of one
-    form are named by their smallest id.
+    as written and ``templated``. Each occurrence is judged by itself, whatever stands next to it. A passage has a row
+    for every item that it leaks, also where items overlap or repeat each other.
 
     Texts of any length are searched whole. Null and empty texts match nothing on either side, and an empty
     table on either side gives no row. Rows that share an id, null included, are searched apart.
@@ -62,7 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     seen = _windows(docs, "doc_id", widths, lambda view, hashes, width: bloom.value.passing(hashes))
     # Repeats of a row would all meet in the task that merges its passages.
     runs = _runs(seen.distinct().join(known, "window"), rule)
-    leaks = _leaked_passages(runs, rule).join(forms.groupBy("form").agg(F.min("item_id").alias("item_id")), "form")
+    leaks = _leaked_passages(runs, rule).join(forms.select("form", "item_id").distinct(), "form")
     return leaks.select("doc_id", "item_id", "first_word", "end_word", "templated")
 
 

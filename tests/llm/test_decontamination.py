@@ -78,18 +78,31 @@ def test_an_edited_or_repetitive_occurrence_stays_one_passage(spark):
     ]
 
 
+def test_every_leaked_item_is_named(spark):
+    dumped, inner = [prose(f"item {number}", 20) for number in range(200)], prose("inner", 10)
+    outer = f"{prose('lead', 10)} {inner} {prose('rest', 10)}"
+    benchmark = [*enumerate(dumped), (200, outer), (201, inner), (202, question()), (203, question("Kim", "Lee"))]
+    docs = documents(spark, [" ".join(dumped), inner, outer, question("Sam", "Jo")])
+    assert rows_of(mark_contaminated(docs, items(spark, benchmark)), "doc_id", "item_ids") == [
+        (0, list(range(200))),
+        (1, [201]),
+        (2, [200, 201]),
+        (3, [202, 203]),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     short = "what colour is the old lighthouse"
     benchmark = [(1, None), (2, ""), (3, "yes"), (4, short), *[(number, question()) for number in range(5, 60)]]
     rows = [(1, None), (2, ""), (3, "yes"), (4, f"so, {short}?"), (5, f"{prose(0, 80_000)} {question()}")]
     rows += [(6, question()), (6, question()), (None, question()), (7, short[:14]), (8, short[15:])]
-    docs = documents(spark, rows)
+    docs, copies = documents(spark, rows), list(range(5, 60))
     assert rows_of(mark_contaminated(docs, items(spark, benchmark)).where("contaminated"), "doc_id", "item_ids") == [
-        (None, [5]),
+        (None, copies),
         (4, [4]),
-        (5, [5]),
-        (6, [5]),
-        (6, [5]),
+        (5, copies),
+        (6, copies),
+        (6, copies),
     ]
     kept = drop_contaminated(docs, items(spark, benchmark))
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (3,), (7,), (8,)]
