@@ -31,7 +31,9 @@ class LeakRule:
     ``window``: the length of a window; a shorter item is one window.
     ``min_passage``: the length of a leak; a shorter item must be there whole.
     ``max_gap``: how many changed tokens may lie between two windows of a passage.
-    ``min_item``, ``min_fixed``: shorter items, and windows with fewer words outside slots, identify nothing.
+    ``min_item``, ``min_bytes``: an item of fewer tokens is searched only whole and as written, and only if its
+    letters and digits fill so many bytes of UTF-8. Less, such as "yes", identifies nothing.
+    ``min_fixed``: nor does a window of a longer item with fewer words outside slots.
     ``min_consistency``: the share of a passage's names and units that must repeat exactly as the item's do.
     """
 
@@ -41,6 +43,7 @@ class LeakRule:
     min_item: int = 5
     min_fixed: int = 3
     min_consistency: float = 0.8
+    min_bytes: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -115,7 +118,14 @@ def _item_forms(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         own_width = np.minimum(view.tokens.sizes(), rule.window)[view.tokens.rows()]
         return np.flatnonzero((own_width == width) & (view.fixed_words(width) >= rule.min_fixed))
 
-    windows = _windows(benchmark, "item_id", range(min(rule.min_item, rule.window), rule.window + 1), telling)
+    def whole(view: View, hashes: np.ndarray, width: int) -> np.ndarray:
+        return view.tokens.offsets[:-1][(view.tokens.sizes() == width) & (not view.templated)]
+
+    shortest = min(rule.min_item, rule.window)
+    letters = F.regexp_replace(text_or_empty(), r"[^\p{L}\p{M}\p{N}]", "")
+    windows = _windows(benchmark, "item_id", range(shortest, rule.window + 1), telling).union(
+        _windows(benchmark.where(F.octet_length(letters) >= rule.min_bytes), "item_id", range(1, shortest), whole)
+    )
     in_order = F.sort_array(F.collect_set(F.struct("position", "window", "repeats")))
     readings = windows.groupBy(*_READING, "item_id").agg(in_order.alias("windows"))
     return readings.select("item_id", "windows", F.xxhash64("windows").alias("form"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from assayer.llm.batches import Ragged
 from assayer.llm.words import draw, find, folded_words, hashes_of, plain_words, window_hashes
@@ -31,6 +32,9 @@ _OPENERS = """
     do does did can will find given suppose let calculate compute
 """.split()
 
+# Full-width punctuation, which parts the clauses of scripts without spaces.
+_WIDE_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+
 _NUMBER_HASHES = hashes_of(_NUMBER_WORDS)
 _UNIT_HASHES = hashes_of([*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_OTHER_UNITS])
 _OPENER_HASHES = hashes_of(_OPENERS)
@@ -93,6 +97,7 @@ def views(texts: pa.Array) -> tuple[View, View]:
     A number begins with a digit or is spelled out, a name with a capital. Neighbours of a kind, such as a first
     and a last name, fill one slot.
     """
+    texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
     folded = folded_words(texts)
     words = folded.hashes()
     count = len(words.values)

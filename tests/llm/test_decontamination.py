@@ -91,6 +91,18 @@ def test_every_leaked_item_is_named(spark):
     ]
 
 
+def test_items_of_few_tokens_are_found_whole_if_they_have_enough_letters(spark):
+    terse, unspaced = "Define oxidative phosphorylation.", "海边那座古老的灯塔，是什么颜色的？"
+    benchmark = items(spark, [(1, terse), (2, unspaced), (3, "Is it true?")])
+    texts = [f"Task: {terse.upper()} Go on.", f"问题：{unspaced}答案：红色。", "Define oxidative stress.", "Is it true?"]
+    assert rows_of(mark_contaminated(documents(spark, texts), benchmark)) == [
+        (0, True, True, [1]),
+        (1, True, True, [2]),
+        (2, False, False, []),
+        (3, False, False, []),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     short = "what colour is the old lighthouse"
     benchmark = [(1, None), (2, ""), (3, "yes"), (4, short), *[(number, question()) for number in range(5, 60)]]
