@@ -1,4 +1,7 @@
-"""A linear classifier from positive and unlabelled examples alone. Features are rows of a matrix."""
+"""A linear classifier from positive and unlabelled examples alone. Features are rows of a matrix.
+
+The unlabelled examples enter only through sums, so there may be more of them than one machine holds.
+"""
 
 from __future__ import annotations
 
@@ -8,48 +11,52 @@ import numpy as np
 
 from assayer.llm.label_model import sigmoid
 
-_STEPS = 400
-_LEARNING_RATE = 0.1
+Measure = Callable[[np.ndarray], np.ndarray]
+# Sums a measure over batches of the unlabelled examples: those of half 0 or 1, or all for None.
+Total = Callable[[Measure, int | None], np.ndarray]
+# A mean loss, its gradient and its Hessian.
+_Risk = tuple[float, np.ndarray, np.ndarray]
+
 _PENALTY = 1e-4
+_TOLERANCE = 1e-7
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, total: Total | None = None) -> float:
     """The share of positives among the unlabelled, by the best-bin estimator of Garg et al. (2021).
 
     Above a high enough score nearly all unlabelled examples are positives, so the share of them there, over the
     share of the positives there, is the prior. The cut with the lowest upper confidence bound is taken. Each
     half of the examples is scored by a classifier that saw only the other half.
+
+    With a ``total``, all its examples count, and ``unlabelled`` only shows the search where to start.
     """
-    scores = [], []
-    for half in (0, 1):
-        weights = _fit_balanced(positive[half::2], unlabelled[half::2])
-        for scored, examples in zip(scores, (positive, unlabelled)):
-            scored.append(margins(examples[1 - half :: 2], weights))
-    positives, others = (np.sort(np.concatenate(scored)) for scored in scores)
-    above, others_above = (1 - np.searchsorted(scored, positives) / len(scored) for scored in (positives, others))
-    slack = sum(np.sqrt(np.log(4 / 0.1) / (2 * len(scored))) for scored in (positives, others))
+    weights = [_fit(positive[1 - half :: 2], unlabelled, total, 1.0, 0.0, 1 - half) for half in (0, 1)]
+    cuts = np.sort(np.concatenate([margins(positive[half::2], weights[half]) for half in (0, 1)]))
+
+    def histogram(half: int) -> np.ndarray:
+        def count(features: np.ndarray) -> np.ndarray:
+            bins = np.searchsorted(cuts, margins(features, weights[half]), "right")
+            return np.bincount(bins, minlength=len(cuts) + 1)
+
+        return (total or _total_of(unlabelled))(count, half)
+
+    below = np.cumsum(histogram(0) + histogram(1))
+    above, others_above = 1 - np.searchsorted(cuts, cuts) / len(cuts), 1 - below[:-1] / below[-1]
+    slack = sum(np.sqrt(np.log(4 / 0.1) / (2 * count)) for count in (len(cuts), below[-1]))
     best = ((others_above + slack) / above).argmin()
     return float(np.clip(others_above[best] / above[best], 0.01, 0.99))
 
 
-def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_non_negative(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, total: Total | None = None
+) -> np.ndarray:
     """Minimise the non-negative risk of Kiryo et al. (2017) under the logistic loss.
 
     The risk on negatives is that of calling the unlabelled negative, less the part that the positives among them
-    cause. Only overfitting takes it below zero, and then the step is spent on raising it again.
+    cause. Only overfitting takes it below zero, so nothing is gained there. ``total`` is as in
+    :func:`estimate_prior`.
     """
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = margins(positive, weights), margins(unlabelled, weights)
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        of_negatives = _mean_slope(unlabelled, sigmoid(on_unlabelled)) - prior * _mean_slope(
-            positive, sigmoid(on_positive)
-        )
-        if negative_risk < 0:
-            return -of_negatives
-        return of_negatives - prior * _mean_slope(positive, sigmoid(-on_positive))
-
-    return _descend(gradient, positive.shape[1])
+    return _fit(positive, unlabelled, total, prior, prior)
 
 
 def margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -57,26 +64,75 @@ def margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return features @ weights[:-1] + weights[-1]
 
 
-def _fit_balanced(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Plain logistic regression of positive against unlabelled, which ranks like the true classifier."""
+def _fit(
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    total: Total | None,
+    share: float,
+    hidden: float,
+    half: int | None = None,
+) -> np.ndarray:
+    """Weigh the positives by ``share``, and take a share ``hidden`` of the unlabelled for positives.
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        too_high = _mean_slope(unlabelled, sigmoid(margins(unlabelled, weights)))
-        return too_high - _mean_slope(positive, sigmoid(-margins(positive, weights)))
+    With none hidden this is plain logistic regression, which ranks like the true classifier.
+    """
+
+    def from_start(start: np.ndarray, others: Total) -> np.ndarray:
+        def risks(weights: np.ndarray) -> tuple[_Risk, _Risk]:
+            loss, slope, curvature = as_negative = _risk_as_negative(_total_of(positive), weights)
+            as_positive = share * (loss - centre @ weights), share * (slope - centre), share * curvature
+            mixed = _risk_as_negative(others, weights, half)
+            return as_positive, tuple(whole - hidden * part for whole, part in zip(mixed, as_negative))
+
+        return _minimise(risks, start)
+
+    centre = np.append(positive.mean(axis=0), 1)
+    weights = from_start(np.zeros(len(centre)), _total_of(unlabelled))
+    # Rounding hides the last bits, which depend on the order of the sums.
+    return (from_start(weights, total) if total else weights).round(6)
 
-    return _descend(gradient, positive.shape[1])
 
+def _total_of(examples: np.ndarray) -> Total:
+    return lambda measure, half: measure(examples if half is None else examples[half::2])
 
-def _mean_slope(features: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    return np.append(slopes @ features, slopes.sum()) / len(slopes)
 
+def _risk_as_negative(total: Total, weights: np.ndarray, half: int | None = None) -> _Risk:
+    def measure(features: np.ndarray) -> np.ndarray:
+        rows, scores = np.column_stack([features, np.ones(len(features))]), margins(features, weights)
+        chances = sigmoid(scores)
+        spread = rows * np.sqrt(chances * (1 - chances))[:, None]
+        return np.concatenate([[len(rows), np.logaddexp(0, scores).sum()], chances @ rows, (spread.T @ spread).ravel()])
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], features: int) -> np.ndarray:
-    """Adam with a falling rate and a small ridge penalty, from zero weights."""
-    weights, mean, square = np.zeros((3, features + 1))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _PENALTY * np.append(weights[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return weights
+    sums, size = total(measure, half), len(weights)
+    means = sums[1:] / max(sums[0], 1)
+    return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
+
+
+def _minimise(risks: Callable[[np.ndarray], tuple[_Risk, _Risk]], weights: np.ndarray) -> np.ndarray:
+    """Minimise the first risk, plus the second where it is above zero, plus a small ridge penalty.
+
+    That sum is convex, so any start leads to the same minimum, and Newton's method needs few passes over the
+    examples. A step gives the second risk as much ``pull``, from 0 to 1, as takes it no lower than zero.
+    """
+    ridge = np.append(np.full(len(weights) - 1, _PENALTY), 0)
+
+    def objective(at: np.ndarray, first: _Risk, second: _Risk) -> float:
+        return first[0] + max(second[0], 0) + ridge @ at**2 / 2
+
+    (first, second), pull = risks(weights), 1.0
+    while True:
+        slope = first[1] + ridge * weights
+        curvature = first[2] + pull * second[2] + _PENALTY * np.eye(len(weights))
+        by_first, by_second = np.linalg.solve(curvature, -np.column_stack([slope, second[1]])).T
+        pull = np.clip((second[0] + second[1] @ by_first) / max(-second[1] @ by_second, 1e-30), 0, 1)
+        step = by_first + pull * by_second
+        gain = max(second[0], 0) - max(second[0] + second[1] @ step, 0) - slope @ step
+        current = objective(weights, first, second)
+        while gain > _TOLERANCE:
+            first, second = risks(weights + step)
+            if objective(weights + step, first, second) <= current - gain / 100:
+                break
+            step, gain = step / 2, gain / 2
+        else:
+            return weights
+        weights = weights + step

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import Ragged, map_texts
 from assayer.llm.label_model import sigmoid
-from assayer.llm.positive_unlabelled import estimate_prior, fit_non_negative, margins
+from assayer.llm.positive_unlabelled import Measure, Total, estimate_prior, fit_non_negative, margins
 from assayer.llm.sampling import SAMPLE_DOCUMENTS, sample_texts
 from assayer.llm.text_statistics import STATISTICS, text_statistics
+from assayer.session import materialize_measuring, release
 
 _MIN_SCALE = 0.02
 _DISTANCES = (1.0, 3.0, 6.0)
@@ -49,18 +51,25 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the ``text`` of good documents and of a corpus that mixes good and bad ones.
 
-    At most ``sample_documents`` distinct texts of each are used, so repeated rows count once. Unless ``prior``
-    is given, it is estimated from the same samples. With fewer than two texts on a side, as in an empty table,
-    the model is untrained.
+    At most ``sample_documents`` distinct trusted texts are used, and every distinct text of the corpus, so repeated
+    rows count once. Unless ``prior`` is given, it is estimated from the same texts. With fewer than two texts on a
+    side, as in an empty table, the model is untrained.
     """
-    good, mixed = (_sampled_statistics(docs, sample_documents) for docs in (trusted, unlabelled))
-    if min(len(good), len(mixed)) < 2:
-        return QualityModel() if prior is None else QualityModel(prior)
-    low, typical, high = np.percentile(good, [10, 50, 90], axis=0)
-    scale = np.maximum((high - low) / 2, _MIN_SCALE)
-    positive, others = _deviations(good, typical, scale), _deviations(mixed, typical, scale)
-    prior = estimate_prior(positive, others) if prior is None else prior
-    return QualityModel(prior, typical, scale, fit_non_negative(positive, others, prior))
+    good = _collected(sample_texts(trusted, sample_documents).select("key", _statistics()))
+    measured = unlabelled.select(F.xxhash64("text").alias("key"), _statistics())
+    corpus, count = materialize_measuring(measured.dropDuplicates(["key"]), F.count("*"))
+    try:
+        start = _collected(corpus.orderBy("key").limit(sample_documents))
+        if min(len(good), len(start)) < 2:
+            return QualityModel() if prior is None else QualityModel(prior)
+        low, typical, high = np.percentile(good, [10, 50, 90], axis=0)
+        scale = np.maximum((high - low) / 2, _MIN_SCALE)
+        positive, others = _deviations(good, typical, scale), _deviations(start, typical, scale)
+        total = _total_over(corpus, typical, scale) if count > len(start) else None
+        prior = estimate_prior(positive, others, total) if prior is None else prior
+        return QualityModel(prior, typical, scale, fit_non_negative(positive, others, prior, total))
+    finally:
+        release(corpus)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -68,12 +77,38 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", model.score().alias("score"))
 
 
-def _sampled_statistics(docs: DataFrame, limit: int) -> np.ndarray:
+def _statistics() -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         return Ragged.of_sizes(text_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS))).to_arrow()
 
-    measured = sample_texts(docs, limit).select("key", map_texts(compute, "array<double>").alias("statistics"))
-    return Ragged.from_arrow(measured.toArrow().sort_by("key")["statistics"]).values.reshape(-1, len(STATISTICS))
+    return map_texts(compute, "array<double>").alias("statistics")
+
+
+def _collected(measured: DataFrame) -> np.ndarray:
+    return _matrix(measured.toArrow().sort_by("key"))
+
+
+def _matrix(measured: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_arrow(measured["statistics"]).values.reshape(-1, len(STATISTICS))
+
+
+def _total_over(corpus: DataFrame, typical: np.ndarray, scale: np.ndarray) -> Total:
+    """Sums over the stored statistics of all texts. One partial sum per core is collected."""
+
+    def total(measure: Measure, half: int | None) -> np.ndarray:
+        def of(statistics: np.ndarray) -> np.ndarray:
+            return measure(_deviations(statistics, typical, scale)).astype(float)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((of(_matrix(batch)) for batch in batches), of(nothing))
+            yield pa.record_batch({"sums": Ragged.of_sizes(sums, [len(sums)]).to_arrow()})
+
+        nothing = np.empty((0, len(STATISTICS)))
+        rows = corpus if half is None else corpus.where(F.pmod("key", F.lit(2)) == half)
+        per_core = rows.select("statistics").coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
+        return sum(Ragged.from_arrow(per_core.mapInArrow(add, "sums array<double>").toArrow()["sums"]), of(nothing))
+
+    return total
 
 
 def _deviations(statistics: np.ndarray, typical: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -54,6 +54,18 @@ def test_unseen_junk_is_told_from_prose_and_odd_rows_are_scored(spark):
     assert no_id == again and 0 <= null == empty <= 1 and long < 0.5
 
 
+def test_prior_and_weights_come_from_the_whole_corpus(spark):
+    trusted = documents(spark, [prose(-seed, 40 + seed % 200) for seed in range(1, 301)])
+    good = documents(spark, [prose(seed, 40 + seed % 200) for seed in range(800)])
+    junk = documents(spark, [prose(seed, 40 + seed % 200).upper() for seed in range(1_000, 2_600)])
+    # No junk is among the 300 texts of lowest hash.
+    junk = junk.where("xxhash64(text) > 0")
+    model = fit_quality(trusted, good.union(junk), sample_documents=300)
+    assert model.prior == pytest.approx(0.5, abs=0.06)
+    unseen = documents(spark, [prose(5_000, 120), prose(5_001, 120).upper()])
+    assert [score >= 0.5 for _, score in rows_of(score_quality(unseen, model))] == [True, False]
+
+
 def test_without_examples_the_model_says_that_it_is_untrained(spark):
     model = fit_quality(documents(spark, []), documents(spark, ["one", "two"]))
     assert model.weights is None and rows_of(score_quality(documents(spark, ["text"]), model)) == [(0, 0.5)]
