@@ -36,7 +36,7 @@ def live_service_fetch(
     data_dir: str,
     endpoint: Endpoint | None = None,
     policy: FetchPolicy = FetchPolicy(backoff_seconds=0.01, connections=4, requests_per_second=500),
-    days: int = 7,
+    days: int = 30,
 ) -> DataFrame:
     """Batch outcomes of fetching every coin's last days within a rate limit; what arrives lands in bronze.
 
