@@ -83,7 +83,7 @@ def spread(seeds: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
     improved = True
     while improved:
         senders = labels.where("improved").select(F.col("node").alias("source"), "label")
-        offers = senders.join(links, "source").select(
+        offers = senders.join(_shuffled(links), "source").select(
             F.col("target").alias("node"), passed_on.alias("label"), F.lit(True).alias("improved")
         )
         # False sorts first, so an offer that only equals the held label is no improvement.
@@ -106,7 +106,8 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     chains = _shorten_chains(edges, origins.select("node", F.lit(True).alias("junction")))
     seeds = origins.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("label"))
-    reached = spread(seeds, chains.links, further("length")).toDF("anchor", "label").join(chains.places, "anchor")
+    anchors = spread(seeds, chains.links, further("length")).toDF("anchor", "label")
+    reached = anchors.join(_shuffled(chains.places), "anchor")
     return reached.select("node", further("distance").alias("label")).select("node", "label.*")
 
 
@@ -119,15 +120,16 @@ def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     peeled = _peel(_both_ways(chains.links)).select("node.*", "depth", "waiting")
     # What can be peeled neither from above nor from below lies on or between cycles.
     tangled = peeled.groupBy("name").agg(F.min("waiting").alias("waiting")).where("waiting > 0").select("name")
-    tangle = chains.links.join(tangled.toDF("source"), "source").join(tangled.toDF("target"), "target")
+    from_tangled = chains.links.join(_shuffled(tangled.toDF("source")), "source")
+    tangle = from_tangled.join(_shuffled(tangled.toDF("target")), "target")
     rings = chains.places.where(~F.col("anchored")).select("anchor")
     cyclic = _with_ancestors(_on_cycles(tangle).select("last"), chains).union(rings).distinct()
 
     depths = peeled.where("forward").select(F.col("name").alias("anchor"), "depth", "waiting")
     ready = F.col("anchored") & (F.zeroifnull("waiting") == 0)
     return (
-        chains.places.join(depths, "anchor", "left")
-        .join(cyclic.withColumn("cyclic", F.lit(True)), "node", "left")
+        chains.places.join(_shuffled(depths), "anchor", "left")
+        .join(_shuffled(cyclic.withColumn("cyclic", F.lit(True))), "node", "left")
         .select(
             "node",
             F.isnotnull("cyclic").alias("cyclic"),
@@ -164,6 +166,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """A join side that makes its join shuffle both sides, however small they look.
+
+    A broadcast goes through the driver, anew in every pass, and a large graph's compressed files still look small.
+    """
+    return rows.hint("merge")
+
+
 def _most_repeats(value: Column) -> Column:
     """An aggregate that bounds how often any one value occurs: a sketch's highest count plus its largest error."""
     # The sketch lists null like a value, so it is asked for two.
@@ -196,13 +206,13 @@ def _shorten_chains(edges: DataFrame, nodes: DataFrame) -> _Chains:
     # Once no more nodes find an anchor, the rest hang from cycles, and jump on until all have landed on them.
     while loose and (loose != loose_before or 2 ** len(jumps) < loose):
         jumps.append(places)
-        above = places.toDF("anchor", "further", "more", "found")
+        above = _shuffled(places.toDF("anchor", "further", "more", "found"))
         jumped = places.join(above, "anchor").select("node", "further", F.col("distance") + F.col("more"), "found")
         loose_before, (places, loose) = loose, materialize_measuring(jumped.toDF(*places.columns), count_loose)
 
     junctions = places.where("distance = 0").select(F.col("node").alias("target"))
-    into_junctions = edges.join(junctions, "target").withColumnRenamed("source", "node")
-    links = into_junctions.join(places, "node").select(
+    into_junctions = edges.join(_shuffled(junctions), "target").withColumnRenamed("source", "node")
+    links = into_junctions.join(_shuffled(places), "node").select(
         F.col("anchor").alias("source"), "target", (F.col("distance") + 1).alias("length"), F.col("node").alias("last")
     )
     # A link to itself stands for each node's cycle of chain nodes.
@@ -214,7 +224,8 @@ def _with_ancestors(nodes: DataFrame, chains: _Chains) -> DataFrame:
     """The nodes and all above them in their chains, up to the junctions."""
     nodes = nodes.toDF("node")
     for places in chains.jumps:
-        nodes = nodes.join(places, "node").select(F.explode(F.array("node", "anchor")).alias("node")).distinct()
+        placed = nodes.join(_shuffled(places), "node")
+        nodes = placed.select(F.explode(F.array("node", "anchor")).alias("node")).distinct()
     return nodes
 
 
@@ -235,7 +246,7 @@ def _peel(links: DataFrame) -> DataFrame:
     state = ends.groupBy("node").agg(F.lit(0).alias("depth"), waiting.alias("waiting"), (waiting == 0).alias("fresh"))
     state, fresh = materialize_measuring(state, F.count_if("fresh"))
     while fresh:
-        released = state.where("fresh").withColumnRenamed("node", "source").join(links, "source")
+        released = state.where("fresh").withColumnRenamed("node", "source").join(_shuffled(links), "source")
         offers = released.select("target", F.col("depth") + F.col("length"), F.lit(-1))
         merged = state.drop("fresh").union(offers).groupBy("node").agg(
             F.max("depth").alias("depth"),
@@ -263,8 +274,8 @@ def _on_cycles(links: DataFrame) -> DataFrame:
         labels = spread(seeds, mirrored, F.col("label")).groupBy("node.name").agg(
             F.max_by("label", "node.forward").alias("ahead"), F.min_by("label", "node.forward").alias("behind")
         )
-        alike = links.join(labels.withColumnRenamed("name", "source"), "source").join(
-            labels.withColumnRenamed("name", "target"), ["target", "ahead", "behind"]
+        alike = links.join(_shuffled(labels.withColumnRenamed("name", "source")), "source").join(
+            _shuffled(labels.withColumnRenamed("name", "target")), ["target", "ahead", "behind"]
         )
         settled = F.col("ahead") == F.col("behind")
         alike, count = materialize_measuring(alike, F.count_if(~settled))

@@ -92,6 +92,25 @@ def test_a_long_chain_and_a_hub_store_only_a_row_per_node(spark, monkeypatch):
     assert max(sizes) <= 3_002 and len(sizes) < 45
 
 
+def test_no_pass_over_nodes_or_links_broadcasts_them(spark, monkeypatch, capsys):
+    materialize = session.materialize
+
+    def explaining(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for module in (session, graph):
+        monkeypatch.setattr(module, "materialize", explaining)
+    edges, start = edge_frame(spark, list(zip("abcd", "bcdc"))), node_frame(spark, "a")
+    with settings(spark, dict.fromkeys(NO_BROADCASTS, str(2**63 - 1))):
+        layers = rows_of(explaining(graph.layers(start, edges)))
+        nearest = rows_of(explaining(graph.nearest_origins(start, edges)))
+    assert layers == [("a", False, 0), ("b", False, 1), ("c", True, None), ("d", True, None)]
+    assert nearest == [(node, hops, "a") for hops, node in enumerate("abcd")]
+    plans = capsys.readouterr().out
+    assert "Join" in plans and plans.count("BroadcastExchange") == 0
+
+
 def test_the_pairs_of_a_hub_spread_over_many_tasks(spark):
     heads = edge_frame(spark, [(f"n{number}", "hub") for number in range(400)]).withColumn("hops", F.lit(1))
     tails = heads.toDF("target", "source", "hops")
